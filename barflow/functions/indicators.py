@@ -10,7 +10,7 @@ from itertools import pairwise
 
 from pyspark.sql import functions as F
 
-from barflow.functions.numeric import flag, ratio, relative_change
+from barflow.functions.numeric import finite, flag, ratio, relative_change
 from barflow.functions.windows import (
     Columns,
     ExponentialMeans,
@@ -152,10 +152,8 @@ class Ranges(Indicator):
 
     def per_bar(self) -> Columns:
         high, low, previous = F.col("high"), F.col("low"), F.col("_close_lag1")
-        return {
-            "high_low_range": ratio(high - low, "close"),
-            "true_range": F.greatest(high - low, F.abs(high - previous), F.abs(low - previous)),
-        }
+        true_range = F.greatest(high - low, F.abs(high - previous), F.abs(low - previous))
+        return {"high_low_range": ratio(high - low, "close"), "true_range": finite(true_range)}
 
     def sliding(self) -> Statistics:
         return {f"atr_{self.length}": SlidingMean("true_range", self.length)}
@@ -238,7 +236,7 @@ class Macd(Indicator):
         return {"macd": F.col(f"ewm_{self.fast}") - F.col(f"ewm_{self.slow}")}
 
     def smoothed_again(self, means: ExponentialMeans) -> Columns:
-        return {"macd_signal": means.mean(F.col("macd"), self.signal)}
+        return {"macd_signal": means.mean_where_known(F.col("macd"), self.signal)}
 
     def derived(self) -> Columns:
         return {"macd_hist": F.col("macd") - F.col("macd_signal")}

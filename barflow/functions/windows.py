@@ -12,7 +12,7 @@ Columns = dict[str, Column]
 
 MAX_TILE_ROWS = 8
 DOUBLE_PRECISION_BITS = 53
-# The growing weights of an exponential mean leave the rest of a double's exponent to the values.
+# The weights of an exponential mean may span this much of a double's exponent range.
 MAX_WEIGHT_BITS = 900
 
 
@@ -167,6 +167,11 @@ class ExponentialMeans:
 
     def mean(self, value: Column, span: int) -> Column:
         """The mean on every row. A null keeps its place without weight: the mean repeats there."""
+        known = self.mean_where_known(value, span)
+        return F.last(known, ignorenulls=True).over(self.stretched.so_far)
+
+    def mean_where_known(self, value: Column, span: int) -> Column:
+        """The mean on the rows that have a value, and null on the others."""
         decay, length = ewm_decay(span), ewm_memory(self.longest_span)
         if span > self.longest_span or -math.log2(decay) * length > MAX_WEIGHT_BITS:
             raise ValueError(f"span {span} cannot share the stretches of span {self.longest_span}")
@@ -179,6 +184,6 @@ class ExponentialMeans:
             return carried * decay**length + F.sum(term).over(this_stretch)
 
         known = value.isNotNull()
-        weight = F.when(known, F.exp(F.col("_offset") * -math.log(decay)))
-        mean = F.when(known, total(value * weight) / total(weight))
-        return F.last(mean, ignorenulls=True).over(self.stretched.so_far)
+        # Scaled so that the weights add up to less than 1, and no sum of finite values overflows.
+        weight = F.when(known, F.exp((length - F.col("_offset")) * math.log(decay)) * (1 - decay))
+        return F.when(known, total(value * weight) / total(weight))

@@ -40,27 +40,25 @@ INPUT_FAMILIES = {
 }
 MODEL_INPUTS = tuple(name for family in INPUT_FAMILIES.values() for name in family)
 
-# A bar that has these inputs has them all: the others are never null, or need a part of the same
-# values. Testing only these lets Spark skip the rest wherever just the rows' keys are wanted.
-_DECIDING_INPUTS = (
-    "volume_ratio_5d",
-    "volume_ratio_10d",
-    "volume_ratio_20d",
-    "volume_change",
-    "volatility_20d",
-    "high_low_range",
-    "atr_14",
-    "rsi_14",
-    "price_to_ma5",
-    "price_to_ma20",
-    "price_to_ma50",
-    "bb_position",
-)
+# These exist wherever the close does, which other inputs need too. Not testing them lets Spark
+# skip the exponential means when just the keys of the model rows are wanted.
+_IMPLIED_INPUTS = ("macd", "macd_signal", "macd_hist")
 
 
 def has_all_inputs() -> Column:
     """Whether a row of the feature table is a model row."""
-    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in _DECIDING_INPUTS))
+    tested = [name for name in MODEL_INPUTS if name not in _IMPLIED_INPUTS]
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in tested))
+
+
+def complete_rows(features: DataFrame) -> DataFrame:
+    """The rows that have all inputs.
+
+    A plain filter would be pushed below the projections, with a copy of every feature's formula in
+    it, and the JVM does not compile a method of that size. Exploding nothing drops a row in place.
+    """
+    once_if_complete = F.explode(F.when(has_all_inputs(), F.array(F.lit(True))))
+    return features.withColumn("_complete", once_if_complete).drop("_complete")
 
 
 def model_rows(
@@ -68,7 +66,7 @@ def model_rows(
 ) -> DataFrame:
     """Keys, time, inputs and label of the complete rows, plus the feature table's `keep` columns."""
     features = with_all_features(bars.select(*keys, "ts", "high", "low", "close", "volume"), keys)
-    return features.where(has_all_inputs()).select(*keys, "ts", *MODEL_INPUTS, "target", *keep)
+    return complete_rows(features).select(*keys, "ts", *MODEL_INPUTS, "target", *keep)
 
 
 def input_array(inputs: Sequence[str] = MODEL_INPUTS) -> Column:

@@ -19,6 +19,7 @@ from barflow.functions.indicators import (
     Volatility,
     Volume,
 )
+from barflow.functions.numeric import finite
 from barflow.functions.windows import Columns, ExponentialMeans, SeriesWindow
 from barflow.operators.bars import finite_values
 from barflow.operators.blocks import BLOCK, OWNED, Blocks
@@ -106,6 +107,7 @@ def _layers(indicators: tuple[Indicator, ...], series: SeriesWindow) -> list[Col
         _merged(statistic.tile(series) for statistic in statistics.values()),
         _merged(statistic.earlier_tiles(series) for statistic in statistics.values()),
         {name: statistic.value() for name, statistic in statistics.items()},
+        {name: finite(name) for name in statistics},
         _merged(each.smoothed_again(means) for each in smoothing),
         _merged(each.derived() for each in indicators),
     ]

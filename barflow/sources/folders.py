@@ -40,6 +40,11 @@ def write_table(
     """
     path = child(folder, name)
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    for column, kind in rows.dtypes:
+        # Computed doubles rarely repeat, so a dictionary only slows down writing and reading them.
+        if kind in ("double", "array<double>"):
+            leaf = column if kind == "double" else f"{column}.list.element"
+            writer = writer.option(f"parquet.enable.dictionary#{leaf}", False)
     writer.parquet(path, mode="overwrite", partitionBy=partition_by)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.select(*rows.columns) if partition_by else stored

@@ -33,6 +33,9 @@ _VALUE_TYPES = {
 BAR_KEY = tuple(_KEY_TYPES)
 BAR_VALUES = tuple(_VALUE_TYPES)
 BAR_COLUMNS = BAR_KEY + BAR_VALUES
+BAR_DDL = ", ".join(
+    f"{name} {kind.simpleString()}" for name, kind in (_KEY_TYPES | _VALUE_TYPES).items()
+)
 
 TABLE_SCHEMAS = {
     "price_bars": _schema(**_KEY_TYPES, **_VALUE_TYPES),

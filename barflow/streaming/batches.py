@@ -3,11 +3,12 @@
 import re
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from barflow.sources.folders import child
 from barflow.sources.schemas import TABLE_SCHEMAS
-from barflow.sources.tables import table_path
+from barflow.sources.tables import read_table, table_path
 
 FILES_PER_BATCH_SETTING = "spark.barflow.filesPerBatch"
 DEFAULT_FILES_PER_BATCH = 1_000
@@ -24,6 +25,7 @@ def consume(
 
     A batch that was stopped comes again with the same rows and the same number.
     """
+    _check_source(spark, data_dir, table)
     files_per_batch = spark.conf.get(FILES_PER_BATCH_SETTING, str(DEFAULT_FILES_PER_BATCH))
     # As a pattern, the path may name a single file as well as a folder of them.
     pattern = table_path(re.sub(r"([\\{}\[\]*?])", r"\\\1", str(data_dir)), f"{{{table}}}")
@@ -44,3 +46,13 @@ def consume(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _check_source(spark: SparkSession, data_dir: str, table: str) -> None:
+    """Refuse a missing table or column, which a stream would silently read as nothing or null."""
+    try:
+        read_table(spark, data_dir, table)
+    except AnalysisException as error:
+        no_file_yet = error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
+        if not no_file_yet:
+            raise

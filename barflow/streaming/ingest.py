@@ -7,13 +7,12 @@ from barflow.operators.updates import effective_updates, unseen_rows
 from barflow.plans.loading import quarantine_keyless
 from barflow.sources import history
 from barflow.sources.folders import child, materialize, output_folder
-from barflow.sources.schemas import BAR_KEY, TABLE_SCHEMAS
+from barflow.sources.schemas import BAR_DDL, BAR_KEY, TABLE_SCHEMAS
 from barflow.sources.stored import StoredTable
 from barflow.streaming.batches import consume
 
-_BAR = TABLE_SCHEMAS["price_bars"].toDDL()
-VERSIONED_BAR_SCHEMA = f"{_BAR}, update_id bigint, fetched_at timestamp_ntz"
-GOOD_LINE_SCHEMA = f"{_BAR}, file_id bigint, fetched_at timestamp_ntz, line_no bigint"
+VERSIONED_BAR_SCHEMA = f"{BAR_DDL}, update_id bigint, fetched_at timestamp_ntz"
+GOOD_LINE_SCHEMA = f"{BAR_DDL}, file_id bigint, fetched_at timestamp_ntz, line_no bigint"
 BAD_LINE_SCHEMA = "file_id bigint, line_no bigint, symbol string, reason string, line string"
 LOAD_REPORT_SCHEMA = (
     "symbol string, n_files bigint, n_useless bigint, n_good bigint, n_bad bigint,"

@@ -1,5 +1,7 @@
 """Comparing tables, whatever their row order, and with the jobs' plain SQL."""
 
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -48,3 +50,21 @@ def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
     flat = [field for field in table.schema if not pa.types.is_nested(field.type)]
     flat.sort(key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in flat])
+
+
+def column(rows: DataFrame, name: str, order: str = "ts") -> list:
+    """One column's values, in order."""
+    return [row[name] for row in rows.orderBy(order).collect()]
+
+
+def pairwise_auc(target, scores) -> float:
+    """The ROC AUC by its definition, from all pairs of a rise and a fall."""
+    target, scores = np.asarray(target), np.asarray(scores)
+    gaps = np.subtract.outer(scores[target == 1], scores[target == 0])
+    return (np.sign(gaps).mean() + 1) / 2
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
