@@ -32,10 +32,7 @@ def jobs() -> dict[str, Job]:
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__
-        and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-        and inspect.signature(function).return_annotation is DataFrame
+        if function.__module__ == module.__name__ and _is_job(function)
     }
 
 
@@ -56,6 +53,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     result.show(options["show"], truncate=False)
 
 
+def _is_job(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    return (
+        not function.__name__.startswith("_")
+        and list(signature.parameters)[:2] == ["spark", "data_dir"]
+        and signature.return_annotation is DataFrame
+    )
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="barflow", description="Market analytics jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")

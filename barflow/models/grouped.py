@@ -9,9 +9,10 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, StructType
@@ -100,6 +101,20 @@ def fit_groups(
     return GroupForests(keys, scores, forests.withColumn("inputs", F.lit(list(settings.inputs))))
 
 
+def score_with_kept(forest: Row, rows: DataFrame) -> DataFrame:
+    """Add `p_up` and `prediction` to any model rows, given a kept row of `GroupForests.forests`."""
+    if forest.path:
+        return Forest.load(forest.path).score(rows)
+    grown = trees.Trees(*map(np.array, forest.trees))
+
+    @F.pandas_udf("double")
+    def probability(inputs: pd.Series) -> pd.Series:
+        return pd.Series(grown.predict(np.stack(inputs)))
+
+    scored = rows.withColumn("p_up", probability(input_array(forest.inputs)))
+    return scored.withColumn("prediction", predicted_direction(F.col("p_up")))
+
+
 def _fit_across_cluster(
     group: DataFrame, keys: tuple[str, ...], settings: ForestSettings, path: str
 ) -> GroupForests:
@@ -109,7 +124,8 @@ def _fit_across_cluster(
     if kept:
         forest.save(group.sparkSession, path)
     shares = dict(forest.importances())
-    description = group.limit(1).select(
+    own_keys = group.select(*keys).distinct()
+    description = own_keys.select(
         *keys,
         F.lit([shares[name] for name in settings.inputs]).alias("importances"),
         F.lit(None).cast(f"struct<{_TREES_SCHEMA}>").alias("trees"),
@@ -135,10 +151,8 @@ def _fit_in_tasks(rows: DataFrame, keys: tuple[str, ...], settings: ForestSettin
         "_keep",
     )
     # Fitting takes far longer than the rows' bytes suggest, so the tasks must not be coalesced.
-    spark = rows.sparkSession
-    tasks = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism
-    )
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 4 * cores)
     fit = _group_fitter(keys, settings, to_arrow_schema(schema))
     fitted = materialize(packed.repartition(tasks, *keys).groupBy(*keys).applyInArrow(fit, schema))
     scores = fitted.select(*keys, F.inline("scores"))

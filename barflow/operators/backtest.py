@@ -47,7 +47,9 @@ class Tracks:
     given_columns: tuple[str, ...]
 
     @classmethod
-    def of(cls, scores: DataFrame, keys: Sequence[str], prices: DataFrame | None = None) -> "Tracks":
+    def of(
+        cls, scores: DataFrame, keys: Sequence[str], prices: DataFrame | None = None
+    ) -> "Tracks":
         """Line up rows with `keys`, `ts` and `p_up`; repeats count once.
 
         Each takes its `close` from `prices`, which has one row per bar, or else brings its own.

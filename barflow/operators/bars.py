@@ -30,6 +30,11 @@ def clean_bars(bars: DataFrame) -> DataFrame:
     return finite_values(bars).dropDuplicates(list(BAR_KEY))
 
 
+def distinct_closes(bars: DataFrame) -> DataFrame:
+    """Each bar once, with only its close."""
+    return clean_bars(bars.select(*BAR_KEY, "close"))
+
+
 def period_years(period: str) -> int:
     """The number of years in a look-back such as '3y'."""
     match = re.fullmatch(PERIOD_PATTERN, period)

@@ -12,7 +12,7 @@ decide how the work is spread; every row is processed, and results do not depend
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 
 import pyarrow.compute as pc
@@ -58,10 +58,18 @@ class Blocks:
     piled: bool = False
 
     @classmethod
-    def plan(cls, rows: DataFrame, keys: Sequence[str], order: str, lead_in: int = 0) -> "Blocks":
+    def plan(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: str,
+        lead_in: int = 0,
+        having: str | None = None,
+    ) -> "Blocks":
         """Choose cuts that leave at least `lead_in` distinct rows to borrow before each block.
 
-        The plan serves `rows`, and any table that holds at least their keys and `order` values.
+        With `having`, only rows with a value in that column count towards a lead-in. The plan
+        serves `rows`, and any table that holds at least their keys and `order` values.
         """
         uncut = cls(tuple(keys), order)
         places = rows.select(*keys, order)
@@ -70,8 +78,10 @@ class Blocks:
         if not total or longest <= 2 * block_rows:
             return uncut
         blocks = uncut._cut_at_landmarks(places, block_rows, lead_in)
+        if having:
+            return blocks._with_counted_lead_ins(rows.where(F.isnotnull(having)), lead_in)
         # A lead-in starts at a landmark, so it is known to hold one row.
-        return blocks if lead_in <= 1 else blocks._with_counted_lead_ins(places, lead_in)
+        return blocks if lead_in <= 1 else blocks._with_counted_lead_ins(rows, lead_in)
 
     @cached_property
     def window(self) -> SeriesWindow:
@@ -206,18 +216,20 @@ class Blocks:
         )
         return self._with_cuts(cuts.where((F.size("_cuts") > 0) | F.col("_piled")))
 
-    def _with_counted_lead_ins(self, places: DataFrame, lead_in: int) -> "Blocks":
+    def _with_counted_lead_ins(self, rows: DataFrame, lead_in: int) -> "Blocks":
         """Trim every lead-in to exactly `lead_in` rows, and give up a cut that has fewer."""
         if self.cuts is None:
             return self
         block = F.col(BLOCK)
         backwards = Window.partitionBy(*self.keys, "_cut").orderBy(F.desc(self.order))
         starts = (
-            self._locate(places)
+            self._locate(rows)
             .select(
                 *self.keys,
                 self.order,
                 F.get("_cuts", block).alias("_cut"),
+                # Exploded so that the filter stays here; pushed down, it would double in size
+                # with every step of the search.
                 F.explode(F.array(F.get("_lead_ins", block))).alias("_from"),
             )
             .where(F.col(self.order) >= F.col("_from"))
@@ -237,5 +249,7 @@ class Blocks:
         table = cuts.toArrow()
         most_cuts = pc.max(pc.list_value_length(table["_cuts"])).as_py() or 0
         piled = self.piled or bool(pc.any(table["_piled"]).as_py())
-        fixed = cuts.sparkSession.createDataFrame(table, cuts.schema) if most_cuts else None
-        return replace(self, cuts=fixed and fixed.drop("_piled"), most_cuts=most_cuts, piled=piled)
+        if most_cuts == 0:
+            return Blocks(self.keys, self.order, piled=piled)
+        fixed = cuts.sparkSession.createDataFrame(table, cuts.schema).drop("_piled")
+        return Blocks(self.keys, self.order, fixed, most_cuts, piled)

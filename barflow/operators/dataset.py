@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.operators.bars import WARM_UP_BARS
-from barflow.operators.features import with_all_features
+from barflow.operators.features import FEATURE_SOURCES, with_all_features
 from barflow.operators.ranking import numbered
 from barflow.sources.folders import materialize
 from barflow.sources.tables import small_table
@@ -64,8 +64,8 @@ def complete_rows(features: DataFrame) -> DataFrame:
 def model_rows(
     bars: DataFrame, keys: Sequence[str] = ("symbol",), keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Keys, time, inputs and label of the complete rows, plus the feature table's `keep` columns."""
-    features = with_all_features(bars.select(*keys, "ts", "high", "low", "close", "volume"), keys)
+    """Keys, time, inputs and label of the complete rows, and any other columns to `keep`."""
+    features = with_all_features(bars.select(*keys, "ts", *FEATURE_SOURCES), keys)
     return complete_rows(features).select(*keys, "ts", *MODEL_INPUTS, "target", *keep)
 
 

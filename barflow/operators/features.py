@@ -37,6 +37,9 @@ ALL_INDICATORS = (
     Direction(),
 )
 
+# The bar values that the indicators read.
+FEATURE_SOURCES = ("high", "low", "close", "volume")
+
 # What the feature table appends to a bar: 38 features and the two label columns.
 FEATURE_COLUMNS = tuple(
     """
@@ -75,11 +78,9 @@ def with_indicators(
     """
     bars = finite_values(bars)
     lead_in = max(each.history for each in indicators) + bool(previous)
-    counted = bars
-    if any(each.spans for each in indicators):
-        # An exponential mean outlasts any run of missing closes, so those are no lead-in.
-        counted = bars.where(F.col("close").isNotNull())
-    blocks = Blocks.plan(counted, keys, "ts", lead_in)
+    # An exponential mean outlasts any run of missing closes, so those are no lead-in for it.
+    having = "close" if any(each.spans for each in indicators) else None
+    blocks = Blocks.plan(bars, keys, "ts", lead_in, having)
     rows = evaluate_indicators(blocks.overlap(bars), indicators, blocks.window)
     rows = rows.withColumns({f"previous_{name}": blocks.window.previous(name) for name in previous})
     return rows.where(OWNED).drop(BLOCK, OWNED)

@@ -15,7 +15,7 @@ from barflow.functions.indicators import (
 from barflow.functions.numeric import quantize, relative_change
 from barflow.functions.signals import compounded_pct, is_trade
 from barflow.functions.windows import SeriesWindow
-from barflow.operators.bars import clean_bars
+from barflow.operators.bars import distinct_closes
 from barflow.operators.features import evaluate_indicators, with_indicators
 from barflow.operators.ranking import top_per_group
 from barflow.sources.schemas import BAR_KEY
@@ -32,8 +32,7 @@ SNAPSHOT_VALUES = ("close", "return_20d", "volatility_20d", "rsi_14", "price_to_
 def recent_closes(bars: DataFrame) -> DataFrame:
     """The few latest distinct bars of each symbol that its snapshot depends on."""
     needed = 1 + max(each.history for each in SNAPSHOT_INDICATORS)
-    closes = clean_bars(bars.select(*BAR_KEY, "close"))
-    return top_per_group(closes, ["symbol"], [F.desc("ts")], needed).drop("_rank")
+    return top_per_group(distinct_closes(bars), ["symbol"], [F.desc("ts")], needed).drop("_rank")
 
 
 def latest_indicators(recent: DataFrame) -> DataFrame:

@@ -128,7 +128,7 @@ class Timeline:
 def approximate_cutoff(
     dataset: DataFrame, test_size: float = DEFAULT_TEST_SIZE, accuracy: int = 10_000
 ) -> DataFrame:
-    """The time that leaves about `test_size` of all rows after it, with the exact size of each side.
+    """The time that leaves about `test_size` of all rows after it, with both sides' exact sizes.
 
     A quantile sketch finds it without sorting, to within 1/`accuracy` of the rows. `dataset` is
     read twice, so pass a stored table.

@@ -20,6 +20,8 @@ SWEEP_GRID = tuple(
 
 # Tuning moves in whole percentage points, at a margin of 0 to 50 on either side of even odds.
 EVEN_PCT = 50
+# The moves of the buy and the sell threshold. The first wins a tie, so staying is listed first.
+MOVES = ((0, 0), (-1, 0), (1, 0), (0, -1), (0, 1))
 
 
 def sweep_thresholds(
@@ -67,9 +69,8 @@ def tune_thresholds(
         path = [(buy_pct, sell_pct)]
         while True:
             buy, sell = path[-1]
-            # Staying comes first, so that it wins a tie.
-            nearby = [(buy, sell), (buy - 1, sell), (buy + 1, sell), (buy, sell - 1), (buy, sell + 1)]
-            best = max(filter(scores.__contains__, nearby), key=lambda at: round(scores[at], 6))
+            nearby = [(buy + buy_move, sell + sell_move) for buy_move, sell_move in MOVES]
+            best = max((at for at in nearby if at in scores), key=lambda at: round(scores[at], 6))
             if best == path[-1]:
                 return group.drop(columns="scores").assign(
                     buy_pct=buy,
@@ -109,9 +110,10 @@ def _score_surfaces(tracks: Tracks, keys: Sequence[str]) -> DataFrame:
 
         return F.transform(F.sequence(F.lit(0), F.lit(EVEN_PCT)), total)
 
-    surface = F.flatten(
-        F.transform("long", lambda long: F.transform("short", lambda short: (long * short - 1) * 100))
-    )
+    def with_every_short(long: Column) -> Column:
+        return F.transform("short", lambda short: (long * short - 1) * 100)
+
+    surface = F.flatten(F.transform("long", with_every_short))
     # Averaged as one vector, settings that trade alike stay equal to the last bit.
     return (
         per_track.withColumns({"long": growth_by_margin(1), "short": growth_by_margin(-1)})

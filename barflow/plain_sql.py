@@ -1,7 +1,8 @@
 """The jobs' results stated in plain DuckDB SQL, which the tests compare the jobs with.
 
 Each `sql/<name>.sql` beside the jobs holds one query. It may read other such queries as if they
-were tables, and names those in a line `-- uses: first, second`.
+were tables, and names those in a line `-- uses: first, second`. With a line `-- bars: other`, it
+and all that it uses read the result of that query in place of `price_bars`.
 """
 
 import re
@@ -17,8 +18,10 @@ def names() -> set[str]:
 
 def statement(name: str) -> str:
     """A query as one self-contained statement over the input tables."""
-    parts = ",\n".join(f"{part} AS (\n{_texts()[part]})" for part in dict.fromkeys(_needed(name)))
-    return f"WITH {parts}\nSELECT * FROM {name}"
+    tables = {"price_bars": statement(other) for other in _named_in(name, "bars")}
+    tables |= {part: _texts()[part] for part in _needed(name)}
+    definitions = ",\n".join(f"{table} AS (\n{query})" for table, query in tables.items())
+    return f"WITH {definitions}\nSELECT * FROM {name}"
 
 
 @cache
@@ -27,9 +30,13 @@ def _texts() -> dict[str, str]:
     return {file.stem: file.read_text(encoding="utf-8") for file in files}
 
 
+def _named_in(name: str, directive: str) -> list[str]:
+    lines = re.findall(rf"^-- {directive}: (.+)$", _texts()[name], re.MULTILINE)
+    return [other for line in lines for other in line.split(", ")]
+
+
 def _needed(name: str) -> Iterator[str]:
     """A query after all those that it reads."""
-    for line in re.findall(r"^-- uses: (.+)$", _texts()[name], re.MULTILINE):
-        for used in line.split(", "):
-            yield from _needed(used)
+    for used in _named_in(name, "uses"):
+        yield from _needed(used)
     yield name

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barflow.functions.signals import Thresholds
 from barflow.operators import backtest, screens
 from barflow.operators.backtest import DEFAULT_CAPITAL, Tracks
-from barflow.operators.bars import clean_bars
+from barflow.operators.bars import distinct_closes
 from barflow.operators.outcomes import (
     FORECAST_KEY,
     MODEL_KEY,
@@ -21,7 +21,6 @@ from barflow.operators.outcomes import (
 from barflow.operators.ranking import top_per_group
 from barflow.operators.thresholds import sweep_thresholds, tune_thresholds
 from barflow.sources.folders import output_folder, write_table
-from barflow.sources.schemas import BAR_KEY
 from barflow.sources.tables import read_table
 
 
@@ -95,5 +94,5 @@ def crossover_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _priced_tracks(spark: SparkSession, data_dir: str) -> Tracks:
-    closes = clean_bars(read_table(spark, data_dir, "price_bars").select(*BAR_KEY, "close"))
+    closes = distinct_closes(read_table(spark, data_dir, "price_bars"))
     return Tracks.of(usable_forecasts(read_table(spark, data_dir, "forecasts")), TRACK_KEY, closes)

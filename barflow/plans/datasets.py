@@ -99,9 +99,10 @@ def design_matrix_export(
     out_dir: str | None = None,
     test_size: float = DEFAULT_TEST_SIZE,
 ) -> DataFrame:
-    """Write input vectors and labels to `matrix`, a folder per side, and their names to `inputs`."""
+    """Write input vectors and labels to `matrix`, a folder per side, and the names to `inputs`."""
     folder = output_folder(spark, "design_matrix_export", out_dir)
-    vectors = _model_rows(spark, data_dir).select(*BAR_KEY, input_array().alias("features"), "target")
+    features = input_array().alias("features")
+    vectors = _model_rows(spark, data_dir).select(*BAR_KEY, features, "target")
     split = split_by_series(materialize(vectors), test_size=test_size)
     write_table(input_names(spark).coalesce(1), folder, "inputs")
     matrix = split.select(*BAR_KEY, "split", "features", "target")

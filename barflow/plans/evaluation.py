@@ -40,7 +40,7 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's accuracy by month, beside the share of rises, which always saying up would get."""
+    """Each model's accuracy by month, beside the share of the bars that rose."""
     month = F.trunc(F.col("ts").cast("date"), "month").alias("month_start")
     return (
         _scored(spark, data_dir)

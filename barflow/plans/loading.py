@@ -29,7 +29,7 @@ def trailing_period_bars(
 
 
 def request_bar_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each study request checked, with its defaults applied and the number of bars it would load."""
+    """Each study request checked, with its defaults and the number of bars that it would load."""
     requests = read_table(spark, data_dir, "run_requests")
     return check_requests(requests, read_table(spark, data_dir, "price_bars"))
 
@@ -71,19 +71,10 @@ def bars_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     updates = read_table(spark, data_dir, "bar_updates")
     history = clean_bars(read_table(spark, data_dir, "price_bars").select(*BAR_COLUMNS))
     first_load = as_first_versions(history).withColumn("action", F.lit("kept"))
-    table = StoredTable(spark, child(folder, "bars"), first_load.schema, BAR_KEY)
+    table = StoredTable(spark, child(folder, "bars"), BAR_KEY, first_load.schema)
     table.commit(0, first_load)
-    quarantine_keyless(updates, folder)
+    StoredTable(spark, child(folder, "quarantine"), ("update_id",)).add(keyless_updates(updates))
     was_loaded = F.col("replaced.action") != "inserted"
     action = F.when(was_loaded, "updated").otherwise("inserted")
-    changes = effective_updates(updates, table.read()).withColumn("action", action)
-    table.commit(table.batches(), changes)
+    table.add(effective_updates(updates, table.read()).withColumn("action", action))
     return table.read().drop("fetched_at")
-
-
-def quarantine_keyless(updates: DataFrame, folder: str, batch: int | None = None) -> None:
-    """Keep the updates that lack a symbol or a time in the folder's `quarantine`, each once."""
-    table = StoredTable(
-        updates.sparkSession, child(folder, "quarantine"), TABLE_SCHEMAS["bar_updates"], ("update_id",)
-    )
-    table.commit(table.batches() if batch is None else batch, keyless_updates(updates))

@@ -7,7 +7,7 @@ from barflow.sources.tables import read_table
 
 
 def latest_indicator_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's latest close, with its momentum, volatility, RSI and place against the trend."""
+    """Each symbol's latest close, with its momentum, volatility, RSI and trend position."""
     recent = screens.recent_closes(read_table(spark, data_dir, "price_bars"))
     return screens.latest_indicators(recent)
 
@@ -23,5 +23,5 @@ def unusual_volume_top(spark: SparkSession, data_dir: str, top: int = 10) -> Dat
 
 
 def calendar_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often, and by how much, the next bar rises on each weekday and in each month and quarter."""
+    """How often, and by how much, the next bar rises for each weekday, month and quarter."""
     return screens.returns_by_calendar(read_table(spark, data_dir, "price_bars"))

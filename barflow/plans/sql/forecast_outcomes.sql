@@ -8,7 +8,8 @@ SELECT
     (p_up > 0.5)::INTEGER AS prediction,
     close,
     target,
-    CASE WHEN p_up IS NULL THEN 'bad_score' WHEN target IS NULL THEN 'no_bar' ELSE 'ok' END AS status
+    CASE WHEN p_up IS NULL THEN 'bad_score' WHEN target IS NULL THEN 'no_bar' ELSE 'ok' END
+        AS status
 FROM logged
 LEFT JOIN clean_bars USING (symbol, ts)
 LEFT JOIN direction_labels USING (symbol, ts)

@@ -2,8 +2,8 @@
 WITH winners AS (
     SELECT
         *,
-        [if(isfinite(try_cast(field AS DOUBLE)), try_cast(field AS DOUBLE), NULL) FOR field IN fields]
-            AS numbers
+        [if(isfinite(try_cast(field AS DOUBLE)), try_cast(field AS DOUBLE), NULL)
+            FOR field IN fields] AS numbers
     FROM history_lines
     WHERE reason IS NULL
     QUALIFY row_number() OVER (

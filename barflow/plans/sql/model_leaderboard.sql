@@ -9,5 +9,7 @@ WITH models AS (
     FROM evaluate_forecasts JOIN backtest_summary USING (model_name, symbol)
     GROUP BY model_name
 )
-SELECT row_number() OVER (ORDER BY round(mean_auc, 9) DESC NULLS LAST, model_name)::INTEGER AS rank, *
+SELECT
+    row_number() OVER (ORDER BY round(mean_auc, 9) DESC NULLS LAST, model_name)::INTEGER AS rank,
+    *
 FROM models

@@ -1,6 +1,9 @@
 -- uses: clean_bars
 WITH moves AS (
-    SELECT symbol, ts, coalesce(close - lag(close) OVER (PARTITION BY symbol ORDER BY ts), 0) AS move
+    SELECT
+        symbol,
+        ts,
+        coalesce(close - lag(close) OVER (PARTITION BY symbol ORDER BY ts), 0) AS move
     FROM clean_bars
 )
 SELECT

@@ -6,7 +6,9 @@ WITH signals AS (
         lag(taken) OVER (PARTITION BY model_name, symbol, buy_above, sell_below ORDER BY ts) AS held
     FROM (
         SELECT *, unnest([30e-2, 35e-2, 40e-2, 45e-2, 50e-2]) AS sell_below
-        FROM (SELECT *, unnest([50e-2, 55e-2, 60e-2, 65e-2, 70e-2]) AS buy_above FROM backtest_ledger)
+        FROM (
+            SELECT *, unnest([50e-2, 55e-2, 60e-2, 65e-2, 70e-2]) AS buy_above FROM backtest_ledger
+        )
     )
 ),
 tracks AS (

@@ -1,8 +1,9 @@
 -- uses: backtest_summary
 SELECT
     model_name,
-    row_number() OVER (PARTITION BY model_name ORDER BY round(outperformance, 6) DESC, symbol)::INTEGER
-        AS rank,
+    row_number() OVER (
+        PARTITION BY model_name ORDER BY round(outperformance, 6) DESC, symbol
+    )::INTEGER AS rank,
     symbol,
     strategy_pct,
     buy_hold_pct,

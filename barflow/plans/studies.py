@@ -15,7 +15,7 @@ from barflow.models.grouped import GroupForests, fit_groups
 from barflow.models.validation import cross_validate
 from barflow.operators import backtest, metrics, roc
 from barflow.operators.bars import DEFAULT_PERIOD, period_years, trailing_period
-from barflow.operators.dataset import model_rows
+from barflow.operators.dataset import MODEL_INPUTS, model_rows
 from barflow.operators.joins import join_lookup
 from barflow.operators.requests import STUDY_KEY, check_requests, study_bars
 from barflow.operators.splits import (
@@ -29,7 +29,7 @@ from barflow.operators.splits import (
 )
 from barflow.sources.folders import child, materialize, write_table
 from barflow.sources.runs import Run
-from barflow.sources.schemas import BAR_KEY, TABLE_SCHEMAS
+from barflow.sources.schemas import TABLE_SCHEMAS
 from barflow.sources.tables import read_table, small_table
 
 # A study's own forest is fitted along with those of its folds, under this fold number.
@@ -105,18 +105,16 @@ def pooled_market_study(
         lambda: fit_checked(dataset.where(division.train), settings),
     )
     fold_scores = run.step("fold_scores", lambda: cross_validate(dataset, folds, settings))
-    scores = run.step(
-        "scores",
-        lambda: forest.score(dataset.where(division.test)).select(*BAR_KEY, "target", "close", "p_up"),
-    )
+    test_rows = dataset.where(division.test)
+    scores = run.step("scores", lambda: forest.score(test_rows).drop(*MODEL_INPUTS))
 
     forest.save(spark, child(run.folder, "forests", "shared"))
     write_table(forest.importance_table(spark).coalesce(1), run.folder, "importances")
-    summary = write_table(fold_scores, run.folder, "fold_scores").select("cv_mean", "cv_std").first()
+    any_fold = write_table(fold_scores, run.folder, "fold_scores").first()
     return (
         _write_test_reports(scores, ["symbol"], run.folder)
         .join(_side_sizes(dataset, ["symbol"], division.train), "symbol")
-        .withColumns({name: F.lit(value) for name, value in summary.asDict().items()})
+        .withColumns({name: F.lit(any_fold[name]) for name in ("cv_mean", "cv_std")})
         .select("symbol", "n_train", "n_test", *MEASURES)
     )
 
@@ -131,15 +129,15 @@ def _study_requests(
     split = run.step("split", split_rows)
     sizes = materialize(_side_sizes(split, STUDY_KEY, F.col("split") == TRAIN))
     feasible = (F.col("n_train") > DEFAULT_FOLDS) & (F.col("n_test") > 0) & F.col("both_classes")
+    is_final = F.col("fold") == FINAL_FIT
 
     def fit_all() -> dict[str, DataFrame]:
         rows = _with_folds(join_lookup(split, sizes.where(feasible), STUDY_KEY, "left_semi"))
         models = child(run.folder, "forests", run.identity)
-        fitted = fit_groups(rows, (*STUDY_KEY, "fold"), settings, F.col("fold") == FINAL_FIT, models)
+        fitted = fit_groups(rows, (*STUDY_KEY, "fold"), settings, is_final, models)
         return {"scores": fitted.scores, "forests": fitted.forests}
 
     fitted = run.steps(["scores", "forests"], fit_all)
-    is_final = F.col("fold") == FINAL_FIT
     final = GroupForests(
         STUDY_KEY, **{name: rows.where(is_final).drop("fold") for name, rows in fitted.items()}
     )

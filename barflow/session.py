@@ -9,11 +9,10 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column operation slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Lets a window read a block of ordinary size straight from memory.
-    "spark.sql.windowExec.buffer.in.memory.threshold": "65536",
 }
 
 
 def build_session(name: str = "barflow", settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one. Master, memory and folders are left to `spark-submit`."""
-    return SparkSession.builder.appName(name).config(map=SETTINGS | dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map=SETTINGS | dict(settings or {}))
+    return builder.getOrCreate()

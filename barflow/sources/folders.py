@@ -2,12 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 COMPLETE_MARKER = "_SUCCESS"
 
+_scoped_scratch: ContextVar[list[str]] = ContextVar("scoped_scratch")
+
 
 def child(folder: str, *names: str) -> str:
     """A path below `folder`, which may be a URI."""
@@ -54,15 +59,32 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once into a scratch table, for plans that read them several times.
 
     The table outlives any executor, and later passes read only the columns that they need. Its
-    folder is made here under a new name, and is removed when the application ends.
+    folder is made here under a new name, and is removed when the application ends, or with the
+    enclosing `scratch_scope`.
     """
     folder = output_folder(rows.sparkSession, "scratch")
     stored = write_table(rows, folder, "rows", partition_by)
     file_system, location = _locate(rows.sparkSession, folder)
     file_system.deleteOnExit(location)
+    _scoped_scratch.get([]).append(folder)
     return stored
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, on leaving, the scratch tables that `materialize` made within."""
+    made: list[str] = []
+    outer = _scoped_scratch.set(made)
+    try:
+        yield
+    finally:
+        _scoped_scratch.reset(outer)
+        for folder in made:
+            file_system, location = _locate(spark, folder)
+            file_system.cancelDeleteOnExit(location)
+            file_system.delete(location, True)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a write to `path` ran to its end."""
     file_system, marker = _locate(spark, child(path, COMPLETE_MARKER))

@@ -21,13 +21,14 @@ class StoredTable:
     A batch writes only its own rows and never changes an earlier folder, so it costs what it
     brings, a half-written one is never read, and a repeated one has no effect. To keep reading
     cheap, every 8th folder also takes in the 7 before it, every 64th the 63 before it, and so on.
-    Batches are numbered from 0 without gaps, and there is one writer at a time.
+    Batches are numbered from 0 without gaps, and there is one writer at a time. With a `schema`,
+    only its columns are stored, and the table can be read before its first batch.
     """
 
     spark: SparkSession
     path: str
-    schema: StructType | str
     keys: tuple[str, ...] = ()
+    schema: StructType | str | None = None
 
     def batches(self) -> int:
         """How many batches are committed, which is also the number of the next one."""
@@ -39,7 +40,16 @@ class StoredTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before the given batch."""
         end = self.batches() if before is None else before
-        return self._combined(list(self._parts(0, end)))
+        if end > 0:
+            return self._combined(list(self._parts(0, end)))
+        if self.schema is None:
+            raise FileNotFoundError(f"no batch has been committed to {self.path}")
+        # The limit lets the optimizer see that there is nothing to join.
+        return self.spark.createDataFrame([], self.schema).limit(0)
+
+    def add(self, rows: DataFrame) -> None:
+        """Commit `rows` as the next batch."""
+        self.commit(self.batches(), rows)
 
     def commit(self, batch: int, rows: DataFrame) -> None:
         """Add a batch, unless it is there already. With `keys`, it has at most one row per key."""
@@ -48,28 +58,24 @@ class StoredTable:
         if batch and not self._has(batch - 1):
             raise ValueError(f"{self.path} lacks batch {batch - 1}, so it cannot take {batch}")
         taken_in = self._parts(batch + 1 - _batches_in_folder(batch), batch)
-        rows = rows.select(*self._empty().columns)
+        if self.schema is not None:
+            rows = rows.select(*self.read(before=0).columns)
         write_table(self._combined([rows, *taken_in]), self.path, _folder_name(batch))
 
     def _has(self, batch: int) -> bool:
         return is_complete(self.spark, child(self.path, _folder_name(batch)))
 
-    def _empty(self) -> DataFrame:
-        # The limit lets the optimizer see that there is nothing to join.
-        return self.spark.createDataFrame([], self.schema).limit(0)
-
     def _parts(self, start: int, end: int) -> Iterator[DataFrame]:
         """The folders that together hold the batches from `start` up to `end`, newest first."""
         while end > start:
-            yield self.spark.read.schema(self.schema).parquet(
-                child(self.path, _folder_name(end - 1))
-            )
+            folder = child(self.path, _folder_name(end - 1))
+            yield self.spark.read.load(folder, "parquet", self.schema)
             end -= _batches_in_folder(end - 1)
 
     def _combined(self, parts: list[DataFrame]) -> DataFrame:
         """The rows of parts given newest first; for each key, those of the newest that has it."""
-        if len(parts) < 2 or not self.keys:
-            return reduce(DataFrame.unionByName, parts) if parts else self._empty()
+        if len(parts) == 1 or not self.keys:
+            return reduce(DataFrame.unionByName, parts)
         *newer, oldest = parts
         changes = reduce(
             DataFrame.unionByName,

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from barflow.sources.folders import child
+from barflow.sources.folders import child, scratch_scope
 from barflow.sources.schemas import TABLE_SCHEMAS
 from barflow.sources.tables import read_table, table_path
 
@@ -36,8 +36,13 @@ def consume(
         .option("maxFileAge", "36500d")
         .parquet(pattern)
     )
+
+    def handle_and_tidy(batch_rows: DataFrame, batch: int) -> None:
+        with scratch_scope(spark):
+            handle(batch_rows, batch)
+
     query = (
-        rows.writeStream.foreachBatch(handle)
+        rows.writeStream.foreachBatch(handle_and_tidy)
         .option("checkpointLocation", child(folder, "progress"))
         .trigger(availableNow=True)
         .start()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.operators.backtest import Tracks, continued_values
-from barflow.operators.bars import clean_bars
+from barflow.operators.bars import distinct_closes
 from barflow.operators.metrics import is_right
 from barflow.operators.outcomes import (
     FORECAST_KEY,
@@ -14,7 +14,7 @@ from barflow.operators.outcomes import (
     scored_forecasts,
     usable_forecasts,
 )
-from barflow.operators.updates import rows_to_recompute, unseen_rows
+from barflow.operators.updates import rows_to_recompute, stored_matches, unseen_rows
 from barflow.sources.folders import child, materialize, output_folder
 from barflow.sources.schemas import BAR_KEY
 from barflow.sources.stored import StoredTable
@@ -39,12 +39,12 @@ def stream_forecast_accuracy(
     """
     folder = output_folder(spark, "stream_forecast_accuracy", out_dir)
     labels = materialize(labelled_closes(read_table(spark, data_dir, "price_bars")).drop("close"))
-    seen = StoredTable(spark, child(folder, "seen"), SEEN_SCHEMA)
-    daily = StoredTable(spark, child(folder, "daily"), DAILY_SCHEMA, (*MODEL_KEY, "day"))
+    seen = StoredTable(spark, child(folder, "seen"), schema=SEEN_SCHEMA)
+    daily = StoredTable(spark, child(folder, "daily"), (*MODEL_KEY, "day"), DAILY_SCHEMA)
 
     def count(forecasts: DataFrame, batch: int) -> None:
-        unseen = unseen_rows(usable_forecasts(forecasts).distinct(), seen.read(batch), FORECAST_KEY)
-        new = materialize(scored_forecasts(unseen, labels))
+        unseen = unseen_rows(usable_forecasts(forecasts), seen.read(batch), FORECAST_KEY)
+        new = materialize(scored_forecasts(unseen, stored_matches(labels, forecasts, BAR_KEY)))
         seen.commit(batch, new)
         added = new.groupBy(*MODEL_KEY, F.col("ts").cast("date").alias("day")).agg(
             F.count("*").alias("n"), F.count_if(is_right()).alias("n_right")
@@ -66,21 +66,25 @@ def stream_strategy_value(
     earliest new forecast on.
     """
     folder = output_folder(spark, "stream_strategy_value", out_dir)
-    bars = read_table(spark, data_dir, "price_bars").select(*BAR_KEY, "close")
-    rows = StoredTable(spark, child(folder, "tracks"), TRACK_ROW_SCHEMA, FORECAST_KEY)
-    positions = StoredTable(spark, child(folder, "positions"), POSITION_SCHEMA, TRACK_KEY)
+    closes = materialize(distinct_closes(read_table(spark, data_dir, "price_bars")))
+    rows = StoredTable(spark, child(folder, "tracks"), FORECAST_KEY, TRACK_ROW_SCHEMA)
+    positions = StoredTable(spark, child(folder, "positions"), TRACK_KEY, POSITION_SCHEMA)
 
     def trade(forecasts: DataFrame, batch: int) -> None:
         known = rows.read(batch)
-        unseen = unseen_rows(usable_forecasts(forecasts).distinct(), known, FORECAST_KEY)
-        new = materialize(unseen.join(clean_bars(bars), list(BAR_KEY), "left"))
+        unseen = unseen_rows(usable_forecasts(forecasts), known, FORECAST_KEY)
+        prices = stored_matches(closes, forecasts, BAR_KEY)
+        new = materialize(unseen.join(prices, list(BAR_KEY), "left"))
         merged = known.unionByName(new, allowMissingColumns=True)
         context = rows_to_recompute(merged, new, TRACK_KEY, lead_in=1)
         is_settled = F.col("ts") == F.col("_last_intact")
         revised = materialize(continued_values(Tracks.of(context, TRACK_KEY), is_settled))
         rows.commit(batch, revised)
-        latest = [F.max_by(name, "ts").alias(name) for name in ("signal", "strategy_value", "trades")]
-        positions.commit(batch, revised.groupBy(*TRACK_KEY).agg(F.max("ts").alias("last_ts"), *latest))
+        latest = revised.groupBy(*TRACK_KEY).agg(
+            F.max("ts").alias("last_ts"),
+            *(F.max_by(name, "ts").alias(name) for name in ("signal", "strategy_value", "trades")),
+        )
+        positions.commit(batch, latest)
 
     consume(spark, data_dir, "forecasts", folder, trade)
     return positions.read()

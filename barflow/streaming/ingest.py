@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barflow.operators.bars import clean_bars
-from barflow.operators.updates import effective_updates, unseen_rows
-from barflow.plans.loading import quarantine_keyless
+from barflow.operators.bars import finite_values
+from barflow.operators.updates import effective_updates, keyless_updates, unseen_rows
 from barflow.sources import history
 from barflow.sources.folders import child, materialize, output_folder
 from barflow.sources.schemas import BAR_DDL, BAR_KEY, TABLE_SCHEMAS
@@ -23,22 +22,23 @@ LOAD_REPORT_SCHEMA = (
 def stream_bars_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append arriving bars to the clean table `bars`, each once however late its copies come."""
     folder = output_folder(spark, "stream_bars_ingest", out_dir)
-    bars = StoredTable(spark, child(folder, "bars"), TABLE_SCHEMAS["price_bars"])
+    bars = StoredTable(spark, child(folder, "bars"), schema=TABLE_SCHEMAS["price_bars"])
 
     def land(rows: DataFrame, batch: int) -> None:
-        bars.commit(batch, unseen_rows(clean_bars(rows), bars.read(batch), BAR_KEY))
+        bars.commit(batch, unseen_rows(finite_values(rows), bars.read(batch), BAR_KEY))
 
     consume(spark, data_dir, "price_bars", folder, land)
     return bars.read()
 
 
 def stream_bar_upserts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep the newest version of every updated bar in `bars`, and keyless updates in `quarantine`."""
+    """Keep each updated bar's newest version in `bars`, and keyless updates in `quarantine`."""
     folder = output_folder(spark, "stream_bar_upserts", out_dir)
-    bars = StoredTable(spark, child(folder, "bars"), VERSIONED_BAR_SCHEMA, BAR_KEY)
+    bars = StoredTable(spark, child(folder, "bars"), BAR_KEY, VERSIONED_BAR_SCHEMA)
+    quarantine = StoredTable(spark, child(folder, "quarantine"), ("update_id",))
 
     def merge(updates: DataFrame, batch: int) -> None:
-        quarantine_keyless(updates, folder, batch)
+        quarantine.commit(batch, keyless_updates(updates))
         bars.commit(batch, effective_updates(updates, bars.read(batch)))
 
     consume(spark, data_dir, "bar_updates", folder, merge)
@@ -48,11 +48,11 @@ def stream_bar_upserts(spark: SparkSession, data_dir: str, out_dir: str | None =
 def stream_history_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Parse arriving downloads into `lines` and `quarantine`, and keep a load `report` per symbol."""
+    """Parse arriving downloads into `lines` and `quarantine`, with a load `report` per symbol."""
     folder = output_folder(spark, "stream_history_files", out_dir)
-    lines = StoredTable(spark, child(folder, "lines"), GOOD_LINE_SCHEMA)
-    quarantine = StoredTable(spark, child(folder, "quarantine"), BAD_LINE_SCHEMA)
-    report = StoredTable(spark, child(folder, "report"), LOAD_REPORT_SCHEMA, ("symbol",))
+    lines = StoredTable(spark, child(folder, "lines"), schema=GOOD_LINE_SCHEMA)
+    quarantine = StoredTable(spark, child(folder, "quarantine"), schema=BAD_LINE_SCHEMA)
+    report = StoredTable(spark, child(folder, "report"), ("symbol",), LOAD_REPORT_SCHEMA)
 
     def load(files: DataFrame, batch: int) -> None:
         parsed = materialize(history.parse_history_files(files))

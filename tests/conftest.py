@@ -3,8 +3,6 @@ from pathlib import Path
 
 import pytest
 
-from barflow.operators.blocks import BLOCK_ROWS_SETTING
-from barflow.operators.joins import BROADCAST_BYTES_SETTING
 from barflow.session import build_session
 from tests import markets
 
@@ -68,5 +66,5 @@ def configure(spark):
 @pytest.fixture
 def as_at_scale(configure):
     """Makes small tables take the paths of large ones: series are cut and joins are salted."""
-    configure(BLOCK_ROWS_SETTING, 16)
-    configure(BROADCAST_BYTES_SETTING, 0)
+    for key, value in markets.AT_SCALE_SETTINGS.items():
+        configure(key, value)

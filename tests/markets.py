@@ -10,8 +10,13 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from barflow.operators.blocks import BLOCK_ROWS_SETTING
+from barflow.operators.joins import BROADCAST_BYTES_SETTING
 from barflow.sources.schemas import TABLE_SCHEMAS
 
+# With these, the small tables here take the paths of large ones: series are cut and joins salted.
+AT_SCALE_SETTINGS = {BLOCK_ROWS_SETTING: "16", BROADCAST_BYTES_SETTING: "0"}
+
 START = datetime(2023, 6, 1)
 DAY = timedelta(days=1)
 HOUR = timedelta(hours=1)
@@ -180,8 +185,9 @@ def _odd_updates(bars: list[dict]) -> list[dict]:
 def _odd_files() -> list[dict]:
     # The corrupt lines are deliberate.
     good = "2024-03-10 02:30:00-05:00,1.5,2,-1,1.75,100,0.0,0.0"
+    gaps = "2024-03-11,1,1,1,NaN,,0,0"
     contents = [
-        ("AAA", 1, f"{HEADER}\n{good}\n2024-03-11,1,1,1,NaN,,0,0\n\n{HEADER}\n2024-03-11,2,2,2,2,2,,"),
+        ("AAA", 1, f"{HEADER}\n{good}\n{gaps}\n\n{HEADER}\n2024-03-11,2,2,2,2,2,,"),
         ("AAA", 1, f"{HEADER}\r\n{good.replace('1.75', '1.8')}\r\n2024-02-30,1,1,1,1,1,0,0\r\n"),
         ("AAA", 0, f"{good.replace('1.75', '1.9')}\n2024-03-12,1,5,1,1,1,1,0,0\n2024-03-13,1,1"),
         ("aaa", 0, f"{good}\n2024-03-14,1e3,1,1,1,1,0,0\n2024-03-15,1,1,1,1,٣,0,0\n"),

@@ -98,8 +98,8 @@ def test_medians_of_odd_even_tied_and_empty_groups(spark, as_at_scale):
         "halves": [1.0, 1.0, 4.0, 4.0],
     }
     rows = [(key, value) for key, values in groups.items() for value in values] + [("empty", None)]
-    medians = exact_median(spark.createDataFrame(rows, "key string, value double"), ["key"], "value")
-    assert dict(medians.collect()) == {
+    table = spark.createDataFrame(rows, "key string, value double")
+    assert dict(exact_median(table, ["key"], "value").collect()) == {
         key: statistics.median(value for value in values if value is not None)
         for key, values in groups.items()
     }
@@ -108,7 +108,7 @@ def test_medians_of_odd_even_tied_and_empty_groups(spark, as_at_scale):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, skewed, as_at_scale, how):
     rows = skewed.unionAll(spark.createDataFrame([(None, 1)], "key long, at long"))
-    lookup = spark.createDataFrame([(0, "a"), (0, "b"), (7, "c"), (None, "d")], "key long, tag string")
+    lookup = spark.createDataFrame([(0, "a"), (0, "b"), (7, "c"), (None, "d")], ["key", "tag"])
     assert_same_rows(join_lookup(rows, lookup, ["key"], how), rows.join(lookup, "key", how))
 
 

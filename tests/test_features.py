@@ -156,7 +156,8 @@ def test_windows_of_any_length_match_a_direct_computation(spark, closes, gaps, l
 
 def test_later_bars_other_symbols_order_and_repeats_change_no_input(spark):
     own = series("own", walk(90, 7))
-    crowded = as_delivered(own + series("own", [7.0] * 9, START + 90 * DAY) + series("x", walk(60, 8)))
+    later = series("own", [7.0] * 9, START + 90 * DAY)
+    crowded = as_delivered(own + later + series("other", walk(60, 8)))
     alone, among = (model_rows(frame(spark, "price_bars", bars)) for bars in (own, crowded))
     earlier = among.join(alone, ["symbol", "ts"], "left_semi")
     assert_same_rows(earlier.drop("target"), alone.drop("target"), tolerance=0)
@@ -166,7 +167,8 @@ def test_the_feature_table_passes_columns_through_and_a_rerun_replaces_it(spark,
     out_dir = str(tmp_path / "out")
     for length in (70, 60):
         data_dir = tmp_path / str(length)
-        bars = frame(spark, "price_bars", series("one", walk(length, 9))).withColumn("venue", F.lit("Z"))
+        bars = frame(spark, "price_bars", series("one", walk(length, 9)))
+        bars = bars.withColumn("venue", F.lit("Z"))
         bars.write.parquet(str(data_dir / "price_bars.parquet"))
         feature_table(spark, str(data_dir), out_dir)
     stored = spark.read.parquet(f"{out_dir}/features")

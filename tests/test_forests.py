@@ -6,8 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barflow.models.forest import Forest, ForestSettings, TrainingDataError, fit_checked
-from barflow.models.grouped import TASK_ROWS_SETTING, fit_groups
-from barflow.models.trees import Trees
+from barflow.models.grouped import TASK_ROWS_SETTING, fit_groups, score_with_kept
 from barflow.models.validation import cross_validate, fold_scores
 from barflow.operators.dataset import MODEL_INPUTS
 from barflow.operators.splits import Timeline
@@ -99,14 +98,16 @@ def test_long_groups_go_to_the_cluster_and_kept_forests_score_again(planted, con
 
     long, short = fitted.forests.orderBy("symbol").collect()
     assert long.trees is None and short.path is None
-    test = Forest.load(long.path).score(planted.where("split = 'test'")).orderBy("ts").toPandas()
-    by_trees = Trees(*map(np.array, short.trees)).predict(test[short.inputs].to_numpy())
-    assert scores.p_up.tolist() == test.p_up.where(test.symbol == "long", by_trees).tolist()
+    for forest in (long, short):
+        is_own = F.col("symbol") == forest.symbol
+        again = score_with_kept(forest, planted.where("split = 'test'").where(is_own))
+        assert_same_rows(again.select(*scores.columns), fitted.scores.where(is_own), tolerance=0)
 
 
 def test_a_group_does_not_depend_on_other_groups_or_row_order(planted):
     together = fit_groups(planted, ["symbol"], SMALL).scores.where("symbol = 'short'")
-    alone = fit_groups(planted.where("symbol = 'short'").orderBy("rsi_14"), ["symbol"], SMALL).scores
+    reordered = planted.where("symbol = 'short'").orderBy("rsi_14")
+    alone = fit_groups(reordered, ["symbol"], SMALL).scores
     assert_same_rows(together, alone, tolerance=0)
 
 
@@ -132,7 +133,7 @@ def test_importances_rank_the_reversal_first(spark, reversing_market):
 
 
 def test_cross_validation_cuts_the_training_times(spark, reversing_market, dataset):
-    folds = forests.forest_cross_validation(spark, reversing_market, SMALL).orderBy("fold").collect()
+    folds = sorted(forests.forest_cross_validation(spark, reversing_market, SMALL).collect())
     times = dataset.query("split == 'train'").time_index.max()
     accuracies = [fold.accuracy for fold in folds]
     assert [fold.fold for fold in folds] == [0, 1, 2, 3, 4] and min(accuracies) > 0.6
@@ -154,16 +155,17 @@ def test_the_size_search_marks_one_best(spark, reversing_market):
 def test_ablation_misses_the_returns_most(spark, reversing_market, dataset):
     table = forests.feature_family_ablation(spark, reversing_market, SMALL).toPandas()
     table = table.set_index("left_out")
-    kept = {"none": 29, "returns": 22, "volume": 25, "volatility": 24, "indicators": 19, "calendar": 26}
-    assert table.n_inputs.to_dict() == kept
+    kept = {"returns": 22, "volume": 25, "volatility": 24, "indicators": 19, "calendar": 26}
+    assert table.n_inputs.to_dict() == kept | {"none": 29}
     assert set(table.n_test) == {(dataset.split == "test").sum()}
     assert table.auc_loss.equals(table.roc_auc["none"] - table.roc_auc)
     assert table.auc_loss.idxmax() == "returns"
 
 
 def test_elimination_drops_three_inputs_at_a_time(spark, reversing_market):
-    steps = forests.feature_elimination(spark, reversing_market, SMALL).orderBy("round_no").collect()
-    assert [(step.n_inputs, len(step.dropped)) for step in steps] == [(29, 3), (26, 3), (23, 3), (20, 0)]
+    steps = sorted(forests.feature_elimination(spark, reversing_market, SMALL).collect())
+    assert [step.n_inputs for step in steps] == [29, 26, 23, 20]
+    assert [len(step.dropped) for step in steps] == [3, 3, 3, 0]
     for step, following in zip(steps, steps[1:]):
         assert following.inputs == [name for name in step.inputs if name not in step.dropped]
     assert "return_1d" in steps[-1].inputs and min(step.roc_auc for step in steps) > 0.7
@@ -172,7 +174,8 @@ def test_elimination_drops_three_inputs_at_a_time(spark, reversing_market):
 def test_walking_forward_never_resets_a_track(spark, reversing_market, dataset, as_at_scale):
     rows = forests.walk_forward_backtest(spark, reversing_market, SMALL).orderBy("ts").toPandas()
     times = dataset.time_index.max()
-    assert_scores_cover(rows, dataset[dataset.time_index > times - 5 * (times // 6)], allowance=0.04)
+    tested = dataset[dataset.time_index > times - 5 * (times // 6)]
+    assert_scores_cover(rows, tested, allowance=0.04)
     assert rows.fold.is_monotonic_increasing and rows.fold.nunique() == 5
     closes = sql_result("clean_bars", reversing_market).to_pandas()
     for _, track in rows.merge(closes, how="left").groupby("symbol"):

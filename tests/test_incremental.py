@@ -1,7 +1,7 @@
 """Tables kept up to date in parts end as if computed at once, whatever the order and the stops."""
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from barflow import plain_sql
 from barflow.cli import jobs
@@ -9,13 +9,13 @@ from barflow.models.forest import Forest, ForestSettings
 from barflow.operators.dataset import model_rows
 from barflow.plans.features import feature_table_refresh
 from barflow.plans.loading import bars_upsert
-from barflow.sources.schemas import TABLE_SCHEMAS
+from barflow.sources.schemas import SchemaError
 from barflow.sources.stored import StoredTable
-from barflow.sources.tables import read_table
 from barflow.streaming.batches import FILES_PER_BATCH_SETTING
 from barflow.streaming.indicators import stream_forest_scoring
+from barflow.streaming.ingest import stream_bars_ingest
 from tests.comparing import assert_same_rows, sql_result
-from tests.markets import DAY, START, odd_tables, write_tables
+from tests.markets import DAY, START, frame, odd_tables, write_tables
 
 STREAMED_TABLES = {
     "stream_bars_ingest": "price_bars",
@@ -36,11 +36,6 @@ def in_three_deliveries(rows: list[dict]) -> list[list[dict]]:
     return [on_time[:middle], on_time[middle:], ordered[::7]]
 
 
-def merged_bars_dir(odd_market, folder) -> str:
-    """Tables in which the price history already holds every update."""
-    return write_tables(folder, price_bars=sql_result("bars_upsert", odd_market).to_pylist())
-
-
 def test_every_stream_with_plain_sql_is_covered_here():
     assert set(STREAMED_TABLES) == {name for name in plain_sql.names() if name.startswith("stream")}
 
@@ -68,6 +63,17 @@ def test_a_stream_survives_late_rows_and_a_stop_within_a_batch(
     assert_same_rows(job(spark, data_dir, out_dir), sql_result(name, odd_market))
 
 
+def test_a_stream_waits_for_files_but_refuses_a_missing_table_or_column(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        stream_bars_ingest(spark, str(tmp_path))
+    table = tmp_path / "price_bars.parquet"
+    table.mkdir()
+    assert stream_bars_ingest(spark, str(tmp_path)).isEmpty()
+    frame(spark, "price_bars", []).drop("close").write.parquet(str(table), mode="append")
+    with pytest.raises(SchemaError, match="close"):
+        stream_bars_ingest(spark, str(tmp_path))
+
+
 def test_streamed_scores_are_revised_and_withdrawn_by_corrections(spark, tmp_path, monkeypatch):
     tables, out_dir = odd_tables(), str(tmp_path / "out")
     data_dir = write_tables(tmp_path / "in", **tables)
@@ -86,7 +92,7 @@ def test_streamed_scores_are_revised_and_withdrawn_by_corrections(spark, tmp_pat
     after = stream_forest_scoring(spark, data_dir, out_dir, settings)
     counts = dict(after.groupBy("symbol").count().collect())
     assert counts == {"BUSY": 9, "CALM": 6, "NEWLY": 3, "SHORT": 3}
-    merged = read_table(spark, merged_bars_dir(data_dir, tmp_path / "merged"), "price_bars")
+    merged = frame(spark, "price_bars", sql_result("bars_upsert", data_dir).to_pylist())
     expected = Forest.load(f"{out_dir}/forest").score(model_rows(merged, keep=["close"]))
     expected = expected.join(after, ["symbol", "ts"], "left_semi")
     assert_same_rows(after.drop("signal"), expected.select("symbol", "ts", "close", "p_up"))
@@ -108,14 +114,13 @@ def test_upserts_in_any_order_and_twice_leave_the_same_bars(spark, odd_market, t
     assert_same_rows(bars, sql_result("bars_upsert", odd_market))
     again = bars_upsert(spark, odd_market, str(tmp_path / "out"))
     assert_same_rows(again, bars)
-    path, schema = str(tmp_path / "out" / "quarantine"), TABLE_SCHEMAS["bar_updates"]
-    assert StoredTable(spark, path, schema, ("update_id",)).read().count() == 2
+    quarantine = StoredTable(spark, str(tmp_path / "out" / "quarantine"), ("update_id",))
+    assert quarantine.read().count() == 2
 
 
 def test_a_refreshed_feature_table_equals_a_fresh_one(spark, odd_market, tmp_path):
     refreshed = newest_first_in_two_runs(feature_table_refresh, spark, tmp_path)
-    fresh = sql_result("feature_table", merged_bars_dir(odd_market, tmp_path / "merged"))
-    assert_same_rows(refreshed, fresh)
+    assert_same_rows(refreshed, sql_result("feature_table_refresh", odd_market))
     rewritten = spark.read.parquet(str(tmp_path / "out" / "current_features" / "batch-00000001"))
     assert dict(rewritten.groupBy("symbol").count().collect()) == {
         "BUSY": 1 + 300 + 9,
@@ -125,7 +130,7 @@ def test_a_refreshed_feature_table_equals_a_fresh_one(spark, odd_market, tmp_pat
     }
 
 
-def test_refreshing_the_sample_tables_at_scale_settings(spark, data_root, tmp_path, as_at_scale):
+def test_refreshing_the_sample_tables_at_scale_settings(spark, data_root, as_at_scale):
     data_dir = str(data_root / "sf0.01")
-    fresh = sql_result("feature_table", merged_bars_dir(data_dir, tmp_path))
+    fresh = sql_result("feature_table_refresh", data_dir)
     assert_same_rows(feature_table_refresh(spark, data_dir), fresh)

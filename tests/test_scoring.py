@@ -72,7 +72,8 @@ def test_the_ledger_and_its_summary(tiny):
     for name, values in expected.items():
         assert [row[name] for row in rows] == pytest.approx(values), name
     assert backtest.summarize(tracks).first()[1:] == pytest.approx((10, 65, -27.4, 92.4, 4))
-    assert column(backtest.spells(tracks), "spell_return", "spell") == pytest.approx([0.1, 0.2, 0, 0.25])
+    spell_returns = column(backtest.spells(tracks), "spell_return", "spell")
+    assert spell_returns == pytest.approx([0.1, 0.2, 0, 0.25])
 
 
 def test_always_long_equals_buy_and_hold(tiny):
@@ -136,7 +137,10 @@ def awkward_scores(spark):
         "tied": (np.round(quality, 1), target),
         "rare": (quality, target * (np.arange(40_000) < 7)),
     }
-    parts = [pd.DataFrame({"model": name, "p_up": p, "target": t}) for name, (p, t) in models.items()]
+    parts = [
+        pd.DataFrame({"model": name, "p_up": scores, "target": labels})
+        for name, (scores, labels) in models.items()
+    ]
     return spark.createDataFrame(pd.concat(parts)).repartition(6).checkpoint()
 
 

@@ -1,14 +1,16 @@
 """Schemas, downloaded files, requests, and the folders and tables that jobs write."""
 
 from datetime import datetime
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from barflow.operators.bars import trailing_period
 from barflow.plans.loading import history_files_ingest, request_bar_counts
-from barflow.sources.folders import materialize, shared_folder
+from barflow.sources.folders import materialize, scratch_scope, shared_folder
 from barflow.sources.history import parse_history_files
 from barflow.sources.runs import Run
 from barflow.sources.schemas import SchemaError
@@ -75,7 +77,8 @@ def test_lines_are_held_to_the_exact_format(spark):
     }
     content = "\r\n".join([HEADER, "", *reasons]) + "\r"
     download = {"file_id": 1, "symbol": "one", "fetched_at": START, "content": content}
-    lines = parse_history_files(frame(spark, "history_files", [download])).orderBy("line_no").collect()
+    parsed = parse_history_files(frame(spark, "history_files", [download]))
+    lines = parsed.orderBy("line_no").collect()
     assert {row.line: row.reason for row in lines} == reasons
     assert [row.line_no for row in lines] == list(range(3, 3 + len(reasons)))
     assert lines[0][-8:] == (datetime(2024, 2, 29), 1, 2.5, -3, None, None, 0, 0)
@@ -94,9 +97,16 @@ def test_ingesting_twice_doubles_neither_bars_nor_quarantine(spark, odd_market,
     }
 
 
-def test_scratch_tables_lie_in_the_shared_folder(spark):
-    (file,) = materialize(spark.range(1).coalesce(1)).inputFiles()
-    assert spark.conf.get("spark.checkpoint.dir") in file
+def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
+    def scratch_file():
+        (uri,) = materialize(spark.range(1).coalesce(1)).inputFiles()
+        return Path(urlparse(uri).path)
+
+    lasting = scratch_file()
+    with scratch_scope(spark):
+        scoped = scratch_file()
+        assert scoped.is_relative_to(spark.conf.get("spark.checkpoint.dir")) and scoped.exists()
+    assert lasting.exists() and not scoped.exists()
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
@@ -129,7 +139,7 @@ PAIR = "key int, value int"
 
 @pytest.mark.parametrize("keys", [(), ("key",)])
 def test_a_stored_table_appends_or_upserts_and_merges_its_folders(spark, tmp_path, keys):
-    table, expected = StoredTable(spark, str(tmp_path), PAIR, keys), []
+    table, expected = StoredTable(spark, str(tmp_path), keys, PAIR), []
     for batch in range(10):
         assert table.batches() == batch
         rows = [(batch % 3, batch), (10 + batch, None)]
@@ -143,7 +153,7 @@ def test_a_stored_table_appends_or_upserts_and_merges_its_folders(spark, tmp_pat
 
 
 def test_a_stored_table_ignores_repeated_and_half_written_batches(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), PAIR)
+    table = StoredTable(spark, str(tmp_path))
     table.commit(0, small_table(spark, [(1, 1)], PAIR))
     table.commit(0, small_table(spark, [(1, 1)], PAIR))
     unfinished = small_table(spark, [(9, 9)], PAIR).write

@@ -27,9 +27,9 @@ def test_sides_and_folds_of_three_years_of_rows(spark, as_at_scale):
     }
     folds = expanding_folds(split).groupBy("symbol", "fold", "role")
     assert set(map(tuple, folds.agg(F.min("position"), F.max("position")).collect())) == {
-        span
+        ("years", fold, *span)
         for fold, trained in enumerate((97, 190, 283, 376, 469))
-        for span in (("years", fold, "train", 1, trained), ("years", fold, "test", trained + 1, trained + 93))
+        for span in (("train", 1, trained), ("test", trained + 1, trained + 93))
     }
 
 

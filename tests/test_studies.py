@@ -75,7 +75,8 @@ def test_requested_studies_resume_without_fitting_again(
     assert rows[3][4:6] == pytest.approx((folds.accuracy.mean(), folds.accuracy.std(ddof=0)))
     assert len(pd.read_parquet(tmp_path / "importances")) == 4 * 29
     forests = pd.read_parquet(tmp_path / "forests" / "by_study")
-    assert forests.trees.count() == 3 and {tuple(names) for names in forests.inputs} == {MODEL_INPUTS}
+    assert forests.trees.count() == 3
+    assert {tuple(names) for names in forests.inputs} == {MODEL_INPUTS}
     assert len(Forest.load(forests.path.dropna().item()).tree_depths) == SMALL.n_trees
 
 
@@ -97,12 +98,17 @@ def test_the_pooled_study_resumes_without_fitting_again(
     np.testing.assert_allclose(result.cv_mean, accuracies.mean())
     np.testing.assert_allclose(result.cv_std, accuracies.std(ddof=0))
     written = pd.read_parquet(tmp_path / "importances").set_index("feature").importance
-    assert written.to_dict() == dict(Forest.load(str(tmp_path / "forests" / "shared")).importances())
+    saved = Forest.load(str(tmp_path / "forests" / "shared"))
+    assert written.to_dict() == dict(saved.importances())
 
 
 @pytest.mark.parametrize(
     ("closes", "complaint"),
-    [([], "no bars"), (walk(55, 1), "training times"), ([10.0 + at for at in range(90)], "one class")],
+    [
+        ([], "no bars"),
+        (walk(55, 1), "training times"),
+        ([10.0 + at for at in range(90)], "one class"),
+    ],
 )
 def test_the_pooled_study_refuses_what_it_cannot_learn_from(spark, tmp_path, closes, complaint):
     data_dir = write_tables(tmp_path, price_bars=series("only", closes))
@@ -115,7 +121,7 @@ def test_an_unknown_ticker_is_reported_and_no_error(spark, reversing_market):
     assert (row.status, row.accuracy) == ("no_data", None)
 
 
-def test_the_command_line_runs_a_study_and_stores_its_result(spark, reversing_market, tmp_path, capsys):
+def test_the_command_line_runs_and_stores_a_study(spark, reversing_market, tmp_path, capsys):
     folders = ["--data-dir", reversing_market, "--out-dir", str(tmp_path)]
     cli.main(["ticker_study", *folders, "--ticker", "s1", "--test-size", "0.5", "--n-trees", "7"])
     assert "roc_auc" in capsys.readouterr().out
