@@ -20,6 +20,7 @@ from barflow.functions.signals import (
 )
 from barflow.functions.windows import SeriesWindow
 from barflow.operators.blocks import OWNED, Blocks
+from barflow.sources.folders import materialize
 from barflow.sources.schemas import BAR_KEY
 
 DEFAULT_CAPITAL = 10_000.0
@@ -40,11 +41,11 @@ LEDGER_COLUMNS = (
 
 @dataclass(frozen=True)
 class Tracks:
-    """Distinct scored rows in their blocks, each with what it needs from its two neighbours."""
+    """Scores with their closes, and the blocks in which their tracks are walked."""
 
-    rows: DataFrame
+    priced: DataFrame
     blocks: Blocks
-    given_columns: tuple[str, ...]
+    joined: bool = False
 
     @classmethod
     def of(
@@ -57,22 +58,33 @@ class Tracks:
         """
         blocks = Blocks.plan(scores, keys, "ts", lead_in=1)
         if prices is not None:
-            scores = blocks.without_piles(scores).join(prices, list(BAR_KEY), "left")
-        elif "close" not in scores.columns:
+            priced = blocks.without_piles(scores).join(prices, list(BAR_KEY), "left")
+            return cls(priced, blocks, joined=True)
+        if "close" not in scores.columns:
             scores = scores.withColumn("close", F.lit(None).cast("double"))
-        window = blocks.window
+        return cls(scores, blocks)
+
+    @property
+    def keys(self) -> tuple[str, ...]:
+        return self.blocks.keys
+
+    @property
+    def rows(self) -> DataFrame:
+        """The distinct rows, with their `market_return` and what they need of their neighbours."""
+        window = self.blocks.window
         neighbours = {
             "previous_p_up": window.previous("p_up"),
             "previous_close": window.previous("close"),
             "next_close": window.following("close"),
         }
-        rows = blocks.overlap(scores).withColumns(neighbours).where(OWNED)
-        market_return = relative_change("close", "previous_close")
-        return cls(rows.withColumn("market_return", market_return), blocks, tuple(scores.columns))
+        rows = self.blocks.overlap(self.priced).withColumns(neighbours).where(OWNED)
+        return rows.withColumn("market_return", relative_change("close", "previous_close"))
 
-    @property
-    def keys(self) -> tuple[str, ...]:
-        return self.blocks.keys
+    def for_running_totals(self) -> "Tracks":
+        """Running totals read a cut track twice, so this stores the join that would be repeated."""
+        if self.joined and self.blocks.cuts is not None:
+            return Tracks(materialize(self.priced), self.blocks)
+        return self
 
     def traded(self, thresholds: Thresholds = Thresholds()) -> DataFrame:
         """The rows with `signal`, `previous_signal`, `is_trade` and `strategy_return`."""
@@ -95,6 +107,7 @@ def ledger(
     A short position can take the strategy's curve to zero or below. The market's curve is null
     wherever its return is unknown.
     """
+    tracks = tracks.for_running_totals()
     rows = tracks.blocks.running_products(
         tracks.traded(thresholds),
         market_cumulative=growth(F.col("market_return")),
@@ -109,7 +122,7 @@ def ledger(
             "strategy_value": F.col("strategy_cumulative") * capital,
         }
     )
-    passed_on = [name for name in tracks.given_columns if name not in LEDGER_COLUMNS]
+    passed_on = [name for name in tracks.priced.columns if name not in LEDGER_COLUMNS]
     return rows.select(*dict.fromkeys([*tracks.keys, "ts", *passed_on, *LEDGER_COLUMNS]))
 
 
@@ -131,7 +144,7 @@ def continued_values(
     )
     trades = F.when(is_settled, F.col("trades")).otherwise(flag(F.col("is_trade")))
     rows = tracks.blocks.running_products(tracks.traded(thresholds), strategy_value=factor)
-    return tracks.blocks.running_sums(rows, trades=trades).select(*tracks.given_columns, "signal")
+    return tracks.blocks.running_sums(rows, trades=trades).select(*tracks.priced.columns, "signal")
 
 
 def summarize(tracks: Tracks, thresholds: Thresholds = Thresholds()) -> DataFrame:
@@ -152,8 +165,37 @@ def summarize(tracks: Tracks, thresholds: Thresholds = Thresholds()) -> DataFram
     )
 
 
+def risk(tracks: Tracks, thresholds: Thresholds = Thresholds()) -> DataFrame:
+    """Per track: the share of rows with a position, the spread of the returns, the deepest falls.
+
+    A fall is measured from the curve's highest point so far, its start included, in percent.
+    """
+    tracks = tracks.for_running_totals()
+    curves = tracks.blocks.running_products(
+        tracks.traded(thresholds),
+        strategy=growth(F.col("strategy_return")),
+        buy_hold=growth(F.col("market_return")),
+    )
+    rows = tracks.blocks.running_peaks(
+        curves, strategy_peak=F.col("strategy"), buy_hold_peak=F.col("buy_hold")
+    )
+
+    def drawdown(curve: str) -> Column:
+        kept = F.col(curve) / F.greatest(f"{curve}_peak", F.lit(1.0))
+        return ((1 - F.min(kept)) * 100).alias(f"{curve}_drawdown_pct")
+
+    return rows.groupBy(*tracks.keys).agg(
+        F.avg(F.abs("signal")).alias("exposure"),
+        F.avg("strategy_return").alias("mean_return"),
+        F.stddev_samp("strategy_return").alias("return_std"),
+        drawdown("strategy"),
+        drawdown("buy_hold"),
+    )
+
+
 def spells(tracks: Tracks, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """Every unbroken run of one position, numbered within its track, with what it earned."""
+    tracks = tracks.for_running_totals()
     rows = tracks.blocks.running_sums(tracks.traded(thresholds), spell=flag(F.col("is_trade")))
     earned = F.col("signal") * relative_change("next_close", "close")
     return rows.groupBy(*tracks.keys, "spell", "signal").agg(

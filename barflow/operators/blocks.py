@@ -4,7 +4,7 @@ A window partitioned by symbol hands a whole series to one task, and one symbol
 the table. `Blocks` cuts long series into consecutive blocks, which are partitioned on their own:
 
 * lags and sliding windows use `overlap`, which lends each block the rows around it;
-* running totals use `running_sums` and `running_products`, which carry the other blocks in.
+* running totals use `running_sums` and its siblings, which carry the other blocks in.
 
 Like `repartitionByRange`, planning looks at the key columns first to choose the cuts. The cuts only
 decide how the work is spread; every row is processed, and results do not depend on them.
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barflow.functions.numeric import flag
-from barflow.functions.windows import SeriesWindow
+from barflow.functions.windows import Columns, SeriesWindow
 
 BLOCK = "_block"
 OWNED = "_owned"
@@ -127,39 +127,43 @@ class Blocks:
 
         `rows` must have their `BLOCK` and no borrowed rows, and the terms must not be null.
         """
-        sums = {}
+        own, carried = {}, {}
         for name, term in terms.items():
-            sums[name] = F.sum(term).over(self.window.so_far)
-            sums[f"{name}_total"] = F.sum(term).over(self.window.whole)
-        within = rows.withColumns(sums)
-        if self.cuts is None:
-            return within
-        for name in terms:
-            sums[name] = F.col(name) + F.coalesce(f"_before.{name}", F.lit(0))
-            sums[f"{name}_total"] = F.coalesce(f"_series.{name}", f"{name}_total")
-        return self._carry(within, rows, F.sum, terms, sums)
+            own[name] = F.sum(term).over(self.window.so_far)
+            own[f"{name}_total"] = F.sum(term).over(self.window.whole)
+            carried[name] = F.col(name) + F.coalesce(f"_before.{name}", F.lit(0))
+            carried[f"{name}_total"] = F.coalesce(f"_series.{name}", f"{name}_total")
+        return self._carry(rows, F.sum, terms, own, carried)
 
     def running_products(self, rows: DataFrame, **factors: Column) -> DataFrame:
         """Add each factor's product up to the row, on the conditions of `running_sums`."""
-        within = rows.withColumns(
-            {name: F.product(factor).over(self.window.so_far) for name, factor in factors.items()}
-        )
-        if self.cuts is None:
-            return within
-        products = {name: F.col(name) * F.coalesce(f"_before.{name}", F.lit(1)) for name in factors}
-        return self._carry(within, rows, F.product, factors, products)
+        own = {name: F.product(factor).over(self.window.so_far) for name, factor in factors.items()}
+        carried = {name: F.col(name) * F.coalesce(f"_before.{name}", F.lit(1)) for name in factors}
+        return self._carry(rows, F.product, factors, own, carried)
+
+    def running_peaks(self, rows: DataFrame, **values: Column) -> DataFrame:
+        """Add each value's maximum up to the row, on the conditions of `running_sums`."""
+        own = {name: F.max(value).over(self.window.so_far) for name, value in values.items()}
+        carried = {name: F.greatest(name, f"_before.{name}") for name in values}
+        return self._carry(rows, F.max, values, own, carried)
 
     def _carry(
         self,
-        within: DataFrame,
         rows: DataFrame,
         aggregate: Callable[[Column | str], Column],
-        terms: dict[str, Column],
-        results: dict[str, Column],
+        terms: Columns,
+        own: Columns,
+        carried: Columns,
     ) -> DataFrame:
-        """Set `results` from the aggregates of the blocks `_before` a row and of its `_series`."""
+        """Add the columns `own`, which see one block, and correct them to `carried`.
+
+        The latter can read the terms' aggregates over the blocks `_before` and the whole `_series`.
+        """
+        within = rows.withColumns(own)
+        if self.cuts is None:
+            return within
         series = SeriesWindow(self.keys, (BLOCK,))
-        carried = {
+        scopes = {
             scope: F.struct(*(aggregate(name).over(frame).alias(name) for name in terms))
             for scope, frame in (("_before", series.earlier), ("_series", series.whole))
         }
@@ -168,11 +172,11 @@ class Blocks:
             rows.join(F.broadcast(self.cuts), list(self.keys), "left_semi")
             .groupBy(*self.keys, BLOCK)
             .agg(*(aggregate(term).alias(name) for name, term in terms.items()))
-            .withColumns(carried)
+            .withColumns(scopes)
             .drop(*terms)
         )
         joined = within.join(F.broadcast(per_block), [*self.keys, BLOCK], "left")
-        return joined.withColumns(results).select(*within.columns)
+        return joined.withColumns(carried).select(*within.columns)
 
     def _locate(self, rows: DataFrame) -> DataFrame:
         """Count the cuts at or before each row, by a binary search that stays in generated code."""

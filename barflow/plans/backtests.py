@@ -53,6 +53,11 @@ def backtest_summary(
     return backtest.summarize(_priced_tracks(spark, data_dir), Thresholds(buy_above, sell_below))
 
 
+def strategy_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each track's exposure, the spread of its returns, and its deepest fall beside holding's."""
+    return backtest.risk(_priced_tracks(spark, data_dir))
+
+
 def position_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trade as a spell of one position, with its length and its return."""
     return backtest.spells(_priced_tracks(spark, data_dir))

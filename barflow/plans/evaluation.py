@@ -63,6 +63,11 @@ def signal_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.hit_rates(_scored(spark, data_dir), MODEL_KEY)
 
 
+def forecast_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each tenth of the score range, whether prices rose as often as the model claimed."""
+    return metrics.calibration(_scored(spark, data_dir), MODEL_KEY)
+
+
 def roc_curve_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact ROC curve of each model on each symbol."""
     return roc.roc_curve(_scored(spark, data_dir), TRACK_KEY)

@@ -7,7 +7,7 @@ from barflow.operators.bars import DEFAULT_PERIOD, bar_quality, clean_bars, trai
 from barflow.operators.ranking import first_per_group
 from barflow.operators.requests import check_requests, requested_bars
 from barflow.operators.updates import as_first_versions, effective_updates, keyless_updates
-from barflow.sources.folders import child, output_folder, write_table
+from barflow.sources.folders import child, materialize, output_folder, write_table
 from barflow.sources.history import bad_lines, good_lines, parse_history_files, rejects
 from barflow.sources.schemas import BAR_COLUMNS, BAR_KEY, TABLE_SCHEMAS
 from barflow.sources.stored import StoredTable
@@ -48,7 +48,7 @@ def history_files_ingest(
     last line. Both tables are written whole, so a stopped run is simply run again.
     """
     folder = output_folder(spark, "history_files_ingest", out_dir)
-    parsed = parse_history_files(read_table(spark, data_dir, "history_files"))
+    parsed = materialize(parse_history_files(read_table(spark, data_dir, "history_files")))
     write_table(bad_lines(parsed), folder, "quarantine")
     precedence = [F.desc(name) for name in ("fetched_at", "file_id", "line_no")]
     bars = first_per_group(good_lines(parsed), BAR_KEY, precedence)

@@ -31,6 +31,10 @@ def parse_history_files(files: DataFrame) -> DataFrame:
     Blank lines and headers are skipped but counted. A file without any data line gives one row,
     with line number 0 and the reason 'no_data'.
     """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        # The text compresses well, so even a small input holds work for every core.
+        files = files.repartition(cores, "file_id")
     lines = files.select("file_id", "symbol", "fetched_at", F.inline_outer(_data_lines("content")))
     line = F.col("line")
     lines = lines.withColumns(
