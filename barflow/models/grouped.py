@@ -6,7 +6,7 @@ beyond `TASK_ROWS_SETTING` is never gathered: MLlib fits it across the cluster.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -75,27 +75,16 @@ def fit_groups(
     its own rows alone. `keep` is a condition on the keys that picks the forests to keep for later
     use; those of long groups are saved below `models_folder`.
     """
-    keys = tuple(keys)
+    spark, keys = rows.sparkSession, tuple(keys)
     rows = rows.withColumn("_keep", F.lit(False) if keep is None else keep)
-    models_folder = output_folder(rows.sparkSession, "forests", models_folder)
-    limit = int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
-    long_groups = materialize(rows.groupBy(*keys).count().where(F.col("count") > limit))
-    n_long = long_groups.count()
-    short_rows, parts = rows, []
-    if n_long:
-        short_rows = join_lookup(rows, long_groups, keys, "left_anti")
-        largest_first = F.struct((-F.col("count")).alias("rows"), *keys)
-        numbers = numbered_overall(long_groups.withColumn("order", largest_first), "order")
-        lookup = numbers.select(*keys, F.col("position").alias("_group"))
-        long_rows = materialize(join_lookup(rows, lookup, keys), partition_by="_group")
-
-        def fit_long(number: int) -> GroupForests:
-            group = long_rows.where(F.col("_group") == number).drop("_group")
-            return _fit_across_cluster(group, keys, settings, child(models_folder, str(number)))
-
-        parts += side_by_side(rows.sparkSession, fit_long, range(1, n_long + 1))
-    parts.append(_fit_in_tasks(short_rows, keys, settings))
-
+    models_folder = output_folder(spark, "forests", models_folder)
+    short_rows, long_groups = _part_by_length(rows, keys)
+    fits = [
+        partial(_fit_across_cluster, group, keys, settings, child(models_folder, str(number)))
+        for number, group in enumerate(long_groups)
+    ]
+    fits.append(partial(_fit_in_tasks, short_rows, keys, settings))
+    parts = side_by_side(spark, fits)
     scores = reduce(DataFrame.unionByName, (part.scores for part in parts))
     forests = reduce(DataFrame.unionByName, (part.forests for part in parts))
     return GroupForests(keys, scores, forests.withColumn("inputs", F.lit(list(settings.inputs))))
@@ -115,6 +104,22 @@ def score_with_kept(forest: Row, rows: DataFrame) -> DataFrame:
     return scored.withColumn("prediction", predicted_direction(F.col("p_up")))
 
 
+def _part_by_length(rows: DataFrame, keys: tuple[str, ...]) -> tuple[DataFrame, list[DataFrame]]:
+    """The rows of all short groups, and those of each long group on its own, longest first."""
+    limit = int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    long_keys = materialize(rows.groupBy(*keys).count().where(F.col("count") > limit))
+    n_long = long_keys.count()
+    if n_long == 0:
+        return rows, []
+    longest_first = F.struct((-F.col("count")).alias("rows"), *keys)
+    numbers = numbered_overall(long_keys.withColumn("order", longest_first), "order")
+    lookup = numbers.select(*keys, F.col("position").alias("_group"))
+    # A folder per group, so that each fit reads its own rows only.
+    stored = materialize(join_lookup(rows, lookup, keys), partition_by="_group")
+    groups = [stored.where(F.col("_group") == n).drop("_group") for n in range(1, n_long + 1)]
+    return join_lookup(rows, long_keys, keys, "left_anti"), groups
+
+
 def _fit_across_cluster(
     group: DataFrame, keys: tuple[str, ...], settings: ForestSettings, path: str
 ) -> GroupForests:

@@ -211,7 +211,7 @@ class Blocks:
             return F.filter("_marks", is_chosen)
 
         # Reach back several times as far as the lead-in is expected to need.
-        reach = 1 if lead_in <= 1 else min(LANDMARKS_PER_BLOCK, 2 + 3 * lead_in // spacing)
+        reach = min(lead_in, LANDMARKS_PER_BLOCK, 2 + 3 * lead_in // spacing)
         cuts = series.select(
             *self.keys,
             before_each_cut(0).alias("_cuts"),

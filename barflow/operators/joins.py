@@ -1,6 +1,8 @@
 """Joining on a key that may hold any share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,9 +49,13 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str)
         )
     )
     salts = F.coalesce("_salts", F.lit(1))
+    # Unlike a random number, this comes out the same when a lost task is run again. The partition
+    # tells copies of a row apart. Rows with a null key match nothing, so they may go anywhere.
     hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+    lot = F.xxhash64(*hashable, F.spark_partition_id())
+    has_null_key = reduce(or_, map(F.isnull, keys))
     salted = rows.join(frequent, keys, "left").select(
-        *rows.columns, F.pmod(F.xxhash64(*hashable), salts).alias("_salt")
+        *rows.columns, F.when(has_null_key, lot).otherwise(F.pmod(lot, salts)).alias("_salt")
     )
     repeated = lookup.join(frequent, keys, "left").select(
         *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")

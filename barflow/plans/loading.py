@@ -9,7 +9,7 @@ from barflow.operators.requests import check_requests, requested_bars
 from barflow.operators.updates import as_first_versions, effective_updates, keyless_updates
 from barflow.sources.folders import child, materialize, output_folder, write_table
 from barflow.sources.history import bad_lines, good_lines, parse_history_files, rejects
-from barflow.sources.schemas import BAR_COLUMNS, BAR_KEY, TABLE_SCHEMAS
+from barflow.sources.schemas import BAR_COLUMNS, BAR_KEY
 from barflow.sources.stored import StoredTable
 from barflow.sources.tables import read_table
 
@@ -69,12 +69,13 @@ def bars_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """
     folder = output_folder(spark, "bars_upsert", out_dir)
     updates = read_table(spark, data_dir, "bar_updates")
-    history = clean_bars(read_table(spark, data_dir, "price_bars").select(*BAR_COLUMNS))
-    first_load = as_first_versions(history).withColumn("action", F.lit("kept"))
-    table = StoredTable(spark, child(folder, "bars"), BAR_KEY, first_load.schema)
-    table.commit(0, first_load)
+    table = StoredTable(spark, child(folder, "bars"), BAR_KEY)
+    if table.batches() == 0:
+        history = clean_bars(read_table(spark, data_dir, "price_bars").select(*BAR_COLUMNS))
+        table.add(as_first_versions(history).withColumn("action", F.lit("kept")))
     StoredTable(spark, child(folder, "quarantine"), ("update_id",)).add(keyless_updates(updates))
     was_loaded = F.col("replaced.action") != "inserted"
     action = F.when(was_loaded, "updated").otherwise("inserted")
-    table.add(effective_updates(updates, table.read()).withColumn("action", action))
+    changes = effective_updates(updates, table.matching(updates, BAR_KEY))
+    table.add(changes.withColumn("action", action))
     return table.read().drop("fetched_at")

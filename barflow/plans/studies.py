@@ -10,7 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.models.forest import Forest, ForestSettings, TrainingDataError, fit_checked
+from barflow.models.forest import (
+    Forest,
+    ForestSettings,
+    TrainingDataError,
+    require_both_classes,
+    side_by_side,
+)
 from barflow.models.grouped import GroupForests, fit_groups
 from barflow.models.validation import cross_validate
 from barflow.operators import backtest, metrics, roc
@@ -50,8 +56,7 @@ def ticker_study(
     """The study of a single ticker, as one row like those of `requested_ticker_studies`."""
     if not ticker.strip(" "):
         raise ValueError("ticker must not be blank")
-    period_years(period)
-    training_share(test_size)
+    _check_arguments(period, test_size)
     request = (0, ticker, period, test_size)
     requests = small_table(spark, [request], TABLE_SCHEMAS["run_requests"].toDDL())
     bars = read_table(spark, data_dir, "price_bars")
@@ -86,26 +91,28 @@ def pooled_market_study(
     settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """One row per tested symbol, with the results of a single forest that all symbols share."""
-    training_share(test_size)
+    _check_arguments(period, test_size)
     bars = read_table(spark, data_dir, "price_bars")
-    in_period = trailing_period(bars, period)
     if bars.isEmpty():
         raise TrainingDataError("there are no bars to study")
     run = Run.open("pooled_market_study", out_dir, [bars], (period, test_size, settings))
-    dataset = run.step("dataset", lambda: model_rows(in_period, keep=["close"]))
+    dataset = run.step("dataset", lambda: model_rows(trailing_period(bars, period), keep=["close"]))
     timeline = Timeline(dataset)
     division = timeline.holdout(test_size)
     folds = timeline.folds(timeline.training_length(test_size))
     if not folds:
         raise TrainingDataError(f"{DEFAULT_FOLDS} folds need {DEFAULT_FOLDS + 1} training times")
+    training_rows, test_rows = dataset.where(division.train), dataset.where(division.test)
+    require_both_classes(training_rows)
 
-    forest = Forest.load_or_fit(
-        spark,
-        child(run.steps_folder, "forest"),
-        lambda: fit_checked(dataset.where(division.train), settings),
-    )
-    fold_scores = run.step("fold_scores", lambda: cross_validate(dataset, folds, settings))
-    test_rows = dataset.where(division.test)
+    def train() -> Forest:
+        folder = child(run.steps_folder, "forest")
+        return Forest.load_or_fit(spark, folder, lambda: Forest.fit(training_rows, settings))
+
+    def validate() -> DataFrame:
+        return run.step("fold_scores", lambda: cross_validate(dataset, folds, settings))
+
+    forest, fold_scores = side_by_side(spark, [train, validate])
     scores = run.step("scores", lambda: forest.score(test_rows).drop(*MODEL_INPUTS))
 
     forest.save(spark, child(run.folder, "forests", "shared"))
@@ -119,6 +126,12 @@ def pooled_market_study(
     )
 
 
+def _check_arguments(period: str, test_size: float) -> None:
+    """Raise before any work is done if either argument cannot be used."""
+    period_years(period)
+    training_share(test_size)
+
+
 def _study_requests(
     run: Run, requests: DataFrame, bars: DataFrame, settings: ForestSettings
 ) -> DataFrame:
@@ -129,31 +142,10 @@ def _study_requests(
     split = run.step("split", split_rows)
     sizes = materialize(_side_sizes(split, STUDY_KEY, F.col("split") == TRAIN))
     feasible = (F.col("n_train") > DEFAULT_FOLDS) & (F.col("n_test") > 0) & F.col("both_classes")
-    is_final = F.col("fold") == FINAL_FIT
-
-    def fit_all() -> dict[str, DataFrame]:
-        rows = _with_folds(join_lookup(split, sizes.where(feasible), STUDY_KEY, "left_semi"))
-        models = child(run.folder, "forests", run.identity)
-        fitted = fit_groups(rows, (*STUDY_KEY, "fold"), settings, is_final, models)
-        return {"scores": fitted.scores, "forests": fitted.forests}
-
-    fitted = run.steps(["scores", "forests"], fit_all)
-    final = GroupForests(
-        STUDY_KEY, **{name: rows.where(is_final).drop("fold") for name, rows in fitted.items()}
+    fitted = run.steps(
+        ["scores", "forests"], lambda: _fit_studies(run, split, sizes.where(feasible), settings)
     )
-    per_fold = (
-        fitted["scores"]
-        .where(~is_final)
-        .groupBy(*STUDY_KEY, "fold")
-        .agg(F.count("*").alias("n_test"), metrics.accuracy().alias("accuracy"))
-    )
-    write_table(final.forests, child(run.folder, "forests"), "by_study")
-    write_table(final.ranked_importances(), run.folder, "importances")
-    fold_scores = write_table(per_fold, run.folder, "fold_scores")
-    measures = _write_test_reports(final.scores, STUDY_KEY, run.folder).join(
-        fold_scores.groupBy(*STUDY_KEY).agg(*metrics.fold_statistics()), list(STUDY_KEY)
-    )
-    results = sizes.join(measures, list(STUDY_KEY), "left")
+    results = sizes.join(_write_study_reports(run.folder, **fitted), list(STUDY_KEY), "left")
 
     has_bars = F.col("status") == "ok"
     status = F.when(has_bars & F.col("accuracy").isNull(), "too_few").otherwise(F.col("status"))
@@ -165,11 +157,38 @@ def _study_requests(
     )
 
 
-def _with_folds(split: DataFrame) -> DataFrame:
-    """The rows of each study's final fit, and again those of each of its folds."""
-    folds = expanding_folds(split).drop("split").withColumnRenamed("role", "split")
-    final = split.withColumn("fold", F.lit(FINAL_FIT))
-    return final.unionByName(folds).drop("position", "side_rows")
+def _fit_studies(
+    run: Run, split: DataFrame, studies: DataFrame, settings: ForestSettings
+) -> dict[str, DataFrame]:
+    """The scores and forests of the studies' folds and of their final fits, which are kept."""
+    rows = join_lookup(split, studies, STUDY_KEY, "left_semi")
+    folds = expanding_folds(rows).drop("split").withColumnRenamed("role", "split")
+    fitted = fit_groups(
+        rows.withColumn("fold", F.lit(FINAL_FIT)).unionByName(folds).drop("position", "side_rows"),
+        (*STUDY_KEY, "fold"),
+        settings,
+        keep=F.col("fold") == FINAL_FIT,
+        models_folder=child(run.folder, "forests", run.identity),
+    )
+    return {"scores": fitted.scores, "forests": fitted.forests}
+
+
+def _write_study_reports(folder: str, scores: DataFrame, forests: DataFrame) -> DataFrame:
+    """Write all tables of the fitted studies, and give the `MEASURES` of each."""
+    is_final = F.col("fold") == FINAL_FIT
+    final = GroupForests(
+        STUDY_KEY, scores.where(is_final).drop("fold"), forests.where(is_final).drop("fold")
+    )
+    per_fold = (
+        scores.where(~is_final)
+        .groupBy(*STUDY_KEY, "fold")
+        .agg(F.count("*").alias("n_test"), metrics.accuracy().alias("accuracy"))
+    )
+    write_table(final.forests, child(folder, "forests"), "by_study")
+    write_table(final.ranked_importances(), folder, "importances")
+    fold_scores = write_table(per_fold, folder, "fold_scores")
+    validated = fold_scores.groupBy(*STUDY_KEY).agg(*metrics.fold_statistics())
+    return _write_test_reports(final.scores, STUDY_KEY, folder).join(validated, list(STUDY_KEY))
 
 
 def _side_sizes(rows: DataFrame, keys: Sequence[str], trains: Column) -> DataFrame:

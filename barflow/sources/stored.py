@@ -1,7 +1,7 @@
 """Parquet tables that grow batch by batch, and that a stopped job can safely go on with."""
 
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barflow.sources.folders import child, is_complete, write_table
+from barflow.sources.folders import child, is_complete, materialize, write_table
 
 BATCHES_PER_MERGE = 8
 
@@ -47,6 +47,13 @@ class StoredTable:
         # The limit lets the optimizer see that there is nothing to join.
         return self.spark.createDataFrame([], self.schema).limit(0)
 
+    def matching(
+        self, rows: DataFrame, keys: Sequence[str], before: int | None = None
+    ) -> DataFrame:
+        """The part of `read` that shares its `keys` with one of `rows`; see `stored_matches`."""
+        stored = self.read(before)
+        return stored if before == 0 else stored_matches(stored, rows, keys)
+
     def add(self, rows: DataFrame) -> None:
         """Commit `rows` as the next batch."""
         self.commit(self.batches(), rows)
@@ -89,6 +96,17 @@ class StoredTable:
         return changes.select(*oldest.columns).unionByName(kept)
 
 
+def stored_matches(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large stored table that have the keys, `ts` among them, of a row in `batch`.
+
+    Files outside the batch's period are not read. The batch's keys are written out so that Spark
+    knows their size, and while they are few it does not shuffle the stored table.
+    """
+    wanted = materialize(batch.select(*keys).distinct())
+    first, last = (wanted.agg(bound("ts")).scalar() for bound in (F.min, F.max))
+    return stored.where(F.col("ts").between(first, last)).join(wanted, list(keys), "left_semi")
+
+
 def _folder_name(batch: int) -> str:
     return f"batch-{batch:08d}"
 

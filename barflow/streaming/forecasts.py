@@ -14,10 +14,10 @@ from barflow.operators.outcomes import (
     scored_forecasts,
     usable_forecasts,
 )
-from barflow.operators.updates import rows_to_recompute, stored_matches, unseen_rows
+from barflow.operators.updates import rows_to_recompute, unseen_rows
 from barflow.sources.folders import child, materialize, output_folder
 from barflow.sources.schemas import BAR_KEY
-from barflow.sources.stored import StoredTable
+from barflow.sources.stored import StoredTable, stored_matches
 from barflow.sources.tables import read_table
 from barflow.streaming.batches import consume
 
@@ -43,7 +43,8 @@ def stream_forecast_accuracy(
     daily = StoredTable(spark, child(folder, "daily"), (*MODEL_KEY, "day"), DAILY_SCHEMA)
 
     def count(forecasts: DataFrame, batch: int) -> None:
-        unseen = unseen_rows(usable_forecasts(forecasts), seen.read(batch), FORECAST_KEY)
+        repeats = seen.matching(forecasts, FORECAST_KEY, batch)
+        unseen = unseen_rows(usable_forecasts(forecasts), repeats, FORECAST_KEY)
         new = materialize(scored_forecasts(unseen, stored_matches(labels, forecasts, BAR_KEY)))
         seen.commit(batch, new)
         added = new.groupBy(*MODEL_KEY, F.col("ts").cast("date").alias("day")).agg(
@@ -71,11 +72,11 @@ def stream_strategy_value(
     positions = StoredTable(spark, child(folder, "positions"), TRACK_KEY, POSITION_SCHEMA)
 
     def trade(forecasts: DataFrame, batch: int) -> None:
-        known = rows.read(batch)
-        unseen = unseen_rows(usable_forecasts(forecasts), known, FORECAST_KEY)
+        repeats = rows.matching(forecasts, FORECAST_KEY, batch)
+        unseen = unseen_rows(usable_forecasts(forecasts), repeats, FORECAST_KEY)
         prices = stored_matches(closes, forecasts, BAR_KEY)
         new = materialize(unseen.join(prices, list(BAR_KEY), "left"))
-        merged = known.unionByName(new, allowMissingColumns=True)
+        merged = rows.read(batch).unionByName(new, allowMissingColumns=True)
         context = rows_to_recompute(merged, new, TRACK_KEY, lead_in=1)
         is_settled = F.col("ts") == F.col("_last_intact")
         revised = materialize(continued_values(Tracks.of(context, TRACK_KEY), is_settled))

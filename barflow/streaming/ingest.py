@@ -25,7 +25,8 @@ def stream_bars_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     bars = StoredTable(spark, child(folder, "bars"), schema=TABLE_SCHEMAS["price_bars"])
 
     def land(rows: DataFrame, batch: int) -> None:
-        bars.commit(batch, unseen_rows(finite_values(rows), bars.read(batch), BAR_KEY))
+        landed = bars.matching(rows, BAR_KEY, batch)
+        bars.commit(batch, unseen_rows(finite_values(rows), landed, BAR_KEY))
 
     consume(spark, data_dir, "price_bars", folder, land)
     return bars.read()
@@ -39,7 +40,7 @@ def stream_bar_upserts(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     def merge(updates: DataFrame, batch: int) -> None:
         quarantine.commit(batch, keyless_updates(updates))
-        bars.commit(batch, effective_updates(updates, bars.read(batch)))
+        bars.commit(batch, effective_updates(updates, bars.matching(updates, BAR_KEY, batch)))
 
     consume(spark, data_dir, "bar_updates", folder, merge)
     return bars.read()

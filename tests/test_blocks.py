@@ -112,7 +112,13 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, as_at_scale, how):
     assert_same_rows(join_lookup(rows, lookup, ["key"], how), rows.join(lookup, "key", how))
 
 
-def test_a_lookup_too_large_to_broadcast_spreads_the_frequent_key(skewed, configure):
+@pytest.mark.parametrize(
+    "hot_rows",
+    [("key", "at"), ("key", "IF(key = 0, 0, at) AS at"), ("nullif(key, 0) AS key", "at")],
+    ids=["distinct", "copies", "null keys"],
+)
+def test_a_lookup_too_large_to_broadcast_spreads_the_frequent_key(skewed, configure, hot_rows):
+    skewed = skewed.selectExpr(*hot_rows).repartition(64).checkpoint()
     configure("spark.sql.adaptive.enabled", False)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure(BLOCK_ROWS_SETTING, 100)
