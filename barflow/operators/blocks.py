@@ -7,7 +7,8 @@ the table. `Blocks` cuts long series into consecutive blocks, which are partitio
 * running totals use `running_sums` and its siblings, which carry the other blocks in.
 
 Like `repartitionByRange`, planning looks at the key columns first to choose the cuts. The cuts only
-decide how the work is spread; every row is processed, and results do not depend on them.
+decide how the work is spread; every row is processed, and beyond rounding error the results do not
+depend on them.
 """
 
 import math
@@ -32,7 +33,8 @@ DEFAULT_BLOCK_ROWS = 32_768
 # broadcast here to a few megabytes, whatever the size of the table.
 MAX_BLOCKS = 131_072
 
-# Cutting at every so-manyth landmark, not at each, keeps the blocks close to equal in size.
+# Landmarks are rows picked by their hash, at random distances. A block spans this many of them,
+# which keeps the blocks close to equal in size.
 LANDMARKS_PER_BLOCK = 32
 
 
@@ -185,10 +187,13 @@ class Blocks:
         for bit in reversed(range(self.most_cuts.bit_length())):
             passed = F.get("_cuts", F.col(BLOCK) + (2**bit - 1)) <= F.col(self.order)
             located = located.withColumn(BLOCK, F.col(BLOCK) + flag(passed) * 2**bit)
-        return located
+        # Exploding the result hides its formula from the optimizer, which would otherwise write it
+        # out for later filters and joins, at twice the size with every step.
+        found = F.explode(F.array(BLOCK)).alias(BLOCK)
+        return located.select(*rows.columns, "_cuts", "_lead_ins", found)
 
     def _cut_at_landmarks(self, places: DataFrame, block_rows: int, lead_in: int) -> "Blocks":
-        """Cut at rows picked by their hash: evenly by rows, however they cluster in `order`."""
+        """Cut evenly by distinct rows, however they cluster in `order`."""
         spacing = max(1, block_rows // LANDMARKS_PER_BLOCK)
         is_landmark = F.xxhash64(*self.keys, self.order) >= 2**63 - 2**64 // spacing
         # Copies share their hash, so only a draw by row shows how high they pile.
@@ -198,6 +203,7 @@ class Blocks:
             .groupBy(*self.keys, self.order)
             .agg(F.count_if("_drawn").alias("_draws"))
         )
+        # The spacing grows with the table, so it has about four million landmarks at the most.
         series = probes.groupBy(*self.keys).agg(
             F.sort_array(F.collect_list(F.when(is_landmark, F.col(self.order)))).alias("_marks"),
             (F.max("_draws") >= LANDMARKS_PER_BLOCK).alias("_piled"),
@@ -224,19 +230,11 @@ class Blocks:
         """Trim every lead-in to exactly `lead_in` rows, and give up a cut that has fewer."""
         if self.cuts is None:
             return self
-        block = F.col(BLOCK)
         backwards = Window.partitionBy(*self.keys, "_cut").orderBy(F.desc(self.order))
         starts = (
             self._locate(rows)
-            .select(
-                *self.keys,
-                self.order,
-                F.get("_cuts", block).alias("_cut"),
-                # Exploded so that the filter stays here; pushed down, it would double in size
-                # with every step of the search.
-                F.explode(F.array(F.get("_lead_ins", block))).alias("_from"),
-            )
-            .where(F.col(self.order) >= F.col("_from"))
+            .where(F.col(self.order) >= F.get("_lead_ins", BLOCK))
+            .select(*self.keys, self.order, F.get("_cuts", BLOCK).alias("_cut"))
             .distinct()
             .withColumn("_distance", F.row_number().over(backwards))
             .where(F.col("_distance") == lead_in)

@@ -1,6 +1,7 @@
 """Long series and frequent keys are spread over tasks, and results stay exact."""
 
 import statistics
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -71,6 +72,15 @@ def test_running_sums_carry_over_thousands_of_blocks(spark, configure):
     assert sums.where("total = id * (id + 1) / 2 AND total_total = 4999950000").count() == 100_000
 
 
+def test_the_deepest_search_still_gives_a_small_plan(skewed, configure):
+    configure(BLOCK_ROWS_SETTING, 500)
+    plan = replace(Blocks.plan(skewed, ["key"], "at", 1), most_cuts=blocks_module.MAX_BLOCKS)
+    for placed in (plan.assign(skewed), plan.overlap(skewed).where(OWNED)):
+        last = plan.running_sums(placed, position=F.lit(1)).where("position = position_total")
+        assert len(physical_plan(last)) < 50_000
+        assert last.count() == 401
+
+
 def test_running_products_carry_signs_and_zeros(spark, as_at_scale):
     rows = spark.range(300).withColumn("key", (F.col("id") < 0).cast("int"))
     factor = F.expr("CASE id WHEN 50 THEN -2D WHEN 200 THEN 0D ELSE 1D END")
