@@ -12,8 +12,6 @@ from barflow.functions.times import wall_time
 from barflow.sources.schemas import BAR_KEY, BAR_VALUES
 
 DEFAULT_PERIOD = "3y"
-MAX_YEARS = 9
-PERIOD_PATTERN = f"([1-{MAX_YEARS}])y"
 
 # The longest sliding window: a shorter series has no bar with all its features.
 WARM_UP_BARS = max(MovingAverages().lengths)
@@ -35,12 +33,10 @@ def distinct_closes(bars: DataFrame) -> DataFrame:
     return clean_bars(bars.select(*BAR_KEY, "close"))
 
 
-def period_years(period: str) -> int:
-    """The number of years in a look-back such as '3y'."""
-    match = re.fullmatch(PERIOD_PATTERN, period)
-    if not match:
-        raise ValueError(f"period must be '1y' to '{MAX_YEARS}y', not {period!r}")
-    return int(match[1])
+def check_period(period: str) -> None:
+    """Raise unless `period` is a look-back such as '3y' or '6mo', or is 'ytd' or 'max'."""
+    if not re.fullmatch(r"[1-9][0-9]{0,2}(y|mo)|ytd|max", period):
+        raise ValueError(f"period must be like '3y' or '6mo', or 'ytd' or 'max', not {period!r}")
 
 
 def latest_time(bars: DataFrame) -> Column:
@@ -48,18 +44,24 @@ def latest_time(bars: DataFrame) -> Column:
     return wall_time(bars.agg(F.max("ts").cast("string")).first()[0])
 
 
-def in_trailing_years(years: Column, as_of: Column) -> Column:
-    """Whether a bar lies after the same moment that many years before `as_of`, and up to it."""
-    return (F.col("ts") > as_of - F.make_ym_interval(years)) & (F.col("ts") <= as_of)
+def in_trailing_months(months: Column, as_of: Column) -> Column:
+    """Whether a bar lies after the same moment that many months before `as_of`, and up to it."""
+    return (F.col("ts") > as_of - F.make_ym_interval(months=months)) & (F.col("ts") <= as_of)
 
 
 def trailing_period(
     bars: DataFrame, period: str = DEFAULT_PERIOD, as_of: datetime | str | None = None
 ) -> DataFrame:
     """The bars of the period that ends at `as_of`, by default the time of the newest bar."""
-    years = F.lit(period_years(period))
+    check_period(period)
     end = latest_time(bars) if as_of is None else wall_time(as_of)
-    return bars.where(in_trailing_years(years, end))
+    if period == "max":
+        return bars.where(F.col("ts") <= end)
+    if period == "ytd":
+        new_year = F.trunc(end.cast("date"), "year").cast("timestamp_ntz")
+        return bars.where(F.col("ts").between(new_year, end))
+    months = int(period[:-2]) if period.endswith("mo") else 12 * int(period[:-1])
+    return bars.where(in_trailing_months(F.lit(months), end))
 
 
 def bar_quality(bars: DataFrame) -> DataFrame:

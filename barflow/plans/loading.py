@@ -31,7 +31,7 @@ def trailing_period_bars(
 def request_bar_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each study request checked, with its defaults and the number of bars that it would load."""
     requests = read_table(spark, data_dir, "run_requests")
-    return check_requests(requests, read_table(spark, data_dir, "price_bars"))
+    return check_requests(requests, read_table(spark, data_dir, "price_bars")).drop("period")
 
 
 def bar_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

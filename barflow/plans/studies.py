@@ -20,10 +20,10 @@ from barflow.models.forest import (
 from barflow.models.grouped import GroupForests, fit_groups
 from barflow.models.validation import cross_validate
 from barflow.operators import backtest, metrics, roc
-from barflow.operators.bars import DEFAULT_PERIOD, period_years, trailing_period
+from barflow.operators.bars import DEFAULT_PERIOD, check_period, trailing_period
 from barflow.operators.dataset import MODEL_INPUTS, model_rows
 from barflow.operators.joins import join_lookup
-from barflow.operators.requests import STUDY_KEY, check_requests, study_bars
+from barflow.operators.requests import STUDY_KEY, check_requests, requested_symbol, study_bars
 from barflow.operators.splits import (
     DEFAULT_FOLDS,
     DEFAULT_TEST_SIZE,
@@ -35,7 +35,6 @@ from barflow.operators.splits import (
 )
 from barflow.sources.folders import child, materialize, write_table
 from barflow.sources.runs import Run
-from barflow.sources.schemas import TABLE_SCHEMAS
 from barflow.sources.tables import read_table, small_table
 
 # A study's own forest is fitted along with those of its folds, under this fold number.
@@ -53,15 +52,21 @@ def ticker_study(
     out_dir: str | None = None,
     settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
-    """The study of a single ticker, as one row like those of `requested_ticker_studies`."""
+    """The study of a single ticker, as one row like those of `requested_ticker_studies`.
+
+    `period` is a look-back such as '3y' or '6mo', or is 'ytd' or 'max'.
+    """
     if not ticker.strip(" "):
         raise ValueError("ticker must not be blank")
     _check_arguments(period, test_size)
-    request = (0, ticker, period, test_size)
-    requests = small_table(spark, [request], TABLE_SCHEMAS["run_requests"].toDDL())
     bars = read_table(spark, data_dir, "price_bars")
-    run = Run.open("ticker_study", out_dir, [bars], (request, settings))
-    return _study_requests(run, requests, bars, settings)
+    run = Run.open("ticker_study", out_dir, [bars], (ticker, period, test_size, settings))
+    symbol = requested_symbol(F.lit(ticker))
+    arguments = {"period": F.lit(period), "test_size": F.lit(test_size)}
+    own_bars = trailing_period(bars, period).where(F.col("symbol") == symbol).withColumns(arguments)
+    status = "no_data" if own_bars.isEmpty() else "ok"
+    request = small_table(spark, [(0, status)], "request_id bigint, status string")
+    return _answer(run, request.withColumns(arguments | {"symbol": symbol}), own_bars, settings)
 
 
 def requested_ticker_studies(
@@ -73,13 +78,13 @@ def requested_ticker_studies(
     """One row per request, with the results of a forest trained on just that ticker and period.
 
     Requests with the same resolved arguments share one study, and the written tables are keyed by
-    those: symbol, years and test_size. `status` is 'ok', or says why a request has no results:
+    those: symbol, period and test_size. `status` is 'ok', or says why a request has no results:
     'invalid' arguments, 'no_data' in the period, or 'too_few' rows to train, validate and test on.
     """
     requests = read_table(spark, data_dir, "run_requests")
     bars = read_table(spark, data_dir, "price_bars")
     run = Run.open("requested_ticker_studies", out_dir, [requests, bars], settings)
-    return _study_requests(run, requests, bars, settings)
+    return _answer(run, check_requests(requests, bars), study_bars(bars, requests), settings)
 
 
 def pooled_market_study(
@@ -128,15 +133,15 @@ def pooled_market_study(
 
 def _check_arguments(period: str, test_size: float) -> None:
     """Raise before any work is done if either argument cannot be used."""
-    period_years(period)
+    check_period(period)
     training_share(test_size)
 
 
-def _study_requests(
-    run: Run, requests: DataFrame, bars: DataFrame, settings: ForestSettings
-) -> DataFrame:
+def _answer(run: Run, requests: DataFrame, bars: DataFrame, settings: ForestSettings) -> DataFrame:
+    """Run the studies of checked requests. Both they and the studies' bars have the `STUDY_KEY`."""
+
     def split_rows() -> DataFrame:
-        dataset = materialize(model_rows(study_bars(bars, requests), STUDY_KEY, keep=["close"]))
+        dataset = materialize(model_rows(bars, STUDY_KEY, keep=["close"]))
         return split_by_series(dataset, STUDY_KEY, F.col("test_size"))
 
     split = run.step("split", split_rows)
@@ -149,7 +154,7 @@ def _study_requests(
 
     has_bars = F.col("status") == "ok"
     status = F.when(has_bars & F.col("accuracy").isNull(), "too_few").otherwise(F.col("status"))
-    return join_lookup(check_requests(requests, bars), results, STUDY_KEY, "left").select(
+    return join_lookup(requests, results, STUDY_KEY, "left").select(
         "request_id",
         status.alias("status"),
         *(F.when(has_bars, F.coalesce(n, F.lit(0))).alias(n) for n in ("n_train", "n_test")),

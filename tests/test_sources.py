@@ -48,6 +48,16 @@ def test_a_period_ending_on_a_leap_day_starts_after_the_28th(spark):
         trailing_period(bars, "three years")
 
 
+@pytest.mark.parametrize(
+    ("period", "first_day"),
+    [("1mo", (2024, 3, 1)), ("6mo", (2023, 10, 1)), ("ytd", (2024, 1, 1)), ("max", (2023, 6, 1))],
+)
+def test_other_kinds_of_period(spark, period, first_day):
+    bars = frame(spark, "price_bars", series("one", [1.0] * 400))
+    kept = column(trailing_period(bars, period, as_of="2024-03-31"), "ts")
+    assert (kept[0], kept[-1]) == (datetime(*first_day), datetime(2024, 3, 31))
+
+
 def test_request_statuses(spark, odd_market):
     statuses = column(request_bar_counts(spark, odd_market), "status", "request_id")
     assert statuses == ["ok"] * 8 + ["no_data"] * 3 + ["invalid"] * 12

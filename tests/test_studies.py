@@ -9,7 +9,7 @@ from barflow.models.forest import Forest, ForestSettings, TrainingDataError
 from barflow.models.grouped import TASK_ROWS_SETTING
 from barflow.operators.dataset import MODEL_INPUTS
 from barflow.plans import studies
-from tests.comparing import pairwise_auc
+from tests.comparing import assert_same_rows, pairwise_auc
 from tests.markets import series, walk, write_tables
 
 SMALL = ForestSettings(n_trees=15, max_depth=4)
@@ -67,7 +67,11 @@ def test_requested_studies_resume_without_fitting_again(
     assert {row[4:] for row in rows[5:]} == {(None,) * 7}
     assert rows[3].roc_auc > 0.7
 
-    keys = {"symbol": ["CALM", "CALM", "BUSY"], "years": [3, 1, 1], "test_size": [0.2, 0.3, 0.2]}
+    keys = {
+        "symbol": ["CALM", "CALM", "BUSY"],
+        "period": ["3y", "1y", "1y"],
+        "test_size": [0.2, 0.3, 0.2],
+    }
     done = pd.DataFrame(row.asDict() for row in rows[1:4]).assign(**keys)
     assert_tables_agree(done, tmp_path, list(keys))
     folds = pd.read_parquet(tmp_path / "fold_scores").query("symbol == 'BUSY'")
@@ -121,6 +125,12 @@ def test_an_unknown_ticker_is_reported_and_no_error(spark, reversing_market):
     assert (row.status, row.accuracy) == ("no_data", None)
 
 
+def test_a_single_ticker_gets_what_a_request_for_it_gets(spark, odd_market):
+    requested = studies.requested_ticker_studies(spark, odd_market, settings=SMALL)
+    single = studies.ticker_study(spark, odd_market, " calm", "max", settings=SMALL)
+    assert_same_rows(single, requested.where("request_id = 0"))
+
+
 def test_the_command_line_runs_and_stores_a_study(spark, reversing_market, tmp_path, capsys):
     folders = ["--data-dir", reversing_market, "--out-dir", str(tmp_path)]
     cli.main(["ticker_study", *folders, "--ticker", "s1", "--test-size", "0.5", "--n-trees", "7"])
