@@ -19,11 +19,12 @@ from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from barflow.functions.signals import predicted_direction
 from barflow.models import trees
-from barflow.models.forest import Forest, ForestSettings, side_by_side
+from barflow.models.forest import Forest, ForestSettings
 from barflow.operators.dataset import input_array
 from barflow.operators.joins import join_lookup
 from barflow.operators.ranking import numbered_overall
 from barflow.operators.splits import TRAIN
+from barflow.session import side_by_side
 from barflow.sources.folders import child, materialize, output_folder
 
 cloudpickle.register_pickle_by_value(trees)

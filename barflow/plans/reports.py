@@ -17,7 +17,7 @@ from barflow.operators.outcomes import (
     usable_forecasts,
 )
 from barflow.operators.ranking import exact_median, numbered_overall
-from barflow.sources.folders import materialize, output_folder, write_table
+from barflow.sources.folders import materialize, output_folder, write_tables
 from barflow.sources.tables import read_table
 
 
@@ -33,8 +33,8 @@ def report_tables_write(
         "equity": backtest.ledger(tracks).select(*FORECAST_KEY, "market_value", "strategy_value"),
     }
     written = [
-        write_table(rows, folder, name).select(F.lit(name).alias("report"), *TRACK_KEY)
-        for name, rows in reports.items()
+        rows.select(F.lit(name).alias("report"), *TRACK_KEY)
+        for name, rows in write_tables(reports, folder).items()
     ]
     return (
         reduce(DataFrame.unionByName, written)

@@ -10,13 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.models.forest import (
-    Forest,
-    ForestSettings,
-    TrainingDataError,
-    require_both_classes,
-    side_by_side,
-)
+from barflow.models.forest import Forest, ForestSettings, TrainingDataError, require_both_classes
 from barflow.models.grouped import GroupForests, fit_groups
 from barflow.models.validation import cross_validate
 from barflow.operators import backtest, metrics, roc
@@ -33,7 +27,8 @@ from barflow.operators.splits import (
     split_by_series,
     training_share,
 )
-from barflow.sources.folders import child, materialize, write_table
+from barflow.session import side_by_side
+from barflow.sources.folders import child, materialize, write_tables
 from barflow.sources.runs import Run
 from barflow.sources.tables import read_table, small_table
 
@@ -121,8 +116,8 @@ def pooled_market_study(
     scores = run.step("scores", lambda: forest.score(test_rows).drop(*MODEL_INPUTS))
 
     forest.save(spark, child(run.folder, "forests", "shared"))
-    write_table(forest.importance_table(spark).coalesce(1), run.folder, "importances")
-    any_fold = write_table(fold_scores, run.folder, "fold_scores").first()
+    tables = {"importances": forest.importance_table(spark).coalesce(1), "fold_scores": fold_scores}
+    any_fold = write_tables(tables, run.folder)["fold_scores"].first()
     return (
         _write_test_reports(scores, ["symbol"], run.folder)
         .join(_side_sizes(dataset, ["symbol"], division.train), "symbol")
@@ -189,9 +184,12 @@ def _write_study_reports(folder: str, scores: DataFrame, forests: DataFrame) ->
         .groupBy(*STUDY_KEY, "fold")
         .agg(F.count("*").alias("n_test"), metrics.accuracy().alias("accuracy"))
     )
-    write_table(final.forests, child(folder, "forests"), "by_study")
-    write_table(final.ranked_importances(), folder, "importances")
-    fold_scores = write_table(per_fold, folder, "fold_scores")
+    tables = {
+        "forests/by_study": final.forests,
+        "importances": final.ranked_importances(),
+        "fold_scores": per_fold,
+    }
+    fold_scores = write_tables(tables, folder)["fold_scores"]
     validated = fold_scores.groupBy(*STUDY_KEY).agg(*metrics.fold_statistics())
     return _write_test_reports(final.scores, STUDY_KEY, folder).join(validated, list(STUDY_KEY))
 
@@ -207,9 +205,12 @@ def _side_sizes(rows: DataFrame, keys: Sequence[str], trains: Column) -> DataFra
 
 def _write_test_reports(scores: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:
     """Write the tables on the test rows, and give each group's measures from the written ledger."""
-    write_table(metrics.class_report(scores, keys), folder, "report")
-    write_table(metrics.confusion_rows(scores, keys), folder, "confusion")
-    write_table(roc.roc_curve(scores, keys), folder, "roc")
-    ledger = write_table(backtest.ledger(backtest.Tracks.of(scores, keys)), folder, "ledger")
+    tables = {
+        "report": metrics.class_report(scores, keys),
+        "confusion": metrics.confusion_rows(scores, keys),
+        "roc": roc.roc_curve(scores, keys),
+        "ledger": backtest.ledger(backtest.Tracks.of(scores, keys)),
+    }
+    ledger = write_tables(tables, folder)["ledger"]
     earnings = backtest.summarize(backtest.Tracks.of(ledger, keys))
     return roc.evaluate(ledger, keys).join(earnings, list(keys))

@@ -1,7 +1,10 @@
-"""A Spark session that suits the jobs. They run in any other session too."""
+"""Starting a Spark session, and keeping it busy. The jobs run in any other session too."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -11,8 +14,24 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+PARALLEL_STEPS_SETTING = "spark.barflow.parallelSteps"
+DEFAULT_PARALLEL_STEPS = 4
+
+Result = TypeVar("Result")
+
 
 def build_session(name: str = "barflow", settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one. Master, memory and folders are left to `spark-submit`."""
     builder = SparkSession.builder.appName(name).config(map=SETTINGS | dict(settings or {}))
     return builder.getOrCreate()
+
+
+def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent fits or writes a few at a time; one alone leaves gaps between its stages."""
+    threads = int(spark.conf.get(PARALLEL_STEPS_SETTING, str(DEFAULT_PARALLEL_STEPS)))
+    pool = ThreadPoolExecutor(threads)
+    try:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in started]
+    finally:
+        pool.shutdown(cancel_futures=True)

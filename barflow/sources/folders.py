@@ -2,12 +2,15 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barflow.session import side_by_side
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 COMPLETE_MARKER = "_SUCCESS"
 
@@ -55,6 +58,13 @@ def write_table(
     return stored.select(*rows.columns) if partition_by else stored
 
 
+def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """`write_table` for several tables that do not depend on each other, side by side."""
+    writes = [partial(write_table, rows, folder, name) for name, rows in tables.items()]
+    spark = next(iter(tables.values())).sparkSession
+    return dict(zip(tables, side_by_side(spark, writes)))
+
+
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once into a scratch table, for plans that read them several times.
 
