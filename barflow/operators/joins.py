@@ -26,10 +26,19 @@ def join_lookup(
     'inner', 'left', 'left_semi' or 'left_anti'.
     """
     lookup = materialize(lookup)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if _size_in_bytes(lookup) <= limit:
+    if _is_small(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return _salted_join(rows, lookup, list(keys), how)
+    return salted_join(rows, lookup, list(keys), how)
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """A stored table for a join on an evenly spread key, measured and broadcast if it is small."""
+    return F.broadcast(table) if _is_small(table) else table
+
+
+def _is_small(table: DataFrame) -> bool:
+    limit = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
+    return _size_in_bytes(table) <= int(limit)
 
 
 def _size_in_bytes(table: DataFrame) -> int:
@@ -39,7 +48,10 @@ def _size_in_bytes(table: DataFrame) -> int:
     return count * _BYTES_PER_FIELD * (len(table.columns) + 1) + sum(filter(None, text_bytes))
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Shuffle both sides, and spread each frequent key of `rows` over several tasks."""
     sizes = materialize(rows.groupBy(*keys).count())
     share = rows_per_block(rows.sparkSession, sizes.agg(F.sum("count")).first()[0] or 0)
     # The share grows with the table, so that fewer than `MAX_BLOCKS` keys can exceed it.
