@@ -4,9 +4,11 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from barflow.functions.names import quoted
 from barflow.operators.blocks import rows_per_block
 from barflow.sources.folders import materialize
 
@@ -19,7 +21,7 @@ _BYTES_PER_FIELD = 16
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join `rows` to a table of plain columns that has few rows per key.
+    """Join `rows` to a table without maps that has few rows per key.
 
     The lookup table is measured, and broadcast if it is small. Otherwise both sides are shuffled,
     and each frequent key of `rows` is salted over as many tasks as its rows call for. `how` is
@@ -43,9 +45,19 @@ def _is_small(table: DataFrame) -> bool:
 
 def _size_in_bytes(table: DataFrame) -> int:
     """An upper estimate of the table's size in memory."""
-    texts = [F.sum(F.octet_length(name)) for name, kind in table.dtypes if kind == "string"]
-    count, *text_bytes = table.agg(F.count("*"), *texts).first()
-    return count * _BYTES_PER_FIELD * (len(table.columns) + 1) + sum(filter(None, text_bytes))
+    fields = [_value_bytes(F.col(quoted(field.name)), field.dataType) for field in table.schema]
+    return table.agg(F.sum(sum(fields) + _BYTES_PER_FIELD)).first()[0] or 0
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    content = F.lit(0).cast("long")
+    if isinstance(kind, (StringType, BinaryType)):
+        content = F.octet_length(value).cast("long")
+    elif isinstance(kind, StructType):
+        content = sum((_value_bytes(value[field.name], field.dataType) for field in kind), content)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, content, lambda n, x: n + _value_bytes(x, kind.elementType))
+    return F.coalesce(content, F.lit(0)) + _BYTES_PER_FIELD
 
 
 def salted_join(

@@ -101,6 +101,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return file_system.exists(marker)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` with its scheme and from the root, so that it means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system and path behind `path`; PySpark has no wrapper for either."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
