@@ -44,7 +44,7 @@ class ImportanceModel:
 
     @classmethod
     def fit(
-        cls, target: DataFrame, raw: DataFrame, buckets: int = BUCKETS, prior_grams: int = 1000
+        cls, target: DataFrame, raw: DataFrame, buckets: int = BUCKETS, prior_grams: int = 2**14
     ) -> "ImportanceModel":
         """Count the n-grams of every `text` of both tables.
 
@@ -78,7 +78,7 @@ class ImportanceModel:
 def resample(
     scores: DataFrame,
     k: int | None = None,
-    min_ratio: float = 0.5,
+    min_ratio: float = 2 / 3,
     example_grams: int = 256,
     seed: int = 0,
 ) -> DataFrame:
