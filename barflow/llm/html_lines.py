@@ -14,10 +14,12 @@ from itertools import groupby
 _WITHOUT_PROSE = "script|style|title|textarea|noscript|noembed|noframes|iframe|template|svg"
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _LAYOUT = frozenset("article aside body center div footer form header html main nav td".split())
-_BLOCKS = _LAYOUT | frozenset(
-    "address blockquote br caption dd details dialog dl dt fieldset figcaption figure h1 h2 h3 h4 h5"
-    " h6 hgroup hr legend li menu ol p pre section summary table tbody tfoot th thead tr ul".split()
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_OTHER_BLOCKS = frozenset(
+    "address blockquote br caption dd details dialog dl dt fieldset figcaption figure hgroup hr"
+    " legend li menu ol p pre section summary table tbody tfoot th thead tr ul".split()
 )
+_BLOCKS = _LAYOUT | _HEADINGS | _OTHER_BLOCKS
 _ENDED_BY_SIBLING = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "tr": ("tr",)} | {
     cell: ("td", "th", "tr") for cell in ("td", "th")
 }
@@ -31,7 +33,8 @@ _FURNITURE_WORDS = re.compile(
     r"|disqus|replies|reply|cookies?|consent|gdpr|notice|alert|modal|popup|dialog|newsletter"
     r"|subscribe|signup|login|search|copyright"
 )
-_CONTENT_WORDS = frozenset("article content entry main post story".split())
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+_CONTENT_WORDS = _ARTICLE_WORDS | {"content", "main"}
 # Class names that describe a state or a topic, such as has-sidebar, and not the element itself.
 _NOT_A_KIND = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
 
@@ -59,8 +62,10 @@ class Element:
     box: "Element | None" = None
     classes: str = ""
     is_furniture: bool = False
+    in_article: bool = False
     in_content: bool = False
     in_link: bool = False
+    holds_article: bool = False
     holds_blocks: bool = False
     holds_content: bool = False
     holds_headline: bool = False
@@ -134,7 +139,7 @@ def _read(page: str) -> tuple[list[Element], list[tuple[int, str, Element]]]:
             current = close(name)
         current.block.holds_blocks |= is_block
         if name not in _VOID:
-            current = _open(name, attributes, current, in_article=open_names["article"] > 0)
+            current = _open(name, attributes, current)
             elements.append(current)
             open_names[name] += 1
     add_text(len(page))
@@ -149,44 +154,57 @@ def _decode(text: str) -> str:
         return html.unescape(re.sub(r"&#[0-9]{100,};?", "\N{REPLACEMENT CHARACTER}", text))
 
 
-def _open(name: str, attribute_text: str, parent: Element, in_article: bool) -> Element:
-    element = Element(name, parent, parent.block, in_link=parent.in_link)
-    if name in _BLOCKS:
-        element.block = element
-    kinds = {name} & _FURNITURE
-    element.in_content = parent.in_content or name in _CONTENT_WORDS
-    if attribute_text:
-        given = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attribute_text)}
-        element.classes = given.get("class", "")
-        element.in_link |= name == "a" and "href" in given
-        if name not in ("html", "body"):
-            names = " ".join(given.get(key, "") for key in ("class", "id", "role"))
-            words = {word.lower() for word in _NAME_WORD.findall(_NOT_A_KIND.sub("", names))}
-            kinds |= set(filter(_FURNITURE_WORDS.fullmatch, words))
-            element.in_content |= not words.isdisjoint(_CONTENT_WORDS)
-            if "hidden" in given or _INVISIBLE.search(given.get("style", "")):
-                kinds.add("hidden")
+def _open(name: str, attribute_text: str, parent: Element) -> Element:
+    given = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attribute_text)}
+    words = _describing_words(name, given)
+    kinds = {name} & _FURNITURE | set(filter(_FURNITURE_WORDS.fullmatch, words))
     # An article's own header holds its headline.
-    element.is_furniture = bool(kinds - {"header"} if in_article else kinds)
+    if parent.in_article or not words.isdisjoint(_ARTICLE_WORDS):
+        kinds.discard("header")
+    is_hidden = "hidden" in given or bool(_INVISIBLE.search(given.get("style", "")))
+    element = Element(
+        name,
+        parent,
+        classes=given.get("class", ""),
+        is_furniture=bool(kinds) or is_hidden and name not in ("html", "body"),
+        in_article=parent.in_article or name in ("article", "main"),
+        in_content=parent.in_content or not _CONTENT_WORDS.isdisjoint([name, *words]),
+        in_link=parent.in_link or name == "a" and "href" in given,
+    )
+    element.block = element if name in _BLOCKS else parent.block
     return element
 
 
+def _describing_words(name: str, attributes: dict[str, str]) -> set[str]:
+    """The classes of a whole page list all that is on it, and a heading's id repeats its text."""
+    if not attributes or name in ("html", "body"):
+        return set()
+    keys = ("class", "role") if name in _HEADINGS else ("class", "id", "role")
+    names = _NOT_A_KIND.sub("", " ".join(attributes.get(key, "") for key in keys))
+    return {word.lower() for word in _NAME_WORD.findall(names)}
+
+
 def _settle(elements: list[Element]) -> None:
     """Work out what could not be known while an element was still open."""
     root, *nested = elements
     for element in reversed(nested):
-        element.parent.characters += element.characters
-        element.parent.holds_content |= element.holds_content or element.in_content
-        element.parent.holds_headline |= element.holds_headline or element.name in ("h1", "main")
+        parent, is_headline = element.parent, element.name == "h1"
+        parent.characters += element.characters
+        parent.holds_content |= element.holds_content or element.in_content
+        parent.holds_headline |= element.holds_headline or is_headline
+        parent.holds_article |= element.holds_article or is_headline and element.in_article
     root.box = root
     for element in nested:
-        # Some sites wrap the whole page in a form, or in something named after its sidebar.
-        may_wrap = element.name in ("div", "form", "section") and (
-            element.holds_headline or element.name == "form" and element.holds_content
-        )
-        wraps_page = may_wrap and 2 * element.characters > root.characters
-        element.is_furniture = element.parent.is_furniture or element.is_furniture and not wraps_page
-        is_box = element.name == "article" or (
-            element.name in _LAYOUT and element.holds_blocks and element.parent.box.name != "article"
-        )
-        element.box = element if is_box else element.parent.box
+        parent = element.parent
+        is_furniture = element.is_furniture and not _wraps_the_page(element, root)
+        element.is_furniture = parent.is_furniture or is_furniture
+        is_box = element.name in _LAYOUT and element.holds_blocks and parent.box.name != "article"
+        element.box = element if is_box or element.name == "article" else parent.box
+
+
+def _wraps_the_page(element: Element, root: Element) -> bool:
+    """Some sites put everything in a form, or in an element that is named after its sidebar."""
+    if element.name not in ("div", "form", "section"):
+        return False
+    has_story = element.holds_headline or element.name == "form" and element.holds_content
+    return element.holds_article or has_story and 2 * element.characters > root.characters

@@ -22,19 +22,16 @@ _BONUS = 3
 
 @dataclass(frozen=True)
 class _Stretch:
-    """The lines from a rise of the window sums to their next dive to zero, and the highest sum."""
+    """The lines from a rise of the window sums to their dive, their weight, and the top sum."""
 
     lines: list[Line]
+    mass: int
     peak: int
 
     @property
     def box(self) -> Element:
         return self.lines[0].element.box
 
-    @property
-    def mass(self) -> int:
-        return sum(map(_weight, self.lines))
-
     @property
     def headlines(self) -> list[Line]:
         return [line for line in self.lines if line.element.name == "h1"]
@@ -69,30 +66,33 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 80) -> Dat
 def main_text(page: str, window: int = 3, surge: int = 80) -> str:
     """A page's article, a line per block, with references decoded and white space collapsed.
 
-    The most prominent stretch is the article, however short. Stretches before and after it go on
-    with it if they lie in the same box, or if their sums over `window` lines reach `surge`
-    characters and they resemble it. All text from the first surge to the last dive is kept.
+    The most prominent stretch is the article, however short. Others go on with it if they lie in
+    the same kind of box, or if their sums over `window` lines reach `surge` characters and they
+    resemble it or carry its headline. All text from the first surge to the last dive is kept.
     """
     stretches = list(_stretches(strip_markup(page), window))
     if not stretches:
         return ""
     main = max(stretches, key=lambda stretch: stretch.prominence)
-    main_mass = main.mass
     places = [
         place
         for place, stretch in enumerate(stretches)
-        if stretch.box is main.box
-        or _is_twin(stretch.box, main.box)
-        or stretch.peak >= surge
-        and _is_comparable(stretch, main.box, main_mass)
+        if _is_twin(stretch.box, main.box) or (stretch.peak >= surge and _resembles(stretch, main))
     ]
     kept = stretches[places[0] : places[-1] + 1]
     lines = [line for stretch in kept for line in stretch.lines]
     if places[0] and not any(stretch.headlines for stretch in kept):
-        lines = stretches[places[0] - 1].headlines[-1:] + lines
+        lines = _from_headline(stretches[places[0] - 1], surge) + lines
     return "\n".join(line.text for line in lines)
 
 
+def _from_headline(stretch: _Stretch, surge: int) -> list[Line]:
+    """The last headline of a stretch, with what follows it if the stretch surges."""
+    if not stretch.headlines or stretch.peak < surge:
+        return stretch.headlines[-1:]
+    return stretch.lines[stretch.lines.index(stretch.headlines[-1]) :]
+
+
 def _weight(line: Line) -> int:
     """The length of a line's own text. A line that is nearly all links has none, but for a title."""
     own = len(line.text) - line.link_characters
@@ -114,17 +114,17 @@ def _stretches(lines: list[Line], window: int) -> Iterator[_Stretch]:
                 rise = place
             elif rise is not None and not total:
                 prose = [line for line in in_box[rise:place] if _weight(line) or line.links == 1]
-                yield _Stretch(prose, max(sums[rise:place]))
+                yield _Stretch(prose, totals[place] - totals[rise], max(sums[rise:place]))
                 rise = None
 
 
 def _is_twin(box: Element, main_box: Element) -> bool:
-    """Whether two boxes are siblings of one named kind, as the sections of an article are."""
-    kinds = [(each.parent, each.name, each.classes) for each in (box, main_box)]
-    return bool(box.classes) and box.name != "article" and kinds[0] == kinds[1]
+    """Whether two boxes are one, or siblings of one named kind, as an article's sections are."""
+    own, main = ((each.parent, each.name, each.classes) for each in (box, main_box))
+    return box is main_box or (own == main and box.classes != "" and box.name != "article")
 
 
-def _is_comparable(stretch: _Stretch, main_box: Element, main_mass: int) -> bool:
+def _resembles(stretch: _Stretch, main: _Stretch) -> bool:
     """An article element has said where it ends. Otherwise half as much like text is part of it."""
-    alike = main_box.name != "article" and stretch.box.in_content == main_box.in_content
-    return alike and stretch.box.classes == main_box.classes and 2 * stretch.mass >= main_mass
+    own, wanted = ((each.box.in_content, each.box.classes) for each in (stretch, main))
+    return main.box.name != "article" and own == wanted and 2 * stretch.mass >= main.mass

@@ -84,10 +84,8 @@ def judge_captures(captures: DataFrame, intervals: DataFrame) -> DataFrame:
         join_lookup(candidates, histories, ["pattern"], "left")
         .withColumn("interval", interval)
         .groupBy(*capture, "host")
-        .agg(
-            F.max(F.when(F.col("interval").isNotNull(), verdict)).alias("verdict"),
-            F.count("interval").alias("n_active"),
-        )
+        .agg(F.collect_set(F.when(F.col("interval").isNotNull(), verdict)).alias("active"))
+        .withColumns({"verdict": F.array_max("active"), "n_active": F.size("active")})
         .select(
             *capture,
             F.nullif(F.col("host"), F.lit("")).alias("host"),

@@ -10,6 +10,7 @@ import gzip
 import hashlib
 import json
 import posixpath
+import re
 import uuid
 import zipfile
 import zlib
@@ -304,10 +305,9 @@ def _flat_map(rows: DataFrame, expand, schema: str) -> DataFrame:
 
 
 def _locate(package: str) -> tuple[FileSystem, str]:
-    """Hadoop spells paths without escapes, and PyArrow expects a proper URI."""
-    return FileSystem.from_uri(
-        package if package.startswith("/") else quote(package, safe="/:@")
-    )
+    """Hadoop spells paths without escapes and has its own name for S3; PyArrow expects a URI."""
+    uri = re.sub("^s3a:", "s3:", quote(package, safe="/:@"))
+    return FileSystem.from_uri(package if package.startswith("/") else uri)
 
 
 @contextmanager
