@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from barflow.functions.numeric import finite, flag, ratio, relative_change
 from barflow.functions.windows import (
     Columns,
-    ExponentialMeans,
     SeriesWindow,
     SlidingMean,
     SlidingStddev,
     SlidingSum,
+    Smoothing,
     ewm_memory,
 )
 
@@ -32,18 +32,13 @@ class Indicator:
 
     @property
     def history(self) -> int:
-        """How many earlier bars can influence a bar's values."""
+        """How many earlier bars can influence a bar's values, other than through `smoothed`."""
         return 0
 
-    @property
-    def spans(self) -> tuple[int, ...]:
-        """The spans of the exponential means that the indicator uses."""
+    def smoothed(self) -> tuple[Smoothing, ...]:
+        """Exponential means of the bar's columns."""
         return ()
 
-    def smoothed(self, means: ExponentialMeans) -> Columns:
-        """Exponential means of the bar's columns; only asked for if there are `spans`."""
-        return {}
-
     def neighbours(self, series: SeriesWindow) -> Columns:
         """Values of single other bars."""
         return {}
@@ -56,9 +51,9 @@ class Indicator:
         """Statistics over a fixed number of bars."""
         return {}
 
-    def smoothed_again(self, means: ExponentialMeans) -> Columns:
-        """Exponential means of other statistics; only asked for if there are `spans`."""
-        return {}
+    def smoothed_again(self) -> tuple[Smoothing, ...]:
+        """Exponential means of statistics that have no gap once they have begun."""
+        return ()
 
     def derived(self) -> Columns:
         """Arithmetic on the statistics."""
@@ -223,20 +218,16 @@ class Macd(Indicator):
 
     @property
     def history(self) -> int:
-        return ewm_memory(max(self.fast, self.slow)) + ewm_memory(self.signal)
-
-    @property
-    def spans(self) -> tuple[int, ...]:
-        return (self.fast, self.slow, self.signal)
+        return ewm_memory(self.signal)
 
-    def smoothed(self, means: ExponentialMeans) -> Columns:
-        return {f"ewm_{span}": means.mean(F.col("close"), span) for span in (self.fast, self.slow)}
+    def smoothed(self) -> tuple[Smoothing, ...]:
+        return tuple(Smoothing(f"ewm_{span}", "close", span) for span in (self.fast, self.slow))
 
     def per_bar(self) -> Columns:
         return {"macd": F.col(f"ewm_{self.fast}") - F.col(f"ewm_{self.slow}")}
 
-    def smoothed_again(self, means: ExponentialMeans) -> Columns:
-        return {"macd_signal": means.mean_where_known(F.col("macd"), self.signal)}
+    def smoothed_again(self) -> tuple[Smoothing, ...]:
+        return (Smoothing("macd_signal", "macd", self.signal),)
 
     def derived(self) -> Columns:
         return {"macd_hist": F.col("macd") - F.col("macd_signal")}

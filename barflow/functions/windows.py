@@ -14,6 +14,12 @@ MAX_TILE_ROWS = 8
 DOUBLE_PRECISION_BITS = 53
 # The weights of an exponential mean may span this much of a double's exponent range.
 MAX_WEIGHT_BITS = 900
+# A mean that has repeated for long keeps this much weight, so that it never becomes 0 / 0.
+LEAST_WEIGHT = 2.0**-100
+
+# A struct with the `Smoothing.state` of exponential means. Where it is filled in, on the first row
+# of a window's partition, it stands for that row and all rows before it.
+RESUMED = "_resumed"
 
 
 @dataclass(frozen=True)
@@ -35,6 +41,12 @@ class SeriesWindow:
     def earlier(self) -> WindowSpec:
         return self.ordered.rowsBetween(Window.unboundedPreceding, -1)
 
+    @cached_property
+    def later(self) -> WindowSpec:
+        """Walked backwards, because Spark adds up a shrinking frame anew for every row."""
+        backwards = Window.partitionBy(*self.partition).orderBy(*map(F.desc, self.order))
+        return backwards.rowsBetween(Window.unboundedPreceding, -1)
+
     @cached_property
     def whole(self) -> WindowSpec:
         return self.ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -143,6 +155,31 @@ def ewm_memory(span: int) -> int:
     return math.ceil(DOUBLE_PRECISION_BITS / -math.log2(ewm_decay(span)))
 
 
+@dataclass(frozen=True)
+class Smoothing:
+    """The column `name`, which is the exponential mean of the column `source`."""
+
+    name: str
+    source: str
+    span: int
+
+    @property
+    def weight(self) -> str:
+        """The column with the sum of the weights so far, in which the row's own value weighs 1."""
+        return f"{self.name}_weight"
+
+    @property
+    def state(self) -> tuple[str, str]:
+        """The columns from which the mean can go on without any earlier row."""
+        return self.name, self.weight
+
+    def resumed_term(self) -> tuple[Column, Column]:
+        """The value that a row adds to the mean and its weight, where rows have `RESUMED`."""
+        mean, weight = (F.col(RESUMED)[name] for name in self.state)
+        weight = F.when(mean.isNull(), 1.0).otherwise(F.greatest(weight, F.lit(LEAST_WEIGHT)))
+        return F.coalesce(mean, self.source), weight
+
+
 @dataclass(frozen=True)
 class ExponentialMeans:
     """Means of all values so far, in which the value i rows back weighs `ewm_decay(span) ** i`.
@@ -150,11 +187,14 @@ class ExponentialMeans:
     Weights that grow with the position turn such a mean into a quotient of two running sums. They
     would overflow on a long series, so they start afresh in every stretch of rows, and the stretch
     before is added at a discount. A stretch is as long as the longest span remembers, so older
-    ones cannot show. Add the columns of `stretches` before using `mean`.
+    ones cannot show. Add the columns of `stretches` before those of `columns`.
+
+    If `resumable`, the rows must have `RESUMED`, and each mean comes with its weight.
     """
 
     series: SeriesWindow
     longest_span: int
+    resumable: bool = False
 
     @cached_property
     def stretched(self) -> SeriesWindow:
@@ -165,14 +205,13 @@ class ExponentialMeans:
         position, length = self.series.position(), ewm_memory(self.longest_span)
         return {"_stretch": F.floor(position / length), "_offset": position % length}
 
-    def mean(self, value: Column, span: int) -> Column:
-        """The mean on every row. A null keeps its place without weight: the mean repeats there."""
-        known = self.mean_where_known(value, span)
-        return F.last(known, ignorenulls=True).over(self.stretched.so_far)
+    def columns(self, smoothing: Smoothing, has_gaps: bool = True) -> Columns:
+        """The mean on every row. A null keeps its place without weight: the mean repeats there.
 
-    def mean_where_known(self, value: Column, span: int) -> Column:
-        """The mean on the rows that have a value, and null on the others."""
-        decay, length = ewm_decay(span), ewm_memory(self.longest_span)
+        A source that is only ever null before its first value has no gaps, and takes a pass less.
+        """
+        span, length = smoothing.span, ewm_memory(self.longest_span)
+        decay = ewm_decay(span)
         if span > self.longest_span or -math.log2(decay) * length > MAX_WEIGHT_BITS:
             raise ValueError(f"span {span} cannot share the stretches of span {self.longest_span}")
         partition, order = self.series.partition, self.series.order
@@ -180,10 +219,22 @@ class ExponentialMeans:
         last_stretch = Window.partitionBy(*partition).orderBy("_stretch").rangeBetween(-1, -1)
 
         def total(term: Column) -> Column:
-            carried = F.coalesce(F.sum(term).over(last_stretch), F.lit(0.0))
-            return carried * decay**length + F.sum(term).over(this_stretch)
+            carried, own = (
+                F.coalesce(F.sum(term).over(frame), F.lit(0.0))
+                for frame in (last_stretch, this_stretch)
+            )
+            return carried * decay**length + own
 
-        known = value.isNotNull()
         # Scaled so that the weights add up to less than 1, and no sum of finite values overflows.
-        weight = F.when(known, F.exp((length - F.col("_offset")) * math.log(decay)) * (1 - decay))
-        return F.when(known, total(value * weight) / total(weight))
+        unit = F.exp((length - F.col("_offset")) * math.log(decay)) * (1 - decay)
+        value, weight = F.col(smoothing.source), unit
+        if self.resumable:
+            value, own_weight = smoothing.resumed_term()
+            weight = unit * own_weight
+        known = value.isNotNull()
+        weight = F.when(known, weight)
+        mean = F.when(known, total(value * weight) / total(weight))
+        if has_gaps:
+            mean = F.last(mean, ignorenulls=True).over(self.stretched.so_far)
+        weights = {smoothing.weight: total(weight) / unit} if self.resumable else {}
+        return {smoothing.name: mean} | weights

@@ -6,18 +6,18 @@ the table. `Blocks` cuts long series into consecutive blocks, which are partitio
 * lags and sliding windows use `overlap`, which lends each block the rows around it;
 * running totals use `running_sums` and its siblings, which carry the other blocks in.
 
-Like `repartitionByRange`, planning looks at the key columns first to choose the cuts. The cuts only
-decide how the work is spread; every row is processed, and beyond rounding error the results do not
-depend on them.
+Like `repartitionByRange`, planning takes one pass over the key columns to choose the cuts. The cuts
+only decide how the work is spread; every row is processed, and beyond rounding error the results do
+not depend on them.
 """
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.functions.numeric import flag
@@ -37,6 +37,9 @@ MAX_BLOCKS = 131_072
 # which keeps the blocks close to equal in size.
 LANDMARKS_PER_BLOCK = 32
 
+# A lead-in spans so many landmarks that it is short of rows with a chance below 2 ** -64.
+_LOG_SHORTFALL_CHANCE = -64 * math.log(2)
+
 
 def rows_per_block(spark: SparkSession, table_rows: int) -> int:
     """How many rows of one key a task should get from a table of that size."""
@@ -60,30 +63,26 @@ class Blocks:
     piled: bool = False
 
     @classmethod
-    def plan(
-        cls,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: str,
-        lead_in: int = 0,
-        having: str | None = None,
-    ) -> "Blocks":
+    def plan(cls, rows: DataFrame, keys: Sequence[str], order: str, lead_in: int = 0) -> "Blocks":
         """Choose cuts that leave at least `lead_in` distinct rows to borrow before each block.
 
-        With `having`, only rows with a value in that column count towards a lead-in. The plan
-        serves `rows`, and any table that holds at least their keys and `order` values.
+        The plan serves `rows`, and any table that holds at least their keys and `order` values.
         """
         uncut = cls(tuple(keys), order)
-        places = rows.select(*keys, order)
-        total, longest = places.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
-        block_rows = max(rows_per_block(rows.sparkSession, total or 0), 2 * lead_in)
-        if not total or longest <= 2 * block_rows:
-            return uncut
-        blocks = uncut._cut_at_landmarks(places, block_rows, lead_in)
-        if having:
-            return blocks._with_counted_lead_ins(rows.where(F.isnotnull(having)), lead_in)
-        # A lead-in starts at a landmark, so it is known to hold one row.
-        return blocks if lead_in <= 1 else blocks._with_counted_lead_ins(rows, lead_in)
+
+        def block_rows(table_rows: int) -> int:
+            return max(rows_per_block(rows.sparkSession, table_rows), 2 * lead_in)
+
+        finest = _spacing(block_rows(0))
+        probes = uncut._probes(rows, finest).persist()
+        try:
+            sizes = probes.groupBy(*keys).agg((F.count_if("_drawn") * finest).alias("rows"))
+            total, longest = sizes.agg(F.sum("rows"), F.max("rows")).first()
+            if not total or longest <= 2 * block_rows(total):
+                return uncut
+            return uncut._cut_at_landmarks(probes, finest, _spacing(block_rows(total)), lead_in)
+        finally:
+            probes.unpersist()
 
     @cached_property
     def window(self) -> SeriesWindow:
@@ -121,8 +120,18 @@ class Blocks:
                 .select(*rows.columns, home, F.explode(F.sequence(first, last)).alias(BLOCK))
                 .select(*rows.columns, BLOCK, (F.col(BLOCK) == home).alias(OWNED))
             )
-        is_copy = place.eqNullSafe(self.window.previous(place))
-        return placed.withColumn("_is_copy", is_copy).where(~F.col("_is_copy")).drop("_is_copy")
+        return self._without_copies(placed)
+
+    def segments(self, rows: DataFrame) -> DataFrame:
+        """The distinct rows of the series that are cut, divided where the lead-ins begin.
+
+        Here a `BLOCK` ends with the first row that `overlap` gives to the next one.
+        """
+        cut = self.without_piles(rows).join(F.broadcast(self.cuts), list(self.keys), "left_semi")
+        located = replace(self, cuts=self.cuts.withColumn("_cuts", F.col("_lead_ins")))._locate(cut)
+        is_last = F.col(self.order) == F.get("_cuts", F.col(BLOCK) - 1)
+        segment = (F.col(BLOCK) - flag(is_last)).alias(BLOCK)
+        return self._without_copies(located.select(*rows.columns, segment))
 
     def running_sums(self, rows: DataFrame, **terms: Column) -> DataFrame:
         """Add each term's sum up to the row as `<name>`, and over the series as `<name>_total`.
@@ -149,6 +158,19 @@ class Blocks:
         carried = {name: F.greatest(name, f"_before.{name}") for name in values}
         return self._carry(rows, F.max, values, own, carried)
 
+    def later_products(self, rows: DataFrame, **factors: Column) -> DataFrame:
+        """Add each factor's product over all later rows, on the conditions of `running_sums`."""
+        own = {
+            name: F.coalesce(F.product(factor).over(self.window.later), F.lit(1.0))
+            for name, factor in factors.items()
+        }
+        carried = {name: F.col(name) * F.coalesce(f"_after.{name}", F.lit(1)) for name in factors}
+        return self._carry(rows, F.product, factors, own, carried)
+
+    def _without_copies(self, rows: DataFrame) -> DataFrame:
+        is_copy = F.col(self.order).eqNullSafe(self.window.previous(self.order))
+        return rows.withColumn("_is_copy", is_copy).where(~F.col("_is_copy")).drop("_is_copy")
+
     def _carry(
         self,
         rows: DataFrame,
@@ -159,15 +181,17 @@ class Blocks:
     ) -> DataFrame:
         """Add the columns `own`, which see one block, and correct them to `carried`.
 
-        The latter can read the terms' aggregates over the blocks `_before` and the whole `_series`.
+        The latter can read the terms' aggregates over the blocks `_before` and `_after`, and over
+        the whole `_series`.
         """
         within = rows.withColumns(own)
         if self.cuts is None:
             return within
         series = SeriesWindow(self.keys, (BLOCK,))
+        frames = {"_before": series.earlier, "_after": series.later, "_series": series.whole}
         scopes = {
             scope: F.struct(*(aggregate(name).over(frame).alias(name) for name in terms))
-            for scope, frame in (("_before", series.earlier), ("_series", series.whole))
+            for scope, frame in frames.items()
         }
         # Only series that are cut take part, so there are at most two rows per cut.
         per_block = (
@@ -192,32 +216,36 @@ class Blocks:
         found = F.explode(F.array(BLOCK)).alias(BLOCK)
         return located.select(*rows.columns, "_cuts", "_lead_ins", found)
 
-    def _cut_at_landmarks(self, places: DataFrame, block_rows: int, lead_in: int) -> "Blocks":
+    def _is_landmark(self, spacing: int) -> Column:
+        """True for one distinct row in `spacing`, and for those of every wider spacing."""
+        return F.xxhash64(*self.keys, self.order) >= 2**63 - 2**64 // spacing
+
+    def _probes(self, rows: DataFrame, spacing: int) -> DataFrame:
+        """The landmarks, and a `_drawn` sample of the rows, in which copies count one by one."""
+        places = rows.select(*self.keys, self.order, (F.rand(seed=0) < 1 / spacing).alias("_drawn"))
+        return places.where(self._is_landmark(spacing) | F.col("_drawn"))
+
+    def _cut_at_landmarks(
+        self, probes: DataFrame, rows_per_draw: int, spacing: int, lead_in: int
+    ) -> "Blocks":
         """Cut evenly by distinct rows, however they cluster in `order`."""
-        spacing = max(1, block_rows // LANDMARKS_PER_BLOCK)
-        is_landmark = F.xxhash64(*self.keys, self.order) >= 2**63 - 2**64 // spacing
-        # Copies share their hash, so only a draw by row shows how high they pile.
-        probes = (
-            places.withColumn("_drawn", F.rand(seed=0) < 1 / spacing)
-            .where(is_landmark | F.col("_drawn"))
-            .groupBy(*self.keys, self.order)
-            .agg(F.count_if("_drawn").alias("_draws"))
-        )
+        reach = _landmarks_to_cover(lead_in, spacing)
+        stride = max(LANDMARKS_PER_BLOCK, reach)
+        places = probes.groupBy(*self.keys, self.order).agg(F.count_if("_drawn").alias("_draws"))
+        mark = F.when(self._is_landmark(spacing), F.col(self.order))
         # The spacing grows with the table, so it has about four million landmarks at the most.
-        series = probes.groupBy(*self.keys).agg(
-            F.sort_array(F.collect_list(F.when(is_landmark, F.col(self.order)))).alias("_marks"),
-            (F.max("_draws") >= LANDMARKS_PER_BLOCK).alias("_piled"),
+        series = places.groupBy(*self.keys).agg(
+            F.sort_array(F.collect_list(mark)).alias("_marks"),
+            (F.max("_draws") * rows_per_draw >= LANDMARKS_PER_BLOCK * spacing).alias("_piled"),
         )
 
         def before_each_cut(distance: int) -> Column:
             def is_chosen(_: Column, index: Column) -> Column:
                 cut = index + distance
-                return (cut % LANDMARKS_PER_BLOCK == 0) & cut.between(1, F.size("_marks") - 1)
+                return (cut % stride == 0) & cut.between(1, F.size("_marks") - 1)
 
             return F.filter("_marks", is_chosen)
 
-        # Reach back several times as far as the lead-in is expected to need.
-        reach = min(lead_in, LANDMARKS_PER_BLOCK, 2 + 3 * lead_in // spacing)
         cuts = series.select(
             *self.keys,
             before_each_cut(0).alias("_cuts"),
@@ -226,32 +254,27 @@ class Blocks:
         )
         return self._with_cuts(cuts.where((F.size("_cuts") > 0) | F.col("_piled")))
 
-    def _with_counted_lead_ins(self, rows: DataFrame, lead_in: int) -> "Blocks":
-        """Trim every lead-in to exactly `lead_in` rows, and give up a cut that has fewer."""
-        if self.cuts is None:
-            return self
-        backwards = Window.partitionBy(*self.keys, "_cut").orderBy(F.desc(self.order))
-        starts = (
-            self._locate(rows)
-            .where(F.col(self.order) >= F.get("_lead_ins", BLOCK))
-            .select(*self.keys, self.order, F.get("_cuts", BLOCK).alias("_cut"))
-            .distinct()
-            .withColumn("_distance", F.row_number().over(backwards))
-            .where(F.col("_distance") == lead_in)
-        )
-        cuts = starts.groupBy(*self.keys).agg(
-            F.sort_array(F.collect_list("_cut")).alias("_cuts"),
-            F.sort_array(F.collect_list(self.order)).alias("_lead_ins"),
-            F.lit(self.piled).alias("_piled"),
-        )
-        return self._with_cuts(cuts)
-
     def _with_cuts(self, cuts: DataFrame) -> "Blocks":
         """Fix the cuts as a small local table, so that every use and every retry sees the same."""
         table = cuts.toArrow()
         most_cuts = pc.max(pc.list_value_length(table["_cuts"])).as_py() or 0
-        piled = self.piled or bool(pc.any(table["_piled"]).as_py())
+        piled = bool(pc.any(table["_piled"]).as_py())
         if most_cuts == 0:
             return Blocks(self.keys, self.order, piled=piled)
         fixed = cuts.sparkSession.createDataFrame(table, cuts.schema).drop("_piled")
         return Blocks(self.keys, self.order, fixed, most_cuts, piled)
+
+
+def _spacing(block_rows: int) -> int:
+    return max(1, block_rows // LANDMARKS_PER_BLOCK)
+
+
+def _landmarks_to_cover(rows: int, spacing: int) -> int:
+    """How many landmarks to go back to pass `rows` rows.
+
+    The chance that n landmarks fall within those rows is at most (rows / spacing) ** n / n!.
+    """
+    for count in range(1, rows):
+        if count * math.log(rows / spacing) - math.lgamma(count + 1) < _LOG_SHORTFALL_CHANCE:
+            return count
+    return rows

@@ -6,7 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.operators.bars import WARM_UP_BARS
-from barflow.operators.features import FEATURE_SOURCES, with_all_features
+from barflow.operators.features import (
+    ALL_INDICATORS,
+    FEATURE_SOURCES,
+    with_all_features,
+    with_indicators,
+)
 from barflow.operators.ranking import numbered
 from barflow.sources.folders import materialize
 from barflow.sources.tables import small_table
@@ -40,8 +45,8 @@ INPUT_FAMILIES = {
 }
 MODEL_INPUTS = tuple(name for family in INPUT_FAMILIES.values() for name in family)
 
-# These exist wherever the close does, which other inputs need too. Not testing them lets Spark
-# skip the exponential means when just the keys of the model rows are wanted.
+# These exist wherever the close does, which other inputs need too. So the exponential means play no
+# part in which bars are model rows.
 _IMPLIED_INPUTS = ("macd", "macd_signal", "macd_hist")
 
 
@@ -69,6 +74,13 @@ def model_rows(
     return complete_rows(features).select(*keys, "ts", *MODEL_INPUTS, "target", *keep)
 
 
+def model_labels(bars: DataFrame) -> DataFrame:
+    """Just the symbol, time and label of the complete rows."""
+    windowed = [each for each in ALL_INDICATORS if not each.smoothed()]
+    features = with_indicators(bars.select("symbol", "ts", *FEATURE_SOURCES), windowed)
+    return complete_rows(features).select("symbol", "ts", "target")
+
+
 def input_array(inputs: Sequence[str] = MODEL_INPUTS) -> Column:
     """The inputs as an array of doubles, neither scaled nor encoded."""
     return F.array(*inputs).cast("array<double>")

@@ -3,7 +3,8 @@
 from collections.abc import Iterable, Sequence
 from functools import lru_cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from barflow.functions.indicators import (
     BollingerBands,
@@ -18,10 +19,13 @@ from barflow.functions.indicators import (
     Volatility,
     Volume,
 )
+from barflow.functions.names import quoted
 from barflow.functions.numeric import finite
-from barflow.functions.windows import Columns, ExponentialMeans, SeriesWindow
+from barflow.functions.windows import RESUMED, Columns, ExponentialMeans, SeriesWindow, Smoothing
 from barflow.operators.bars import finite_values
-from barflow.operators.blocks import BLOCK, OWNED, Blocks
+from barflow.operators.blocks import OWNED, Blocks
+from barflow.operators.smoothing import with_carried_means
+from barflow.sources.schemas import BAR_COLUMNS
 
 ALL_INDICATORS = (
     Returns(),
@@ -36,6 +40,9 @@ ALL_INDICATORS = (
     Direction(),
 )
 
+# The struct in which a bar's other columns travel, out of reach of the names used on the way.
+PASSED_ON = "passed_on"
+
 # The bar values that the indicators read.
 FEATURE_SOURCES = ("high", "low", "close", "volume")
 
@@ -56,7 +63,7 @@ def evaluate_indicators(
     bars: DataFrame, indicators: Sequence[Indicator], series: SeriesWindow
 ) -> DataFrame:
     """Append the indicators to clean bars whose partitions in `series` are known to be small."""
-    layers = _layers(tuple(indicators), series)
+    layers = _layers(tuple(indicators), series, RESUMED in bars.columns)
     rows = bars
     for layer in layers:
         rows = rows.withColumns(layer)
@@ -68,47 +75,100 @@ def with_indicators(
     indicators: Sequence[Indicator],
     keys: Sequence[str] = ("symbol",),
     previous: Sequence[str] = (),
+    only: Sequence[str] | None = None,
+    resume_at: Column | None = None,
 ) -> DataFrame:
-    """One row per distinct bar, with its own columns and those of the indicators.
+    """One row per distinct bar, with its own columns and then those of the indicators.
 
     A series is the bars that share `keys`. They may come in any order and with repeats, and
-    non-finite prices count as null. For each column named in `previous`, `previous_<name>` holds
-    its value on the bar before.
+    non-finite prices count as null. For each bar value or indicator column named in `previous`,
+    `previous_<name>` holds its value on the bar before. `only` picks the columns to add. These
+    replace the bar's own of the same name; all others pass through, whatever they are called.
+
+    With `resume_at`, the `state_columns` are among those added. Where that condition holds, which
+    it may on the first bar of a series, the bar brings such columns in place of all earlier bars.
     """
-    bars = finite_values(bars)
+    own, state = bars.columns, state_columns(indicators)
+    rows = finite_values(with_others_packed(bars, keys, *_resumed(own, state, resume_at)))
     lead_in = max(each.history for each in indicators) + bool(previous)
-    # An exponential mean outlasts any run of missing closes, so those are no lead-in for it.
-    having = "close" if any(each.spans for each in indicators) else None
-    blocks = Blocks.plan(bars, keys, "ts", lead_in, having)
-    rows = evaluate_indicators(blocks.overlap(bars), indicators, blocks.window)
+    blocks = Blocks.plan(rows, keys, "ts", lead_in)
+    carried = [smoothing for each in indicators for smoothing in each.smoothed()]
+    if carried and blocks.cuts is not None:
+        rows = with_carried_means(blocks.overlap(rows), rows, blocks, list(dict.fromkeys(carried)))
+    else:
+        rows = blocks.overlap(rows.drop(RESUMED) if resume_at is None else rows)
+
+    given = {*rows.columns}
+    if resume_at is None:
+        given |= {smoothing.weight for smoothing in _smoothings(indicators)}
+    rows = evaluate_indicators(rows, indicators, blocks.window)
     rows = rows.withColumns({f"previous_{name}": blocks.window.previous(name) for name in previous})
-    return rows.where(OWNED).drop(BLOCK, OWNED)
+    added = only or [name for name in rows.columns if name not in given]
+    kept = unpacked([name for name in own if name.lower() not in added], keys)
+    return rows.where(OWNED).select(*kept, *added)
 
 
 def with_all_features(bars: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
     """Every distinct bar with its own columns and the `FEATURE_COLUMNS`."""
-    bars = bars.drop(*FEATURE_COLUMNS)
-    return with_indicators(bars, ALL_INDICATORS, keys).select(*bars.columns, *FEATURE_COLUMNS)
+    return with_indicators(bars, ALL_INDICATORS, keys, only=FEATURE_COLUMNS)
+
+
+def with_others_packed(bars: DataFrame, keys: Sequence[str] = (), *more: Column) -> DataFrame:
+    """The keys and the bar's declared columns, with any others in the struct `PASSED_ON`."""
+    plain = [name for name in bars.columns if name in (*keys, *BAR_COLUMNS)]
+    others = [quoted(name) for name in bars.columns if name not in plain]
+    return bars.select(*plain, *([F.struct(*others).alias(PASSED_ON)] if others else []), *more)
+
+
+def unpacked(names: Sequence[str], keys: Sequence[str] = ()) -> list[str]:
+    """Where to select these columns from after `with_others_packed`."""
+    plain = (*keys, *BAR_COLUMNS)
+    return [name if name in plain else f"{PASSED_ON}.{quoted(name)}" for name in names]
+
+
+def state_columns(indicators: Sequence[Indicator]) -> list[str]:
+    """The exponential means and their weights, from which a series can be resumed."""
+    return [name for smoothing in _smoothings(indicators) for name in smoothing.state]
+
+
+def _smoothings(indicators: Sequence[Indicator]) -> list[Smoothing]:
+    steps = (each.smoothed() + each.smoothed_again() for each in indicators)
+    return list(dict.fromkeys(smoothing for step in steps for smoothing in step))
+
+
+def _resumed(own: Sequence[str], state: Sequence[str], resume_at: Column | None) -> list[Column]:
+    def field(name: str) -> Column:
+        brought = resume_at is not None and name in own
+        value = F.when(resume_at, F.col(name)) if brought else F.lit(None)
+        return value.cast("double").alias(name)
+
+    return [F.struct(*map(field, state)).alias(RESUMED)] if state else []
 
 
 @lru_cache(maxsize=64)
-def _layers(indicators: tuple[Indicator, ...], series: SeriesWindow) -> list[Columns]:
+def _layers(
+    indicators: tuple[Indicator, ...], series: SeriesWindow, resumable: bool
+) -> list[Columns]:
     """The columns to add, step by step. Cached, as building them takes thousands of JVM calls."""
-    smoothing = [each for each in indicators if each.spans]
-    means = ExponentialMeans(series, max((max(each.spans) for each in smoothing), default=0))
-    if smoothing:
+    spans = [smoothing.span for smoothing in _smoothings(indicators)]
+    means = ExponentialMeans(series, max(spans, default=0), resumable)
+    if spans:
         series = means.stretched
     statistics = _merged(each.sliding() for each in indicators)
     layers = [
-        means.stretches() if smoothing else {},
-        _merged(each.smoothed(means) for each in smoothing)
+        means.stretches() if spans else {},
+        _merged(means.columns(smoothing) for each in indicators for smoothing in each.smoothed())
         | _merged(each.neighbours(series) for each in indicators),
         _merged(each.per_bar() for each in indicators),
         _merged(statistic.tile(series) for statistic in statistics.values()),
         _merged(statistic.earlier_tiles(series) for statistic in statistics.values()),
         {name: statistic.value() for name, statistic in statistics.items()},
         {name: finite(name) for name in statistics},
-        _merged(each.smoothed_again(means) for each in smoothing),
+        _merged(
+            means.columns(smoothing, has_gaps=False)
+            for each in indicators
+            for smoothing in each.smoothed_again()
+        ),
         _merged(each.derived() for each in indicators),
     ]
     return [layer for layer in layers if layer]

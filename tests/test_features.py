@@ -11,10 +11,15 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from barflow.functions import indicators
-from barflow.operators.blocks import BLOCK_ROWS_SETTING
+from barflow.operators.blocks import BLOCK, BLOCK_ROWS_SETTING, DEFAULT_BLOCK_ROWS, Blocks
 from barflow.operators.dataset import MODEL_INPUTS, has_all_inputs, model_rows
 from barflow.operators.features import FEATURE_COLUMNS, with_all_features, with_indicators
-from barflow.plans.features import feature_table, lagged_returns
+from barflow.plans.features import (
+    feature_table,
+    feature_table_refresh,
+    lagged_returns,
+    range_and_atr,
+)
 from tests.comparing import assert_same_rows, physical_plan
 from tests.markets import DAY, HOUR, START, as_delivered, frame, series, walk, write_tables
 
@@ -133,6 +138,44 @@ def test_exponential_means_stay_exact_over_long_series_and_long_gaps(spark, conf
     np.testing.assert_allclose(found.macd_signal, line.ewm(span=9).mean(), rtol=0, atol=1e-11)
 
 
+def test_series_with_hardly_any_closes_are_cut_like_any_other(spark, monkeypatch):
+    """Stretches with a close on one bar in ten, on one in a hundred, on none, and on one in ten."""
+    at = F.col("id")
+    gap = F.when(at < 200_000, 10).when(at < 400_000, 100).when(at >= 700_000, 10)
+    bars = spark.range(800_000).select(
+        F.concat(F.lit("sparse"), F.signum(at + 1)).alias("symbol"),
+        F.expr("timestamp_ntz'2020-01-01' + make_dt_interval(0, 0, 0, id)").alias("ts"),
+        F.when(at % gap == 3, 100 + 10 * F.sin(at / 777) + F.cos(at)).alias("close"),
+    )
+    sizes, overlap = [], Blocks.overlap
+
+    def measured(self, rows):
+        sizes.extend(overlap(self, rows).groupBy(BLOCK).count().toPandas()["count"])
+        return overlap(self, rows)
+
+    monkeypatch.setattr(Blocks, "overlap", measured)
+    found = with_indicators(bars, [indicators.Macd()]).toArrow().sort_by("ts").to_pandas()
+    assert len(found) == 800_000 and max(sizes) < 2 * DEFAULT_BLOCK_ROWS
+    line = found.close.ewm(span=12).mean() - found.close.ewm(span=26).mean()
+    np.testing.assert_allclose(found.macd, line, rtol=0, atol=1e-10)
+    np.testing.assert_allclose(found.macd_signal, line.ewm(span=9).mean(), rtol=0, atol=1e-10)
+
+
+def test_columns_pass_through_whatever_they_are_called(spark, tmp_path, as_at_scale):
+    names = ["true_range", "ewm_12", "ewm_12_weight", "_block", "_salt", "passed_on", "adj.close"]
+    rows = series("one", walk(1_500, 9), step=HOUR)
+    bars = frame(spark, "price_bars", rows).withColumns({name: F.lit(name) for name in names})
+    bars.write.parquet(str(tmp_path / "price_bars.parquet"))
+    update = rows[1_400] | {"close": 5.0, "update_id": 1, "fetched_at": START}
+    data_dir = write_tables(tmp_path, bar_updates=[update])
+    for job, untouched in ((feature_table, 1_500), (feature_table_refresh, 1_499)):
+        found = job(spark, data_dir).toPandas()
+        assert list(found) == [*bars.columns, *FEATURE_COLUMNS]
+        assert (found[names] == names).all(axis=1).sum() == untouched
+    ranges = range_and_atr(spark, data_dir)
+    assert ranges.columns == ["symbol", "ts", "high_low_range", "true_range", "atr_14"]
+
+
 def test_small_moves_of_a_large_price_keep_their_deviation(spark):
     closes = [5e8 + at % 7 / 64 for at in range(40)]
     bars = frame(spark, "price_bars", series("dear", closes))
@@ -176,12 +219,15 @@ def test_the_feature_table_passes_columns_through_and_a_rerun_replaces_it(spark,
     assert stored.where("venue = 'Z'").count() == stored.count() == 60
 
 
-def test_features_of_cut_series_take_one_shuffle_and_no_python(spark, tmp_path, configure):
+def test_features_of_cut_series_take_one_wide_shuffle_and_no_python(spark, tmp_path, configure):
     configure(BLOCK_ROWS_SETTING, 200)
     data_dir = write_tables(tmp_path, price_bars=series("long", walk(6_000, 10), step=HOUR))
     plan = physical_plan(with_all_features(spark.read.parquet(f"{data_dir}/price_bars.parquet")))
     assert "BroadcastHashJoin" in plan
-    assert plan.count("Exchange hashpartitioning") == 1
+    wide = plan[: plan.index("+- BroadcastExchange")]
+    assert wide.count("Exchange hashpartitioning") == 1
+    # The other two carry the exponential means: the closes of cut series, and a row per block.
+    assert plan.count("Exchange hashpartitioning") == 3
     assert "Python" not in plan
     scanned = "ReadSchema: struct<symbol:string,ts:timestamp_ntz,close:double>"
     assert scanned in physical_plan(lagged_returns(spark, data_dir))
