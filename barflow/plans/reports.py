@@ -17,10 +17,11 @@ from barflow.operators.outcomes import (
     usable_forecasts,
 )
 from barflow.operators.ranking import exact_median, numbered_overall
-from barflow.sources.folders import materialize, output_folder, write_tables
+from barflow.sources.folders import leaves_no_scratch, materialize, output_folder, write_tables
 from barflow.sources.tables import read_table
 
 
+@leaves_no_scratch
 def report_tables_write(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

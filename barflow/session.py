@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,6 +13,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column operation slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The plan is described anew after every stage, which in full detail costs more than many do.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 PARALLEL_STEPS_SETTING = "spark.barflow.parallelSteps"
@@ -31,7 +34,8 @@ def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], Result]]) ->
     threads = int(spark.conf.get(PARALLEL_STEPS_SETTING, str(DEFAULT_PARALLEL_STEPS)))
     pool = ThreadPoolExecutor(threads)
     try:
-        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        inheriting = inheritable_thread_target(spark)
+        started = [pool.submit(copy_context().run, inheriting(step)) for step in steps]
         return [step.result() for step in started]
     finally:
         pool.shutdown(cancel_futures=True)

@@ -1,19 +1,22 @@
 """Folders on the cluster's shared file system, for results and for intermediate tables."""
 
-import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
-from functools import partial
+from functools import partial, wraps
+from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from barflow.functions.names import quoted
 from barflow.session import side_by_side
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 COMPLETE_MARKER = "_SUCCESS"
 
+Job = TypeVar("Job", bound=Callable)
+
 _scoped_scratch: ContextVar[list[str]] = ContextVar("scoped_scratch")
 
 
@@ -23,15 +26,12 @@ def child(folder: str, *names: str) -> str:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may leave it unset."""
+    """The folder that every executor can reach. A local session without one uses its warehouse."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if context.master.partition("[")[0] != "local":
+    if not folder and context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="barflow-"))
-    return context.getCheckpointDir()
+    return folder or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def output_folder(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
@@ -39,23 +39,28 @@ def output_folder(spark: SparkSession, job: str, out_dir: str | None = None) ->
     return str(out_dir or child(shared_folder(spark), "barflow", f"{job}-{uuid.uuid4().hex}"))
 
 
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer of Parquet that marks a finished table."""
+    writer = rows.write.format("parquet").option("partitionOverwriteMode", "static")
+    for column, kind in rows.dtypes:
+        # Computed doubles rarely repeat, so a dictionary only slows down writing and reading them.
+        if kind in ("double", "array<double>"):
+            leaf = column if kind == "double" else f"{column}.list.element"
+            writer = writer.option(f"parquet.enable.dictionary#{leaf}", False)
+    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+
+
 def write_table(
-    rows: DataFrame, folder: str, name: str, partition_by: str | None = None
+    rows: DataFrame, folder: str, name: str, partition_by: str | Sequence[str] | None = None
 ) -> DataFrame:
     """Store `rows` as the Parquet table `name` in `folder`, and return them as read back.
 
     They take the place of an earlier attempt at that table; the rest of the folder is untouched.
     """
     path = child(folder, name)
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    for column, kind in rows.dtypes:
-        # Computed doubles rarely repeat, so a dictionary only slows down writing and reading them.
-        if kind in ("double", "array<double>"):
-            leaf = column if kind == "double" else f"{column}.list.element"
-            writer = writer.option(f"parquet.enable.dictionary#{leaf}", False)
-    writer.parquet(path, mode="overwrite", partitionBy=partition_by)
+    parquet_writer(rows).save(path, mode="overwrite", partitionBy=partition_by)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    return stored.select(*rows.columns) if partition_by else stored
+    return stored.select(*map(quoted, rows.columns)) if partition_by else stored
 
 
 def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
@@ -65,7 +70,7 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
     return dict(zip(tables, side_by_side(spark, writes)))
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table, for plans that read them several times.
 
     The table outlives any executor, and later passes read only the columns that they need. Its
@@ -73,10 +78,10 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     enclosing `scratch_scope`.
     """
     folder = output_folder(rows.sparkSession, "scratch")
-    stored = write_table(rows, folder, "rows", partition_by)
+    _scoped_scratch.get([]).append(folder)
+    stored = write_table(rows, folder, "rows")
     file_system, location = _locate(rows.sparkSession, folder)
     file_system.deleteOnExit(location)
-    _scoped_scratch.get([]).append(folder)
     return stored
 
 
@@ -95,10 +100,58 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             file_system.delete(location, True)
 
 
+def leaves_no_scratch(job: Job) -> Job:
+    """Run a job in a `scratch_scope`. Its result must read only tables that it has published."""
+
+    @wraps(job)
+    def scoped(spark: SparkSession, *arguments, **options):
+        with scratch_scope(spark):
+            return job(spark, *arguments, **options)
+
+    return scoped
+
+
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """The name of a new folder in `parent`. It is removed on leaving, but outlasts a failure."""
+    name = f"_staged-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, child(parent, name))
+    file_system.mkdirs(location)
+    yield name
+    file_system.delete(location, True)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder; 0 if there is neither."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength() if exists(spark, path) else 0
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The line of text in a small file, or an empty one if there is none."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return ""
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode().strip()
+
+
+def write_note(spark: SparkSession, path: str, line: str) -> None:
+    """Store a line of text for `read_note`."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(f"{line}\n".encode())
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a write to `path` ran to its end."""
-    file_system, marker = _locate(spark, child(path, COMPLETE_MARKER))
-    return file_system.exists(marker)
+    return exists(spark, child(path, COMPLETE_MARKER))
 
 
 def qualified(spark: SparkSession, path: str) -> str:

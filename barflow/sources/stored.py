@@ -1,118 +1,175 @@
-"""Parquet tables that grow batch by batch, and that a stopped job can safely go on with."""
+"""Partitioned Parquet tables that are updated batch by batch, and survive a stop at any point.
 
-from bisect import bisect_left
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import reduce
+A table has a folder per month and bucket of symbols, and any Parquet reader can read it. A batch
+reads only the folders that its rows fall in, and Spark's dynamic overwrite replaces just those.
+"""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+from barflow.session import side_by_side
+from barflow.sources.folders import (
+    child,
+    exists,
+    is_complete,
+    parquet_writer,
+    read_note,
+    size_in_bytes,
+    staging_folder,
+    write_note,
+    write_table,
+    write_tables,
+)
+from barflow.sources.runs import files_digest
+from barflow.sources.tables import small_table
+
+# Partition columns: a month such as 202403, and the hash of a symbol modulo the number of buckets.
+MONTH, BUCKET = "year_month", "symbol_bucket"
 
-from barflow.sources.folders import child, is_complete, materialize, write_table
+BUCKETS_SETTING = "spark.barflow.symbolBuckets"
+_FEWEST_BUCKETS = 4
+_INPUT_BYTES_PER_BUCKET = 2**33
 
-BATCHES_PER_MERGE = 8
+
+def year_month(time: Column | str) -> Column:
+    """The `MONTH` of a time or date."""
+    return F.year(time) * 100 + F.month(time)
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table with one folder per batch. With `keys` a batch upserts its rows, else it appends.
+    """A table with one row per `keys`, partitioned by the month of `time` and by symbol.
 
-    A batch writes only its own rows and never changes an earlier folder, so it costs what it
-    brings, a half-written one is never read, and a repeated one has no effect. To keep reading
-    cheap, every 8th folder also takes in the 7 before it, every 64th the 63 before it, and so on.
-    Batches are numbered from 0 without gaps, and there is one writer at a time. With a `schema`,
-    only its columns are stored, and the table can be read before its first batch.
+    Without a `time`, or without a symbol among the keys, it is partitioned by the other alone.
     """
 
     spark: SparkSession
     path: str
-    keys: tuple[str, ...] = ()
-    schema: StructType | str | None = None
-
-    def batches(self) -> int:
-        """How many batches are committed, which is also the number of the next one."""
-        limit = 1
-        while self._has(limit - 1):
-            limit *= 2
-        return bisect_left(range(limit), True, limit // 2, key=lambda batch: not self._has(batch))
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is, or as it was before the given batch."""
-        end = self.batches() if before is None else before
-        if end > 0:
-            return self._combined(list(self._parts(0, end)))
-        if self.schema is None:
-            raise FileNotFoundError(f"no batch has been committed to {self.path}")
-        # The limit lets the optimizer see that there is nothing to join.
-        return self.spark.createDataFrame([], self.schema).limit(0)
-
-    def matching(
-        self, rows: DataFrame, keys: Sequence[str], before: int | None = None
-    ) -> DataFrame:
-        """The part of `read` that shares its `keys` with one of `rows`; see `stored_matches`."""
-        stored = self.read(before)
-        return stored if before == 0 else stored_matches(stored, rows, keys)
-
-    def add(self, rows: DataFrame) -> None:
-        """Commit `rows` as the next batch."""
-        self.commit(self.batches(), rows)
-
-    def commit(self, batch: int, rows: DataFrame) -> None:
-        """Add a batch, unless it is there already. With `keys`, it has at most one row per key."""
-        if self._has(batch):
-            return
-        if batch and not self._has(batch - 1):
-            raise ValueError(f"{self.path} lacks batch {batch - 1}, so it cannot take {batch}")
-        taken_in = self._parts(batch + 1 - _batches_in_folder(batch), batch)
-        if self.schema is not None:
-            rows = rows.select(*self.read(before=0).columns)
-        write_table(self._combined([rows, *taken_in]), self.path, _folder_name(batch))
-
-    def _has(self, batch: int) -> bool:
-        return is_complete(self.spark, child(self.path, _folder_name(batch)))
-
-    def _parts(self, start: int, end: int) -> Iterator[DataFrame]:
-        """The folders that together hold the batches from `start` up to `end`, newest first."""
-        while end > start:
-            folder = child(self.path, _folder_name(end - 1))
-            yield self.spark.read.load(folder, "parquet", self.schema)
-            end -= _batches_in_folder(end - 1)
-
-    def _combined(self, parts: list[DataFrame]) -> DataFrame:
-        """The rows of parts given newest first; for each key, those of the newest that has it."""
-        if len(parts) == 1 or not self.keys:
-            return reduce(DataFrame.unionByName, parts)
-        *newer, oldest = parts
-        changes = reduce(
-            DataFrame.unionByName,
-            (part.withColumn("_age", F.lit(age)) for age, part in enumerate(newer)),
-        )
-        # The oldest part is usually by far the largest, so it is filtered and not ranked.
-        kept = oldest.join(changes, list(self.keys), "left_anti")
-        if len(newer) > 1:
-            rank = F.row_number().over(Window.partitionBy(*self.keys).orderBy("_age"))
-            changes = changes.withColumn("_rank", rank).where(F.col("_rank") == 1)
-        return changes.select(*oldest.columns).unionByName(kept)
-
-
-def stored_matches(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a large stored table that have the keys, `ts` among them, of a row in `batch`.
-
-    Files outside the batch's period are not read. The batch's keys are written out so that Spark
-    knows their size, and while they are few it does not shuffle the stored table.
-    """
-    wanted = materialize(batch.select(*keys).distinct())
-    first, last = (wanted.agg(bound("ts")).scalar() for bound in (F.min, F.max))
-    return stored.where(F.col("ts").between(first, last)).join(wanted, list(keys), "left_semi")
-
+    schema: StructType
+    keys: tuple[str, ...]
+    time: str | None
+    buckets: int
+
+    @property
+    def partitioning(self) -> dict[str, Column]:
+        """The partition columns, computed from a row."""
+        columns = {MONTH: year_month(self.time)} if self.time else {}
+        if "symbol" in self.keys:
+            columns[BUCKET] = F.pmod(F.hash("symbol"), F.lit(self.buckets))
+        return columns
+
+    def is_new(self) -> bool:
+        """Whether nothing has been written yet."""
+        return not exists(self.spark, self.path)
+
+    def read(self, partitions: Column | None = None) -> DataFrame:
+        """The table, or those folders of it whose partition columns meet a condition."""
+        if self.is_new():
+            return small_table(self.spark, [], self.schema.toDDL())
+        columns = [StructField(name, IntegerType()) for name in self.partitioning]
+        rows = self.spark.read.schema(StructType([*self.schema, *columns])).parquet(self.path)
+        return (rows if partitions is None else rows.where(partitions)).select(*self.schema.names)
+
+    def beside(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of all folders that `rows` fall in. No other file is read."""
+        if self.is_new():
+            return self.read()
+        folder = f"concat_ws('/', {', '.join(self.partitioning)})"
+        # The calendar and the number of buckets bound this list.
+        touched = rows.withColumns(self.partitioning).selectExpr(folder).distinct().collect()
+        literals = ", ".join(["NULL", *(f"'{name}'" for (name,) in touched)])
+        return self.read(F.expr(f"{folder} IN ({literals})"))
+
+    def upserted(self, rows: DataFrame) -> DataFrame:
+        """What those folders hold once `rows`, a stored table, replace or join their own."""
+        kept = self.beside(rows).join(rows, list(self.keys), "left_anti")
+        return kept.unionByName(rows.select(*self.schema.names))
+
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """Rows with their partition columns, gathered by folder; a large folder is split."""
+        columns = (value.alias(name) for name, value in self.partitioning.items())
+        placed = rows.select(*self.schema.names, *columns).hint("rebalance", *self.partitioning)
+        return placed.sortWithinPartitions(*self.partitioning, *self.keys)
 
-def _folder_name(batch: int) -> str:
-    return f"batch-{batch:08d}"
 
+@dataclass(frozen=True)
+class Store:
+    """The tables that one job keeps in its folder. There is one writer at a time."""
 
-def _batches_in_folder(batch: int) -> int:
-    count = 1
-    while (batch + 1) % (count * BATCHES_PER_MERGE) == 0:
-        count *= BATCHES_PER_MERGE
-    return count
+    spark: SparkSession
+    folder: str
+    buckets: int
+    tables: dict[str, StoredTable] = field(default_factory=dict)
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str, input_path: str) -> "Store":
+        """The first run fixes the number of buckets: `BUCKETS_SETTING`, or by the input's size."""
+        note = child(folder, "_buckets")
+        if not read_note(spark, note):
+            by_size = max(
+                _FEWEST_BUCKETS, size_in_bytes(spark, input_path) // _INPUT_BYTES_PER_BUCKET
+            )
+            write_note(spark, note, spark.conf.get(BUCKETS_SETTING, str(by_size)))
+        return cls(spark, folder, int(read_note(spark, note)))
+
+    def table(
+        self, name: str, schema: StructType | str, keys: Sequence[str], time: str | None = "ts"
+    ) -> StoredTable:
+        """Declare a table that `update` maintains."""
+        self.tables[name] = self._described(name, schema, keys, time)
+        return self.tables[name]
+
+    def fixed_table(
+        self,
+        name: str,
+        schema: str,
+        keys: Sequence[str],
+        source: str,
+        build: Callable[[], DataFrame],
+    ) -> StoredTable:
+        """A table that batches only look up. It is built once for the files at `source`."""
+        name = child(name, f"from-{files_digest(self.spark, source)}")
+        table = self._described(name, schema, keys, "ts")
+        if not is_complete(self.spark, table.path):
+            write_table(table.arranged(build()), self.folder, name, list(table.partitioning))
+        return table
+
+    def update(
+        self, contents: Callable[[], dict[str, DataFrame]], batch: int | None = None
+    ) -> None:
+        """Replace the folders for which `contents` gives rows, in all declared tables or in none.
+
+        The rows are staged before any table is touched. After a stop, the next update first
+        finishes copying them. A numbered `batch` that comes again is not applied twice.
+        """
+        staged, _, staged_batch = read_note(self.spark, child(self.folder, "_begun")).partition(" ")
+        if staged and staged != read_note(self.spark, child(self.folder, "_finished")):
+            self._publish(staged)
+        if batch is not None and staged_batch == str(batch):
+            return
+        arranged = {name: self.tables[name].arranged(rows) for name, rows in contents().items()}
+        with staging_folder(self.spark, self.folder) as staged:
+            write_tables(arranged, child(self.folder, staged))
+            write_note(self.spark, child(self.folder, "_begun"), f"{staged} {batch}")
+            self._publish(staged)
+
+    def _publish(self, staged: str) -> None:
+        def copy(name: str, table: StoredTable) -> None:
+            rows = self.spark.read.parquet(child(self.folder, staged, name))
+            writer = parquet_writer(rows).option("partitionOverwriteMode", "dynamic")
+            writer.save(table.path, mode="overwrite", partitionBy=list(table.partitioning))
+
+        side_by_side(self.spark, [partial(copy, *named) for named in self.tables.items()])
+        write_note(self.spark, child(self.folder, "_finished"), staged)
+
+    def _described(
+        self, name: str, schema: StructType | str, keys: Sequence[str], time: str | None
+    ) -> StoredTable:
+        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        path = child(self.folder, name)
+        return StoredTable(self.spark, path, declared, tuple(keys), time, self.buckets)

@@ -5,5 +5,5 @@ arrived, and returns its stored result. Called again with the same `out_dir`, it
 ended or was stopped.
 
 Bars and forecasts may be months late and must still count, so no watermark could bound a state
-store. The state is kept in `StoredTable`s instead, which are written once per batch number.
+store. The state is kept in partitioned Parquet tables instead; see `sources.stored`.
 """

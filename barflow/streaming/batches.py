@@ -6,25 +6,36 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from barflow.sources.folders import child, scratch_scope
+from barflow.sources.folders import child, output_folder, scratch_scope
 from barflow.sources.schemas import TABLE_SCHEMAS
+from barflow.sources.stored import Store
 from barflow.sources.tables import read_table, table_path
 
 FILES_PER_BATCH_SETTING = "spark.barflow.filesPerBatch"
 DEFAULT_FILES_PER_BATCH = 1_000
 
 
+def open_store(
+    spark: SparkSession, job: str, out_dir: str | None, data_dir: str, largest_input: str
+) -> Store:
+    """The tables of a streaming job, with as many buckets as that input table calls for."""
+    return Store.open(
+        spark, output_folder(spark, job, out_dir), table_path(data_dir, largest_input)
+    )
+
+
 def consume(
-    spark: SparkSession,
+    store: Store,
     data_dir: str,
     table: str,
-    folder: str,
-    handle: Callable[[DataFrame, int], None],
+    contents: Callable[[DataFrame, int], dict[str, DataFrame]],
 ) -> None:
-    """Hand every file not yet seen in `folder` to `handle`, and return when all are done.
+    """Update `store` with every file that it has not seen, and return when all are done.
 
-    A batch that was stopped comes again with the same rows and the same number.
+    `contents` gets a batch's rows and number, and gives what `Store.update` takes. A batch that
+    was stopped comes again with the same rows and the same number.
     """
+    spark = store.spark
     _check_source(spark, data_dir, table)
     files_per_batch = spark.conf.get(FILES_PER_BATCH_SETTING, str(DEFAULT_FILES_PER_BATCH))
     # As a pattern, the path may name a single file as well as a folder of them.
@@ -37,13 +48,13 @@ def consume(
         .parquet(pattern)
     )
 
-    def handle_and_tidy(batch_rows: DataFrame, batch: int) -> None:
+    def apply(batch_rows: DataFrame, batch: int) -> None:
         with scratch_scope(spark):
-            handle(batch_rows, batch)
+            store.update(lambda: contents(batch_rows, batch), batch)
 
     query = (
-        rows.writeStream.foreachBatch(handle_and_tidy)
-        .option("checkpointLocation", child(folder, "progress"))
+        rows.writeStream.foreachBatch(apply)
+        .option("checkpointLocation", child(store.folder, "progress"))
         .trigger(availableNow=True)
         .start()
     )

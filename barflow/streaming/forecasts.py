@@ -1,4 +1,9 @@
-"""Following models' accuracy and earnings while their forecasts arrive. The bars are fixed."""
+"""Following models' accuracy and earnings while their forecasts arrive.
+
+The bars are fixed. What a job needs of them is stored once in its folder, and looked up by batch.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +20,11 @@ from barflow.operators.outcomes import (
     usable_forecasts,
 )
 from barflow.operators.updates import rows_to_recompute, unseen_rows
-from barflow.sources.folders import child, materialize, output_folder
+from barflow.sources.folders import materialize
 from barflow.sources.schemas import BAR_KEY
-from barflow.sources.stored import StoredTable, stored_matches
-from barflow.sources.tables import read_table
-from barflow.streaming.batches import consume
+from barflow.sources.stored import Store, StoredTable
+from barflow.sources.tables import read_table, table_path
+from barflow.streaming.batches import consume, open_store
 
 _TRACK = "model_name string, symbol string"
 SEEN_SCHEMA = f"{_TRACK}, ts timestamp_ntz"
@@ -37,24 +42,22 @@ def stream_forecast_accuracy(
 
     The keys of the counted forecasts are kept in `seen`, so that a repeat never counts again.
     """
-    folder = output_folder(spark, "stream_forecast_accuracy", out_dir)
-    labels = materialize(labelled_closes(read_table(spark, data_dir, "price_bars")).drop("close"))
-    seen = StoredTable(spark, child(folder, "seen"), schema=SEEN_SCHEMA)
-    daily = StoredTable(spark, child(folder, "daily"), (*MODEL_KEY, "day"), DAILY_SCHEMA)
-
-    def count(forecasts: DataFrame, batch: int) -> None:
-        repeats = seen.matching(forecasts, FORECAST_KEY, batch)
-        unseen = unseen_rows(usable_forecasts(forecasts), repeats, FORECAST_KEY)
-        new = materialize(scored_forecasts(unseen, stored_matches(labels, forecasts, BAR_KEY)))
-        seen.commit(batch, new)
+    store = open_store(spark, "stream_forecast_accuracy", out_dir, data_dir, "price_bars")
+    labels = _per_bar(store, data_dir, "labels", "target int", labelled_closes)
+    seen = store.table("seen", SEEN_SCHEMA, FORECAST_KEY)
+    daily = store.table("daily", DAILY_SCHEMA, (*MODEL_KEY, "day"), time="day")
+
+    def count(forecasts: DataFrame, _batch: int) -> dict[str, DataFrame]:
+        unseen = unseen_rows(seen, usable_forecasts(forecasts))
+        new = materialize(scored_forecasts(unseen, labels.beside(forecasts)))
         added = new.groupBy(*MODEL_KEY, F.col("ts").cast("date").alias("day")).agg(
             F.count("*").alias("n"), F.count_if(is_right()).alias("n_right")
         )
-        so_far = daily.read(batch).join(added, list(daily.keys), "left_semi")
         totals = [F.sum(name).alias(name) for name in ("n", "n_right")]
-        daily.commit(batch, so_far.unionByName(added).groupBy(*daily.keys).agg(*totals))
+        days = daily.beside(added).unionByName(added).groupBy(*daily.keys).agg(*totals)
+        return {"seen": seen.upserted(new), "daily": days}
 
-    consume(spark, data_dir, "forecasts", folder, count)
+    consume(store, data_dir, "forecasts", count)
     return daily.read().withColumn("accuracy", F.col("n_right") / F.col("n"))
 
 
@@ -66,26 +69,34 @@ def stream_strategy_value(
     `tracks` holds the running values of every row, so a batch recomputes a track only from its
     earliest new forecast on.
     """
-    folder = output_folder(spark, "stream_strategy_value", out_dir)
-    closes = materialize(distinct_closes(read_table(spark, data_dir, "price_bars")))
-    rows = StoredTable(spark, child(folder, "tracks"), FORECAST_KEY, TRACK_ROW_SCHEMA)
-    positions = StoredTable(spark, child(folder, "positions"), TRACK_KEY, POSITION_SCHEMA)
-
-    def trade(forecasts: DataFrame, batch: int) -> None:
-        repeats = rows.matching(forecasts, FORECAST_KEY, batch)
-        unseen = unseen_rows(usable_forecasts(forecasts), repeats, FORECAST_KEY)
-        prices = stored_matches(closes, forecasts, BAR_KEY)
-        new = materialize(unseen.join(prices, list(BAR_KEY), "left"))
-        merged = rows.read(batch).unionByName(new, allowMissingColumns=True)
-        context = rows_to_recompute(merged, new, TRACK_KEY, lead_in=1)
+    store = open_store(spark, "stream_strategy_value", out_dir, data_dir, "price_bars")
+    closes = _per_bar(store, data_dir, "closes", "close double", distinct_closes)
+    tracks = store.table("tracks", TRACK_ROW_SCHEMA, FORECAST_KEY)
+    positions = store.table("positions", POSITION_SCHEMA, TRACK_KEY, time=None)
+
+    def trade(forecasts: DataFrame, _batch: int) -> dict[str, DataFrame]:
+        unseen = unseen_rows(tracks, usable_forecasts(forecasts))
+        new = materialize(unseen.join(closes.beside(forecasts), list(BAR_KEY), "left"))
+        context = rows_to_recompute(tracks, new, lead_in=1)
         is_settled = F.col("ts") == F.col("_last_intact")
         revised = materialize(continued_values(Tracks.of(context, TRACK_KEY), is_settled))
-        rows.commit(batch, revised)
         latest = revised.groupBy(*TRACK_KEY).agg(
             F.max("ts").alias("last_ts"),
             *(F.max_by(name, "ts").alias(name) for name in ("signal", "strategy_value", "trades")),
         )
-        positions.commit(batch, latest)
+        return {"tracks": tracks.upserted(revised), "positions": positions.upserted(latest)}
 
-    consume(spark, data_dir, "forecasts", folder, trade)
+    consume(store, data_dir, "forecasts", trade)
     return positions.read()
+
+
+def _per_bar(
+    store: Store, data_dir: str, name: str, column: str, derive: Callable[[DataFrame], DataFrame]
+) -> StoredTable:
+    return store.fixed_table(
+        name,
+        f"symbol string, ts timestamp_ntz, {column}",
+        BAR_KEY,
+        table_path(data_dir, "price_bars"),
+        lambda: derive(read_table(store.spark, data_dir, "price_bars")),
+    )

@@ -2,17 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barflow.operators.bars import finite_values
-from barflow.operators.updates import effective_updates, keyless_updates, unseen_rows
+from barflow.operators.bars import clean_bars
+from barflow.operators.updates import (
+    VERSION_DDL,
+    merged_versions,
+    update_versions,
+    with_keyless_updates,
+)
 from barflow.sources import history
-from barflow.sources.folders import child, materialize, output_folder
+from barflow.sources.folders import materialize, write_tables
 from barflow.sources.schemas import BAR_DDL, BAR_KEY, TABLE_SCHEMAS
-from barflow.sources.stored import StoredTable
-from barflow.streaming.batches import consume
+from barflow.streaming.batches import consume, open_store
 
-VERSIONED_BAR_SCHEMA = f"{BAR_DDL}, update_id bigint, fetched_at timestamp_ntz"
-GOOD_LINE_SCHEMA = f"{BAR_DDL}, file_id bigint, fetched_at timestamp_ntz, line_no bigint"
-BAD_LINE_SCHEMA = "file_id bigint, line_no bigint, symbol string, reason string, line string"
 LOAD_REPORT_SCHEMA = (
     "symbol string, n_files bigint, n_useless bigint, n_good bigint, n_bad bigint,"
     " last_ts timestamp_ntz"
@@ -20,48 +21,54 @@ LOAD_REPORT_SCHEMA = (
 
 
 def stream_bars_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append arriving bars to the clean table `bars`, each once however late its copies come."""
-    folder = output_folder(spark, "stream_bars_ingest", out_dir)
-    bars = StoredTable(spark, child(folder, "bars"), schema=TABLE_SCHEMAS["price_bars"])
+    """Add arriving bars to the clean table `bars`, each once however late its copies come."""
+    store = open_store(spark, "stream_bars_ingest", out_dir, data_dir, "price_bars")
+    bars = store.table("bars", BAR_DDL, BAR_KEY)
 
-    def land(rows: DataFrame, batch: int) -> None:
-        landed = bars.matching(rows, BAR_KEY, batch)
-        bars.commit(batch, unseen_rows(finite_values(rows), landed, BAR_KEY))
+    def land(rows: DataFrame, _batch: int) -> dict[str, DataFrame]:
+        return {"bars": clean_bars(bars.beside(rows).unionByName(rows))}
 
-    consume(spark, data_dir, "price_bars", folder, land)
+    consume(store, data_dir, "price_bars", land)
     return bars.read()
 
 
 def stream_bar_upserts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each updated bar's newest version in `bars`, and keyless updates in `quarantine`."""
-    folder = output_folder(spark, "stream_bar_upserts", out_dir)
-    bars = StoredTable(spark, child(folder, "bars"), BAR_KEY, VERSIONED_BAR_SCHEMA)
-    quarantine = StoredTable(spark, child(folder, "quarantine"), ("update_id",))
+    store = open_store(spark, "stream_bar_upserts", out_dir, data_dir, "bar_updates")
+    bars = store.table("bars", f"{BAR_DDL}, {VERSION_DDL}", BAR_KEY)
+    quarantine = store.table(
+        "quarantine", TABLE_SCHEMAS["bar_updates"], ["update_id"], "fetched_at"
+    )
 
-    def merge(updates: DataFrame, batch: int) -> None:
-        quarantine.commit(batch, keyless_updates(updates))
-        bars.commit(batch, effective_updates(updates, bars.matching(updates, BAR_KEY, batch)))
+    def merge(updates: DataFrame, _batch: int) -> dict[str, DataFrame]:
+        return {
+            "bars": merged_versions(bars, update_versions(updates)),
+            "quarantine": with_keyless_updates(quarantine, updates),
+        }
 
-    consume(spark, data_dir, "bar_updates", folder, merge)
-    return bars.read()
+    consume(store, data_dir, "bar_updates", merge)
+    return bars.read().drop("in_history")
 
 
 def stream_history_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Parse arriving downloads into `lines` and `quarantine`, with a load `report` per symbol."""
-    folder = output_folder(spark, "stream_history_files", out_dir)
-    lines = StoredTable(spark, child(folder, "lines"), schema=GOOD_LINE_SCHEMA)
-    quarantine = StoredTable(spark, child(folder, "quarantine"), schema=BAD_LINE_SCHEMA)
-    report = StoredTable(spark, child(folder, "report"), ("symbol",), LOAD_REPORT_SCHEMA)
+    """Parse arriving downloads into `lines` and `quarantine`, with a load `report` per symbol.
+
+    The first two are partitioned by batch, so a repeated batch replaces what it had written.
+    """
+    store = open_store(spark, "stream_history_files", out_dir, data_dir, "history_files")
+    report = store.table("report", LOAD_REPORT_SCHEMA, ["symbol"], time=None)
 
-    def load(files: DataFrame, batch: int) -> None:
+    def load(files: DataFrame, batch: int) -> dict[str, DataFrame]:
         parsed = materialize(history.parse_history_files(files))
-        lines.commit(batch, history.good_lines(parsed))
-        quarantine.commit(batch, history.bad_lines(parsed))
-        added = history.load_report(parsed)
-        so_far = report.read(batch).join(added, "symbol", "left_semi")
-        report.commit(batch, history.add_up_load_reports(so_far.unionByName(added)))
+        lines = {
+            f"lines/batch={batch}": history.good_lines(parsed),
+            f"quarantine/batch={batch}": history.bad_lines(parsed),
+        }
+        write_tables(lines, store.folder)
+        reports = report.beside(parsed).unionByName(history.load_report(parsed))
+        return {"report": history.add_up_load_reports(reports)}
 
-    consume(spark, data_dir, "history_files", folder, load)
+    consume(store, data_dir, "history_files", load)
     return report.read()

@@ -1,7 +1,5 @@
 """Comparing tables, whatever their row order, and with the jobs' plain SQL."""
 
-from contextlib import redirect_stdout
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -65,6 +63,4 @@ def pairwise_auc(target, scores) -> float:
 
 
 def physical_plan(rows: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue()
+    return rows._jdf.queryExecution().executedPlan().toString()

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from barflow.session import build_session
-from tests import markets
+from tests import event_log, markets
 
 
 @pytest.fixture(scope="session")
@@ -30,9 +30,17 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables, one subfolder per scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def executed_plans(spark, tmp_path_factory):
+    """Opens a block after which one can see what Spark ran in it."""
+    return lambda: event_log.logged(spark, tmp_path_factory.mktemp("events"))
+
+
 @pytest.fixture(scope="session")
 def odd_market(tmp_path_factory) -> str:
     """A folder with all five input tables, small but with every kind of fault."""

@@ -1,5 +1,6 @@
 """Tables kept up to date in parts end as if computed at once, whatever the order and the stops."""
 
+import pandas as pd
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
@@ -7,12 +8,13 @@ from barflow import plain_sql
 from barflow.cli import jobs
 from barflow.models.forest import Forest, ForestSettings
 from barflow.operators.dataset import model_rows
+from barflow.plans import features
 from barflow.plans.features import feature_table_refresh
 from barflow.plans.loading import bars_upsert
 from barflow.sources.schemas import SchemaError
-from barflow.sources.stored import StoredTable
+from barflow.sources.stored import Store
 from barflow.streaming.batches import FILES_PER_BATCH_SETTING
-from barflow.streaming.indicators import stream_forest_scoring
+from barflow.streaming.indicators import stream_forest_scoring, stream_macd
 from barflow.streaming.ingest import stream_bars_ingest
 from tests.comparing import assert_same_rows, sql_result
 from tests.markets import DAY, START, frame, odd_tables, write_tables
@@ -49,19 +51,40 @@ def test_a_stream_survives_late_rows_and_a_stop_within_a_batch(
     first, second, third = in_three_deliveries(tables[table])
     data_dir = write_tables(tmp_path, **tables | {table: first})
     write_tables(tmp_path, part=1, **{table: second})
-    commit = StoredTable.commit
+    update = Store.update
 
-    def commit_and_stop(self, batch, rows):
-        commit(self, batch, rows)
+    def update_and_stop(self, contents, batch):
+        update(self, contents, batch)
         if batch == 1:
             raise RuntimeError("killed")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="killed"):
-        patch.setattr(StoredTable, "commit", commit_and_stop)
+        patch.setattr(Store, "update", update_and_stop)
         job(spark, data_dir, out_dir)
     write_tables(tmp_path, part=2, **{table: third})
     assert_same_rows(job(spark, data_dir, out_dir), sql_result(name, odd_market))
 
+    if name == "stream_bar_upserts":
+        assert sorted(pd.read_parquet(f"{out_dir}/quarantine").update_id) == [7, 8]
+    if name == "stream_history_files":
+        lines, bad = (pd.read_parquet(f"{out_dir}/{table}") for table in ("lines", "quarantine"))
+        assert sorted(lines.close.fillna(0)) == [0, 1.75, 1.75, 1.8, 1.9, 2]
+        assert sorted(bad.reason) == ["bad_date"] + ["bad_number"] * 2 + ["field_count"] * 3
+
+
+@pytest.mark.parametrize("job", [stream_bars_ingest, stream_macd, bars_upsert])
+def test_one_new_bar_reads_little_of_the_state(spark, data_root, tmp_path, executed_plans, job):
+    data_dir, out_dir = write_tables(tmp_path, price_bars=[], bar_updates=[]), str(tmp_path / "out")
+    history = data_root / "sf0.1" / "price_bars.parquet"
+    (tmp_path / "price_bars.parquet" / "history.parquet").write_bytes(history.read_bytes())
+    stored = job(spark, data_dir, out_dir).count()
+    latest = pd.read_parquet(history).nlargest(1, "ts").to_dict("records")[0]
+    write_tables(tmp_path, part=1, price_bars=[latest | {"ts": latest["ts"] + pd.Timedelta("1s")}])
+    with executed_plans() as executed:
+        result = job(spark, data_dir, out_dir)
+    assert result.count() == stored + 1
+    assert 0 < executed.rows_read < stored / 10
+
 
 def test_a_stream_waits_for_files_but_refuses_a_missing_table_or_column(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
@@ -100,11 +123,17 @@ def test_streamed_scores_are_revised_and_withdrawn_by_corrections(spark, tmp_pat
 
 
 def newest_first_in_two_runs(job, spark, tmp_path):
-    """Run a job on the later half of the updates, and then on the earlier ones with an overlap."""
+    """Run a job on the later half of the updates, and then on the earlier ones with an overlap.
+
+    A few bars of the history, one of them updated by then, only come in a new file for the second.
+    """
     tables = odd_tables()
-    for wanted in (range(3, 24), range(4)):
+    late = {("CALM", START + day * DAY) for day in (100, 200)} | {("ÉTÉ", START)}
+    for part, wanted in enumerate((range(3, 24), range(4))):
+        bars = [row for row in tables["price_bars"] if ((row["symbol"], row["ts"]) in late) == part]
         updates = [row for row in tables["bar_updates"] if row["fetched_at"].hour in wanted]
-        data_dir = write_tables(tmp_path / "in", **tables | {"bar_updates": updates})
+        write_tables(tmp_path / "in", part, price_bars=bars)
+        data_dir = write_tables(tmp_path / "in", bar_updates=updates)
         result = job(spark, data_dir, str(tmp_path / "out"))
     return result
 
@@ -113,21 +142,22 @@ def test_upserts_in_any_order_and_twice_leave_the_same_bars(spark, odd_market, t
     bars = newest_first_in_two_runs(bars_upsert, spark, tmp_path)
     assert_same_rows(bars, sql_result("bars_upsert", odd_market))
     again = bars_upsert(spark, odd_market, str(tmp_path / "out"))
-    assert_same_rows(again, bars)
-    quarantine = StoredTable(spark, str(tmp_path / "out" / "quarantine"), ("update_id",))
-    assert quarantine.read().count() == 2
+    assert_same_rows(again, sql_result("bars_upsert", odd_market))
+    assert sorted(pd.read_parquet(tmp_path / "out" / "quarantine").update_id) == [7, 8]
+
+
+def test_a_refreshed_feature_table_equals_a_fresh_one(spark, odd_market, tmp_path, monkeypatch):
+    recomputed, revise = [], features.revised_indicators
 
+    def counting(*arguments):
+        rows = revise(*arguments)
+        recomputed.append(dict(rows.groupBy("symbol").count().collect()))
+        return rows
 
-def test_a_refreshed_feature_table_equals_a_fresh_one(spark, odd_market, tmp_path):
+    monkeypatch.setattr(features, "revised_indicators", counting)
     refreshed = newest_first_in_two_runs(feature_table_refresh, spark, tmp_path)
     assert_same_rows(refreshed, sql_result("feature_table_refresh", odd_market))
-    rewritten = spark.read.parquet(str(tmp_path / "out" / "current_features" / "batch-00000001"))
-    assert dict(rewritten.groupBy("symbol").count().collect()) == {
-        "BUSY": 1 + 300 + 9,
-        "CALM": 1 + 60 + 6,
-        "SHORT": 1 + 3,
-        "NEWLY": 55,
-    }
+    assert recomputed[0] == {"BUSY": 1 + 300 + 9, "CALM": 1 + 60 + 6, "SHORT": 1 + 3, "NEWLY": 55}
 
 
 def test_refreshing_the_sample_tables_at_scale_settings(spark, data_root, as_at_scale):

@@ -5,19 +5,23 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from barflow.operators.bars import trailing_period
+from barflow.operators.dataset import MODEL_INPUTS
+from barflow.plans import backtests, datasets, reports
 from barflow.plans.loading import history_files_ingest, request_bar_counts
+from barflow.sources import stored
 from barflow.sources.folders import materialize, scratch_scope, shared_folder
 from barflow.sources.history import parse_history_files
 from barflow.sources.runs import Run
 from barflow.sources.schemas import SchemaError
-from barflow.sources.stored import StoredTable
+from barflow.sources.stored import BUCKETS_SETTING, Store
 from barflow.sources.tables import read_table, scan_bars, small_table
 from tests.comparing import assert_same_rows, column, physical_plan
-from tests.markets import HEADER, HOUR, START, frame, series, walk, write_tables
+from tests.markets import HEADER, HOUR, START, forecasts_for, frame, series, walk, write_tables
 
 
 def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
@@ -126,6 +130,44 @@ def test_a_cluster_must_name_its_shared_folder(master):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_local_session_falls_back_on_its_warehouse():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/w"}, sparkContext=context)
+    assert shared_folder(session) == "file:/w"
+
+
+@pytest.mark.parametrize(
+    ("job", "tables"),
+    [
+        (datasets.model_dataset, ["dataset"]),
+        (datasets.design_matrix_export, ["matrix"]),
+        (backtests.backtest_ledger, ["ledger"]),
+        (reports.report_tables_write, ["confusion", "roc", "equity"]),
+    ],
+)
+def test_a_rerun_replaces_its_tables_and_leaves_no_scratch(spark, tmp_path, job, tables):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    scratch = set(shared.glob("barflow/*"))
+    for symbol in ("first", "second"):
+        bars = series(symbol, walk(60, 1))
+        logged = forecasts_for("model", bars, [0.3, 0.7] * 30)
+        job(spark, write_tables(tmp_path, price_bars=bars, forecasts=logged), str(tmp_path / "out"))
+    for table in tables:
+        assert set(pd.read_parquet(tmp_path / "out" / table).symbol) == {"second"}
+    assert set(shared.glob("barflow/*")) == scratch
+
+
+def test_the_design_matrix_has_a_folder_per_side_and_its_input_names(spark, tmp_path):
+    data_dir = write_tables(tmp_path, price_bars=series("one", walk(59, 1)))
+    datasets.design_matrix_export(spark, data_dir, str(tmp_path))
+    train, test = (pd.read_parquet(tmp_path / f"matrix/split={side}") for side in ("train", "test"))
+    assert (len(train), len(test)) == (8, 2) and train.ts.max() < test.ts.min()
+    assert pd.read_parquet(tmp_path / "inputs").to_dict("list") == {
+        "position": list(range(29)),
+        "feature": list(MODEL_INPUTS),
+    }
+
+
 def test_a_step_is_reused_only_for_the_same_files_and_arguments(spark, tmp_path):
     built = []
 
@@ -135,7 +177,9 @@ def test_a_step_is_reused_only_for_the_same_files_and_arguments(spark, tmp_path)
             return bars
 
         bars = read_table(spark, str(tmp_path), "price_bars")
-        return Run.open("job", str(tmp_path / "out"), [bars], arguments).step("copy", build).count()
+        inputs = [str(tmp_path / "price_bars.parquet")]
+        run = Run.open(spark, "job", str(tmp_path / "out"), inputs, arguments)
+        return run.step("copy", build).count()
 
     write_tables(tmp_path, price_bars=series("one", walk(5, 1)))
     assert [attempt("a"), attempt("a"), attempt("b")] == [5, 5, 5]
@@ -144,33 +188,49 @@ def test_a_step_is_reused_only_for_the_same_files_and_arguments(spark, tmp_path)
     assert built == ["a", "b", "a"]
 
 
-PAIR = "key int, value int"
-
-
-@pytest.mark.parametrize("keys", [(), ("key",)])
-def test_a_stored_table_appends_or_upserts_and_merges_its_folders(spark, tmp_path, keys):
-    table, expected = StoredTable(spark, str(tmp_path), keys, PAIR), []
-    for batch in range(10):
-        assert table.batches() == batch
-        rows = [(batch % 3, batch), (10 + batch, None)]
-        table.commit(batch, small_table(spark, rows, PAIR))
-        expected += rows
-    for before in (0, 5, 8, 10):
-        rows = expected[: 2 * before]
-        wanted = dict(rows).items() if keys else rows
-        assert_same_rows(table.read(before), small_table(spark, wanted, PAIR))
-    assert len({file.split("/")[-2] for file in table.read().inputFiles()}) == 3
-
-
-def test_a_stored_table_ignores_repeated_and_half_written_batches(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path))
-    table.commit(0, small_table(spark, [(1, 1)], PAIR))
-    table.commit(0, small_table(spark, [(1, 1)], PAIR))
-    unfinished = small_table(spark, [(9, 9)], PAIR).write
-    unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unfinished.parquet(str(tmp_path / "batch-00000001"))
-    assert table.read().count() == 1
-    with pytest.raises(ValueError, match="lacks batch 1"):
-        table.commit(2, small_table(spark, [(3, 3)], PAIR))
-    table.commit(1, small_table(spark, [(2, 2)], PAIR))
-    assert column(table.read(), "key", "key") == [1, 2]
+VALUES = "symbol string, ts timestamp_ntz, value int"
+JUNE, JULY = datetime(2023, 6, 1), datetime(2023, 7, 1)
+
+
+def test_an_update_rewrites_only_the_folders_that_it_touches(spark, tmp_path, configure):
+    def upsert(*rows):
+        store = Store.open(spark, str(tmp_path), str(tmp_path))
+        table = store.table("values", VALUES, ["symbol", "ts"])
+        store.update(lambda: {"values": table.upserted(small_table(spark, rows, VALUES))})
+        return set(tmp_path.rglob("*.parquet"))
+
+    first = upsert(("a", JUNE, 1), ("a", JULY, 2), ("a", JULY + HOUR, 3))
+    configure(BUCKETS_SETTING, 1_000)
+    second = upsert(("a", JULY, None))
+    assert len(first) == len(second) == 2
+    assert [path.parts[-3] for path in first & second] == ["year_month=202306"]
+    assert column(spark.read.parquet(str(tmp_path / "values")), "value") == [1, None, 3]
+
+
+@pytest.mark.parametrize("note", ["_begun", "_finished", None])
+def test_a_batch_counts_once_wherever_it_is_stopped(spark, tmp_path, monkeypatch, note):
+    store = Store.open(spark, str(tmp_path), str(tmp_path))
+    table = store.table("values", VALUES, ["symbol", "ts"])
+    store.update(
+        lambda: {"values": small_table(spark, [("a", JUNE, 1), ("a", JULY, 5)], VALUES)}, 0
+    )
+    write_note = stored.write_note
+
+    def add_one():
+        return {"values": table.read().withColumn("value", F.col("value") + 1)}
+
+    def stop_in_note(spark, path, line):
+        write_note(spark, path, "" if path.endswith(note) else line)
+        if path.endswith(note):
+            raise RuntimeError("killed")
+
+    if note:
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="killed"):
+            patch.setattr(stored, "write_note", stop_in_note)
+            store.update(add_one, 1)
+    if note == "_finished":
+        # As if the stop had come while a folder was being replaced.
+        next(tmp_path.glob("values/year_month=202307/*/*.parquet")).write_bytes(b"")
+    for _ in range(2):
+        store.update(add_one, 1)
+    assert column(table.read(), "value") == [2, 6]
