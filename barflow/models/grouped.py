@@ -1,41 +1,44 @@
 """A separate forest for every group of rows, such as a symbol or a fold of a study.
 
-Groups of ordinary size are spread over the cluster, and each is fitted within a task. A group
-beyond `TASK_ROWS_SETTING` is never gathered: MLlib fits it across the cluster.
+A group's rows are dealt to blocks of about `TASK_ROWS_SETTING`. Level by level, tasks count the
+splits of each block, and the counts are shuffled to their tree and added up, for all groups at
+once. A group that is a single block has nothing to add up, and takes all its levels in one task.
+The block size decides where the counting is done and nothing else: forests are equal to the bit.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, DoubleType, StructType
+from pyspark.sql.types import ArrayType, StructType
 
+from barflow.functions.names import quoted
 from barflow.functions.signals import predicted_direction
-from barflow.models import trees
-from barflow.models.forest import Forest, ForestSettings
+from barflow.models import tree_tasks, trees
+from barflow.models.forest import ForestSettings
+from barflow.models.tree_tasks import SAVED_FIELDS, TreeTasks
 from barflow.operators.dataset import input_array
 from barflow.operators.joins import join_lookup
-from barflow.operators.ranking import numbered_overall
+from barflow.operators.ranking import top_per_group
 from barflow.operators.splits import TRAIN
 from barflow.session import side_by_side
-from barflow.sources.folders import child, materialize, output_folder
+from barflow.sources.folders import materialize
 
 cloudpickle.register_pickle_by_value(trees)
+cloudpickle.register_pickle_by_value(tree_tasks)
 
 TASK_ROWS_SETTING = "spark.barflow.forestTaskRows"
 DEFAULT_TASK_ROWS = 65_536
 
-_TREES_SCHEMA = (
-    "roots array<int>, feature array<int>, threshold array<double>, left array<int>,"
-    " p_up array<double>"
-)
+# A task counts one block for this many trees, which bounds the counts that it holds.
+_TREES_PER_TASK = 20
+_SAVED = ", ".join(f"{name}: array<{kind}>" for name, kind in SAVED_FIELDS.items())
+_FOREST = f"importances array<double>, trees struct<{_SAVED}>"
+_TREE = "tree int, blocks long, splits binary"
 
 
 @dataclass(frozen=True)
@@ -43,8 +46,7 @@ class GroupForests:
     """What the groups' forests gave.
 
     `scores` has the test rows without their inputs, and with `p_up` and `prediction`. `forests`
-    has a row per group with its `inputs` and their `importances`. A kept forest also has the
-    arrays of its `trees` if the group is short, or else the `path` for `Forest.load`.
+    has a row per group with its `inputs`, their `importances` and, if it was kept, its `trees`.
     """
 
     keys: tuple[str, ...]
@@ -68,128 +70,163 @@ def fit_groups(
     keys: Sequence[str],
     settings: ForestSettings = ForestSettings(),
     keep: Column | None = None,
-    models_folder: str | None = None,
 ) -> GroupForests:
     """Fit each group's forest on its rows whose `split` is 'train', and score its other rows.
 
-    `rows` is a stored table in which every group has a training row. A group's results depend on
-    its own rows alone. `keep` is a condition on the keys that picks the forests to keep for later
-    use; those of long groups are saved below `models_folder`.
+    `rows` is a stored table in which every group has a training row, and no `ts` twice. A group's
+    results depend on its own rows alone. `keep` is a condition on the keys that picks the forests
+    to keep for `score_groups`.
     """
-    spark, keys = rows.sparkSession, tuple(keys)
-    rows = rows.withColumn("_keep", F.lit(False) if keep is None else keep)
-    models_folder = output_folder(spark, "forests", models_folder)
-    short_rows, long_groups = _part_by_length(rows, keys)
-    fits = [
-        partial(_fit_across_cluster, group, keys, settings, child(models_folder, str(number)))
-        for number, group in enumerate(long_groups)
-    ]
-    fits.append(partial(_fit_in_tasks, short_rows, keys, settings))
-    parts = side_by_side(spark, fits)
-    scores = reduce(DataFrame.unionByName, (part.scores for part in parts))
-    forests = reduce(DataFrame.unionByName, (part.forests for part in parts))
-    return GroupForests(keys, scores, forests.withColumn("inputs", F.lit(list(settings.inputs))))
+    if settings.n_trees < 1 or not 1 <= settings.max_depth <= trees.MAX_DEPTH:
+        raise ValueError(f"a forest needs a tree, and a depth from 1 to {trees.MAX_DEPTH}")
+    keep = F.lit(False) if keep is None else keep
+    packed = rows.select(
+        *_packed(rows.drop("split", *settings.inputs), keys, settings.inputs),
+        "target",
+        (F.col("split") == TRAIN).alias("trains"),
+        keep.alias("keep"),
+    )
+    long_groups = materialize(_block_counts(packed).where(F.col("blocks") > 1))
+    fits = [partial(_fit_single_blocks, packed, _tasks(settings))]
+    if not long_groups.isEmpty():
+        short = join_lookup(packed, long_groups, ["key"], "left_anti")
+        fits = [
+            partial(_fit_single_blocks, short, _tasks(settings)),
+            partial(_fit_by_levels, _in_blocks(packed, long_groups), long_groups, _tasks(settings)),
+        ]
+    parts = zip(*side_by_side(rows.sparkSession, fits))
+    scores, forests = (reduce(DataFrame.unionByName, tables) for tables in parts)
+    forests = forests.select("key.*", "importances", "trees").withColumns(
+        {"trees": F.when(keep, F.col("trees")), "inputs": F.lit(list(settings.inputs))}
+    )
+    return GroupForests(tuple(keys), _unpacked(scores), forests)
+
+
+def score_groups(forests: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `p_up` and `prediction` to model rows, each by the kept forest with the same `keys`.
+
+    Rows without such a forest are left out. `rows` are read twice, so pass a stored table.
+    """
+    any_forest = forests.select("inputs").first()
+    settings = ForestSettings(inputs=tuple(any_forest.inputs)) if any_forest else ForestSettings()
+    packed = rows.select(*_packed(rows.drop("p_up", "prediction"), keys, settings.inputs))
+    sizes = materialize(_block_counts(packed))
+    saved = forests.where(F.isnotnull("trees")).select(F.struct(*keys).alias("key"), "trees")
+    return _unpacked(_score_blocks(saved, _in_blocks(packed, sizes), sizes, _tasks(settings)))
+
+
+def _fit_single_blocks(rows: DataFrame, tasks: TreeTasks) -> tuple[DataFrame, DataFrame]:
+    scores = ArrayType(_keyed(rows, "p_up double", "row")[1:])
+    schema = _keyed(rows, _FOREST).add("scores", scores)
+    fitted = materialize(_spread(rows, "key").applyInArrow(_on_group(tasks.fit_and_score), schema))
+    return fitted.select("key", F.inline("scores")), fitted.drop("scores")
+
+
+def _fit_by_levels(
+    rows: DataFrame, sizes: DataFrame, tasks: TreeTasks
+) -> tuple[DataFrame, DataFrame]:
+    """One job per level, however many groups there are. Each level is stored before the next."""
+    binned = _binned(rows.where("trains").drop("row"), sizes, tasks)
+    batches = -(-tasks.n_trees // _TREES_PER_TASK)
+    task = ("key", "block", "batch")
+    blocks = _spread(binned.withColumn("batch", _each_below(F.lit(batches))), *task)
+    counted = _keyed(rows, f"{_TREE}, grower binary, level binary, counts binary")
+    extended = _keyed(rows, f"{_TREE}, grows boolean")
+
+    def add_up_and_split(counts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from tasks.split_level(counts).to_batches()
+
+    finished = []
+    growing = sizes.withColumns({"tree": _each_below(F.lit(tasks.n_trees)), "splits": F.lit(b"")})
+    for _ in range(tasks.max_depth):
+        asked = growing.withColumn("block", _each_below(F.col("blocks")))
+        asked = _spread(asked.withColumn("batch", F.col("tree") % batches), *task)
+        counts = blocks.cogroup(asked).applyInArrow(_on_pair(tasks.count_block), counted)
+        grown = materialize(counts.groupBy("key", "tree").applyInArrow(add_up_and_split, extended))
+        finished.append(grown.where(~F.col("grows")))
+        growing = grown.where("grows")
+    all_trees = reduce(DataFrame.union, finished, growing)
+    forests = materialize(
+        all_trees.groupBy("key").applyInArrow(_on_group(tasks.join_trees), _keyed(rows, _FOREST))
+    )
+    return materialize(_score_blocks(forests, rows.where("NOT trains"), sizes, tasks)), forests
+
+
+def _binned(training: DataFrame, sizes: DataFrame, tasks: TreeTasks) -> DataFrame:
+    shared = (
+        top_per_group(training, ["key"], ["hash"], trees.QUANTILE_ROWS)
+        .groupBy("key")
+        .applyInArrow(_on_group(tasks.choose_cuts), _keyed(training, "grower binary"))
+    )
+    schema = _keyed(training, "block long, grower binary, hashes binary, cells binary")
+    return materialize(
+        _beside_blocks(
+            materialize(shared), training, sizes
+        ).applyInArrow(_on_pair(tasks.bin_block), schema)
+    )
+
+
+def _score_blocks(
+    forests: DataFrame, rows: DataFrame, sizes: DataFrame, tasks: TreeTasks
+) -> DataFrame:
+    together = _beside_blocks(forests.select("key", "trees"), rows, sizes)
+    return together.applyInArrow(_on_pair(tasks.score_block), _keyed(rows, "p_up double", "row"))
+
+
+def _beside_blocks(per_group: DataFrame, rows: DataFrame, sizes: DataFrame):
+    """Each block of `rows`, cogrouped with its group's row."""
+    copies = per_group.join(sizes, "key").withColumn("block", _each_below(F.col("blocks")))
+    return _spread(copies, "key", "block").cogroup(_spread(rows, "key", "block"))
+
 
+def _tasks(settings: ForestSettings) -> TreeTasks:
+    shape = (settings.n_trees, settings.max_depth, len(settings.inputs))
+    return TreeTasks(*shape, settings.inputs_per_split, settings.seed)
 
-def score_with_kept(forest: Row, rows: DataFrame) -> DataFrame:
-    """Add `p_up` and `prediction` to any model rows, given a kept row of `GroupForests.forests`."""
-    if forest.path:
-        return Forest.load(forest.path).score(rows)
-    grown = trees.Trees(*map(np.array, forest.trees))
 
-    @F.pandas_udf("double")
-    def probability(inputs: pd.Series) -> pd.Series:
-        return pd.Series(grown.predict(np.stack(inputs)))
+def _on_group(method: Callable) -> Callable:
+    """Spark would take a method's `self` for a parameter that wants the group's key."""
+    return lambda rows: method(rows)
 
-    scored = rows.withColumn("p_up", probability(input_array(forest.inputs)))
-    return scored.withColumn("prediction", predicted_direction(F.col("p_up")))
 
+def _on_pair(method: Callable) -> Callable:
+    return lambda left, right: method(left, right)
 
-def _part_by_length(rows: DataFrame, keys: tuple[str, ...]) -> tuple[DataFrame, list[DataFrame]]:
-    """The rows of all short groups, and those of each long group on its own, longest first."""
+
+def _packed(carried: DataFrame, keys: Sequence[str], inputs: Sequence[str]) -> list[Column]:
+    return [
+        F.struct(*keys).alias("key"),
+        F.struct(*map(quoted, carried.drop(*keys).columns)).alias("row"),
+        input_array(inputs).alias("inputs"),
+        F.xxhash64("ts").alias("hash"),
+    ]
+
+
+def _unpacked(scores: DataFrame) -> DataFrame:
+    prediction = predicted_direction(F.col("p_up")).alias("prediction")
+    return scores.select("key.*", "row.*", "p_up", prediction)
+
+
+def _block_counts(rows: DataFrame) -> DataFrame:
     limit = int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
-    long_keys = materialize(rows.groupBy(*keys).count().where(F.col("count") > limit))
-    n_long = long_keys.count()
-    if n_long == 0:
-        return rows, []
-    longest_first = F.struct((-F.col("count")).alias("rows"), *keys)
-    numbers = numbered_overall(long_keys.withColumn("order", longest_first), "order")
-    lookup = numbers.select(*keys, F.col("position").alias("_group"))
-    # A folder per group, so that each fit reads its own rows only.
-    stored = materialize(join_lookup(rows, lookup, keys), partition_by="_group")
-    groups = [stored.where(F.col("_group") == n).drop("_group") for n in range(1, n_long + 1)]
-    return join_lookup(rows, long_keys, keys, "left_anti"), groups
-
-
-def _fit_across_cluster(
-    group: DataFrame, keys: tuple[str, ...], settings: ForestSettings, path: str
-) -> GroupForests:
-    trains = F.col("split") == TRAIN
-    forest = Forest.fit(group.where(trains), settings)
-    kept = group.select("_keep").first()[0]
-    if kept:
-        forest.save(group.sparkSession, path)
-    shares = dict(forest.importances())
-    own_keys = group.select(*keys).distinct()
-    description = own_keys.select(
-        *keys,
-        F.lit([shares[name] for name in settings.inputs]).alias("importances"),
-        F.lit(None).cast(f"struct<{_TREES_SCHEMA}>").alias("trees"),
-        F.lit(path if kept else None).cast("string").alias("path"),
-    )
-    scores = forest.score(group.where(~trains)).drop("split", "_keep", *settings.inputs)
-    return GroupForests(keys, materialize(scores), description)
+    return rows.groupBy("key").agg(F.ceil(F.count("*") / limit).alias("blocks"))
 
 
-def _fit_in_tasks(rows: DataFrame, keys: tuple[str, ...], settings: ForestSettings) -> GroupForests:
-    carried = rows.drop(*keys, "split", "_keep", *settings.inputs)
-    schema = (
-        StructType(rows.select(*keys).schema.fields)
-        .add("importances", ArrayType(DoubleType()))
-        .add("trees", StructType.fromDDL(_TREES_SCHEMA))
-        .add("scores", ArrayType(StructType([*carried.schema]).add("p_up", DoubleType())))
-    )
-    packed = rows.select(
-        *keys,
-        F.struct(*carried.columns).alias("row"),
-        input_array(settings.inputs).alias("inputs"),
-        (F.col("split") == TRAIN).alias("trains"),
-        "_keep",
-    )
-    # Fitting takes far longer than the rows' bytes suggest, so the tasks must not be coalesced.
+def _in_blocks(rows: DataFrame, sizes: DataFrame) -> DataFrame:
+    dealt = join_lookup(rows, sizes, ["key"]).withColumn("block", F.pmod("hash", "blocks"))
+    return dealt.drop("blocks")
+
+
+def _each_below(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), count - 1))
+
+
+def _spread(rows: DataFrame, *keys: str) -> GroupedData:
+    """Fitting takes far longer than the rows' bytes suggest, so the tasks must not be coalesced."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 4 * cores)
-    fit = _group_fitter(keys, settings, to_arrow_schema(schema))
-    fitted = materialize(packed.repartition(tasks, *keys).groupBy(*keys).applyInArrow(fit, schema))
-    scores = fitted.select(*keys, F.inline("scores"))
-    return GroupForests(
-        keys,
-        scores.withColumn("prediction", predicted_direction(F.col("p_up"))),
-        fitted.drop("scores").withColumn("path", F.lit(None).cast("string")),
-    )
+    tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 2 * cores)
+    return rows.repartition(tasks, *keys).groupBy(*keys)
 
 
-def _group_fitter(
-    keys: tuple[str, ...], settings: ForestSettings, schema: pa.Schema
-) -> Callable[[pa.Table], pa.Table]:
-    """The function that a task applies to one group, giving one row of `schema`."""
-    shape = (settings.n_trees, settings.max_depth, settings.inputs_per_split, settings.seed)
-
-    def fit(group: pa.Table) -> pa.Table:
-        group = group.take(np.argsort(group["row"].combine_chunks().field("ts").to_numpy()))
-        row, trains = group["row"].combine_chunks(), group["trains"].to_numpy()
-        inputs = group["inputs"].combine_chunks().flatten().to_numpy().reshape(len(group), -1)
-        target = row.field("target").to_numpy()
-        forest, importances = trees.grow_forest(inputs[trains], target[trains], *shape)
-        scores = pa.StructArray.from_arrays(
-            [*row.filter(~trains).flatten(), pa.array(forest.predict(inputs[~trains]))],
-            type=schema.field("scores").type.value_type,
-        )
-        results = {
-            "importances": [importances],
-            "trees": [forest._asdict() if group["_keep"][0].as_py() else None],
-            "scores": pa.ListArray.from_arrays([0, len(scores)], scores),
-        }
-        return pa.table({name: group[name][:1] for name in keys} | results, schema)
-
-    return fit
+def _keyed(rows: DataFrame, columns: str, *own: str) -> StructType:
+    return StructType([*rows.select("key", *own).schema, *StructType.fromDDL(columns)])

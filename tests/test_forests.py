@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from barflow.models.forest import Forest, ForestSettings, TrainingDataError, fit_checked
-from barflow.models.grouped import TASK_ROWS_SETTING, fit_groups, score_with_kept
+from barflow.models.grouped import TASK_ROWS_SETTING, fit_groups, score_groups
 from barflow.models.validation import cross_validate, fold_scores
 from barflow.operators.dataset import MODEL_INPUTS
 from barflow.operators.splits import Timeline
-from barflow.plans import forests
+from barflow.plans import evaluation, forests
 from tests.comparing import assert_same_rows, pairwise_auc, sql_result
 from tests.markets import START, series, walk, write_tables
 
@@ -89,19 +89,48 @@ def test_without_folds_there_are_no_scores(spark, planted, tmp_path):
     assert forests.walk_forward_backtest(spark, data_dir).isEmpty()
 
 
-def test_long_groups_go_to_the_cluster_and_kept_forests_score_again(planted, configure, tmp_path):
-    configure(TASK_ROWS_SETTING, 500)
-    fitted = fit_groups(planted, ["symbol"], keep=F.lit(True), models_folder=str(tmp_path))
-    scores = fitted.scores.orderBy("ts").toPandas()
+def test_the_block_size_changes_no_forest_and_kept_forests_score_again(planted, configure):
+    whole = fit_groups(planted, ["symbol"], keep=F.lit(True))
+    scores = whole.scores.toPandas()
     assert len(scores) == 300 and (scores.prediction == scores.target).mean() > 0.95
-    assert set(fitted.ranked_importances().where("rank = 1").toPandas().feature) == {"macd"}
-
-    long, short = fitted.forests.orderBy("symbol").collect()
-    assert long.trees is None and short.path is None
-    for forest in (long, short):
-        is_own = F.col("symbol") == forest.symbol
-        again = score_with_kept(forest, planted.where("split = 'test'").where(is_own))
-        assert_same_rows(again.select(*scores.columns), fitted.scores.where(is_own), tolerance=0)
+    assert set(whole.ranked_importances().where("rank = 1").toPandas().feature) == {"macd"}
+
+    # The groups have 900 and 300 rows.
+    for task_rows in (899, 130):
+        configure(TASK_ROWS_SETTING, task_rows)
+        in_blocks = fit_groups(planted, ["symbol"], keep=F.lit(True))
+        assert_same_rows(in_blocks.scores, whole.scores, tolerance=0)
+        assert sorted(in_blocks.forests.collect()) == sorted(whole.forests.collect())
+    again = score_groups(whole.forests, planted.where("split = 'test'"), ["symbol"])
+    assert_same_rows(again.select(*scores.columns), whole.scores, tolerance=0)
+
+
+def test_more_long_groups_take_no_more_queries(planted, configure, executed_plans):
+    configure(TASK_ROWS_SETTING, 30)
+    queries = []
+    for groups in (2, 25):
+        rows = planted.withColumn("symbol", (F.dayofyear("ts") % groups).cast("string"))
+        with executed_plans() as executed:
+            assert fit_groups(rows, ["symbol"], ForestSettings(3, 2)).forests.count() == groups
+        queries.append(len(executed.plans))
+    assert queries[0] == queries[1]
+
+
+def test_the_ensemble_is_the_minimum_of_its_penalised_loss(spark, odd_market):
+    scored = sql_result("scored_forecasts", odd_market).to_pandas()
+    wide = scored.pivot(index=["symbol", "ts", "target"], columns="model_name", values="p_up")
+    samples = wide.index.to_frame(index=False).assign(n_models=wide.count(axis=1).to_numpy())
+    inputs = (wide - 0.5).fillna(0).assign(intercept=1.0).to_numpy()
+    times = np.unique(samples.ts)
+    trains = (samples.ts < times[int(len(times) * 0.8)]).to_numpy()
+    x, y, weights = inputs[trains], samples.target[trains].to_numpy(), np.zeros(inputs.shape[1])
+    for _ in range(20_000):
+        weights -= (x.T @ (1 / (1 + np.exp(-x @ weights)) - y) + weights) / len(x)
+    expected = samples.assign(expected=1 / (1 + np.exp(-inputs @ weights)))[~trains]
+    found = evaluation.ensemble_scores(spark, odd_market).toPandas()
+    both = found.merge(expected)
+    assert len(both) == len(found) == len(expected)
+    np.testing.assert_allclose(both.p_up, both.expected, atol=1e-7)
 
 
 def test_a_group_does_not_depend_on_other_groups_or_row_order(planted):
