@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 
 from barflow import plans, streaming
 from barflow.models.forest import ForestSettings
+from barflow.models.studies import Studies
 from barflow.session import build_session
 from barflow.sources.folders import write_table
 
-Job = Callable[..., DataFrame]
+Job = Callable[..., DataFrame | Studies]
 
 FOREST_OPTIONS = ("n_trees", "max_depth", "seed")
 
@@ -48,6 +49,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         result = job(spark, **{name: options[name] for name in parameters})
     except ValueError as error:
         raise SystemExit(f"{job.__name__}: {error}") from error
+    if isinstance(result, Studies):
+        print(f"The forests and tables are in {result.folder}")
+        result = result.summary
     if options["out_dir"]:
         result = write_table(result, options["out_dir"], "result")
     result.show(options["show"], truncate=False)
@@ -58,7 +62,7 @@ def _is_job(function: Callable) -> bool:
     return (
         not function.__name__.startswith("_")
         and list(signature.parameters)[:2] == ["spark", "data_dir"]
-        and signature.return_annotation is DataFrame
+        and signature.return_annotation in (DataFrame, Studies)
     )
 
 

@@ -1,25 +1,36 @@
 """Profiles of the model inputs: their distributions, their drift, and their use taken alone."""
 
 from collections.abc import Sequence
+from itertools import combinations
 
+import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.functions.numeric import quantize
 from barflow.operators.dataset import MODEL_INPUTS, input_array, input_names
+from barflow.operators.joins import join_lookup
+from barflow.operators.ranking import mean_ranks
 from barflow.operators.roc import evaluate
 from barflow.operators.splits import Division
+from barflow.sources.schemas import BAR_KEY
+from barflow.sources.tables import small_table
 
 DEFAULT_PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
 # An input that varies less than this over the training rows is constant but for rounding error.
 MIN_DEVIATION = 1e-9
 
+# Values that are equal to this many decimals differ by rounding error only, and tie.
+TIED_DECIMALS = 8
+
 
 def input_auc(dataset: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
     """The exact ROC AUC of each input used as a score. Values equal to eight decimals tie."""
     values = dataset.select(_each_input(inputs), "target")
-    scores = values.withColumn("p_up", quantize(F.col("value"), 8))
+    scores = values.withColumn("p_up", quantize(F.col("value"), TIED_DECIMALS))
     return _named(evaluate(scores, ["position"]), inputs).select("feature", "n", "roc_auc")
 
 
@@ -62,6 +73,41 @@ def input_quantiles(
     return quantiles.select("feature", "pct", "n", "quantile_value")
 
 
+def input_correlations(dataset: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
+    """Pearson's and Spearman's correlation of each pair of inputs; null if either is constant.
+
+    Ranks are exact, and tied values share the mean of theirs. `dataset` is a stored table.
+    """
+    n, width = dataset.count(), len(inputs)
+    found = _correlation_matrix(dataset, inputs) if n > 1 else np.full((2 * width,) * 2, np.nan)
+    found = np.where(np.isnan(found), None, found.clip(-1, 1))
+    pairs = [
+        (inputs[a], inputs[b], n, found[a, b], found[width + a, width + b])
+        for a, b in combinations(range(width if n else 0), 2)
+    ]
+    schema = "feature_a string, feature_b string, n bigint, pearson double, spearman double"
+    return small_table(dataset.sparkSession, pairs, schema)
+
+
+def _correlation_matrix(dataset: DataFrame, inputs: Sequence[str]) -> np.ndarray:
+    """Of the inputs followed by their ranks. MLlib's ranking would gather each tie in a task."""
+    # In whole units of the last decimal, since MLlib takes a tiny variance for none.
+    units = quantize(F.col("value") * 10.0**TIED_DECIMALS, 0)
+    values = dataset.select(*BAR_KEY, _each_input(inputs)).withColumn("value", units)
+    ranked = join_lookup(values, mean_ranks(values, ["position"], "value"), ["position", "value"])
+    entries = F.sort_array(F.collect_list(F.struct("position", "value", "rank")))
+    vectors = (
+        ranked.groupBy(*BAR_KEY)
+        .agg(entries.alias("entries"))
+        .select(array_to_vector(F.concat("entries.value", "entries.rank")).alias("vector"))
+        .persist()
+    )
+    try:
+        return Correlation.corr(vectors, "vector").first()[0].toArray()
+    finally:
+        vectors.unpersist()
+
+
 def _each_input(inputs: Sequence[str]) -> Column:
     return F.posexplode(input_array(inputs)).alias("position", "value")
 

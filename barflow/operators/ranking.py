@@ -43,11 +43,21 @@ def numbered_overall(rows: DataFrame, order: str) -> DataFrame:
     return numbered(stored, ["_group"], order).drop("_group")
 
 
+def mean_ranks(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Each group's distinct non-null values with their `rank`, the mean of those that they take."""
+    rank = F.col("up_to") - (F.col("count") - 1) / 2
+    return _counted_up_to(rows, keys, column).select(*keys, column, rank.alias("rank"))
+
+
 def exact_median(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """The `median` of each group's non-null values, without holding a group in memory."""
-    counts = materialize(rows.where(F.col(column).isNotNull()).groupBy(*keys, column).count())
-    blocks = Blocks.plan(counts, keys, column)
-    ranked = blocks.running_sums(blocks.assign(counts), up_to=F.col("count"))
+    ranked = _counted_up_to(rows, keys, column)
     half = F.col("up_to_total") / 2
     middle = ranked.where(half.between(F.col("up_to") - F.col("count"), F.col("up_to")))
     return middle.groupBy(*keys).agg(F.avg(column).alias("median"))
+
+
+def _counted_up_to(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    counts = materialize(rows.where(F.col(column).isNotNull()).groupBy(*keys, column).count())
+    blocks = Blocks.plan(counts, keys, column)
+    return blocks.running_sums(blocks.assign(counts), up_to=F.col("count"))

@@ -39,6 +39,11 @@ def split_by_series(
 
     `dataset` is read several times, so pass a stored table.
     """
+    return with_sides(numbered(dataset, keys, "ts"), test_size)
+
+
+def with_sides(rows: DataFrame, test_size: float | Column) -> DataFrame:
+    """`split_by_series` for rows that are `numbered` already."""
     share = 1 - test_size if isinstance(test_size, Column) else training_share(test_size)
     total = F.col("position_total")
     n_train = F.floor(total * share)
@@ -47,7 +52,7 @@ def split_by_series(
         "split": F.when(trains, TRAIN).otherwise(TEST),
         "side_rows": F.when(trains, n_train).otherwise(total - n_train),
     }
-    return numbered(dataset, keys, "ts").withColumns(sides).drop("position_total")
+    return rows.withColumns(sides).drop("position_total")
 
 
 def fold_size(rows: str, folds: int) -> Column:
@@ -74,7 +79,7 @@ def expanding_folds(split: DataFrame, folds: int = DEFAULT_FOLDS) -> DataFrame:
 
 
 class Division(NamedTuple):
-    """Conditions on `ts` that pick the rows to train on and to test on; they reach the scan."""
+    """Conditions on `ts` that pick the rows to train on and to test on."""
 
     train: Column
     test: Column

@@ -12,6 +12,7 @@ from barflow.operators.dataset import (
     input_array,
     input_names,
     label_balance,
+    model_labels,
     model_rows,
 )
 from barflow.operators.splits import (
@@ -22,7 +23,7 @@ from barflow.operators.splits import (
     expanding_folds,
     split_by_series,
 )
-from barflow.sources.folders import materialize, output_folder, write_table
+from barflow.sources.folders import leaves_no_scratch, materialize, output_folder, write_table
 from barflow.sources.schemas import BAR_KEY
 from barflow.sources.tables import read_table
 
@@ -40,7 +41,7 @@ def incomplete_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many model rows each symbol has, and how they divide into rises and the rest."""
-    return label_balance(_model_rows(spark, data_dir))
+    return label_balance(_model_labels(spark, data_dir))
 
 
 def chrono_split(
@@ -54,7 +55,7 @@ def split_sizes(
     spark: SparkSession, data_dir: str, test_size: float = DEFAULT_TEST_SIZE
 ) -> DataFrame:
     """The size, the period and the share of rises of both sides of each symbol's split."""
-    labels = materialize(_model_rows(spark, data_dir).select(*BAR_KEY, "target"))
+    labels = materialize(_model_labels(spark, data_dir))
     return (
         split_by_series(labels, test_size=test_size)
         .groupBy("symbol", "split")
@@ -79,7 +80,7 @@ def split_cutoff_approx(
     spark: SparkSession, data_dir: str, test_size: float = DEFAULT_TEST_SIZE
 ) -> DataFrame:
     """The moment that holds out about `test_size` of all model rows, counted by rows."""
-    return approximate_cutoff(materialize(_model_rows(spark, data_dir).select("ts")), test_size)
+    return approximate_cutoff(materialize(_model_labels(spark, data_dir).select("ts")), test_size)
 
 
 def time_series_folds(
@@ -93,6 +94,7 @@ def time_series_folds(
     return expanding_folds(split, folds).select("symbol", "fold", "ts", "role")
 
 
+@leaves_no_scratch
 def design_matrix_export(
     spark: SparkSession,
     data_dir: str,
@@ -121,6 +123,13 @@ def train_test_feature_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.input_shift(dataset, Timeline(dataset).holdout())
 
 
+@leaves_no_scratch
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The linear and the rank correlation of every two inputs over the market's training period."""
+    dataset = materialize(_model_rows(spark, data_dir))
+    return profiles.input_correlations(dataset.where(Timeline(dataset).holdout().train))
+
+
 def feature_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven approximate percentiles of every input over all model rows, from a single pass."""
     return profiles.input_quantiles(_model_rows(spark, data_dir))
@@ -130,5 +139,9 @@ def _model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_rows(read_table(spark, data_dir, "price_bars"))
 
 
+def _model_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model_labels(read_table(spark, data_dir, "price_bars"))
+
+
 def _stored_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(_model_rows(spark, data_dir).select(*BAR_KEY))
+    return materialize(_model_labels(spark, data_dir).select(*BAR_KEY))

@@ -7,6 +7,7 @@ predicts a rise if `p_up` is above one half, and is right if the symbol's next c
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barflow.models import ensemble
 from barflow.operators import metrics, roc
 from barflow.operators.outcomes import (
     MODEL_KEY,
@@ -15,6 +16,8 @@ from barflow.operators.outcomes import (
     labelled_closes,
     scored_forecasts,
 )
+from barflow.operators.splits import Timeline
+from barflow.sources.folders import materialize
 from barflow.sources.tables import read_table
 
 
@@ -98,6 +101,16 @@ def roc_curve_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return roc.approximate_roc_curve(_scored(spark, data_dir), MODEL_KEY)
 
 
+def ensemble_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All models' forecasts for the later bars as one, weighted by what the earlier bars taught."""
+    samples = materialize(ensemble.samples(_scored(spark, data_dir)))
+    division = Timeline(samples).holdout()
+    p_up = ensemble.Ensemble.fit(samples.where(division.train)).probability()
+    return samples.where(division.test).select(
+        "symbol", "ts", F.size("inputs").alias("n_models"), "target", p_up.alias("p_up")
+    )
+
+
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = labelled_closes(read_table(spark, data_dir, "price_bars"))
     return scored_forecasts(read_table(spark, data_dir, "forecasts"), labels)

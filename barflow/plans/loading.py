@@ -6,12 +6,20 @@ from pyspark.sql import functions as F
 from barflow.operators.bars import DEFAULT_PERIOD, bar_quality, clean_bars, trailing_period
 from barflow.operators.ranking import first_per_group
 from barflow.operators.requests import check_requests, requested_bars
-from barflow.operators.updates import as_first_versions, effective_updates, keyless_updates
-from barflow.sources.folders import child, materialize, output_folder, write_table
+from barflow.operators.restating import adjusted, rolled_up_by_day
+from barflow.operators.updates import (
+    VERSION_DDL,
+    history_versions,
+    merged_versions,
+    update_versions,
+    with_keyless_updates,
+)
+from barflow.sources.folders import leaves_no_scratch, materialize, output_folder, write_table
 from barflow.sources.history import bad_lines, good_lines, parse_history_files, rejects
-from barflow.sources.schemas import BAR_COLUMNS, BAR_KEY
-from barflow.sources.stored import StoredTable
-from barflow.sources.tables import read_table
+from barflow.sources.runs import unmerged_rows
+from barflow.sources.schemas import BAR_COLUMNS, BAR_DDL, BAR_KEY, TABLE_SCHEMAS
+from barflow.sources.stored import Store
+from barflow.sources.tables import read_table, table_path
 
 
 def requested_bars_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +36,16 @@ def trailing_period_bars(
     return clean_bars(trailing_period(bars, period))
 
 
+def daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly and round-the-clock bars rolled up into the daily ones of a next-day study."""
+    return rolled_up_by_day(read_table(spark, data_dir, "price_bars"))
+
+
+def adjusted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every history adjusted for splits and dividends, so that neither looks like a price move."""
+    return adjusted(read_table(spark, data_dir, "price_bars"))
+
+
 def request_bar_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each study request checked, with its defaults and the number of bars that it would load."""
     requests = read_table(spark, data_dir, "run_requests")
@@ -39,6 +57,7 @@ def bar_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return bar_quality(read_table(spark, data_dir, "price_bars"))
 
 
+@leaves_no_scratch
 def history_files_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -63,19 +82,30 @@ def history_files_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def bars_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge later downloads into the stored table `bars`, so that each bar has its newest version.
 
-    The first run in a folder loads the price history. Every run then adds only the updates that
-    are newer than what is stored, so updates may come in any order, in parts, or twice. `action`
-    tells how a bar compares with the first load. Updates without a key go to `quarantine`.
+    Every run merges the files of the price history and of the updates that its folder has not seen,
+    so both may come in any order, in parts, or twice. `action` tells how a bar compares with the
+    price history. Updates without a key go to `quarantine`.
     """
     folder = output_folder(spark, "bars_upsert", out_dir)
-    updates = read_table(spark, data_dir, "bar_updates")
-    table = StoredTable(spark, child(folder, "bars"), BAR_KEY)
-    if table.batches() == 0:
-        history = clean_bars(read_table(spark, data_dir, "price_bars").select(*BAR_COLUMNS))
-        table.add(as_first_versions(history).withColumn("action", F.lit("kept")))
-    StoredTable(spark, child(folder, "quarantine"), ("update_id",)).add(keyless_updates(updates))
-    was_loaded = F.col("replaced.action") != "inserted"
-    action = F.when(was_loaded, "updated").otherwise("inserted")
-    changes = effective_updates(updates, table.matching(updates, BAR_KEY))
-    table.add(changes.withColumn("action", action))
-    return table.read().drop("fetched_at")
+    store = Store.open(spark, folder, table_path(data_dir, "price_bars"))
+    bars = store.table("bars", f"{BAR_DDL}, {VERSION_DDL}", BAR_KEY)
+    quarantine = store.table(
+        "quarantine", TABLE_SCHEMAS["bar_updates"], ["update_id"], "fetched_at"
+    )
+    with (
+        unmerged_rows(spark, data_dir, "price_bars", folder) as history,
+        unmerged_rows(spark, data_dir, "bar_updates", folder) as updates,
+    ):
+        versions = history_versions(history.select(*BAR_COLUMNS)).union(update_versions(updates))
+        store.update(
+            lambda: {
+                "bars": merged_versions(bars, versions),
+                "quarantine": with_keyless_updates(quarantine, updates),
+            }
+        )
+    action = (
+        F.when(~F.col("in_history"), "inserted")
+        .when(F.col("update_id").isNull(), "kept")
+        .otherwise("updated")
+    )
+    return bars.read().select(*BAR_COLUMNS, "update_id", action.alias("action"))

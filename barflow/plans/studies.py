@@ -1,43 +1,65 @@
 """Whole studies: load a period, build features, split, train, validate, evaluate and backtest.
 
 A study writes these tables to its output folder: `importances`, `fold_scores`, `report` (by class),
-`confusion`, `roc` and `ledger`, and its forests to `forests`. Run again with the same folder, files
-and arguments, it takes up its finished steps and replaces the tables.
+`confusion`, `roc` and `ledger`, its forests to `forests`, and last its `summary`. Run again with
+the same folder, files and arguments, it takes up its finished steps and replaces the tables.
 """
 
+import math
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.models.forest import Forest, ForestSettings, TrainingDataError, require_both_classes
 from barflow.models.grouped import GroupForests, fit_groups
+from barflow.models.studies import Studies
 from barflow.models.validation import cross_validate
 from barflow.operators import backtest, metrics, roc
-from barflow.operators.bars import DEFAULT_PERIOD, check_period, trailing_period
+from barflow.operators.bars import DEFAULT_PERIOD, check_period, latest_time, trailing_period
 from barflow.operators.dataset import MODEL_INPUTS, model_rows
+from barflow.operators.features import FEATURE_SOURCES
 from barflow.operators.joins import join_lookup
-from barflow.operators.requests import STUDY_KEY, check_requests, requested_symbol, study_bars
+from barflow.operators.ranking import numbered
+from barflow.operators.requests import (
+    PERIOD_KEY,
+    STUDY_KEY,
+    check_requests,
+    distinct_studies,
+    period_bars,
+    period_years,
+    requested_symbol,
+)
 from barflow.operators.splits import (
     DEFAULT_FOLDS,
     DEFAULT_TEST_SIZE,
+    TEST,
     TRAIN,
     Timeline,
     expanding_folds,
-    split_by_series,
     training_share,
+    with_sides,
 )
+from barflow.operators.updates import history_versions, newest_versions, update_versions
 from barflow.session import side_by_side
-from barflow.sources.folders import child, materialize, write_tables
+from barflow.sources.folders import child, leaves_no_scratch, materialize, write_table, write_tables
 from barflow.sources.runs import Run
-from barflow.sources.tables import read_table, small_table
+from barflow.sources.schemas import BAR_COLUMNS, BAR_KEY
+from barflow.sources.tables import read_table, small_table, table_path
 
 # A study's own forest is fitted along with those of its folds, under this fold number.
 FINAL_FIT = -1
 
+# Studies are fitted in lots of about this many model rows. A stop loses only the lot in progress.
+LOT_ROWS_SETTING = "spark.barflow.studyLotRows"
+DEFAULT_LOT_ROWS = 10_000_000
+_MOST_LOTS = 32
+
 MEASURES = ("cv_mean", "cv_std", "accuracy", "roc_auc", "strategy_pct", "buy_hold_pct", "trades")
 
 
+@leaves_no_scratch
 def ticker_study(
     spark: SparkSession,
     data_dir: str,
@@ -46,22 +68,28 @@ def ticker_study(
     test_size: float = DEFAULT_TEST_SIZE,
     out_dir: str | None = None,
     settings: ForestSettings = ForestSettings(),
-) -> DataFrame:
-    """The study of a single ticker, as one row like those of `requested_ticker_studies`.
+) -> Studies:
+    """The study of a single ticker, with its forest and all its tables.
 
-    `period` is a look-back such as '3y' or '6mo', or is 'ytd' or 'max'.
+    `period` is a look-back such as '3y' or '6mo', or is 'ytd' or 'max'. The `summary` is one row
+    like those of `requested_ticker_studies`.
     """
     if not ticker.strip(" "):
         raise ValueError("ticker must not be blank")
     _check_arguments(period, test_size)
-    bars = read_table(spark, data_dir, "price_bars")
-    run = Run.open("ticker_study", out_dir, [bars], (ticker, period, test_size, settings))
+    bars = _bars(spark, data_dir)
+    inputs = [table_path(data_dir, "price_bars")]
+    run = Run.open(spark, "ticker_study", out_dir, inputs, (ticker, period, test_size, settings))
     symbol = requested_symbol(F.lit(ticker))
-    arguments = {"period": F.lit(period), "test_size": F.lit(test_size)}
-    own_bars = trailing_period(bars, period).where(F.col("symbol") == symbol).withColumns(arguments)
+    own_bars = trailing_period(bars, period).where(F.col("symbol") == symbol)
     status = "no_data" if own_bars.isEmpty() else "ok"
-    request = small_table(spark, [(0, status)], "request_id bigint, status string")
-    return _answer(run, request.withColumns(arguments | {"symbol": symbol}), own_bars, settings)
+    request = small_table(
+        spark,
+        [(0, status, period, test_size)],
+        "request_id bigint, status string, period string, test_size double",
+    ).withColumn("symbol", symbol)
+    own_bars = own_bars.withColumn("period", F.lit(period))
+    return _answer(run, request, request.select(*STUDY_KEY), own_bars, settings)
 
 
 def requested_ticker_studies(
@@ -76,12 +104,60 @@ def requested_ticker_studies(
     those: symbol, period and test_size. `status` is 'ok', or says why a request has no results:
     'invalid' arguments, 'no_data' in the period, or 'too_few' rows to train, validate and test on.
     """
-    requests = read_table(spark, data_dir, "run_requests")
-    bars = read_table(spark, data_dir, "price_bars")
-    run = Run.open("requested_ticker_studies", out_dir, [requests, bars], settings)
-    return _answer(run, check_requests(requests, bars), study_bars(bars, requests), settings)
+    return requested_studies(spark, data_dir, out_dir, settings).summary
+
+
+@leaves_no_scratch
+def requested_studies(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: ForestSettings = ForestSettings(),
+) -> Studies:
+    """The studies of `requested_ticker_studies`, with their forests and all their tables."""
+    requests, bars = read_table(spark, data_dir, "run_requests"), _bars(spark, data_dir)
+    inputs = [table_path(data_dir, table) for table in ("run_requests", "price_bars")]
+    run = Run.open(spark, "requested_ticker_studies", out_dir, inputs, settings)
+    studies = distinct_studies(requests)
+    loaded = period_bars(bars, studies, latest_time(bars))
+    return _answer(run, check_requests(requests, bars), studies, loaded, settings)
 
 
+def study_forward_test(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: ForestSettings = ForestSettings(),
+) -> DataFrame:
+    """Each requested study's test ledger, and how its forest has traded on the bars since.
+
+    The `phase` is 'test' or 'new', and each starts afresh with 10,000. New bars are those that
+    `bar_updates` adds after a symbol's stored history. Their inputs reflect all corrections, but
+    the forest is not fitted again, and not at all if `out_dir` holds the finished studies.
+    """
+    studies = requested_studies(spark, data_dir, out_dir, settings)
+    history = read_table(spark, data_dir, "price_bars").select(*BAR_COLUMNS)
+    updates = update_versions(read_table(spark, data_dir, "bar_updates"))
+    versions = period_bars(
+        history_versions(history).union(updates), studies.forests, latest_time(history)
+    )
+    bars = materialize(
+        newest_versions(versions, PERIOD_KEY).select(*PERIOD_KEY, "ts", *FEATURE_SOURCES)
+    )
+    history_ends = history.groupBy("symbol").agg(F.max("ts").alias("history_end"))
+    rows = join_lookup(model_rows(bars, PERIOD_KEY, keep=["close"]), history_ends, ["symbol"])
+    scores = studies.score(rows.where(F.col("ts") > F.col("history_end")))
+    scores = materialize(scores.drop("history_end", *MODEL_INPUTS))
+    new = backtest.ledger(backtest.Tracks.of(scores, STUDY_KEY)).withColumn("phase", F.lit("new"))
+    return new.unionByName(studies.ledger.withColumn("phase", F.lit("test"))).select(
+        "symbol",
+        period_years(F.col("period")).alias("years"),
+        *("test_size", "ts", "phase", "close", "target", "p_up", "prediction", "signal"),
+        *("market_value", "strategy_value"),
+    )
+
+
+@leaves_no_scratch
 def pooled_market_study(
     spark: SparkSession,
     data_dir: str,
@@ -95,7 +171,8 @@ def pooled_market_study(
     bars = read_table(spark, data_dir, "price_bars")
     if bars.isEmpty():
         raise TrainingDataError("there are no bars to study")
-    run = Run.open("pooled_market_study", out_dir, [bars], (period, test_size, settings))
+    inputs = [table_path(data_dir, "price_bars")]
+    run = Run.open(spark, "pooled_market_study", out_dir, inputs, (period, test_size, settings))
     dataset = run.step("dataset", lambda: model_rows(trailing_period(bars, period), keep=["close"]))
     timeline = Timeline(dataset)
     division = timeline.holdout(test_size)
@@ -117,13 +194,19 @@ def pooled_market_study(
 
     forest.save(spark, child(run.folder, "forests", "shared"))
     tables = {"importances": forest.importance_table(spark).coalesce(1), "fold_scores": fold_scores}
-    any_fold = write_tables(tables, run.folder)["fold_scores"].first()
-    return (
-        _write_test_reports(scores, ["symbol"], run.folder)
+    written = write_tables(tables | _test_reports(scores, ["symbol"]), run.folder)
+    any_fold = written["fold_scores"].first()
+    summary = (
+        _test_measures(written["ledger"], ["symbol"])
         .join(_side_sizes(dataset, ["symbol"], division.train), "symbol")
         .withColumns({name: F.lit(any_fold[name]) for name in ("cv_mean", "cv_std")})
         .select("symbol", "n_train", "n_test", *MEASURES)
     )
+    return write_table(summary, run.folder, "summary")
+
+
+def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "price_bars").select(*BAR_KEY, *FEATURE_SOURCES)
 
 
 def _check_arguments(period: str, test_size: float) -> None:
@@ -132,48 +215,65 @@ def _check_arguments(period: str, test_size: float) -> None:
     training_share(test_size)
 
 
-def _answer(run: Run, requests: DataFrame, bars: DataFrame, settings: ForestSettings) -> DataFrame:
-    """Run the studies of checked requests. Both they and the studies' bars have the `STUDY_KEY`."""
-
-    def split_rows() -> DataFrame:
-        dataset = materialize(model_rows(bars, STUDY_KEY, keep=["close"]))
-        return split_by_series(dataset, STUDY_KEY, F.col("test_size"))
-
-    split = run.step("split", split_rows)
-    sizes = materialize(_side_sizes(split, STUDY_KEY, F.col("split") == TRAIN))
+def _answer(
+    run: Run, requests: DataFrame, studies: DataFrame, bars: DataFrame, settings: ForestSettings
+) -> Studies:
+    """Run the distinct `studies` of checked requests, on `bars` that have the `PERIOD_KEY`."""
     feasible = (F.col("n_train") > DEFAULT_FOLDS) & (F.col("n_test") > 0) & F.col("both_classes")
-    fitted = run.steps(
-        ["scores", "forests"], lambda: _fit_studies(run, split, sizes.where(feasible), settings)
-    )
-    results = sizes.join(_write_study_reports(run.folder, **fitted), list(STUDY_KEY), "left")
 
+    def split_rows() -> DataFrame:
+        dataset = materialize(model_rows(bars, PERIOD_KEY, keep=["close"]))
+        by_study = join_lookup(numbered(dataset, PERIOD_KEY, "ts"), studies, PERIOD_KEY)
+        return with_sides(by_study, F.col("test_size"))
+
+    def results() -> DataFrame:
+        split = run.step("split", split_rows)
+        sizes = materialize(_side_sizes(split, STUDY_KEY, F.col("split") == TRAIN))
+        scores, forests = _fit_in_lots(run, split, sizes.where(feasible), settings)
+        measures = _write_study_tables(run.folder, split, scores, forests)
+        return sizes.join(measures, list(STUDY_KEY), "left")
+
+    measured, requests = side_by_side(run.spark, [results, partial(materialize, requests)])
     has_bars = F.col("status") == "ok"
     status = F.when(has_bars & F.col("accuracy").isNull(), "too_few").otherwise(F.col("status"))
-    return join_lookup(requests, results, STUDY_KEY, "left").select(
+    summary = join_lookup(requests, measured, STUDY_KEY, "left").select(
         "request_id",
         status.alias("status"),
         *(F.when(has_bars, F.coalesce(n, F.lit(0))).alias(n) for n in ("n_train", "n_test")),
         *MEASURES,
     )
+    write_table(summary, run.folder, "summary")
+    return Studies(run.spark, run.folder)
 
 
-def _fit_studies(
+def _fit_in_lots(
     run: Run, split: DataFrame, studies: DataFrame, settings: ForestSettings
-) -> dict[str, DataFrame]:
-    """The scores and forests of the studies' folds and of their final fits, which are kept."""
-    rows = join_lookup(split, studies, STUDY_KEY, "left_semi")
-    folds = expanding_folds(rows).drop("split").withColumnRenamed("role", "split")
-    fitted = fit_groups(
-        rows.withColumn("fold", F.lit(FINAL_FIT)).unionByName(folds).drop("position", "side_rows"),
-        (*STUDY_KEY, "fold"),
-        settings,
-        keep=F.col("fold") == FINAL_FIT,
-        models_folder=child(run.folder, "forests", run.identity),
-    )
-    return {"scores": fitted.scores, "forests": fitted.forests}
-
-
-def _write_study_reports(folder: str, scores: DataFrame, forests: DataFrame) -> DataFrame:
+) -> list[DataFrame]:
+    """The scores and the forests of the studies' folds and of their final fits, which are kept."""
+    lot_rows = int(run.spark.conf.get(LOT_ROWS_SETTING, str(DEFAULT_LOT_ROWS)))
+    lots = min(max(math.ceil(split.count() / lot_rows), 1), _MOST_LOTS)
+
+    def fit(lot: int, names: Sequence[str]) -> dict[str, DataFrame]:
+        chosen = studies.where(F.pmod(F.xxhash64(*STUDY_KEY), F.lit(lots)) == lot)
+        rows = join_lookup(split, chosen, STUDY_KEY, "left_semi")
+        folds = expanding_folds(rows).drop("split").withColumnRenamed("role", "split")
+        rows = rows.withColumn("fold", F.lit(FINAL_FIT)).unionByName(folds)
+        is_final = F.col("fold") == FINAL_FIT
+        fitted = fit_groups(
+            rows.drop("position", "side_rows"), (*STUDY_KEY, "fold"), settings, is_final
+        )
+        return dict(zip(names, (fitted.scores, fitted.forests)))
+
+    fitted = []
+    for lot in range(lots):
+        names = [f"lot-{lot}-of-{lots}/{table}" for table in ("scores", "forests")]
+        fitted.append(run.steps(names, partial(fit, lot, names)).values())
+    return [reduce(DataFrame.unionByName, tables) for tables in zip(*fitted)]
+
+
+def _write_study_tables(
+    folder: str, split: DataFrame, scores: DataFrame, forests: DataFrame
+) -> DataFrame:
     """Write all tables of the fitted studies, and give the `MEASURES` of each."""
     is_final = F.col("fold") == FINAL_FIT
     final = GroupForests(
@@ -185,13 +285,14 @@ def _write_study_reports(folder: str, scores: DataFrame, forests: DataFrame) ->
         .agg(F.count("*").alias("n_test"), metrics.accuracy().alias("accuracy"))
     )
     tables = {
-        "forests/by_study": final.forests,
+        "forests": final.forests,
         "importances": final.ranked_importances(),
         "fold_scores": per_fold,
+        "test_rows": split.where(F.col("split") == TEST).drop("position", "split", "side_rows"),
     }
-    fold_scores = write_tables(tables, folder)["fold_scores"]
-    validated = fold_scores.groupBy(*STUDY_KEY).agg(*metrics.fold_statistics())
-    return _write_test_reports(final.scores, STUDY_KEY, folder).join(validated, list(STUDY_KEY))
+    written = write_tables(_test_reports(final.scores, STUDY_KEY) | tables, folder)
+    validated = written["fold_scores"].groupBy(*STUDY_KEY).agg(*metrics.fold_statistics())
+    return _test_measures(written["ledger"], STUDY_KEY).join(validated, list(STUDY_KEY))
 
 
 def _side_sizes(rows: DataFrame, keys: Sequence[str], trains: Column) -> DataFrame:
@@ -203,14 +304,16 @@ def _side_sizes(rows: DataFrame, keys: Sequence[str], trains: Column) -> DataFra
     )
 
 
-def _write_test_reports(scores: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:
-    """Write the tables on the test rows, and give each group's measures from the written ledger."""
-    tables = {
+def _test_reports(scores: DataFrame, keys: Sequence[str]) -> dict[str, DataFrame]:
+    return {
+        "ledger": backtest.ledger(backtest.Tracks.of(scores, keys)),
+        "roc": roc.roc_curve(scores, keys),
         "report": metrics.class_report(scores, keys),
         "confusion": metrics.confusion_rows(scores, keys),
-        "roc": roc.roc_curve(scores, keys),
-        "ledger": backtest.ledger(backtest.Tracks.of(scores, keys)),
     }
-    ledger = write_tables(tables, folder)["ledger"]
+
+
+def _test_measures(ledger: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Taken from the written ledger, so that they cannot disagree with it."""
     earnings = backtest.summarize(backtest.Tracks.of(ledger, keys))
     return roc.evaluate(ledger, keys).join(earnings, list(keys))

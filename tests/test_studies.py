@@ -7,10 +7,11 @@ import pytest
 from barflow import cli
 from barflow.models.forest import Forest, ForestSettings, TrainingDataError
 from barflow.models.grouped import TASK_ROWS_SETTING
-from barflow.operators.dataset import MODEL_INPUTS
+from barflow.models.studies import Studies
+from barflow.operators.dataset import MODEL_INPUTS, model_rows
 from barflow.plans import studies
-from tests.comparing import assert_same_rows, pairwise_auc
-from tests.markets import series, walk, write_tables
+from tests.comparing import assert_same_rows, pairwise_auc, sql_result
+from tests.markets import frame, series, walk, write_tables
 
 SMALL = ForestSettings(n_trees=15, max_depth=4)
 
@@ -23,6 +24,10 @@ def stop(*_arguments, **_options):
     raise Stopped
 
 
+def count_trees(saved) -> int:
+    return len(set(saved["id"] >> 32))
+
+
 def assert_tables_agree(result, out_dir, keys):
     """Recompute each row's measures from the written tables."""
     for row in result.itertuples():
@@ -45,9 +50,17 @@ def test_requested_studies_resume_without_fitting_again(
     spark, odd_market, tmp_path, configure, monkeypatch
 ):
     configure(TASK_ROWS_SETTING, 2_000)
-    with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(studies, "_write_test_reports", stop)
-        studies.requested_ticker_studies(spark, odd_market, str(tmp_path), SMALL)
+    configure(studies.LOT_ROWS_SETTING, 2_000)
+    fit_groups = studies.fit_groups
+    # The first attempt is stopped in the second of two lots, and the second attempt after it.
+    for _ in range(2):
+        fits = iter([fit_groups])
+        with monkeypatch.context() as patch, pytest.raises(Stopped):
+            patch.setattr(studies, "fit_groups", lambda *given: next(fits, stop)(*given))
+            patch.setattr(studies, "_test_reports", stop)
+            studies.requested_ticker_studies(spark, odd_market, str(tmp_path), SMALL)
+    with pytest.raises(FileNotFoundError):
+        Studies.open(spark, str(tmp_path))
     monkeypatch.setattr(studies, "fit_groups", stop)
     result = studies.requested_ticker_studies(spark, odd_market, str(tmp_path), SMALL)
     rows = result.orderBy("request_id").collect()
@@ -78,17 +91,16 @@ def test_requested_studies_resume_without_fitting_again(
     assert folds.n_test.tolist() == [2161 // 6] * 5
     assert rows[3][4:6] == pytest.approx((folds.accuracy.mean(), folds.accuracy.std(ddof=0)))
     assert len(pd.read_parquet(tmp_path / "importances")) == 4 * 29
-    forests = pd.read_parquet(tmp_path / "forests" / "by_study")
-    assert forests.trees.count() == 3
+    forests = pd.read_parquet(tmp_path / "forests")
+    assert list(map(count_trees, forests.trees)) == [SMALL.n_trees] * 4
     assert {tuple(names) for names in forests.inputs} == {MODEL_INPUTS}
-    assert len(Forest.load(forests.path.dropna().item()).tree_depths) == SMALL.n_trees
 
 
 def test_the_pooled_study_resumes_without_fitting_again(
     spark, reversing_market, tmp_path, monkeypatch
 ):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(studies, "_write_test_reports", stop)
+        patch.setattr(studies, "_test_reports", stop)
         studies.pooled_market_study(spark, reversing_market, str(tmp_path), settings=SMALL)
     monkeypatch.setattr(Forest, "fit", stop)
     result = studies.pooled_market_study(spark, reversing_market, str(tmp_path), settings=SMALL)
@@ -121,14 +133,47 @@ def test_the_pooled_study_refuses_what_it_cannot_learn_from(spark, tmp_path, clo
 
 
 def test_an_unknown_ticker_is_reported_and_no_error(spark, reversing_market):
-    (row,) = studies.ticker_study(spark, reversing_market, "NOSUCH").collect()
+    (row,) = studies.ticker_study(spark, reversing_market, "NOSUCH").summary.collect()
     assert (row.status, row.accuracy) == ("no_data", None)
 
 
-def test_a_single_ticker_gets_what_a_request_for_it_gets(spark, odd_market):
-    requested = studies.requested_ticker_studies(spark, odd_market, settings=SMALL)
+@pytest.fixture(scope="module")
+def requested(spark, odd_market, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("studies"))
+    return studies.requested_studies(spark, odd_market, folder, SMALL)
+
+
+def test_a_single_ticker_hands_back_what_a_request_for_it_gets(spark, odd_market, requested):
     single = studies.ticker_study(spark, odd_market, " calm", "max", settings=SMALL)
-    assert_same_rows(single, requested.where("request_id = 0"))
+    assert_same_rows(single.summary, requested.summary.where("request_id = 0"))
+    assert sorted(single.importances.toPandas()["rank"]) == list(range(1, 30))
+    scores = single.ledger.select("ts", "target", "p_up")
+    reopened = Studies.open(spark, single.folder)
+    assert_same_rows(reopened.score(single.test_rows).select(*scores.columns), scores, tolerance=0)
+    other_bars = frame(
+        spark, "price_bars", series("CALM", walk(60, 1)) + series("NEW", walk(60, 2))
+    )
+    assert single.score(model_rows(other_bars)).where("p_up BETWEEN 0 AND 1").count() == 11
+
+
+def test_the_forward_test_trades_new_bars_with_the_finished_forests(
+    spark, odd_market, requested, monkeypatch
+):
+    monkeypatch.setattr(studies, "fit_groups", stop)
+    rows = studies.study_forward_test(spark, odd_market, requested.folder, SMALL)
+    shared = ["symbol", "test_size", "ts", "p_up", "signal", "strategy_value"]
+    assert_same_rows(rows.where("phase = 'test'").select(*shared), requested.ledger.select(*shared))
+    new = rows.where("phase = 'new'").orderBy("ts").toPandas()
+    tracks = new.groupby(["symbol", "years", "test_size"])
+    assert tracks.size().to_dict() == {
+        ("BUSY", 1, 0.2): 9, ("CALM", 1, 0.3): 6, ("CALM", 3, 0.2): 6
+    }
+    for _, track in tracks:
+        growth = 1 + (track.signal.shift() * track.close.pct_change()).fillna(0)
+        np.testing.assert_allclose(track.strategy_value, 10_000 * growth.cumprod())
+    merged = frame(spark, "price_bars", sql_result("bars_upsert", odd_market).to_pylist())
+    scored = requested.score(model_rows(merged, keep=["close"])).toPandas()
+    assert len(new.merge(scored)) == len(new)
 
 
 def test_the_command_line_runs_and_stores_a_study(spark, reversing_market, tmp_path, capsys):
@@ -137,7 +182,7 @@ def test_the_command_line_runs_and_stores_a_study(spark, reversing_market, tmp_p
     assert "roc_auc" in capsys.readouterr().out
     (result,) = pd.read_parquet(tmp_path / "result").itertuples()
     assert (result.status, result.n_train, result.n_test) == ("ok", 225, 226)
-    assert len(pd.read_parquet(tmp_path / "forests" / "by_study").trees[0]["roots"]) == 7
+    assert count_trees(pd.read_parquet(tmp_path / "forests").trees[0]) == 7
     with pytest.raises(SystemExit, match="period must be"):
         cli.main(["ticker_study", *folders, "--ticker", "s1", "--period", "forever"])
 
