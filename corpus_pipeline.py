@@ -52,7 +52,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the stages to `documents`. Each writes a table of its name, which the next one reads."""
+    """Apply the stages to `documents`. Each writes a table of its name, which the next reads."""
     folder = output_folder(spark, "corpus_pipeline", out_dir)
     docs = read(spark, sf_dir, "documents")
     for name, stage in STAGES:
