@@ -52,15 +52,11 @@ def _windows(benchmark: DataFrame, window: int) -> DataFrame:
     if window < 1:
         raise ValueError("a window must have at least one word")
     firsts = F.sequence(F.lit(1), F.greatest(F.size("terms") - window + 1, F.lit(1)))
+    phrases = F.transform(firsts, lambda first: F.array_join(F.slice("terms", first, window), " "))
     return (
         benchmark.select("item_id", terms_of(whole_text("text")).alias("terms"))
         .where(F.size("terms") > 0)
-        .select(
-            "item_id",
-            F.explode(
-                F.transform(firsts, lambda first: F.array_join(F.slice("terms", first, window), " "))
-            ).alias("phrase"),
-        )
+        .select("item_id", F.explode(phrases).alias("phrase"))
         .distinct()
     )
 

@@ -28,10 +28,10 @@ _FURNITURE = frozenset("aside button dialog footer form header label menu nav se
 # Words by which the class, id or role of an element says that it is page furniture, or the content.
 _FURNITURE_WORDS = re.compile(
     r"ads?|adsbygoogle|advert\w*|sponsor\w*|promo\w*|banner|(top|main|site|sub)?(nav|menu)(bar)?"
-    r"|navigation|(bread)?crumbs?|pagination|pager|toolbar|topbar|masthead|header|footer|contentinfo"
+    r"|navigation|(bread)?crumbs?|pagination|pager|toolbar|topbar|masthead|header|footer"
     r"|sidebar|aside|complementary|widgets?|related|recommended|share|sharing|social|comments?"
     r"|disqus|replies|reply|cookies?|consent|gdpr|notice|alert|modal|popup|dialog|newsletter"
-    r"|subscribe|signup|login|search|copyright"
+    r"|subscribe|signup|login|search|copyright|contentinfo"
 )
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 _CONTENT_WORDS = _ARTICLE_WORDS | {"content", "main"}

@@ -34,7 +34,9 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words stand in benchmark passages, and of which items."""
-    found = benchmark_overlap(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+    found = benchmark_overlap(
+        read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark")
+    )
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, at: n + at["end"] - at["start"])
     listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return found.select(

@@ -94,7 +94,7 @@ def _from_headline(stretch: _Stretch, surge: int) -> list[Line]:
 
 
 def _weight(line: Line) -> int:
-    """The length of a line's own text. A line that is nearly all links has none, but for a title."""
+    """The length of a line's own text. Unless it is the title, one full of links has none."""
     own = len(line.text) - line.link_characters
     if line.element.name == "h1":
         return len(line.text)

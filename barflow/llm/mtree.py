@@ -38,7 +38,7 @@ class Page:
 
 
 def build(ids: np.ndarray, vectors: np.ndarray, page_size: int) -> list[Page]:
-    """Bulk-load a tree from the top: vectors go to the nearest of a sample, until they fit a page."""
+    """Bulk-load from the top: vectors go to the nearest of a sample, until they fit a page."""
     points = _lifted(vectors, _squared_lengths(vectors).max())
     pages, waiting = [], [(np.arange(len(ids)), None)]
     while len(pages) < len(waiting):

@@ -86,9 +86,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     lot_size = max(_SMALLEST_LOT, sum(histogram.values()) // _MOST_LOTS + 1)
     lot_counts = [(length, -(-count // lot_size)) for length, count in histogram.items()]
-    rows = rows.join(
-        F.broadcast(small_table(pieces.sparkSession, lot_counts, "length long, lots long")), "length"
-    ).withColumn("lot", F.pmod("draw", "lots"))
+    lots = small_table(pieces.sparkSession, lot_counts, "length long, lots long")
+    rows = rows.join(F.broadcast(lots), "length").withColumn("lot", F.pmod("draw", "lots"))
     within_lot = Window.partitionBy("length", "lot").orderBy("draw")
     place = F.col("number") + F.col("shift")
     return (
@@ -115,7 +114,9 @@ def sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def minimum_slack_bins(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[Counter, int]]:
+def minimum_slack_bins(
+    histogram: Mapping[int, int], capacity: int
+) -> Iterator[tuple[Counter, int]]:
     """Bins as counts by length, each with how often it repeats, until all pieces are placed.
 
     A bin opens with the longest piece left, which has to go somewhere, and takes the fullest

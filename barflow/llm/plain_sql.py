@@ -1,6 +1,8 @@
 """The results of some `jobs` stated in plain DuckDB SQL, which the tests compare the jobs with."""
 
-_LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+from string import ascii_lowercase, ascii_uppercase
+
+_LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 _INDEX_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 _SHINGLE_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+')"
 
@@ -10,8 +12,9 @@ windows AS (
     SELECT
         item_id,
         least(len(words), 10) AS width,
-        unnest([array_to_string(words[i:i + 9], ' ') FOR i IN range(1, greatest(len(words) - 8, 2))])
-            AS phrase
+        unnest(
+            [array_to_string(words[i:i + 9], ' ') FOR i IN range(1, greatest(len(words) - 8, 2))]
+        ) AS phrase
     FROM (SELECT item_id, {_INDEX_WORDS} AS words FROM benchmark)
     WHERE len(words) > 0
 ),

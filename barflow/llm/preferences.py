@@ -1,4 +1,4 @@
-"""Formatting pairs of a chosen and a rejected conversation for preference training. Built-ins only."""
+"""Formatting chosen and rejected conversations for preference training. Built-ins only."""
 
 from dataclasses import dataclass
 
@@ -80,7 +80,10 @@ def format_preferences(
     # Only pairs that go on after the part in which they fork need to be told about the fork.
     forks = (
         parts.groupBy("pair_id")
-        .agg(F.min(F.when(F.col("differs"), F.col("part"))).alias("fork"), F.max("part").alias("last"))
+        .agg(
+            F.min(F.when(F.col("differs"), F.col("part"))).alias("fork"),
+            F.max("part").alias("last"),
+        )
         .where(F.col("fork") < F.col("last"))
     )
     shared = F.when(F.col("part") > F.col("fork"), 0).otherwise(F.col("equal_turns"))

@@ -86,7 +86,8 @@ def resample(
 
     Every document weighs as much as an example of `example_grams` n-grams with its mean ratio, so
     length alone earns nothing. Without `k`, as many are drawn as have n-grams that the target makes
-    on average at least `min_ratio` times as likely as the raw text does: a clean corpus stays whole.
+    on average at least `min_ratio` times as likely as the raw text does, so a clean corpus stays
+    whole.
 
     The noise is a hash of `seed` and `doc_id`, so a rerun draws the same rows. Rows tied with the
     k-th key, as repeated rows are, are all kept. Rows without n-grams (a null or blank text) have
@@ -141,7 +142,7 @@ def _gumbel_noise(seed: int) -> Column:
 
 
 def _kth_largest(rows: DataFrame, value: Column, k: int) -> float:
-    """The exact k-th largest value, or the least of fewer, by narrowing histograms. Nothing sorts."""
+    """The exact k-th largest value, or the least of fewer, by narrowing histograms."""
     low, high, count = rows.agg(F.min(value), F.max(value), F.count(value)).first()
     if not k or not count:
         return math.inf

@@ -15,7 +15,10 @@ from barflow.sources.folders import materialize
 ACTIONS = ("remove", "allow", "block")
 
 # An optional scheme and user, the host, an optional port, and the path.
-_URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]/]*\]|[^\s/?#:]*)[^/?#]*([^?#]*)"
+_URL = (
+    r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?"
+    r"(\[[^\]/]*\]|[^\s/?#:]*)[^/?#]*([^?#]*)"
+)
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
@@ -135,7 +138,8 @@ def _pattern(labels: Column, segments: Column) -> Column:
 
 def _covering_patterns(labels: Column, segments: Column, most_labels: int) -> Column:
     """Every ending of the host with every beginning of the path."""
-    host_depths = F.array_remove(F.sequence(F.lit(0), F.least(F.size(labels), F.lit(most_labels))), 0)
+    deepest = F.least(F.size(labels), F.lit(most_labels))
+    host_depths = F.array_remove(F.sequence(F.lit(0), deepest), 0)
     path_depths = F.sequence(F.lit(0), F.size(segments))
 
     def on_host(depth: Column) -> Column:

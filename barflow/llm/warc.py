@@ -67,7 +67,9 @@ class Record:
         if fields.get("content-type", "").startswith("application/http"):
             http_head, _, payload = payload.partition(_BLOCK_END)
             http = _fields(http_head)
-        stated = re.fullmatch(r"SHA-?1:([A-Z2-7]{32})", fields.get("warc-payload-digest", "").upper())
+        stated = re.fullmatch(
+            r"SHA-?1:([A-Z2-7]{32})", fields.get("warc-payload-digest", "").upper()
+        )
         if fields.get("warc-type") == REVISIT:
             payload, size, digest = None, _number(http.get("content-length")), stated and stated[1]
         else:

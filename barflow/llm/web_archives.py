@@ -143,7 +143,9 @@ def write_packages(
             yield pa.record_batch({"package": [package], "records": [count]})
 
     captures = _with_responses(_captures(pages, time_column), min_revisit_bytes)
-    return write_table(captures.mapInArrow(write, "package string, records long"), folder, "manifest")
+    return write_table(
+        captures.mapInArrow(write, "package string, records long"), folder, "manifest"
+    )
 
 
 def _captures(pages: DataFrame, time_column: str | None) -> DataFrame:
@@ -220,12 +222,15 @@ def _write_package(package: str, records: Iterable[Record], most_bytes: int) ->
 
 
 def _resource(path: str, size: int, sha256: str) -> dict:
-    return {"name": posixpath.basename(path), "path": path, "bytes": size, "hash": f"sha256:{sha256}"}
+    name = posixpath.basename(path)
+    return {"name": name, "path": path, "bytes": size, "hash": f"sha256:{sha256}"}
 
 
 def _indexed_records(file: pa.NativeFile, members: list[Member]) -> Iterator[dict]:
     archives = {member.name: member for member in members if member.name.startswith("archive/")}
-    indexes = [each for each in members if each.name.removesuffix(".gz").endswith((".cdx", ".cdxj"))]
+    indexes = [
+        each for each in members if each.name.removesuffix(".gz").endswith((".cdx", ".cdxj"))
+    ]
     if archives and not indexes:
         raise ValueError("the package has no index")
     for line in chain.from_iterable(_lines(file, index) for index in indexes):

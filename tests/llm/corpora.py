@@ -40,6 +40,7 @@ CLASHING_NAMES = (
     " sequence_id offset log_ratio part host pattern payload id shard _salt a.b"
 ).split()
 
+_SYLLABLES = "ba de fi go ku la me ni po su".split()
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -47,7 +48,7 @@ def prose(seed: int, words: int, vocabulary: int = 2_000) -> str:
     """Sentences of invented words, some of them far more frequent than others."""
     drawn = random.Random(seed)
     ranks = [int(vocabulary ** drawn.random()) for _ in range(words)]
-    spelled = ["".join("ba de fi go ku la me ni po su".split()[int(d)] for d in str(n)) for n in ranks]
+    spelled = ["".join(_SYLLABLES[int(digit)] for digit in str(n)) for n in ranks]
     return " ".join(word + "." * (drawn.random() < 0.1) for word in spelled)
 
 
@@ -66,7 +67,9 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 def documents(spark: SparkSession, rows) -> DataFrame:
     """Pairs of id and text in several partitions, among columns that must not be minded."""
-    return with_clashing_columns(small_table(spark, rows, "doc_id long, text string").repartition(3))
+    return with_clashing_columns(
+        small_table(spark, rows, "doc_id long, text string").repartition(3)
+    )
 
 
 def write(folder: Path, table: str, **columns) -> str:

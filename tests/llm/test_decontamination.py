@@ -87,7 +87,8 @@ def test_the_job_on_the_samples_uses_only_built_ins(spark, samples, executed_pla
         found = jobs.benchmark_contamination(spark, samples).toArrow().to_pylist()
     assert plans.python_steps() == plans.unscalable_steps() == []
     expected = plain_overlap(
-        sample(samples, "documents", "doc_id", "text"), sample(samples, "benchmark", "item_id", "text")
+        sample(samples, "documents", "doc_id", "text"),
+        sample(samples, "benchmark", "item_id", "text"),
     )
     assert len(found) == len(expected) and any(row["contaminated"] for row in found)
     for row in found:

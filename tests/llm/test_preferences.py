@@ -36,12 +36,15 @@ def test_the_default_template_with_built_ins_only(spark, executed_plans):
     assert plans.python_steps() == plans.unscalable_steps() == []
     assert row["prompt"] == "<|im_start|>user\n2+2?<|im_end|>\n"
     assert row["chosen"] == "<|im_start|>assistant\n4<|im_end|>\n"
-    assert (trained(row, "chosen"), trained(row, "rejected")) == (["4<|im_end|>"], ["five<|im_end|>"])
+    assert trained(row, "chosen") == ["4<|im_end|>"]
+    assert trained(row, "rejected") == ["five<|im_end|>"]
 
 
 def test_forks_and_odd_pairs(spark):
     rows = [
-        *pair(1, ["q", "r", "🙂", "good", "more 🙂", "same"], ["q", "r", "🙂", "bad", "more 🙂", "same"]),
+        *pair(
+            1, ["q", "r", "🙂", "good", "more 🙂", "same"], ["q", "r", "🙂", "bad", "more 🙂", "same"]
+        ),
         *pair(2, ["q", "r"], ["q", "r"]) * 2,
         *pair(3, ["q", "r"], []),
         *pair(4, ["q"], ["q", "x" * 100_000]),
@@ -63,7 +66,8 @@ def test_forks_and_odd_pairs(spark):
     }
     assert trained(found[1], "chosen") == ["good$", "same$"]
     assert trained(found[1], "rejected") == ["bad$", "same$"]
-    assert (found[1].n_prompt_turns, found[1].n_chosen_turns, found[3].n_rejected_turns) == (3, 3, 0)
+    assert (found[1].n_prompt_turns, found[1].n_chosen_turns) == (3, 3)
+    assert found[3].n_rejected_turns == 0
     assert found[2].chosen_mask == []
 
 
@@ -71,14 +75,17 @@ def test_the_parts_of_long_conversations_join_up(spark, as_at_scale):
     said = [f"t{turn}" for turn in range(50)]
     forks = (0, 7, 8, 21, 49, 50)
     rows = [row for at in forks for row in pair(at, said, [*said[:at], "other", *said[at + 1 :]])]
-    parts = format_preferences(turns(spark, rows), SHORT, turns_per_part=8).orderBy("part").collect()
+    parts = format_preferences(
+        turns(spark, rows), SHORT, turns_per_part=8
+    ).orderBy("part").collect()
     assert len(parts) == 7 * len(forks)
     for whole in format_preferences(turns(spark, rows), SHORT).collect():
         own = [row for row in parts if row.pair_id == whole.pair_id]
         assert sum(row.n_prompt_turns for row in own) == whole.n_prompt_turns == whole.pair_id
         for name in ("prompt", "chosen", "rejected"):
             assert "".join(row[name] for row in own) == whole[name]
-        assert [text for row in own for text in trained(row, "rejected")] == trained(whole, "rejected")
+        masked = [text for row in own for text in trained(row, "rejected")]
+        assert masked == trained(whole, "rejected")
 
 
 def test_no_rows(spark):

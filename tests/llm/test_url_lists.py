@@ -80,7 +80,8 @@ def test_boundaries_specific_patterns_and_odd_captures(spark, executed_plans):
     assert [row["blocked"] for row in found] == [blocked for *_, blocked in cases]
     verdict = ["www.a.test", True, 1, "x", "a.test", "block", day(10), day(20)]
     assert list(found[5].values())[3:] == verdict
-    assert (found[6]["n_active"], found[6]["pattern"], found[-1]["host"]) == (2, "a.test/free", None)
+    assert (found[6]["n_active"], found[6]["pattern"]) == (2, "a.test/free")
+    assert found[-1]["host"] is None
 
 
 def test_a_busy_host_against_replaying_the_entries(spark, as_at_scale):

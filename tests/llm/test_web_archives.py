@@ -1,4 +1,4 @@
-"""Packages read back as they were written, by this reader and by Python's own. Pages are made up."""
+"""Packages read back as written, by this reader and by Python's own. Pages are made up."""
 
 import base64
 import gzip
@@ -66,7 +66,9 @@ def test_members_of_classic_and_zip64_files(monkeypatch, limit):
     assert {each.name: b"".join(each.chunks(file)) for each in list_members(file)} == members
 
 
-@pytest.mark.parametrize("data", [b"", b"PK\x05\x06", zipped({"a": b"1"})[:-3], zipped({"a": b"1"})[5:]])
+@pytest.mark.parametrize(
+    "data", [b"", b"PK\x05\x06", zipped({"a": b"1"})[:-3], zipped({"a": b"1"})[5:]]
+)
 def test_a_damaged_zip_file_is_refused(data):
     with pytest.raises(ValueError, match="ZIP"):
         list(list_members(pa.BufferReader(data)))
@@ -123,8 +125,10 @@ def test_odd_pages_make_the_round_trip(spark, tmp_path, as_at_scale):
     for path in folder.glob(f"packages/{'?' * 32}.wacz"):
         with zipfile.ZipFile(path) as package:
             for listed in json.loads(package.read("datapackage.json"))["resources"]:
-                assert listed["hash"][7:] == hashlib.sha256(package.read(listed["path"])).hexdigest()
-            records += gzip.decompress(package.read("archive/data.warc.gz")).count(b"WARC-Record-ID")
+                content = package.read(listed["path"])
+                assert listed["hash"] == f"sha256:{hashlib.sha256(content).hexdigest()}"
+            archive = gzip.decompress(package.read("archive/data.warc.gz"))
+            records += archive.count(b"WARC-Record-ID")
     assert records == len(rows) and packages.count() > 1
 
 
