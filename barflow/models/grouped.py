@@ -116,7 +116,7 @@ def score_groups(forests: DataFrame, rows: DataFrame, keys: Sequence[str]) -> Da
 
 
 def _fit_single_blocks(rows: DataFrame, tasks: TreeTasks) -> tuple[DataFrame, DataFrame]:
-    scores = ArrayType(_keyed(rows, "p_up double", "row")[1:])
+    scores = ArrayType(StructType().add("row", rows.schema["row"].dataType).add("p_up", "double"))
     schema = _keyed(rows, _FOREST).add("scores", scores)
     fitted = materialize(_spread(rows, "key").applyInArrow(_on_group(tasks.fit_and_score), schema))
     return fitted.select("key", F.inline("scores")), fitted.drop("scores")
