@@ -1,3 +1,3 @@
 """Market time-series analytics on Spark: features, direction forecasts and backtests."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
