@@ -63,6 +63,13 @@ def write_table(
     return stored.select(*map(quoted, rows.columns)) if partition_by else stored
 
 
+def write_new_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Like `write_table`, but refuse to replace anything."""
+    path = child(folder, name)
+    parquet_writer(rows).save(path, mode="errorifexists")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """`write_table` for several tables that do not depend on each other, side by side."""
     writes = [partial(write_table, rows, folder, name) for name, rows in tables.items()]
@@ -79,7 +86,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     folder = output_folder(rows.sparkSession, "scratch")
     _scoped_scratch.get([]).append(folder)
-    stored = write_table(rows, folder, "rows")
+    stored = write_new_table(rows, folder, "rows")
     file_system, location = _locate(rows.sparkSession, folder)
     file_system.deleteOnExit(location)
     return stored
