@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from barflow.llm.texts import identified_texts
 from barflow.operators.joins import join_lookup
-from barflow.sources.folders import child, materialize, write_table
+from barflow.sources.folders import child, materialize, write_new_table
 
 # ASCII letters and digits, and everything beyond ASCII.
 WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
@@ -52,7 +52,9 @@ class PhraseIndex:
         if vocabulary is not None:
             end = docs.sparkSession.range(1).select(F.lit(END_TERM))
             postings = _only(postings, vocabulary.select("term").union(end))
-        return cls(write_table(postings, folder, "postings") if folder else materialize(postings))
+        return cls(
+            write_new_table(postings, folder, "postings") if folder else materialize(postings)
+        )
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "PhraseIndex":

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from barflow.llm import mtree
 from barflow.llm.texts import ranks_within
-from barflow.sources.folders import child, materialize, write_table
+from barflow.sources.folders import child, materialize, write_new_table
 
 _PAGE_SCHEMA = (
     "shard long, page long, is_leaf boolean, targets array<long>, vectors array<array<long>>,"
@@ -60,7 +60,7 @@ class VectorIndex:
 
         rows, _ = _dealt(vectors, "vec_id", "shard", shard_values)
         pages = rows.groupBy("shard").applyInArrow(build_shard, _PAGE_SCHEMA)
-        return cls(write_table(pages, folder, "pages") if folder else materialize(pages))
+        return cls(write_new_table(pages, folder, "pages") if folder else materialize(pages))
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "VectorIndex":

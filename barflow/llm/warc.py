@@ -39,7 +39,7 @@ class Record:
             "WARC-Type": self.record_type,
             "WARC-Record-ID": self._record_id(self.page_id),
             "WARC-Date": self.date,
-            "WARC-Target-URI": self._target,
+            "WARC-Target-URI": self.url,
             "WARC-Payload-Digest": f"sha1:{self.payload_digest}",
             "Page-ID": self.page_id,
             "Content-Type": "application/http;msgtype=response",
@@ -90,7 +90,7 @@ class Record:
     def index_line(self, filename: str, offset: int, length: int) -> str:
         """The CDXJ line that says where the record lies: a sort key, a time and a JSON object."""
         details = {
-            "url": self._target,
+            "url": self.url,
             "mime": "warc/revisit" if self.record_type == REVISIT else "text/html",
             "status": "200",
             "digest": f"sha1:{self.payload_digest}",
@@ -99,19 +99,19 @@ class Record:
             "length": str(length),
         }
         timestamp = re.sub(r"\D", "", self.date)
-        return f"{_sort_key(details['url'])} {timestamp} {json.dumps(details)}\n"
-
-    @property
-    def _target(self) -> str:
-        """The URL with whatever could break a header line percent-encoded."""
-        return quote(self.url or "about:blank", safe=string.punctuation)
+        return f"{_sort_key(self.url)} {timestamp} {json.dumps(details)}\n"
 
     def _record_id(self, page_id: int | None) -> str:
         """Made from id and payload alone, so that a revisit can name a response it never sees."""
-        source = f"{self._target} {self.date}" if page_id is None else page_id
+        source = f"{self.url} {self.date}" if page_id is None else page_id
         return f"<{uuid.uuid5(uuid.NAMESPACE_OID, f'{source} {self.payload_digest}').urn}>"
 
 
+def target_uri(url: str | None) -> str:
+    """The URL for a record, with whatever could break a header line percent-encoded."""
+    return quote(url or "about:blank", safe=string.punctuation)
+
+
 def base32(digest: bytes) -> str:
     """A digest as WARC files spell it."""
     return base64.b32encode(digest).decode()

@@ -27,10 +27,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from barflow.llm.texts import SLICE_BYTES, slices
-from barflow.llm.warc import RESPONSE, REVISIT, Record, base32
+from barflow.llm.warc import RESPONSE, REVISIT, Record, base32, target_uri
 from barflow.llm.zip_directory import STORED, Member, list_members, read_range
 from barflow.operators.joins import join_lookup
-from barflow.sources.folders import child, qualified, write_table
+from barflow.sources.folders import child, qualified, write_new_table
 
 PACKAGE_BYTES = 2**28
 # A package's index is sorted in memory, which this bounds.
@@ -41,7 +41,8 @@ RANGE_BYTES = 2**20
 _ROWS_PER_BATCH = 4096
 _LARGEST_SKIPPED_GAP = 2**16
 _GZIP_WINDOW = 16 + zlib.MAX_WBITS
-_WARC_NAME, _INDEX_PATH = "data.warc.gz", "indexes/index.cdx.gz"
+_WARC_NAME = "data.warc.gz"
+_PAGES_HEADER = {"format": "json-pages-1.0", "id": "pages", "title": "All Pages"}
 _RECORD_SCHEMA = (
     "record_type string, page_id long, url string, date string, payload binary,"
     " payload_bytes long, payload_digest string, refers_to long, package string, offset long"
@@ -143,7 +144,7 @@ def write_packages(
             yield pa.record_batch({"package": [package], "records": [count]})
 
     captures = _with_responses(_captures(pages, time_column), min_revisit_bytes)
-    return write_table(
+    return write_new_table(
         captures.mapInArrow(write, "package string, records long"), folder, "manifest"
     )
 
@@ -183,7 +184,7 @@ def _record(capture: dict) -> Record:
     return Record(
         record_type=REVISIT if is_revisit else RESPONSE,
         page_id=capture["page_id"],
-        url=capture["url"],
+        url=target_uri(capture["url"]),
         date=capture["date"],
         payload=None if is_revisit else capture["payload"],
         payload_bytes=len(capture["payload"]),
@@ -196,7 +197,7 @@ def _write_package(package: str, records: Iterable[Record], most_bytes: int) ->
     """Stream records into a new package until it is full, and return how many it took."""
     file_system, path = _locate(package)
     file_system.create_dir(posixpath.dirname(path))
-    lines, size, checksum = [], 0, hashlib.sha256()
+    lines, pages, size, checksum = [], [_PAGES_HEADER], 0, hashlib.sha256()
     with (
         file_system.open_output_stream(path, buffer_size=RANGE_BYTES) as stream,
         zipfile.ZipFile(stream, "w") as zipped,
@@ -207,15 +208,18 @@ def _write_package(package: str, records: Iterable[Record], most_bytes: int) ->
                 archive.write(data)
                 checksum.update(data)
                 lines.append(record.index_line(_WARC_NAME, size, len(data)))
+                pages.append({"url": record.url, "ts": record.date})
                 size += len(data)
                 if size >= most_bytes or len(lines) >= PACKAGE_RECORDS:
                     break
-        index = gzip.compress("".join(sorted(lines)).encode(), compresslevel=4, mtime=0)
-        zipped.writestr(_INDEX_PATH, index)
-        resources = [
-            _resource(f"archive/{_WARC_NAME}", size, checksum.hexdigest()),
-            _resource(_INDEX_PATH, len(index), hashlib.sha256(index).hexdigest()),
-        ]
+        resources = [_resource(f"archive/{_WARC_NAME}", size, checksum.hexdigest())]
+        listings = {
+            "indexes/index.cdxj": "".join(sorted(lines)).encode(),
+            "pages/pages.jsonl": "".join(f"{json.dumps(page)}\n" for page in pages).encode(),
+        }
+        for name, content in listings.items():
+            zipped.writestr(name, content, zipfile.ZIP_DEFLATED, compresslevel=1)
+            resources.append(_resource(name, len(content), hashlib.sha256(content).hexdigest()))
         description = {"profile": "data-package", "wacz_version": "1.1.1", "resources": resources}
         zipped.writestr("datapackage.json", json.dumps(description))
     return len(lines)

@@ -144,7 +144,10 @@ def test_small_payloads_are_not_revisited_and_times_are_kept(spark, tmp_path, ki
 
 
 def test_chosen_records_of_a_foreign_package(spark, tmp_path):
-    (tmp_path / "a crawl%20.wacz").write_bytes(zipped(foreign_members(), ["indexes/index.cdxj"]))
+    members = foreign_members()
+    lines = members.pop("indexes/index.cdxj").splitlines(keepends=True)
+    members["indexes/index.cdx.gz"] = b"".join(map(gzip.compress, lines))
+    (tmp_path / "a crawl%20.wacz").write_bytes(zipped(members))
     entries = index_entries(package_members(find_packages(spark, str(tmp_path))))
     (row,) = read_records(entries.where(F.col("url") == "b")).collect()
     assert (row.record_type, row.payload, row.page_id) == ("resource", b"b", None)
