@@ -13,7 +13,7 @@ from barflow.llm.decontamination import benchmark_overlap
 from barflow.llm.jobs import packing_plan, read, select_like_labelled
 from barflow.llm.near_duplicates import duplicate_groups
 from barflow.operators.joins import broadcast_if_small
-from barflow.sources.folders import materialize, output_folder, scratch_scope, write_table
+from barflow.sources.folders import materialize, output_folder, scratch_scope, write_new_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,12 +52,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the stages to `documents`. Each writes a table of its name, which the next reads."""
+    """Apply the stages to `documents`. Each writes a new table of its name for the next."""
     folder = output_folder(spark, "corpus_pipeline", out_dir)
     docs = read(spark, sf_dir, "documents")
     for name, stage in STAGES:
         with scratch_scope(spark):
-            docs = write_table(stage(spark, docs, sf_dir), folder, name)
+            docs = write_new_table(stage(spark, docs, sf_dir), folder, name)
     return docs
 
 
