@@ -8,6 +8,7 @@ signature values per permutation, and as they are drawn without replacement the
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
@@ -23,6 +24,11 @@ from barflow.llm.texts import SEPARATOR, byte_classes, chained, hashed_tokens, r
 _WORD_CLASSES = byte_classes(1, {SEPARATOR: string.whitespace})
 
 
+def is_similar(overlap, size, other_size, least: Fraction):
+    """Whether sets reach a Jaccard similarity, in whole numbers, arrays or columns of them."""
+    return overlap * least.denominator >= (size + other_size - overlap) * least.numerator
+
+
 @dataclass(frozen=True)
 class MinMaxHasher:
     """How texts become signatures and bands.

@@ -7,8 +7,8 @@ its pairs are never listed. Instead:
 2. Every member of a bucket is compared with the bucket's most typical member. That takes linear
    work, and joins nearly all that belongs together.
 3. Where a bucket still holds several groups, the shingles that each member has in common with any
-   other group are counted. No overlap can exceed that count, which rules out most of the remaining
-   pairs with certainty. The rest are compared.
+   other group are counted. No overlap can exceed that count, which settles most members.
+4. The rest are looked up among their neighbours, block by block; see `block_search`.
 
 So the groups are those that comparing all candidates would give, and no bucket is capped.
 """
@@ -17,20 +17,18 @@ from collections.abc import Iterator
 from fractions import Fraction
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barflow.llm.block_search import linked_groups
 from barflow.llm.components import connected_components, merge_roots, relabel
-from barflow.llm.minmax_hash import MinMaxHasher
+from barflow.llm.minmax_hash import MinMaxHasher, is_similar
 from barflow.llm.texts import identified_texts
 from barflow.operators.joins import broadcast_if_small, join_lookup, salted_join
 from barflow.sources.folders import materialize
 
 THRESHOLD = 0.75
 
-# The members of a bucket meet their possible partners in blocks of about this many.
-_BLOCK_MEMBERS = 256
-
 
 def duplicate_groups(
     docs: DataFrame, threshold: float = THRESHOLD, hasher: MinMaxHasher = MinMaxHasher()
@@ -56,17 +54,11 @@ def duplicate_groups(
     )
 
     members = _beside_pivots(contenders)
-    smaller = F.least("size", "other_size")
-    spokes = members.where(_reaches(smaller, F.col("size"), F.col("other_size"), least))
-    spokes = spokes.select(
-        "doc_id", "other", F.col("doc_id").alias("a"), F.col("other").alias("b")
-    ).distinct()
-    roots = connected_components(_confirmed(spokes, texts, hasher, least))
-
+    roots = connected_components(_links_to_pivots(members, texts, hasher, least))
     undecided = materialize(_in_mixed_buckets(members, roots))
     if not undecided.isEmpty():
-        pairs = _possible_pairs(_with_shared_counts(undecided, texts, hasher), least)
-        roots = merge_roots(roots, connected_components(_confirmed(pairs, texts, hasher, least)))
+        roles = materialize(_roles(_in_reach(_with_shared_counts(undecided, texts, hasher), least)))
+        roots = merge_roots(roots, connected_components(linked_groups(roles, texts, hasher, least)))
 
     documents = signed.groupBy("doc_id").agg(
         F.max("n_shingles").alias("n_shingles"),
@@ -79,11 +71,6 @@ def duplicate_groups(
     )
 
 
-def _reaches(overlap: Column | int, size: Column | int, other_size: Column | int, least: Fraction):
-    """Whether sets of these sizes with this overlap are similar enough, in whole numbers."""
-    return overlap * least.denominator >= (size + other_size - overlap) * least.numerator
-
-
 def _with_originals(signed: DataFrame) -> DataFrame:
     """Add the `original`: the smallest id among the documents with the same set."""
     repeated = (
@@ -113,7 +100,7 @@ def _contenders(signed: DataFrame) -> DataFrame:
 
 
 def _beside_pivots(contenders: DataFrame) -> DataFrame:
-    """Each bucket's members but its pivot, with the pivot as `other` and its `other_size`.
+    """Each bucket's members but its `pivot`, with that and its `pivot_size`.
 
     The pivot is the member with the most company in all its buckets. Among edited copies of a text
     that is the one closest to the text itself, and the same one in most bands.
@@ -121,33 +108,37 @@ def _beside_pivots(contenders: DataFrame) -> DataFrame:
     members = contenders.select("doc_id", "size", "company", F.explode("buckets").alias("bucket"))
     best = F.min(F.struct(-F.col("company"), "doc_id", "size"))
     pivots = members.groupBy("bucket").agg(
-        best["doc_id"].alias("other"), best["size"].alias("other_size")
+        best["doc_id"].alias("pivot"), best["size"].alias("pivot_size")
     )
-    return join_lookup(members, pivots, ["bucket"]).where(F.col("doc_id") != F.col("other"))
+    return join_lookup(members, pivots, ["bucket"]).where(F.col("doc_id") != F.col("pivot"))
 
 
-def _confirmed(
-    pairs: DataFrame, texts: DataFrame, hasher: MinMaxHasher, least: Fraction
+def _links_to_pivots(
+    members: DataFrame, texts: DataFrame, hasher: MinMaxHasher, least: Fraction
 ) -> DataFrame:
-    """The links from `a` to `b` of those pairs of `doc_id` and `other` whose texts are similar."""
+    """A link from `a` to `b` for each member whose text is similar to that of one of its pivots."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        other_text, other_set = None, set()
+        last_pivot, other = None, set()
         for rows in batches:
             similar = []
-            for text, other in zip(rows["text"], rows["other_text"]):
-                if other != other_text:
-                    other_text, other_set = other, hasher.shingle_set(other.as_py())
+            for text, pivot in zip(rows["text"], rows["pivot_text"]):
+                if pivot != last_pivot:
+                    last_pivot, other = pivot, hasher.shingle_set(pivot.as_py())
                 own = hasher.shingle_set(text.as_py())
-                overlap = len(own & other_set)
-                similar.append(overlap > 0 and _reaches(overlap, len(own), len(other_set), least))
+                overlap = len(own & other)
+                similar.append(overlap > 0 and is_similar(overlap, len(own), len(other), least))
             yield rows.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
+    sizes = F.col("size"), F.col("pivot_size")
+    pairs = members.where(is_similar(F.least(*sizes), *sizes, least)).select("doc_id", "pivot")
     texts = texts.select("doc_id", F.col("text").cast("binary").alias("text"))
-    both = salted_join(
-        materialize(pairs).join(texts, "doc_id"), texts.toDF("other", "other_text"), ["other"]
+    pairs = materialize(pairs.distinct()).join(texts, "doc_id")
+    return (
+        salted_join(pairs, texts.toDF("pivot", "pivot_text"), ["pivot"])
+        .selectExpr("doc_id AS a", "`pivot` AS b", "text", "pivot_text")
+        .mapInArrow(compare, "a long, b long")
     )
-    return both.select("a", "b", "text", "other_text").mapInArrow(compare, "a long, b long")
 
 
 def _mixed(rows: DataFrame, key: str) -> DataFrame:
@@ -157,7 +148,7 @@ def _mixed(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _in_mixed_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
-    members = members.select("bucket", "doc_id", "size", F.col("doc_id").alias("group"))
+    members = members.select("bucket", "pivot", "doc_id", "size", F.col("doc_id").alias("group"))
     return _mixed(relabel(members, "group", roots), "bucket")
 
 
@@ -169,46 +160,42 @@ def _with_shared_counts(members: DataFrame, texts: DataFrame, hasher: MinMaxHash
     return join_lookup(members, counts, ["doc_id"])
 
 
-def _possible_pairs(members: DataFrame, least: Fraction) -> DataFrame:
-    """Members of a bucket in different groups, `a` and `b`, whose shared counts allow a link."""
+def _in_reach(members: DataFrame, least: Fraction) -> DataFrame:
+    """The members whose shared count allows a link in their bucket, with the bucket's `crowd`.
+
+    Only those outside its largest group go on `visits`, so that group never meets itself.
+    """
     size, shared = F.col("size"), F.col("shared")
-    members = members.where(_reaches(shared, size, shared, least))
+    members = members.where(is_similar(shared, size, shared, least))
     buckets = (
         members.groupBy("bucket", "group")
         .agg(F.count("*").alias("n"), F.min("size").alias("smallest"))
         .groupBy("bucket")
         .agg(
             F.max(F.struct("n", "group"))["group"].alias("main_group"),
-            F.ceil(F.sum("n") / _BLOCK_MEMBERS).alias("blocks"),
+            F.sum("n").alias("crowd"),
             F.min("smallest").alias("smallest"),
             F.count("*").alias("groups"),
         )
         .where(F.col("groups") > 1)
     )
-    members = join_lookup(members, buckets, ["bucket"])
-    members = members.where(_reaches(shared, size, F.col("smallest"), least))
-    # Only members outside the largest group look for partners, so that group never meets itself.
-    seekers = members.where(F.col("group") != F.col("main_group")).select(
-        "bucket",
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
-        "doc_id",
-        "size",
-        "shared",
-        F.col("group").alias("a"),
-    )
-    partners = members.select(
-        "bucket",
-        F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"),
-        F.col("doc_id").alias("other"),
-        size.alias("other_size"),
-        shared.alias("other_shared"),
-        F.col("group").alias("b"),
-        (F.col("group") == F.col("main_group")).alias("in_main_group"),
-    )
     return (
-        seekers.join(partners, ["bucket", "block"])
-        .where(F.col("in_main_group") | (F.col("a") < F.col("b")))
-        .where(_reaches(F.least("shared", "other_shared"), size, F.col("other_size"), least))
-        .select("doc_id", "other", "a", "b")
-        .distinct()
+        join_lookup(members, buckets, ["bucket"])
+        .where(is_similar(shared, size, F.col("smallest"), least))
+        .withColumn("visits", F.col("group") != F.col("main_group"))
     )
+
+
+def _roles(members: DataFrame) -> DataFrame:
+    """Each document as a member of one `home`, and as a visitor of those of its buckets' members.
+
+    A home is named after the pivot of a document's most crowded bucket. Documents that share many
+    buckets mostly share their home, so they meet once and not once per band.
+    """
+    document = ["doc_id", "size", "group"]
+    home = F.max(F.struct("crowd", "pivot"))["pivot"].alias("home")
+    homes = members.groupBy(*document).agg(home)
+    nearby = members.join(homes, document).select("bucket", "home").distinct()
+    visitors = join_lookup(members.where("visits"), nearby, ["bucket"])
+    visitors = visitors.select(*document, "home", "visits").distinct()
+    return visitors.union(homes.withColumn("visits", F.lit(False)))

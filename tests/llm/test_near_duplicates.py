@@ -1,12 +1,14 @@
 """The groups are those that comparing all pairs gives, without listing the pairs."""
 
 import random
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from barflow.llm import jobs, near_duplicates, plain_sql
+from barflow.llm.block_search import BLOCK_SHINGLES_SETTING, ShingleIndex, linked_groups
 from barflow.llm.components import TASK_LINKS_SETTING, connected_components
 from barflow.llm.minmax_hash import MinMaxHasher
 from barflow.llm.near_duplicates import duplicate_groups
@@ -58,7 +60,8 @@ def test_minima_and_maxima_both_estimate_the_similarity():
 def test_components_of_chains_and_stars(spark, configure, task_links):
     configure(TASK_LINKS_SETTING, task_links)
     chain = random.Random(1).sample(range(-20, 20), 40)
-    links = [*zip(chain, chain[1:]), *((500, n) for n in range(100, 160)), (70, 70), (80, 81), (81, 80)]
+    links = [*zip(chain, chain[1:]), *((500, n) for n in range(100, 160))]
+    links += [(70, 70), (80, 81), (81, 80)]
     found = dict(connected_components(small_table(spark, links, "a long, b long")).collect())
     roots = plain_roots({node for link in links for node in link}, links)
     assert found == {node: root for node, root in roots.items() if node != root}
@@ -86,22 +89,49 @@ def test_odd_rows_chains_and_the_threshold_itself(spark, as_at_scale):
     assert {row.doc_id for row in found if row.n_rows > 1} == {71}
 
 
-def test_large_groups_and_shared_passages_take_linear_work(spark, monkeypatch):
+def test_a_block_index_gives_every_overlap():
+    some = [edited(prose(1, 60), n, n % 4) if n % 3 else prose(n % 12, 30) for n in range(60)]
+    shingles, bounds = MinMaxHasher().hashed_sets(pa.array(some))
+    index, sets = ShingleIndex(shingles[: bounds[50]], bounds[:51]), list(map(plain_shingles, some))
+    for own, hashes in zip(sets, np.split(shingles, bounds[1:-1])):
+        assert index.overlaps(hashes).tolist() == [len(own & other) for other in sets[:50]]
+
+
+def test_large_groups_and_shared_passages_list_no_pairs(spark, monkeypatch, configure):
+    """Edited copies of a text, copies of those, documents around a passage, and exact copies."""
+    configure(BLOCK_SHINGLES_SETTING, 20_000)
     text, passage = prose(1, 130), prose(2, 100)
     rows = [
-        *((n, edited(text, n, 1 + n % 5)) for n in range(400)),
+        *((n, edited(text, n, 1 + n % 5)) for n in range(300)),
+        *((n, edited(edited(text, n % 7, 3), n, 2)) for n in range(300, 400)),
         *((n, f"{passage} {prose(n, 10 + n % 50)}") for n in range(400, 700)),
         *((n, text) for n in range(700, 900)),
     ]
-    compared, confirm = [], near_duplicates._confirmed
+    sizes = []
 
-    def counting(pairs, *others):
-        compared.append(pairs.count())
-        return confirm(pairs, *others)
+    def counting(roles, *others):
+        sizes.append(roles.count())
+        return linked_groups(roles, *others)
 
-    monkeypatch.setattr(near_duplicates, "_confirmed", counting)
+    monkeypatch.setattr(near_duplicates, "linked_groups", counting)
     assert_plain_groups(duplicate_groups(documents(spark, rows)).collect(), rows)
-    assert sum(compared) < 10 * len(rows)
+    assert 0 < sum(sizes) < 5 * len(rows)
+
+
+def test_blocks_give_few_links_that_join_all_similar_documents(spark, configure):
+    configure(BLOCK_SHINGLES_SETTING, 15_000)
+    rows = [(n, edited(prose(n % 2, 130), n, n % 5)) for n in range(120)]
+    roles = [(n, 126, n, 0, visits) for n, _ in rows for visits in (False, True)]
+    roles = small_table(
+        spark, roles, "doc_id long, size long, group long, home int, visits boolean"
+    )
+    texts = small_table(spark, rows, "doc_id long, text string")
+    links = linked_groups(roles, texts, MinMaxHasher(), Fraction(3, 4)).collect()
+    assert plain_roots(dict(rows), links) == {
+        n: root for n, (_, root) in plain_groups(rows).items()
+    }
+    # With four blocks a side a document is in eight tasks, and adds less than a link to each.
+    assert len(links) < 8 * len(rows)
 
 
 def test_no_rows_and_bad_settings(spark):
