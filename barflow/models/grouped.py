@@ -195,7 +195,8 @@ def _on_pair(method: Callable) -> Callable:
 
 def _packed(carried: DataFrame, keys: Sequence[str], inputs: Sequence[str]) -> list[Column]:
     return [
-        F.struct(*keys).alias("key"),
+        # Nullable, so that the key has one Arrow type before and after it is stored.
+        F.struct(*keys).cast(carried.select(*keys).schema.toNullable()).alias("key"),
         F.struct(*map(quoted, carried.drop(*keys).columns)).alias("row"),
         input_array(inputs).alias("inputs"),
         F.xxhash64("ts").alias("hash"),
