@@ -118,7 +118,9 @@ def score_groups(forests: DataFrame, rows: DataFrame, keys: Sequence[str]) -> Da
 def _fit_single_blocks(rows: DataFrame, tasks: TreeTasks) -> tuple[DataFrame, DataFrame]:
     scores = ArrayType(StructType().add("row", rows.schema["row"].dataType).add("p_up", "double"))
     schema = _keyed(rows, _FOREST).add("scores", scores)
-    fitted = materialize(_spread(rows, "key").applyInArrow(_on_group(tasks.fit_and_score), schema))
+    # Unlike blocks, whole groups differ widely in size, so it takes more tasks to even them out.
+    groups = _spread(rows, "key", tasks_per_core=4)
+    fitted = materialize(groups.applyInArrow(_on_group(tasks.fit_and_score), schema))
     return fitted.select("key", F.inline("scores")), fitted.drop("scores")
 
 
@@ -222,10 +224,10 @@ def _each_below(count: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), count - 1))
 
 
-def _spread(rows: DataFrame, *keys: str) -> GroupedData:
+def _spread(rows: DataFrame, *keys: str, tasks_per_core: int = 1) -> GroupedData:
     """Fitting takes far longer than the rows' bytes suggest, so the tasks must not be coalesced."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 2 * cores)
+    fewest = tasks_per_core * rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), fewest)
     return rows.repartition(tasks, *keys).groupBy(*keys)
 
 

@@ -6,7 +6,7 @@ the same folder, files and arguments, it takes up its finished steps and replace
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -89,7 +89,7 @@ def ticker_study(
         "request_id bigint, status string, period string, test_size double",
     ).withColumn("symbol", symbol)
     own_bars = own_bars.withColumn("period", F.lit(period))
-    return _answer(run, request, request.select(*STUDY_KEY), own_bars, settings)
+    return _answer(run, lambda: request, request.select(*STUDY_KEY), own_bars, settings)
 
 
 def requested_ticker_studies(
@@ -120,7 +120,9 @@ def requested_studies(
     run = Run.open(spark, "requested_ticker_studies", out_dir, inputs, settings)
     studies = distinct_studies(requests)
     loaded = period_bars(bars, studies, latest_time(bars))
-    return _answer(run, check_requests(requests, bars), studies, loaded, settings)
+    return _answer(
+        run, lambda: materialize(check_requests(requests, bars)), studies, loaded, settings
+    )
 
 
 def study_forward_test(
@@ -216,7 +218,11 @@ def _check_arguments(period: str, test_size: float) -> None:
 
 
 def _answer(
-    run: Run, requests: DataFrame, studies: DataFrame, bars: DataFrame, settings: ForestSettings
+    run: Run,
+    checked_requests: Callable[[], DataFrame],
+    studies: DataFrame,
+    bars: DataFrame,
+    settings: ForestSettings,
 ) -> Studies:
     """Run the distinct `studies` of checked requests, on `bars` that have the `PERIOD_KEY`."""
     feasible = (F.col("n_train") > DEFAULT_FOLDS) & (F.col("n_test") > 0) & F.col("both_classes")
@@ -233,7 +239,7 @@ def _answer(
         measures = _write_study_tables(run.folder, split, scores, forests)
         return sizes.join(measures, list(STUDY_KEY), "left")
 
-    measured, requests = side_by_side(run.spark, [results, partial(materialize, requests)])
+    measured, requests = side_by_side(run.spark, [results, checked_requests])
     has_bars = F.col("status") == "ok"
     status = F.when(has_bars & F.col("accuracy").isNull(), "too_few").otherwise(F.col("status"))
     summary = join_lookup(requests, measured, STUDY_KEY, "left").select(

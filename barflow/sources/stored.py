@@ -14,15 +14,14 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from barflow.session import side_by_side
 from barflow.sources.folders import (
+    COMPLETE_MARKER,
     child,
     exists,
-    is_complete,
     parquet_writer,
     read_note,
     size_in_bytes,
     staging_folder,
     write_note,
-    write_table,
     write_tables,
 )
 from barflow.sources.runs import files_digest
@@ -34,6 +33,10 @@ MONTH, BUCKET = "year_month", "symbol_bucket"
 BUCKETS_SETTING = "spark.barflow.symbolBuckets"
 _FEWEST_BUCKETS = 4
 _INPUT_BYTES_PER_BUCKET = 2**33
+_SMALL_STORE_BYTES = 2**28
+
+# Notes in a store's folder: the latest batch with its staged rows, and the last rows copied over.
+_BEGUN, _FINISHED = "_begun", "_finished"
 
 
 def year_month(time: Column | str) -> Column:
@@ -45,7 +48,8 @@ def year_month(time: Column | str) -> Column:
 class StoredTable:
     """A table with one row per `keys`, partitioned by the month of `time` and by symbol.
 
-    Without a `time`, or without a symbol among the keys, it is partitioned by the other alone.
+    Without a `time`, or without a symbol among the keys, it is partitioned by the other alone. It
+    counts as empty until the file `marker` exists.
     """
 
     spark: SparkSession
@@ -54,6 +58,7 @@ class StoredTable:
     keys: tuple[str, ...]
     time: str | None
     buckets: int
+    marker: str
 
     @property
     def partitioning(self) -> dict[str, Column]:
@@ -64,8 +69,8 @@ class StoredTable:
         return columns
 
     def is_new(self) -> bool:
-        """Whether nothing has been written yet."""
-        return not exists(self.spark, self.path)
+        """Whether no write has been finished yet."""
+        return not exists(self.spark, self.marker)
 
     def read(self, partitions: Column | None = None) -> DataFrame:
         """The table, or those folders of it whose partition columns meet a condition."""
@@ -90,11 +95,11 @@ class StoredTable:
         kept = self.beside(rows).join(rows, list(self.keys), "left_anti")
         return kept.unionByName(rows.select(*self.schema.names))
 
-    def arranged(self, rows: DataFrame) -> DataFrame:
-        """Rows with their partition columns, gathered by folder; a large folder is split."""
-        columns = (value.alias(name) for name, value in self.partitioning.items())
-        placed = rows.select(*self.schema.names, *columns).hint("rebalance", *self.partitioning)
-        return placed.sortWithinPartitions(*self.partitioning, *self.keys)
+    def write(self, arranged: DataFrame) -> None:
+        """Replace the folders that these rows fall in, or all of an unfinished first write."""
+        mode = "static" if self.is_new() else "dynamic"
+        writer = parquet_writer(arranged).option("partitionOverwriteMode", mode)
+        writer.save(self.path, mode="overwrite", partitionBy=list(self.partitioning))
 
 
 @dataclass(frozen=True)
@@ -104,24 +109,24 @@ class Store:
     spark: SparkSession
     folder: str
     buckets: int
+    is_small: bool
     tables: dict[str, StoredTable] = field(default_factory=dict)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, input_path: str) -> "Store":
         """The first run fixes the number of buckets: `BUCKETS_SETTING`, or by the input's size."""
-        note = child(folder, "_buckets")
+        note, size = child(folder, "_buckets"), size_in_bytes(spark, input_path)
         if not read_note(spark, note):
-            by_size = max(
-                _FEWEST_BUCKETS, size_in_bytes(spark, input_path) // _INPUT_BYTES_PER_BUCKET
-            )
+            by_size = max(_FEWEST_BUCKETS, size // _INPUT_BYTES_PER_BUCKET)
             write_note(spark, note, spark.conf.get(BUCKETS_SETTING, str(by_size)))
-        return cls(spark, folder, int(read_note(spark, note)))
+        is_small = size < _SMALL_STORE_BYTES and size_in_bytes(spark, folder) < _SMALL_STORE_BYTES
+        return cls(spark, folder, int(read_note(spark, note)), is_small)
 
     def table(
         self, name: str, schema: StructType | str, keys: Sequence[str], time: str | None = "ts"
     ) -> StoredTable:
         """Declare a table that `update` maintains."""
-        self.tables[name] = self._described(name, schema, keys, time)
+        self.tables[name] = self._described(name, schema, keys, time, _FINISHED)
         return self.tables[name]
 
     def fixed_table(
@@ -134,9 +139,9 @@ class Store:
     ) -> StoredTable:
         """A table that batches only look up. It is built once for the files at `source`."""
         name = child(name, f"from-{files_digest(self.spark, source)}")
-        table = self._described(name, schema, keys, "ts")
-        if not is_complete(self.spark, table.path):
-            write_table(table.arranged(build()), self.folder, name, list(table.partitioning))
+        table = self._described(name, schema, keys, "ts", child(name, COMPLETE_MARKER))
+        if table.is_new():
+            table.write(self._arranged(table, build()))
         return table
 
     def update(
@@ -144,32 +149,60 @@ class Store:
     ) -> None:
         """Replace the folders for which `contents` gives rows, in all declared tables or in none.
 
-        The rows are staged before any table is touched. After a stop, the next update first
-        finishes copying them. A numbered `batch` that comes again is not applied twice.
+        The first update writes in place. Later ones stage their rows before any table is touched,
+        and after a stop the next update first finishes copying them. A numbered `batch` that comes
+        again is not applied twice.
         """
-        staged, _, staged_batch = read_note(self.spark, child(self.folder, "_begun")).partition(" ")
-        if staged and staged != read_note(self.spark, child(self.folder, "_finished")):
+        begun, finished = (child(self.folder, note) for note in (_BEGUN, _FINISHED))
+        is_first = not exists(self.spark, finished)
+        last_batch, _, staged = read_note(self.spark, begun).partition(" ")
+        if staged and staged != read_note(self.spark, finished):
             self._publish(staged)
-        if batch is not None and staged_batch == str(batch):
+        if not is_first and batch is not None and last_batch == str(batch):
+            return
+        arranged = {
+            name: self._arranged(self.tables[name], rows) for name, rows in contents().items()
+        }
+        if is_first:
+            self._write(arranged)
+            write_note(self.spark, begun, str(batch))
+            write_note(self.spark, finished, "")
             return
-        arranged = {name: self.tables[name].arranged(rows) for name, rows in contents().items()}
         with staging_folder(self.spark, self.folder) as staged:
             write_tables(arranged, child(self.folder, staged))
-            write_note(self.spark, child(self.folder, "_begun"), f"{staged} {batch}")
+            write_note(self.spark, begun, f"{batch} {staged}")
             self._publish(staged)
 
+    def _arranged(self, table: StoredTable, rows: DataFrame) -> DataFrame:
+        """Rows with their partition columns, gathered by folder.
+
+        Rebalancing splits a large folder, but would leave all of a small store's to a single task.
+        """
+        folders = table.partitioning
+        rows = rows.select(*table.schema.names).withColumns(folders)
+        if self.is_small:
+            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *folders)
+        else:
+            rows = rows.hint("rebalance", *folders)
+        return rows.sortWithinPartitions(*folders, *table.keys)
+
     def _publish(self, staged: str) -> None:
-        def copy(name: str, table: StoredTable) -> None:
-            rows = self.spark.read.parquet(child(self.folder, staged, name))
-            writer = parquet_writer(rows).option("partitionOverwriteMode", "dynamic")
-            writer.save(table.path, mode="overwrite", partitionBy=list(table.partitioning))
+        read = self.spark.read.parquet
+        self._write({name: read(child(self.folder, staged, name)) for name in self.tables})
+        write_note(self.spark, child(self.folder, _FINISHED), staged)
 
-        side_by_side(self.spark, [partial(copy, *named) for named in self.tables.items()])
-        write_note(self.spark, child(self.folder, "_finished"), staged)
+    def _write(self, arranged: dict[str, DataFrame]) -> None:
+        writes = [partial(table.write, arranged[name]) for name, table in self.tables.items()]
+        side_by_side(self.spark, writes)
 
     def _described(
-        self, name: str, schema: StructType | str, keys: Sequence[str], time: str | None
+        self,
+        name: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        time: str | None,
+        marker: str,
     ) -> StoredTable:
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        path = child(self.folder, name)
-        return StoredTable(self.spark, path, declared, tuple(keys), time, self.buckets)
+        path, marker = child(self.folder, name), child(self.folder, marker)
+        return StoredTable(self.spark, path, declared, tuple(keys), time, self.buckets, marker)

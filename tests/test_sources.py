@@ -1,5 +1,6 @@
 """Schemas, downloaded files, requests, and the folders and tables that jobs write."""
 
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -192,9 +193,10 @@ VALUES = "symbol string, ts timestamp_ntz, value int"
 JUNE, JULY = datetime(2023, 6, 1), datetime(2023, 7, 1)
 
 
-def test_an_update_rewrites_only_the_folders_that_it_touches(spark, tmp_path, configure):
+@pytest.mark.parametrize("is_small", [True, False])
+def test_an_update_rewrites_only_the_folders_that_it_touches(spark, tmp_path, configure, is_small):
     def upsert(*rows):
-        store = Store.open(spark, str(tmp_path), str(tmp_path))
+        store = replace(Store.open(spark, str(tmp_path), str(tmp_path)), is_small=is_small)
         table = store.table("values", VALUES, ["symbol", "ts"])
         store.update(lambda: {"values": table.upserted(small_table(spark, rows, VALUES))})
         return set(tmp_path.rglob("*.parquet"))
@@ -207,6 +209,17 @@ def test_an_update_rewrites_only_the_folders_that_it_touches(spark, tmp_path, co
     assert column(spark.read.parquet(str(tmp_path / "values")), "value") == [1, None, 3]
 
 
+def test_a_stopped_first_batch_leaves_an_empty_table(spark, tmp_path, monkeypatch):
+    store = Store.open(spark, str(tmp_path), str(tmp_path))
+    table = store.table("values", VALUES, ["symbol", "ts"])
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(stored, "write_note", None)
+        store.update(lambda: {"values": small_table(spark, [("a", JUNE, 1)], VALUES)}, 0)
+    assert table.read().isEmpty()
+    store.update(lambda: {"values": small_table(spark, [("a", JULY, 2)], VALUES)}, 0)
+    assert column(table.read(), "value") == [2]
+
+
 @pytest.mark.parametrize("note", ["_begun", "_finished", None])
 def test_a_batch_counts_once_wherever_it_is_stopped(spark, tmp_path, monkeypatch, note):
     store = Store.open(spark, str(tmp_path), str(tmp_path))
