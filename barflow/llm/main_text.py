@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.llm.html_lines import Element, Line, strip_markup
-from barflow.llm.texts import slices, whole_text
+from barflow.llm.texts import map_texts, slices, whole_text
 
 # How much more a stretch counts if it has the headline, and if it is marked as content.
 _BONUS = 3
@@ -60,7 +60,7 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 80) -> Dat
     pages = pages.select(
         F.col("page_id").cast("long"), F.col("url").cast("string"), whole_text("html")
     )
-    return pages.mapInArrow(extract, "page_id long, url string, text string")
+    return map_texts(pages, extract, "page_id long, url string, text string")
 
 
 def main_text(page: str, window: int = 3, surge: int = 80) -> str:

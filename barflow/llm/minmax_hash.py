@@ -19,7 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from barflow.llm.texts import SEPARATOR, byte_classes, chained, hashed_tokens, ranks_within, slices
+from barflow.llm.texts import (
+    SEPARATOR,
+    byte_classes,
+    chained,
+    hashed_tokens,
+    map_texts,
+    ranks_within,
+    slices,
+)
 
 _WORD_CLASSES = byte_classes(1, {SEPARATOR: string.whitespace})
 
@@ -80,7 +88,7 @@ class MinMaxHasher:
                 )
 
         schema = "doc_id long, n_shingles long, digest binary, buckets array<long>"
-        return texts.mapInArrow(sign_rows, schema)
+        return map_texts(texts, sign_rows, schema)
 
     def explode_shingles(self, texts: DataFrame) -> DataFrame:
         """A row with the hash of each distinct `shingle` in place of each `text`."""
@@ -93,7 +101,7 @@ class MinMaxHasher:
                 yield pa.record_batch({name: rows[name] for name in others.names} | {"set": sets})
 
         schema = StructType([*others, StructField("set", ArrayType(LongType()))])
-        sets = texts.mapInArrow(hash_rows, schema)
+        sets = map_texts(texts, hash_rows, schema)
         return sets.select(*others.names, F.explode("set").alias("shingle"))
 
     def shingle_set(self, text: bytes) -> set[tuple[bytes, ...]]:

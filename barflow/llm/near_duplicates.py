@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from barflow.llm.block_search import linked_groups
 from barflow.llm.components import connected_components, merge_roots, relabel
 from barflow.llm.minmax_hash import MinMaxHasher, is_similar
-from barflow.llm.texts import identified_texts
+from barflow.llm.texts import identified_texts, map_texts
 from barflow.operators.joins import broadcast_if_small, join_lookup, salted_join
 from barflow.sources.folders import materialize
 
@@ -134,11 +134,9 @@ def _links_to_pivots(
     pairs = members.where(is_similar(F.least(*sizes), *sizes, least)).select("doc_id", "pivot")
     texts = texts.select("doc_id", F.col("text").cast("binary").alias("text"))
     pairs = materialize(pairs.distinct()).join(texts, "doc_id")
-    return (
-        salted_join(pairs, texts.toDF("pivot", "pivot_text"), ["pivot"])
-        .selectExpr("doc_id AS a", "`pivot` AS b", "text", "pivot_text")
-        .mapInArrow(compare, "a long, b long")
-    )
+    both = salted_join(pairs, texts.toDF("pivot", "pivot_text"), ["pivot"])
+    both = both.withColumnsRenamed({"doc_id": "a", "pivot": "b"})
+    return map_texts(both, compare, "a long, b long")
 
 
 def _mixed(rows: DataFrame, key: str) -> DataFrame:

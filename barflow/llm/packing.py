@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from barflow.functions.names import quoted
 from barflow.llm.pretokens import ID_TYPE, SharedTokenizer
-from barflow.llm.texts import all_texts, cut_at, ranks_within, slices
+from barflow.llm.texts import all_texts, cut_at, map_texts, ranks_within, slices
 from barflow.sources.folders import materialize
 from barflow.sources.tables import small_table
 
@@ -61,7 +61,7 @@ def tokenize_pieces(
             )
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return all_texts(docs).mapInArrow(cut, schema)
+    return map_texts(all_texts(docs), cut, schema)
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:

@@ -21,6 +21,7 @@ from barflow.llm.texts import (
     byte_classes,
     chained,
     hashed_tokens,
+    map_texts,
     slices,
     whole_text,
 )
@@ -72,7 +73,7 @@ class ImportanceModel:
                     {"doc_id": rows["doc_id"], "n_grams": counts, "log_ratio": means}
                 )
 
-        return all_texts(docs).mapInArrow(score_rows, "doc_id long, n_grams long, log_ratio double")
+        return map_texts(all_texts(docs), score_rows, "doc_id long, n_grams long, log_ratio double")
 
 
 def resample(
@@ -131,7 +132,7 @@ def _bucket_counts(docs: DataFrame, buckets: int) -> np.ndarray:
             counts += np.bincount(hashed_ngrams(rows["text"], buckets)[0], minlength=buckets)
         yield pa.record_batch({"bucket": np.flatnonzero(counts), "n": counts[counts > 0]})
 
-    by_task = docs.select(whole_text("text")).mapInArrow(count, "bucket long, n long")
+    by_task = map_texts(docs.select(whole_text("text")), count, "bucket long, n long")
     totals = by_task.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     return np.bincount(totals["bucket"].to_numpy(), totals["n"].to_numpy(), buckets)
 

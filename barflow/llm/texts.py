@@ -1,6 +1,6 @@
 """Columns of text as flat byte buffers, so that a task handles many texts in one step."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -9,10 +9,12 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2**21
 SEPARATOR = 0
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # The multipliers of the SplitMix64 finalizer.
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
@@ -32,11 +34,24 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return all_texts(docs).where(F.col("doc_id").isNotNull())
 
 
+def map_texts(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """`mapInArrow` for rows with texts. Unless the session limits its batches, this does.
+
+    A task holds several copies of a batch outside the heap, which at Spark's default of 64 MB can
+    use up an executor's memory overhead.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, str(SLICE_BYTES))
+    return rows.mapInArrow(function, schema)
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """All rows in runs of about `SLICE_BYTES`, which bounds a task's memory. No text is cut."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64)
-        cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1
+        sizes = pc.binary_length(batch[column]).to_numpy()
+        starts = np.cumsum(sizes, dtype=np.int64) - sizes
+        cuts = np.flatnonzero(np.diff(starts // SLICE_BYTES)) + 1
         for start, stop in pairwise([0, *cuts, batch.num_rows]):
             if stop > start:
                 yield batch.slice(start, stop - start)

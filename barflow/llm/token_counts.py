@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from barflow.llm.pretokens import ID_TYPE, LONGEST_CACHED, SharedTokenizer
-from barflow.llm.texts import all_texts, slices
+from barflow.llm.texts import all_texts, map_texts, slices
 
 _UNKNOWN = -1
 # The table is filled from this many slices of text in each of this many partitions.
@@ -49,7 +49,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, table_entries: int = 2**1
                 }
             )
 
-    return texts.mapInArrow(count, "doc_id long, n_bytes long, n_tokens long")
+    return map_texts(texts, count, "doc_id long, n_bytes long, n_tokens long")
 
 
 def frequent_lengths(
@@ -75,7 +75,7 @@ def frequent_lengths(
 
     schema = "pretokens array<binary>, lengths array<long>, counts array<long>"
     totals = Counter()
-    for found in texts.mapInArrow(most_common, schema).take(_PROFILED_PARTITIONS):
+    for found in map_texts(texts, most_common, schema).take(_PROFILED_PARTITIONS):
         totals.update(dict(zip(zip(map(bytes, found.pretokens), found.lengths), found.counts)))
     return dict(entry for entry, _ in totals.most_common(entries))
 

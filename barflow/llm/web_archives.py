@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from barflow.llm.texts import SLICE_BYTES, slices
+from barflow.llm.texts import SLICE_BYTES, map_texts, slices
 from barflow.llm.warc import RESPONSE, REVISIT, Record, base32, target_uri
 from barflow.llm.zip_directory import STORED, Member, list_members, read_range
 from barflow.operators.joins import join_lookup
@@ -145,7 +145,7 @@ def write_packages(
 
     captures = _with_responses(_captures(pages, time_column), min_revisit_bytes)
     return write_new_table(
-        captures.mapInArrow(write, "package string, records long"), folder, "manifest"
+        map_texts(captures, write, "package string, records long"), folder, "manifest"
     )
 
 
