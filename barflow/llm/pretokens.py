@@ -81,7 +81,9 @@ class SharedTokenizer:
             state.update(tokenizer=_tokenizer(self.definition.value), cache={})
         tokenizer, cache = state["tokenizer"], state["cache"]
         if len(cache) > CACHE_ENTRIES:
-            cache.clear()
+            # Frequent pre-tokens were met early, so the latest entries are the ones to give up.
+            for _ in range(len(cache) - CACHE_ENTRIES * 3 // 4):
+                cache.popitem()
         encoded = list(map(cache.get, pretokens))
         for place in [place for place, ids in enumerate(encoded) if ids is None]:
             pretoken = pretokens[place]
