@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from barflow.llm.texts import whole_text
 from barflow.operators.joins import join_lookup
-from barflow.sources.folders import materialize
 
 SIDES = ("chosen", "rejected")
 TURNS_PER_PART = 128
@@ -76,19 +75,18 @@ def format_preferences(
     """
     if turns_per_part < 1:
         raise ValueError("turns_per_part must be at least 1")
-    parts = materialize(_compared_parts(turns, template, turns_per_part))
+    messages = _messages(turns, template, turns_per_part)
     # Only pairs that go on after the part in which they fork need to be told about the fork.
+    long_pairs = messages.where(F.col("part") > 0).select("pair_id").distinct()
     forks = (
-        parts.groupBy("pair_id")
-        .agg(
-            F.min(F.when(F.col("differs"), F.col("part"))).alias("fork"),
-            F.max("part").alias("last"),
-        )
-        .where(F.col("fork") < F.col("last"))
+        _compared_parts(join_lookup(messages, long_pairs, ["pair_id"], "left_semi"))
+        .where("differs")
+        .groupBy("pair_id")
+        .agg(F.min("part").alias("fork"))
     )
     shared = F.when(F.col("part") > F.col("fork"), 0).otherwise(F.col("equal_turns"))
     rest = {side: F.slice(side, shared + 1, F.size(side)) for side in SIDES}
-    return join_lookup(parts, forks, ["pair_id"], "left").select(
+    return join_lookup(_compared_parts(messages), forks, ["pair_id"], "left").select(
         "pair_id",
         "part",
         template.render(F.slice("chosen", 1, shared)).alias("prompt"),
@@ -99,14 +97,23 @@ def format_preferences(
     )
 
 
-def _compared_parts(turns: DataFrame, template: ChatTemplate, turns_per_part: int) -> DataFrame:
-    """Both sides' turns in each part, how many of them are equal at first, and if any `differs`."""
+def _messages(turns: DataFrame, template: ChatTemplate, turns_per_part: int) -> DataFrame:
     number = F.col("turn").cast("long")
     message = F.struct(
         number.alias("turn"),
         F.coalesce(F.col("role").cast("string"), F.lit(template.unknown_role)).alias("role"),
         whole_text("text"),
     )
+    return turns.where(F.col("pair_id").isNotNull() & F.col("side").isin(*SIDES)).select(
+        "pair_id",
+        "side",
+        F.greatest(F.floor(number / turns_per_part), F.lit(0)).alias("part"),
+        message.alias("message"),
+    )
+
+
+def _compared_parts(messages: DataFrame) -> DataFrame:
+    """Both sides' turns in each part, how many of them are equal at first, and if any `differs`."""
     gathered = [
         F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("message")))).alias(side)
         for side in SIDES
@@ -114,14 +121,7 @@ def _compared_parts(turns: DataFrame, template: ChatTemplate, turns_per_part: in
     first_unequal = F.array_position(F.zip_with(*SIDES, lambda a, b: a.eqNullSafe(b)), False)
     equal_turns = F.when(F.col("first_unequal") > 0, F.col("first_unequal") - 1)
     return (
-        turns.where(F.col("pair_id").isNotNull() & F.col("side").isin(*SIDES))
-        .select(
-            "pair_id",
-            "side",
-            F.greatest(F.floor(number / turns_per_part), F.lit(0)).alias("part"),
-            message.alias("message"),
-        )
-        .groupBy("pair_id", "part")
+        messages.groupBy("pair_id", "part")
         .agg(*gathered)
         .withColumn("first_unequal", first_unequal.cast("int"))
         .select(
