@@ -18,7 +18,7 @@ NO_SCORE = -(2**63)
 # Relative to the lengths involved; a hundred times what rounding can do to a distance.
 _MARGIN = 1e-5
 # Queries whose lower bounds for a page fall in the same of this many steps visit it together.
-_PRIORITY_STEPS = 16
+_PRIORITY_STEPS = 4
 
 
 @dataclass(frozen=True)
