@@ -63,11 +63,22 @@ class Search:
 
     Afterwards `scores` and `ids` hold a row of the k best for each query, filled up with
     `NO_SCORE`, and `evaluations` says how many distances and scores were computed.
+
+    `to_beat` has a score and an id for each query, such as its k-th best in other trees. Only what
+    ranks before those is found, and the bounds skip pages from the start.
     """
 
-    def __init__(self, pages: list[Page], queries: np.ndarray, own_ids: np.ndarray | None, k: int):
-        self.scores = np.full((len(queries), k), NO_SCORE)
-        self.ids = np.zeros((len(queries), k), np.int64)
+    def __init__(
+        self,
+        pages: list[Page],
+        queries: np.ndarray,
+        own_ids: np.ndarray | None,
+        k: int,
+        to_beat: tuple[np.ndarray | int, np.ndarray | int] = (NO_SCORE, 0),
+    ):
+        last_score, last_id = (np.reshape(each, (-1, 1)) for each in to_beat)
+        self.scores = np.full((len(queries), k), last_score, np.int64)
+        self.ids = np.full((len(queries), k), last_id, np.int64)
         self.evaluations = 0
         self._queries, self._own_ids = queries, own_ids
         self._longest = max(_squared_lengths(page.vectors).max() for page in pages)
@@ -81,6 +92,7 @@ class Search:
             priority, number = heapq.heappop(self._queue)
             rows, to_parent = map(np.concatenate, zip(*self._visitors.pop((priority, number))))
             self._visit(pages[number], rows, to_parent)
+        self.scores[(self.scores == last_score) & (self.ids == last_id)] = NO_SCORE
 
     def _enqueue(self, priority: int, number: int, rows: np.ndarray, to_parent: np.ndarray) -> None:
         if (priority, number) not in self._visitors:

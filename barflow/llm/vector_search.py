@@ -1,8 +1,11 @@
 """Exact top-k inner-product search over a stored, sharded M-tree index.
 
 Vectors are dealt to shards by their id, so shards are even whatever the vectors are. Queries are
-dealt to blocks. A task searches one shard for one block, and only k rows per query leave it.
-Neither side is broadcast or collected, so both may grow without bound.
+dealt to blocks. A task searches one shard for one block. Neither side is broadcast or collected, so
+both may grow without bound.
+
+Shards are searched in growing waves, and a query takes its k-th best so far into the next. Only
+what beats that leaves a task, so the rows to be ranked grow with the logarithm of the shards.
 """
 
 from dataclasses import dataclass
@@ -21,6 +24,8 @@ _PAGE_SCHEMA = (
     "shard long, page long, is_leaf boolean, targets array<long>, vectors array<array<long>>,"
     " radii array<double>, parent_distances array<double>"
 )
+_FOUND_SCHEMA = "query_id long, vec_id long, score long"
+_NOTHING_TO_BEAT = {"last_score": mtree.NO_SCORE, "last_id": 0}
 
 
 def quantized(embedding: Column, scale: float) -> Column:
@@ -55,7 +60,8 @@ class VectorIndex:
             raise ValueError("a page must hold at least two entries")
 
         def build_shard(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
-            pages = mtree.build(*_unique_vectors(rows), page_size)
+            rows = rows.sort_by("id")
+            pages = mtree.build(rows["id"].to_numpy(), _matrix(rows["vector"]), page_size)
             return _page_table(key[0].as_py(), pages)
 
         rows, _ = _dealt(vectors, "vec_id", "shard", shard_values)
@@ -68,54 +74,89 @@ class VectorIndex:
         return cls(spark.read.parquet(child(folder, "pages")))
 
     def search(
-        self, queries: DataFrame, k: int, skip_own_id: bool = False, block_values: int = 2**19
+        self,
+        queries: DataFrame,
+        k: int,
+        skip_own_id: bool = False,
+        block_values: int = 2**19,
+        wave_growth: int = 16,
     ) -> DataFrame:
         """For each `query_id` and `vector`, the `rank`, `vec_id` and `score` of its k best, or all.
 
         Ties go to the smaller id. With `skip_own_id`, a query does not find the row with its id.
         A score beyond 64 bits counts as the largest that fits. A block of queries holds about
-        `block_values` components.
+        `block_values` components. The first wave has `wave_growth` shards, and each further one
+        multiplies the searched shards by that. Neither setting changes the result.
         """
-        if k < 1:
-            raise ValueError("k must be at least 1")
+        if k < 1 or wave_growth < 2:
+            raise ValueError("k must be at least 1, and wave_growth at least 2")
 
         def search_shard(page_rows: pa.Table, query_rows: pa.Table) -> pa.Table:
             found = dict.fromkeys(["query_id", "vec_id", "score"], np.zeros(0, np.int64))
             if page_rows.num_rows and query_rows.num_rows:
                 pages = _pages(page_rows)
-                ids, vectors = _unique_vectors(query_rows, pages[0].vectors.shape[1])
-                best = mtree.Search(pages, vectors, ids if skip_own_id else None, k)
+                ids = query_rows["id"].to_numpy()
+                vectors = _fitted(_matrix(query_rows["vector"]), pages[0].vectors.shape[1])
+                to_beat = tuple(query_rows[name].to_numpy() for name in _NOTHING_TO_BEAT)
+                best = mtree.Search(pages, vectors, ids if skip_own_id else None, k, to_beat)
                 filled = np.nonzero(best.scores != mtree.NO_SCORE)
                 found = dict(zip(found, (ids[filled[0]], best.ids[filled], best.scores[filled])))
             return pa.table(found)
 
         rows, blocks = _dealt(queries, "query_id", "block", block_values)
         shards = (self.pages.agg(F.max("shard")).first()[0] or 0) + 1
-        tile = ["shard", "block"]
-        trees = self.pages.withColumn("block", _each_of(blocks)).groupBy(*tile)
-        asked = rows.withColumn("shard", _each_of(shards)).groupBy(*tile)
-        best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        return (
-            trees.cogroup(asked)
-            .applyInArrow(search_shard, "query_id long, vec_id long, score long")
-            .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
-            .where(F.col("rank") <= k)
-        )
+
+        def search_wave(asking: DataFrame, first: int, stop: int) -> DataFrame:
+            wave = range(first, min(stop, shards))
+            pages = self.pages.where(F.col("shard").between(wave[0], wave[-1]))
+            trees = pages.withColumn("block", _each_of(range(blocks))).groupBy("shard", "block")
+            asked = asking.withColumn("shard", _each_of(wave)).groupBy("shard", "block")
+            return trees.cogroup(asked).applyInArrow(search_shard, _FOUND_SCHEMA)
+
+        searched = wave_growth
+        best = _top(search_wave(_with_last_places(rows, None), 0, searched), k)
+        while searched < shards:
+            best = materialize(best)
+            asking = _with_last_places(rows, best.where(F.col("rank") == k))
+            better = search_wave(asking, searched, searched * wave_growth)
+            best = _top(best.drop("rank").unionByName(better), k)
+            searched *= wave_growth
+        return best
+
+
+def _top(found: DataFrame, k: int) -> DataFrame:
+    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    rank = F.row_number().over(best_first).alias("rank")
+    return found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
+
+
+def _with_last_places(queries: DataFrame, last_places: DataFrame | None) -> DataFrame:
+    """Add the score and the id that each query has to beat, which are none until it has k rows."""
+    values = {name: F.lit(value).cast("long") for name, value in _NOTHING_TO_BEAT.items()}
+    if last_places is None:
+        return queries.withColumns(values)
+    to_beat = last_places.select("query_id", "score", "vec_id").toDF("id", *values)
+    filled = {name: F.coalesce(name, value) for name, value in values.items()}
+    return queries.join(to_beat, "id", "left").withColumns(filled)
 
 
 def _dealt(vectors: DataFrame, id_name: str, lot_name: str, values: int) -> tuple[DataFrame, int]:
-    """The usable rows as `id` and `vector`, in lots of about `values` components, and how many."""
+    """A usable `vector` for each `id`, in lots of about `values` components, and how many lots."""
     rows = vectors.select(
         F.col(id_name).cast("long").alias("id"), F.col("vector").cast("array<long>").alias("vector")
     )
     rows = materialize(rows).where(F.col("id").isNotNull() & ~F.exists("vector", F.isnull))
-    count, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
+    by_id = rows.groupBy("id").agg(F.count("*").alias("n"), F.max(F.size("vector")).alias("width"))
+    count, most_copies, width = by_id.agg(F.count("*"), F.max("n"), F.max("width")).first()
+    if count and most_copies > 1:
+        # An id may hold any share of the rows, so each task first reduces it to one.
+        rows = materialize(rows.groupBy("id").agg(F.min("vector").alias("vector")))
     lots = count * (width or 1) // values + 1
     return rows.withColumn(lot_name, F.pmod(F.xxhash64("id"), F.lit(lots))), lots
 
 
-def _each_of(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
+def _each_of(numbers: range) -> Column:
+    return F.explode(F.sequence(F.lit(numbers[0]).cast("long"), F.lit(numbers[-1])))
 
 
 def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
@@ -126,16 +167,9 @@ def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
     return matrix
 
 
-def _unique_vectors(rows: pa.Table, width: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids in order, with their vectors cut or padded to `width`."""
-    ids, vectors = rows["id"].to_numpy(), _matrix(rows["vector"])
-    order = np.argsort(ids)
-    if (np.diff(ids[order]) == 0).any():
-        order = np.lexsort((*vectors.T[::-1], ids))
-        order = order[np.unique(ids[order], return_index=True)[1]]
-    if width is not None:
-        vectors = np.pad(vectors[:, :width], ((0, 0), (0, max(width - vectors.shape[1], 0))))
-    return ids[order], vectors[order]
+def _fitted(vectors: np.ndarray, width: int) -> np.ndarray:
+    """The vectors cut or padded to `width`."""
+    return np.pad(vectors[:, :width], ((0, 0), (0, max(width - vectors.shape[1], 0))))
 
 
 def _page_table(shard: int, pages: list[mtree.Page]) -> pa.Table:

@@ -55,7 +55,34 @@ def test_the_bounds_spare_most_evaluations():
     assert search.evaluations < 0.15 * 200 * 4_000
 
 
-def test_odd_vectors_in_many_shards_and_blocks(spark, tmp_path):
+@pytest.mark.parametrize("shape", SHAPES)
+def test_a_search_finds_only_what_beats_the_best_of_other_trees(shape):
+    vectors = SHAPES[shape]
+    ids, queries = np.arange(len(vectors)), vectors[:30]
+    here = ids % 4 == 0
+    pages = mtree.build(ids[here], vectors[here], 16)
+    elsewhere = mtree.Search(mtree.build(ids[~here], vectors[~here], 16), queries, None, 5)
+    to_beat = elsewhere.scores[:, -1], elsewhere.ids[:, -1]
+    search = mtree.Search(pages, queries, None, 5, to_beat)
+    for query, (last_score, last_id) in enumerate(zip(*to_beat)):
+        ranked = sorted(zip(-vectors[here] @ queries[query], ids[here]))[:5]
+        found = search.ids[query][search.scores[query] != mtree.NO_SCORE]
+        assert found.tolist() == [n for score, n in ranked if (score, n) < (-last_score, last_id)]
+    assert search.evaluations <= mtree.Search(pages, queries, None, 5).evaluations
+
+
+def test_an_id_with_most_of_the_rows_takes_one_place(spark):
+    vectors = dict(enumerate(SHAPES["ties"][:20].tolist()))
+    copies = [(7, [2, n, 0]) for n in range(2_000)]
+    rows = small_table(spark, [*vectors.items(), *copies], "vec_id long, vector array<long>")
+    index = VectorIndex.build(rows, shard_values=100)
+    assert [row.targets for row in index.pages.collect()] == [list(vectors)]
+    found = index.search(rows.toDF("query_id", "vector"), 3, skip_own_id=True).collect()
+    assert sorted(map(tuple, found)) == plain_top(vectors, vectors, 3)
+
+
+@pytest.mark.parametrize(("k", "wave_growth"), [(3, 16), (3, 2), (60, 2)])
+def test_odd_vectors_in_many_shards_and_blocks(spark, tmp_path, k, wave_growth):
     vectors = dict(enumerate(SHAPES["ties"][:150].tolist())) | {
         200: [],
         201: [5],
@@ -69,8 +96,8 @@ def test_odd_vectors_in_many_shards_and_blocks(spark, tmp_path):
     index = VectorIndex.open(spark, str(tmp_path))
     assert index.pages.select("shard").distinct().count() > 5
     queries = with_clashing_columns(rows.withColumnRenamed("vec_id", "query_id"))
-    found = index.search(queries, 3, skip_own_id=True, block_values=200).collect()
-    assert sorted(map(tuple, found)) == plain_top(vectors, vectors, 3)
+    found = index.search(queries, k, skip_own_id=True, block_values=200, wave_growth=wave_growth)
+    assert sorted(map(tuple, found.collect())) == plain_top(vectors, vectors, k)
 
 
 def test_few_rows_no_rows_and_scores_beyond_64_bits(spark):
