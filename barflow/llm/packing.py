@@ -68,14 +68,16 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Give every row of `doc_id`, `piece` and `length` a `sequence_id` and its `offset` there.
 
     Sequences are numbered from 0 and filled from 0 without gaps. Other columns pass through, but
-    for an earlier `sequence_id` or `offset`. Repeated rows each get a place. The result does not
-    depend on row order or partitioning. A length that is null or not in 1..capacity is refused.
+    for an earlier `sequence_id` or `offset`. Repeated rows each get a place. Unless hundreds of
+    rows share an id, or lack one, the result does not depend on row order or partitioning; the
+    lengths in each sequence never do. A length that is null or not in 1..capacity is refused.
     """
     names = [quoted(name) for name in pieces.drop("sequence_id", "offset").columns]
     rows = materialize(
         pieces.select(
             F.col("length").cast("long").alias("length"),
             F.xxhash64("doc_id", "piece").alias("draw"),
+            F.monotonically_increasing_id().alias("serial"),
             F.struct(*names).alias("row"),
         )
     )
@@ -84,10 +86,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length between 1 and {capacity}")
 
-    lot_size = max(_SMALLEST_LOT, sum(histogram.values()) // _MOST_LOTS + 1)
-    lot_counts = [(length, -(-count // lot_size)) for length, count in histogram.items()]
-    lots = small_table(pieces.sparkSession, lot_counts, "length long, lots long")
-    rows = rows.join(F.broadcast(lots), "length").withColumn("lot", F.pmod("draw", "lots"))
+    rows = deal_to_lots(rows, histogram)
     within_lot = Window.partitionBy("length", "lot").orderBy("draw")
     place = F.col("number") + F.col("shift")
     return (
@@ -163,6 +162,26 @@ def fullest_combination(lengths: list[int], stock: Mapping[int, int], room: int)
     return chosen
 
 
+def deal_to_lots(rows: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
+    """Add a `lot` within its `length` to each stored row, so that no lot is far above the others.
+
+    A row goes where its `draw` says. Equal draws would all meet in one lot, so the rows of a lot
+    that comes out at over twice the usual size are dealt again, by their unique `serial`.
+    """
+    lot_size = max(_SMALLEST_LOT, sum(histogram.values()) // _MOST_LOTS + 1)
+    lot_counts = [(length, -(-count // lot_size)) for length, count in histogram.items()]
+    lots = small_table(rows.sparkSession, lot_counts, "length long, lots long")
+    rows = rows.join(F.broadcast(lots), "length").withColumn("lot", F.pmod("draw", "lots"))
+    # Fewer than `_MOST_LOTS` lots can be this full.
+    crowded = rows.groupBy("length", "lot").count().where(F.col("count") > 2 * lot_size)
+    again = F.when(F.col("count").isNotNull(), F.pmod(F.xxhash64("serial"), "lots"))
+    return (
+        rows.join(F.broadcast(crowded), ["length", "lot"], "left")
+        .withColumn("lot", again.otherwise(F.col("lot")))
+        .drop("lots", "count")
+    )
+
+
 def _places_by_lot(rows: DataFrame, histogram: Mapping[int, int], capacity: int) -> DataFrame:
     """For each lot, the runs of planned places that it overlaps: at most a row per lot and run."""
     runs, placed, sequence = [], Counter(), 0

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from barflow.llm import jobs
 from barflow.llm.packing import (
+    deal_to_lots,
     fullest_combination,
     minimum_slack_bins,
     pack,
@@ -93,6 +94,16 @@ def test_a_frequent_length_and_repeated_rows_are_placed_alike_in_any_order(spark
     assert sorted(pack(pieces.repartition(5), 40).collect()) == sorted(placed)
 
 
+def test_rows_that_share_an_id_or_lack_one_are_spread_and_all_placed(spark):
+    rows = [((None, 5, n)[n % 3], 0, 8) for n in range(6_000)]
+    placed = pack(small_table(spark, rows, PIECES), 40).collect()
+    assert assert_gapless(placed, 40) == 6_000 / 5
+    assert Counter((row.doc_id, row.piece, row.length) for row in placed) == Counter(rows)
+    drawn = spark.range(6_000).selectExpr("8 AS length", "id % 2 AS draw", "id AS serial")
+    sizes = deal_to_lots(drawn, {8: 6_000}).groupBy("lot").count().collect()
+    assert max(size for _, size in sizes) < 6_000 / 10
+
+
 def test_no_rows_and_impossible_lengths(spark):
     assert jobs.packing_plan(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="3 pieces"):
