@@ -22,7 +22,7 @@ from barflow.models import tree_tasks, trees
 from barflow.models.forest import ForestSettings
 from barflow.models.tree_tasks import SAVED_FIELDS, TreeTasks
 from barflow.operators.dataset import input_array
-from barflow.operators.joins import join_lookup
+from barflow.operators.joins import join_stored
 from barflow.operators.ranking import top_per_group
 from barflow.operators.splits import TRAIN
 from barflow.session import side_by_side
@@ -89,7 +89,7 @@ def fit_groups(
     long_groups = materialize(_block_counts(packed).where(F.col("blocks") > 1))
     fits = [partial(_fit_single_blocks, packed, _tasks(settings))]
     if not long_groups.isEmpty():
-        short = join_lookup(packed, long_groups, ["key"], "left_anti")
+        short = join_stored(packed, long_groups, ["key"], "left_anti")
         fits = [
             partial(_fit_single_blocks, short, _tasks(settings)),
             partial(_fit_by_levels, _in_blocks(packed, long_groups), long_groups, _tasks(settings)),
@@ -161,11 +161,8 @@ def _binned(training: DataFrame, sizes: DataFrame, tasks: TreeTasks) -> DataFram
         .applyInArrow(_on_group(tasks.choose_cuts), _keyed(training, "grower binary"))
     )
     schema = _keyed(training, "block long, grower binary, hashes binary, cells binary")
-    return materialize(
-        _beside_blocks(
-            materialize(shared), training, sizes
-        ).applyInArrow(_on_pair(tasks.bin_block), schema)
-    )
+    together = _beside_blocks(materialize(shared), training, sizes)
+    return materialize(together.applyInArrow(_on_pair(tasks.bin_block), schema))
 
 
 def _score_blocks(
@@ -216,7 +213,7 @@ def _block_counts(rows: DataFrame) -> DataFrame:
 
 
 def _in_blocks(rows: DataFrame, sizes: DataFrame) -> DataFrame:
-    dealt = join_lookup(rows, sizes, ["key"]).withColumn("block", F.pmod("hash", "blocks"))
+    dealt = join_stored(rows, sizes, ["key"]).withColumn("block", F.pmod("hash", "blocks"))
     return dealt.drop("blocks")
 
 

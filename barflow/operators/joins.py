@@ -27,7 +27,13 @@ def join_lookup(
     and each frequent key of `rows` is salted over as many tasks as its rows call for. `how` is
     'inner', 'left', 'left_semi' or 'left_anti'.
     """
-    lookup = materialize(lookup)
+    return join_stored(rows, materialize(lookup), keys, how)
+
+
+def join_stored(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """`join_lookup` for a lookup table that is stored already, and so need not be written again."""
     if _is_small(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, list(keys), how)
