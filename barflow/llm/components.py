@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.operators.joins import join_lookup
+from barflow.operators.joins import join_stored
 from barflow.sources.folders import materialize
 
 TASK_LINKS_SETTING = "spark.barflow.componentTaskLinks"
@@ -35,9 +35,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    """Replace each node in `column` by its root, if it has one."""
+    """Replace each node in `column` by its root, if the stored table `roots` has one."""
     lookup = roots.select(F.col("node").alias(column), F.col("root").alias("_root"))
-    found = join_lookup(rows, lookup, [column], "left")
+    found = join_stored(rows, lookup, [column], "left")
     return found.withColumn(column, F.coalesce("_root", column)).select(*rows.columns)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barflow.llm.phrase_index import PhraseIndex, terms_of
 from barflow.llm.texts import whole_text
-from barflow.operators.joins import join_lookup
+from barflow.operators.joins import join_lookup, join_stored
 from barflow.sources.folders import materialize
 
 WINDOW_WORDS = 10
@@ -33,7 +33,7 @@ def benchmark_overlap(
     index = PhraseIndex.build(docs, vocabulary=wanted.select(F.explode("terms").alias("term")))
     occurrences = materialize(index.search(wanted, slop))
 
-    sources = join_lookup(windows, phrases, ["phrase"]).select("phrase_id", "item_id")
+    sources = join_stored(windows, phrases, ["phrase"]).select("phrase_id", "item_id")
     items = (
         join_lookup(occurrences.select("doc_id", "phrase_id").distinct(), sources, ["phrase_id"])
         .groupBy("doc_id")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.llm.texts import identified_texts
-from barflow.operators.joins import join_lookup
+from barflow.operators.joins import join_lookup, join_stored
 from barflow.sources.folders import child, materialize, write_new_table
 
 # ASCII letters and digits, and everything beyond ASCII.
@@ -120,7 +120,7 @@ class PhraseIndex:
                 F.element_at("two", -1)["offset"].alias("next_offset"),
             )
         )
-        starts = join_lookup(self.postings, rarest, ["term"]).select(
+        starts = join_stored(self.postings, rarest, ["term"]).select(
             "phrase_id",
             "doc_id",
             (F.col("position") - F.col("offset")).alias("start"),

@@ -8,7 +8,7 @@ fragment play no part. Hosts are compared in lower case, paths as they are writt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barflow.operators.joins import join_lookup
+from barflow.operators.joins import join_stored
 from barflow.sources.folders import materialize
 
 # Of several entries for one pattern on one list and day, the one named last here counts.
@@ -84,7 +84,7 @@ def judge_captures(captures: DataFrame, intervals: DataFrame) -> DataFrame:
         "interval",
     )
     return (
-        join_lookup(candidates, histories, ["pattern"], "left")
+        join_stored(candidates, histories, ["pattern"], "left")
         .withColumn("interval", interval)
         .groupBy(*capture, "host")
         .agg(F.collect_set(F.when(F.col("interval").isNotNull(), verdict)).alias("active"))
