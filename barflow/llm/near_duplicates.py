@@ -24,7 +24,7 @@ from barflow.llm.block_search import linked_groups
 from barflow.llm.components import connected_components, merge_roots, relabel
 from barflow.llm.minmax_hash import MinMaxHasher, is_similar
 from barflow.llm.texts import identified_texts, map_texts
-from barflow.operators.joins import broadcast_if_small, join_lookup, salted_join
+from barflow.operators.joins import join_lookup, join_stored, salted_join
 from barflow.sources.folders import materialize
 
 THRESHOLD = 0.75
@@ -49,9 +49,7 @@ def duplicate_groups(
     texts = identified_texts(docs)
     signed = _with_originals(materialize(hasher.sign(texts)))
     contenders = materialize(_contenders(signed.where(F.col("doc_id") == F.col("original"))))
-    texts = materialize(
-        texts.join(broadcast_if_small(contenders.select("doc_id")), "doc_id", "left_semi")
-    )
+    texts = materialize(_texts_of(contenders, texts))
 
     members = _beside_pivots(contenders)
     roots = connected_components(_links_to_pivots(members, texts, hasher, least))
@@ -95,10 +93,18 @@ def _contenders(signed: DataFrame) -> DataFrame:
             F.max("n_shingles").alias("size"),
             F.sum("count").alias("company"),
             F.collect_set("bucket").alias("buckets"),
+            F.count("*").alias("memberships"),
         )
     )
 
 
+def _texts_of(contenders: DataFrame, texts: DataFrame) -> DataFrame:
+    """The contenders' texts, once each: a repeated row would multiply all its comparisons."""
+    own = join_stored(texts, contenders.select("doc_id"), ["doc_id"], "left_semi")
+    repeated = contenders.where(F.col("memberships") > F.size("buckets"))
+    return own if repeated.isEmpty() else own.distinct()
+
+
 def _beside_pivots(contenders: DataFrame) -> DataFrame:
     """Each bucket's members but its `pivot`, with that and its `pivot_size`.
 

@@ -89,6 +89,22 @@ def test_odd_rows_chains_and_the_threshold_itself(spark, as_at_scale):
     assert {row.doc_id for row in found if row.n_rows > 1} == {71}
 
 
+def test_rows_repeated_many_times_are_compared_once(spark, monkeypatch):
+    text = prose(1, 130)
+    rows = [(n, edited(text, n, 1)) for n in range(6)]
+    links = []
+
+    def counting(found):
+        links.append(found.count())
+        return connected_components(found)
+
+    monkeypatch.setattr(near_duplicates, "connected_components", counting)
+    found = duplicate_groups(documents(spark, rows * 100)).collect()
+    assert_plain_groups(found, rows)
+    assert {row.n_rows for row in found} == {100}
+    assert 0 < sum(links) <= 6 * 5 / 2
+
+
 def test_a_block_index_gives_every_overlap():
     some = [edited(prose(1, 60), n, n % 4) if n % 3 else prose(n % 12, 30) for n in range(60)]
     shingles, bounds = MinMaxHasher().hashed_sets(pa.array(some))
