@@ -6,9 +6,13 @@ mark. What lies between two cuts, now and then several pre-tokens, goes to the t
 normalization and special strings are exactly its own.
 """
 
+import codecs
 import os
 import string
+import struct
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from itertools import product
 from pathlib import Path
 
@@ -17,6 +21,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from barflow.llm.texts import byte_classes, classify, cut_at, distinct_values, flat_bytes
 
@@ -38,6 +43,8 @@ _CLASSES = byte_classes(
 )
 # In UTF-8, every white space character beyond ASCII has one of these as its last byte but one.
 _BEFORE_END_OF_WIDE_SPACE = byte_classes(0, {1: b"\x80\x81\x9a\xc2"})
+# Recent versions of Unicode agree on which characters before this one are letters.
+_END_OF_SETTLED_LETTERS = "\u0800"
 # Neighbours that pre-tokenizers treat in different ways.
 _PROBE_PARTS = ("a", "The", "é", "́", "12", ".", "?!", "'s", " ", "  ", "\n", "\t", "\xa0")
 
@@ -78,8 +85,8 @@ class SharedTokenizer:
         """The ids of each pre-token as `ID_TYPE` bytes, through the worker's bounded cache."""
         state = self.worker_state.value
         if not state:
-            state.update(tokenizer=_tokenizer(self.definition.value), cache={})
-        tokenizer, cache = state["tokenizer"], state["cache"]
+            state.update(encoder=_encoder(_tokenizer(self.definition.value)), cache={})
+        encoder, cache = state["encoder"], state["cache"]
         if len(cache) > CACHE_ENTRIES:
             # Frequent pre-tokens were met early, so the latest entries are the ones to give up.
             for _ in range(len(cache) - CACHE_ENTRIES * 3 // 4):
@@ -87,7 +94,7 @@ class SharedTokenizer:
         encoded = list(map(cache.get, pretokens))
         for place in [place for place, ids in enumerate(encoded) if ids is None]:
             pretoken = pretokens[place]
-            encoded[place] = _ids(tokenizer, pretoken)
+            encoded[place] = encoder(pretoken)
             if len(pretoken) <= LONGEST_CACHED:
                 cache[pretoken] = encoded[place]
         return encoded
@@ -111,6 +118,36 @@ def _ids(tokenizer: Tokenizer, text: bytes) -> bytes:
     return np.array(ids, ID_TYPE).tobytes()
 
 
+def _encoder(tokenizer: Tokenizer) -> Callable[[bytes], bytes]:
+    """`_ids`, with a short cut for byte-level tokenizers.
+
+    They neither change nor split a word of letters, so it can go straight to their model. That
+    spares the tracking of offsets, which costs more than the merging.
+    """
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    keeps_bytes = isinstance(splitter, ByteLevel) and not splitter.add_prefix_space
+    has_added_words = any(token.content.replace(" ", "a").isalpha() for token in added)
+    if not keeps_bytes or has_added_words or tokenizer.normalizer is not None:
+        return partial(_ids, tokenizer)
+    merge, symbols = tokenizer.model.tokenize, _byte_symbols()
+
+    def encode(pretoken: bytes) -> bytes:
+        word = pretoken.decode().removeprefix(" ")
+        if not word.isalpha() or not (word.isascii() or max(word) < _END_OF_SETTLED_LETTERS):
+            return _ids(tokenizer, pretoken)
+        tokens = merge(codecs.charmap_decode(pretoken, "strict", symbols)[0])
+        return struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+
+    return encode
+
+
+def _byte_symbols() -> str:
+    """How a byte-level vocabulary spells each byte: visible ones as they are, the rest in turn."""
+    alphabet = set(ByteLevel.alphabet())
+    stand_ins = iter(sorted(symbol for symbol in alphabet if ord(symbol) > 0xFF))
+    return "".join(own if own in alphabet else next(stand_ins) for own in map(chr, range(0x100)))
+
+
 def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     kinds = classify(data, _CLASSES)
     solid = kinds >= _VISIBLE
