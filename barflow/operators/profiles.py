@@ -1,23 +1,25 @@
 """Profiles of the model inputs: their distributions, their drift, and their use taken alone."""
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import combinations
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Correlation
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from barflow.functions.numeric import quantize
+from barflow.operators import rank_tasks
+from barflow.operators.blocks import rows_per_block
 from barflow.operators.dataset import MODEL_INPUTS, input_array, input_names
-from barflow.operators.joins import join_lookup
-from barflow.operators.ranking import mean_ranks
 from barflow.operators.roc import evaluate
 from barflow.operators.splits import Division
-from barflow.sources.schemas import BAR_KEY
+from barflow.sources.folders import materialize
 from barflow.sources.tables import small_table
 
+cloudpickle.register_pickle_by_value(rank_tasks)
+
 DEFAULT_PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
 # An input that varies less than this over the training rows is constant but for rounding error.
@@ -26,6 +28,10 @@ MIN_DEVIATION = 1e-9
 # Values that are equal to this many decimals differ by rounding error only, and tie.
 TIED_DECIMALS = 8
 
+# For ranking, a task holds all inputs of a chunk of rows, or a range of one input's values.
+_BLOCKS_PER_CHUNK = 4
+_BLOCKS_PER_RANGE = 48
+
 
 def input_auc(dataset: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
     """The exact ROC AUC of each input used as a score. Values equal to eight decimals tie."""
@@ -76,36 +82,58 @@ def input_quantiles(
 def input_correlations(dataset: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
     """Pearson's and Spearman's correlation of each pair of inputs; null if either is constant.
 
-    Ranks are exact, and tied values share the mean of theirs. `dataset` is a stored table.
+    Ranks are exact, and tied values share the mean of theirs. `dataset` is read once.
     """
-    n, width = dataset.count(), len(inputs)
-    found = _correlation_matrix(dataset, inputs) if n > 1 else np.full((2 * width,) * 2, np.nan)
-    found = np.where(np.isnan(found), None, found.clip(-1, 1))
+    schema = "feature_a string, feature_b string, n bigint, pearson double, spearman double"
+    chunks, n = _tallied(dataset, inputs, paired=True)
+    if not n:
+        return small_table(dataset.sparkSession, [], schema)
+    ranks = _ranges(chunks, n).applyInArrow(rank_tasks.rank_pieces, rank_tasks.RANKS)
+    ranked = (
+        chunks.select("chunk", "position", "places")
+        .groupBy("chunk")
+        .cogroup(ranks.groupBy("chunk"))
+        .applyInArrow(rank_tasks.rank_moments, "moments binary")
+    )
+    pearson, spearman = (_correlation_matrix(each, len(inputs)) for each in (chunks, ranked))
     pairs = [
-        (inputs[a], inputs[b], n, found[a, b], found[width + a, width + b])
-        for a, b in combinations(range(width if n else 0), 2)
+        (inputs[a], inputs[b], n, pearson[a, b], spearman[a, b])
+        for a, b in combinations(range(len(inputs)), 2)
     ]
-    schema = "feature_a string, feature_b string, n bigint, pearson double, spearman double"
     return small_table(dataset.sparkSession, pairs, schema)
 
 
-def _correlation_matrix(dataset: DataFrame, inputs: Sequence[str]) -> np.ndarray:
-    """Of the inputs followed by their ranks. MLlib's ranking would gather each tie in a task."""
-    # In whole units of the last decimal, since MLlib takes a tiny variance for none.
-    units = quantize(F.col("value") * 10.0**TIED_DECIMALS, 0)
-    values = dataset.select(*BAR_KEY, _each_input(inputs)).withColumn("value", units)
-    ranked = join_lookup(values, mean_ranks(values, ["position"], "value"), ["position", "value"])
-    entries = F.sort_array(F.collect_list(F.struct("position", "value", "rank")))
-    vectors = (
-        ranked.groupBy(*BAR_KEY)
-        .agg(entries.alias("entries"))
-        .select(array_to_vector(F.concat("entries.value", "entries.rank")).alias("vector"))
-        .persist()
+def _correlation_matrix(chunks: DataFrame, width: int) -> np.ndarray:
+    moments = chunks.select("moments").dropna().rdd.map(lambda row: row.moments)
+    total = moments.treeReduce(partial(rank_tasks.add_moments, width))
+    found = rank_tasks.correlations(width, total)
+    return np.where(np.isnan(found), None, found)
+
+
+def _tallied(dataset: DataFrame, inputs: Sequence[str], paired: bool) -> tuple[DataFrame, int]:
+    """The stored `rank_tasks.tally_chunks` of complete rows, and the number of those rows."""
+    rows = dataset.select(input_array(inputs).alias("inputs"), *([] if paired else ["target"]))
+    chunk_rows = _BLOCKS_PER_CHUNK * rows_per_block(dataset.sparkSession, 0)
+    tally = partial(rank_tasks.tally_chunks, chunk_rows, TIED_DECIMALS, paired)
+    unique = F.shiftleft(F.spark_partition_id().cast("long"), 32) + F.col("chunk")
+    chunks = rows.mapInArrow(tally, rank_tasks.CHUNKS).withColumn("chunk", unique)
+    chunks = materialize(chunks, large_rows=True)
+    return chunks, chunks.where("position = 0").agg(F.sum("size")).first()[0] or 0
+
+
+def _ranges(chunks: DataFrame, n: int) -> GroupedData:
+    """The pieces of the tallies, by input and range. The bounds only spread the work."""
+    cuts = n // (_BLOCKS_PER_RANGE * rows_per_block(chunks.sparkSession, n)) + 1
+    shares = [(cut + 1) / (cuts + 1) for cut in range(cuts)]
+    quantiles = F.percentile_approx("mark", shares, 100 * cuts)
+    bounds = (
+        chunks.select("position", F.explode("marks").alias("mark"))
+        .groupBy("position")
+        .agg(F.array_distinct(quantiles).alias("bounds"))
     )
-    try:
-        return Correlation.corr(vectors, "vector").first()[0].toArray()
-    finally:
-        vectors.unpersist()
+    tallies = chunks.select("chunk", "position", "tally").join(F.broadcast(bounds), "position")
+    pieces = tallies.mapInArrow(rank_tasks.cut_tallies, rank_tasks.PIECES)
+    return pieces.groupBy("position", "range")
 
 
 def _each_input(inputs: Sequence[str]) -> Column:

@@ -43,12 +43,6 @@ def numbered_overall(rows: DataFrame, order: str) -> DataFrame:
     return numbered(stored, ["_group"], order).drop("_group")
 
 
-def mean_ranks(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """Each group's distinct non-null values with their `rank`, the mean of those that they take."""
-    rank = F.col("up_to") - (F.col("count") - 1) / 2
-    return _counted_up_to(rows, keys, column).select(*keys, column, rank.alias("rank"))
-
-
 def exact_median(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """The `median` of each group's non-null values, without holding a group in memory."""
     ranked = _counted_up_to(rows, keys, column)

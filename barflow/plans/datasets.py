@@ -126,8 +126,7 @@ def train_test_feature_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 @leaves_no_scratch
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear and the rank correlation of every two inputs over the market's training period."""
-    dataset = materialize(_model_rows(spark, data_dir))
-    return profiles.input_correlations(dataset.where(Timeline(dataset).holdout().train))
+    return profiles.input_correlations(_training_rows(spark, data_dir))
 
 
 def feature_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,6 +138,12 @@ def _model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_rows(read_table(spark, data_dir, "price_bars"))
 
 
+def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For a single pass. Finding the period from the bars again spares storing every input."""
+    division = Timeline(_model_labels(spark, data_dir)).holdout()
+    return _model_rows(spark, data_dir).where(division.train)
+
+
 def _model_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_labels(read_table(spark, data_dir, "price_bars"))
 

@@ -15,6 +15,9 @@ from barflow.session import side_by_side
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 COMPLETE_MARKER = "_SUCCESS"
 
+# Parquet is read a row group at a time, and first checks a group's size after a hundred rows.
+_LARGE_ROW_OPTIONS = {"parquet.block.size": str(2**23), "parquet.page.size.row.check.min": "1"}
+
 Job = TypeVar("Job", bound=Callable)
 
 _scoped_scratch: ContextVar[list[str]] = ContextVar("scoped_scratch")
@@ -44,8 +47,8 @@ def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     writer = rows.write.format("parquet").option("partitionOverwriteMode", "static")
     for column, kind in rows.dtypes:
         # Computed doubles rarely repeat, so a dictionary only slows down writing and reading them.
-        if kind in ("double", "array<double>"):
-            leaf = column if kind == "double" else f"{column}.list.element"
+        if kind in ("float", "double", "array<double>"):
+            leaf = f"{column}.list.element" if kind == "array<double>" else column
             writer = writer.option(f"parquet.enable.dictionary#{leaf}", False)
     return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
 
@@ -63,10 +66,10 @@ def write_table(
     return stored.select(*map(quoted, rows.columns)) if partition_by else stored
 
 
-def write_new_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+def write_new_table(rows: DataFrame, folder: str, name: str, **options: str) -> DataFrame:
     """Like `write_table`, but refuse to replace anything."""
     path = child(folder, name)
-    parquet_writer(rows).save(path, mode="errorifexists")
+    parquet_writer(rows).save(path, mode="errorifexists", **options)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -77,16 +80,16 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
     return dict(zip(tables, side_by_side(spark, writes)))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, large_rows: bool = False) -> DataFrame:
     """Compute `rows` once into a scratch table, for plans that read them several times.
 
     The table outlives any executor, and later passes read only the columns that they need. Its
     folder is made here under a new name, and is removed when the application ends, or with the
-    enclosing `scratch_scope`.
+    enclosing `scratch_scope`. `large_rows` are stored so that a task reads only a few at a time.
     """
     folder = output_folder(rows.sparkSession, "scratch")
     _scoped_scratch.get([]).append(folder)
-    stored = write_new_table(rows, folder, "rows")
+    stored = write_new_table(rows, folder, "rows", **(_LARGE_ROW_OPTIONS if large_rows else {}))
     file_system, location = _locate(rows.sparkSession, folder)
     file_system.deleteOnExit(location)
     return stored

@@ -16,11 +16,23 @@ _ALL_PAIRS_OR_ROW_BY_ROW = ("CartesianProduct", "BroadcastNestedLoopJoin", "Batc
 
 @dataclass
 class Executed:
-    """The physical plans with their sessions' labels, the jobs, and the rows read from files."""
+    """The physical plans with their sessions' labels, the jobs, and what their tasks moved."""
 
     plans: list[tuple[str | None, dict]] = field(default_factory=list)
     jobs: int = 0
     rows_read: int = 0
+    rows_shuffled: int = 0
+    bytes_shuffled: int = 0
+    bytes_written: int = 0
+    most_rows_fetched: int = 0
+
+    def add_task(self, metrics: dict) -> None:
+        self.rows_read += metrics["Input Metrics"]["Records Read"]
+        self.rows_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+        self.bytes_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+        self.bytes_written += metrics["Output Metrics"]["Bytes Written"]
+        fetched = metrics["Shuffle Read Metrics"]["Total Records Read"]
+        self.most_rows_fetched = max(self.most_rows_fetched, fetched)
 
     def unscalable_steps(self, label: str | None = None) -> list[str]:
         """Steps that pair all rows, call Python per row, or send all rows to one task."""
@@ -75,9 +87,8 @@ def logged(spark: SparkSession, folder: Path) -> Iterator[Executed]:
                 event = json.loads(line, object_hook=_without_metrics)
                 label = event["modifiedConfigs"].get(LABEL_SETTING)
                 executed.plans.append((label, event["sparkPlanInfo"]))
-            elif kind.endswith('TaskEnd"'):
-                metrics = json.loads(line).get("Task Metrics")
-                executed.rows_read += metrics["Input Metrics"]["Records Read"] if metrics else 0
+            elif kind.endswith('TaskEnd"') and (metrics := json.loads(line).get("Task Metrics")):
+                executed.add_task(metrics)
 
 
 def _without_metrics(part: dict) -> dict:
