@@ -68,6 +68,16 @@ def test_row_order_and_partitions_do_not_change_the_forest(planted):
     assert first.importances() == second.importances()
 
 
+def test_a_fit_shuffles_counts_and_no_training_rows(spark, executed_plans):
+    noise = [f"randn({seed}) AS {name}" for seed, name in enumerate(MODEL_INPUTS)]
+    rows = spark.range(0, 100_000, 1, 2).selectExpr("'one' AS symbol", "id AS ts", *noise)
+    with executed_plans() as executed:
+        forest = Forest.fit(rows.withColumn("target", F.expr("int(macd > 0)")), SMALL)
+    assert forest.importances()[0][0] == "macd"
+    assert executed.rows_shuffled < 1_000
+    assert executed.bytes_shuffled + executed.bytes_written < 50 * 100_000
+
+
 def test_no_rows_and_one_class_are_refused(planted):
     with pytest.raises(TrainingDataError, match="no training rows"):
         fit_checked(planted.limit(0))
