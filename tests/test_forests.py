@@ -126,6 +126,20 @@ def test_more_long_groups_take_no_more_queries(planted, configure, executed_plan
     assert queries[0] == queries[1]
 
 
+def test_more_levels_do_not_shuffle_a_long_group_again(spark, configure, executed_plans):
+    configure(TASK_ROWS_SETTING, 5_000)
+    noise = [f"randn({seed}) AS {name}" for seed, name in enumerate(MODEL_INPUTS)]
+    rows = spark.range(0, 30_000, 1, 2).selectExpr(
+        "'one' AS symbol", "id AS ts", "'train' AS split", "int(id % 2) AS target", *noise
+    )
+    shuffled = []
+    for depth in (1, 3):
+        with executed_plans() as executed:
+            assert fit_groups(rows, ["symbol"], ForestSettings(2, depth)).forests.count() == 1
+        shuffled.append(executed.bytes_shuffled)
+    assert shuffled[1] - shuffled[0] < 10 * 30_000
+
+
 def test_the_ensemble_is_the_minimum_of_its_penalised_loss(spark, odd_market):
     scored = sql_result("scored_forecasts", odd_market).to_pandas()
     wide = scored.pivot(index=["symbol", "ts", "target"], columns="model_name", values="p_up")
