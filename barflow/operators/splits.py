@@ -42,6 +42,17 @@ def split_by_series(
     return with_sides(numbered(dataset, keys, "ts"), test_size)
 
 
+def split_like(
+    dataset: DataFrame, split: DataFrame, keys: Sequence[str] = ("symbol",)
+) -> DataFrame:
+    """Add the `split` that `split_by_series` gave the same keys and times, by a row per series."""
+    series = F.struct(*keys).alias("_series")
+    ends = split.where(F.col("split") == TRAIN).groupBy(series).agg(F.max("ts").alias("_end"))
+    side = F.when(F.col("ts") <= F.col("_end"), TRAIN).otherwise(TEST).alias("split")
+    joined = join_lookup(dataset.select("*", series), ends, ["_series"], "left")
+    return joined.select(*dataset.columns, side)
+
+
 def with_sides(rows: DataFrame, test_size: float | Column) -> DataFrame:
     """`split_by_series` for rows that are `numbered` already."""
     share = 1 - test_size if isinstance(test_size, Column) else training_share(test_size)

@@ -22,6 +22,7 @@ from barflow.operators.splits import (
     approximate_cutoff,
     expanding_folds,
     split_by_series,
+    split_like,
 )
 from barflow.sources.folders import leaves_no_scratch, materialize, output_folder, write_table
 from barflow.sources.schemas import BAR_KEY
@@ -105,7 +106,7 @@ def design_matrix_export(
     folder = output_folder(spark, "design_matrix_export", out_dir)
     features = input_array().alias("features")
     vectors = _model_rows(spark, data_dir).select(*BAR_KEY, features, "target")
-    split = split_by_series(materialize(vectors), test_size=test_size)
+    split = split_like(vectors, chrono_split(spark, data_dir, test_size))
     write_table(input_names(spark).coalesce(1), folder, "inputs")
     matrix = split.select(*BAR_KEY, "split", "features", "target")
     return write_table(matrix, folder, "matrix", partition_by="split")
