@@ -9,11 +9,10 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from barflow.functions.numeric import quantize
+from barflow.functions.windows import SeriesWindow
 from barflow.operators import rank_tasks
 from barflow.operators.blocks import rows_per_block
 from barflow.operators.dataset import MODEL_INPUTS, input_array, input_names
-from barflow.operators.roc import evaluate
 from barflow.operators.splits import Division
 from barflow.sources.folders import materialize
 from barflow.sources.tables import small_table
@@ -35,9 +34,18 @@ _BLOCKS_PER_RANGE = 48
 
 def input_auc(dataset: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
     """The exact ROC AUC of each input used as a score. Values equal to eight decimals tie."""
-    values = dataset.select(_each_input(inputs), "target")
-    scores = values.withColumn("p_up", quantize(F.col("value"), TIED_DECIMALS))
-    return _named(evaluate(scores, ["position"]), inputs).select("feature", "n", "roc_auc")
+    ranges = _ranges(*_tallied(dataset, inputs, paired=False))
+    counted = ranges.applyInArrow(rank_tasks.count_pairs, rank_tasks.PAIRS)
+    lower = F.sum("downs").over(SeriesWindow(("position",), ("range",)).earlier)
+    pairs = F.col("pairs") + F.col("ups") * F.coalesce(lower, F.lit(0.0))
+    ups, downs = F.sum("ups"), F.sum("downs")
+    area = F.try_divide(F.sum("pairs"), ups.cast("double") * downs)
+    measures = (
+        counted.withColumn("pairs", pairs)
+        .groupBy("position")
+        .agg((ups + downs).alias("n"), area.alias("roc_auc"))
+    )
+    return _named(measures, inputs).select("feature", "n", "roc_auc")
 
 
 def input_shift(

@@ -114,8 +114,7 @@ def design_matrix_export(
 
 def single_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each input alone tells rises from the rest, over the market's training period."""
-    dataset = materialize(_model_rows(spark, data_dir))
-    return profiles.input_auc(dataset.where(Timeline(dataset).holdout().train))
+    return profiles.input_auc(_training_rows(spark, data_dir))
 
 
 def train_test_feature_shift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,3 +42,15 @@ def test_correlations_are_exact_and_shuffle_no_row_per_value(
         expected = [matrix[a][b] for a, b in zip(found.feature_a, found.feature_b)]
         np.testing.assert_allclose(found[method], expected, atol=1e-12)
     assert executed.rows_shuffled < ROWS / 5
+
+
+def test_areas_are_exact_and_shuffle_no_row_per_value(spark, samples, configure, executed_plans):
+    configure(BLOCK_ROWS_SETTING, 200)
+    with executed_plans() as executed:
+        found = profiles.input_auc(spark.createDataFrame(samples), INPUTS).toPandas()
+    ups = int(samples.target.sum())
+    rank_sums = samples[list(INPUTS)].round(8).rank()[samples.target == 1].sum()
+    expected = (rank_sums - ups * (ups + 1) / 2) / (ups * (ROWS - ups))
+    assert sorted(found.feature) == sorted(INPUTS) and set(found.n) == {ROWS}
+    np.testing.assert_allclose(found.roc_auc, expected[found.feature], rtol=1e-12)
+    assert executed.rows_shuffled < ROWS / 5
