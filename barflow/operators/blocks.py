@@ -29,6 +29,9 @@ OWNED = "_owned"
 BLOCK_ROWS_SETTING = "spark.barflow.blockRows"
 DEFAULT_BLOCK_ROWS = 32_768
 
+TASK_ROWS_SETTING = "spark.barflow.taskRows"
+DEFAULT_TASK_ROWS = 262_144
+
 # Blocks grow once a table would need more than this many, which bounds all that is collected or
 # broadcast here to a few megabytes, whatever the size of the table.
 MAX_BLOCKS = 131_072
@@ -47,6 +50,16 @@ def rows_per_block(spark: SparkSession, table_rows: int) -> int:
     return max(configured, math.ceil(table_rows / MAX_BLOCKS))
 
 
+def tasks_for(spark: SparkSession, table_rows: int) -> int | None:
+    """How many tasks should share a table of that size; None if one per core is enough.
+
+    Spark sizes tasks by their shuffled bytes, which say little about the memory that narrow rows
+    take once they are sorted, hashed or widened, and never makes more than its shuffle partitions.
+    """
+    tasks = math.ceil(table_rows / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    return min(tasks, MAX_BLOCKS) if tasks > spark.sparkContext.defaultParallelism else None
+
+
 @dataclass(frozen=True)
 class Blocks:
     """Where the series of a table are cut. A series is the rows that share `keys`, in `order`.
@@ -54,6 +67,7 @@ class Blocks:
     `cuts` has a row for each series that is cut, or is None if none is. Its array `_cuts` holds
     the first `order` value of every block after the first, and `_lead_ins` the value from which
     that block borrows rows. `piled` tells that some row has enough copies to overload a task.
+    `tasks` is what `tasks_for` gives for the table.
     """
 
     keys: tuple[str, ...]
@@ -61,6 +75,7 @@ class Blocks:
     cuts: DataFrame | None = None
     most_cuts: int = 0
     piled: bool = False
+    tasks: int | None = None
 
     @classmethod
     def plan(cls, rows: DataFrame, keys: Sequence[str], order: str, lead_in: int = 0) -> "Blocks":
@@ -78,9 +93,10 @@ class Blocks:
         try:
             sizes = probes.groupBy(*keys).agg((F.count_if("_drawn") * finest).alias("rows"))
             total, longest = sizes.agg(F.sum("rows"), F.max("rows")).first()
-            if not total or longest <= 2 * block_rows(total):
-                return uncut
-            return uncut._cut_at_landmarks(probes, finest, _spacing(block_rows(total)), lead_in)
+            plan = uncut
+            if total and longest > 2 * block_rows(total):
+                plan = uncut._cut_at_landmarks(probes, finest, _spacing(block_rows(total)), lead_in)
+            return replace(plan, tasks=tasks_for(rows.sparkSession, total or 0))
         finally:
             probes.unpersist()
 
@@ -95,6 +111,12 @@ class Blocks:
             return rows.withColumn(BLOCK, F.lit(0))
         return self._locate(rows).drop("_cuts", "_lead_ins")
 
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Rows that have their `BLOCK`, dealt out so that no task of `window` gets too many."""
+        # Spark drops a constant from a window's partition, and would then shuffle once more.
+        by = self.keys if self.cuts is None else (*self.keys, BLOCK)
+        return rows.repartition(self.tasks, *by) if self.tasks else rows
+
     def without_piles(self, rows: DataFrame) -> DataFrame:
         """`rows`, made safe to shuffle by keys and order. A few copies may remain."""
         return rows.dropDuplicates([*self.keys, self.order]) if self.piled else rows
@@ -169,7 +191,8 @@ class Blocks:
 
     def _without_copies(self, rows: DataFrame) -> DataFrame:
         is_copy = F.col(self.order).eqNullSafe(self.window.previous(self.order))
-        return rows.withColumn("_is_copy", is_copy).where(~F.col("_is_copy")).drop("_is_copy")
+        marked = self.spread(rows).withColumn("_is_copy", is_copy)
+        return marked.where(~F.col("_is_copy")).drop("_is_copy")
 
     def _carry(
         self,
