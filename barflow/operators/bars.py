@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from barflow.functions.indicators import MovingAverages
 from barflow.functions.numeric import finite
 from barflow.functions.times import wall_time
+from barflow.operators.blocks import distinct_rows
 from barflow.sources.schemas import BAR_KEY, BAR_VALUES
 
 DEFAULT_PERIOD = "3y"
@@ -25,7 +26,7 @@ def finite_values(bars: DataFrame) -> DataFrame:
 
 def clean_bars(bars: DataFrame) -> DataFrame:
     """Each bar once, with finite or null values."""
-    return finite_values(bars).dropDuplicates(list(BAR_KEY))
+    return distinct_rows(finite_values(bars), BAR_KEY)
 
 
 def distinct_closes(bars: DataFrame) -> DataFrame:
