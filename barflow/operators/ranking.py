@@ -34,7 +34,7 @@ def numbered(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     `order` must be unique within a group. `rows` are read several times, so pass a stored table.
     """
     blocks = Blocks.plan(rows, keys, order)
-    return blocks.running_sums(blocks.assign(rows), position=F.lit(1)).drop(BLOCK)
+    return blocks.running_sums(blocks.spread(blocks.assign(rows)), position=F.lit(1)).drop(BLOCK)
 
 
 def numbered_overall(rows: DataFrame, order: str) -> DataFrame:
