@@ -1,10 +1,15 @@
 """Forests come out the same while their rows are stored, shuffled and counted sparingly."""
 
+import time
+from contextlib import ExitStack
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from barflow.models.forest import Forest, ForestSettings
 from barflow.operators.dataset import MODEL_INPUTS
+from barflow.session import SHUFFLE_CLEANUP_SETTING, enabled_by_default
 from barflow.sources.folders import materialize
 
 ROWS = 20_000
@@ -37,3 +42,27 @@ def test_more_files_do_not_ship_more_counts(spark, configure, monkeypatch, execu
     with executed_plans() as executed:
         Forest.fit(rows, TINY, 300 * cores)
     assert executed.rows_shuffled <= cores * TINY.n_trees * TINY.max_depth
+
+
+def test_a_fit_leaves_no_counts_on_disk(spark, dataset):
+    folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files() -> set[Path]:
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    earlier = shuffle_files()
+    Forest.fit(dataset, TINY, ROWS)
+    deadline = time.monotonic() + 3
+    while shuffle_files() - earlier and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert not shuffle_files() - earlier
+    assert spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
+
+
+def test_a_setting_stays_on_until_the_last_overlapping_block_ends(spark):
+    with ExitStack() as first:
+        first.enter_context(enabled_by_default(spark, SHUFFLE_CLEANUP_SETTING))
+        with enabled_by_default(spark, SHUFFLE_CLEANUP_SETTING):
+            first.close()
+            assert spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) == "true"
+    assert spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
