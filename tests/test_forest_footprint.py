@@ -2,18 +2,23 @@
 
 import time
 from contextlib import ExitStack
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from barflow.models import validation
 from barflow.models.forest import Forest, ForestSettings
-from barflow.operators.dataset import MODEL_INPUTS
+from barflow.operators.dataset import INPUT_FAMILIES, MODEL_INPUTS
+from barflow.operators.splits import Division
 from barflow.session import SHUFFLE_CLEANUP_SETTING, enabled_by_default
 from barflow.sources.folders import materialize
 
 ROWS = 20_000
 TINY = ForestSettings(n_trees=3, max_depth=2)
+# A hash and a byte per input for every row.
+ONE_COPY = (8 + len(MODEL_INPUTS)) * ROWS
 
 
 def noise(spark, rows: int, partitions: int):
@@ -23,6 +28,15 @@ def noise(spark, rows: int, partitions: int):
     return materialize(made.withColumn("target", F.expr("int(macd + randn(99) > 0)")))
 
 
+def division(trained: int, tested: int = 200) -> Division:
+    return Division(F.col("ts") < trained, F.col("ts").between(trained, trained + tested - 1))
+
+
+def accuracy_alone(dataset, sides: Division, settings: ForestSettings) -> float:
+    scores = Forest.fit(dataset.where(sides.train), settings).score(dataset.where(sides.test))
+    return scores.agg(F.expr("avg(int(prediction = target))")).first()[0]
+
+
 @pytest.fixture(scope="module")
 def dataset(spark):
     return noise(spark, ROWS, 2)
@@ -66,3 +80,13 @@ def test_a_setting_stays_on_until_the_last_overlapping_block_ends(spark):
             first.close()
             assert spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) == "true"
     assert spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
+
+
+def test_ablation_bins_its_rows_once(dataset, executed_plans):
+    sides = division(ROWS - 200)
+    with executed_plans() as executed:
+        found = validation.ablate_families(dataset, sides, TINY).collect()
+    assert executed.bytes_written < ONE_COPY
+    others = tuple(name for name in MODEL_INPUTS if name not in INPUT_FAMILIES["volume"])
+    expected = accuracy_alone(dataset, sides, replace(TINY, inputs=others))
+    assert {row.left_out: row.accuracy for row in found}["volume"] == expected
