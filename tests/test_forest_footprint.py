@@ -5,6 +5,7 @@ from contextlib import ExitStack
 from dataclasses import replace
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,8 +13,10 @@ from barflow.models import validation
 from barflow.models.forest import Forest, ForestSettings
 from barflow.operators.dataset import INPUT_FAMILIES, MODEL_INPUTS
 from barflow.operators.splits import Division
+from barflow.plans import forests
 from barflow.session import SHUFFLE_CLEANUP_SETTING, enabled_by_default
 from barflow.sources.folders import materialize
+from tests.markets import HOUR, series, walk, write_tables
 
 ROWS = 20_000
 TINY = ForestSettings(n_trees=3, max_depth=2)
@@ -42,6 +45,18 @@ def dataset(spark):
     return noise(spark, ROWS, 2)
 
 
+@pytest.fixture(scope="module")
+def bars() -> list[dict]:
+    histories = (series(f"S{seed}", walk(ROWS // 10, seed), step=HOUR) for seed in range(10))
+    volumes = iter(np.random.default_rng(0).integers(1, 10**6, ROWS).tolist())
+    return [bar | {"volume": next(volumes)} for history in histories for bar in history]
+
+
+@pytest.fixture(scope="module")
+def market(bars, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("market"), price_bars=bars)
+
+
 def test_binned_rows_take_less_than_a_byte_per_input(dataset, executed_plans):
     with executed_plans() as executed:
         Forest.fit(dataset, TINY)
@@ -90,3 +105,10 @@ def test_ablation_bins_its_rows_once(dataset, executed_plans):
     others = tuple(name for name in MODEL_INPUTS if name not in INPUT_FAMILIES["volume"])
     expected = accuracy_alone(dataset, sides, replace(TINY, inputs=others))
     assert {row.left_out: row.accuracy for row in found}["volume"] == expected
+
+
+def test_a_forecast_stores_no_more_than_its_forest_reads(spark, market, executed_plans):
+    with executed_plans() as executed:
+        found = forests.next_bar_forecast(spark, market, TINY).collect()
+    assert [row.scorable for row in found] == [True] * 10
+    assert executed.bytes_written < 120 * ROWS
