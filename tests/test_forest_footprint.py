@@ -112,3 +112,17 @@ def test_a_forecast_stores_no_more_than_its_forest_reads(spark, market, executed
         found = forests.next_bar_forecast(spark, market, TINY).collect()
     assert [row.scorable for row in found] == [True] * 10
     assert executed.bytes_written < 120 * ROWS
+
+
+def test_sizes_share_their_trees_and_equal_forests_fitted_alone(dataset, executed_plans):
+    sides, shuffled = division(ROWS - 200), []
+    sizes = [ForestSettings(8, 4), ForestSettings(8, 3), ForestSettings(6, 4)]
+    for some in (sizes[:1], sizes):
+        with executed_plans() as executed:
+            assert validation.search_sizes(dataset, [sides], some).count() == len(some)
+        shuffled.append(executed.bytes_shuffled)
+    assert shuffled[1] < 1.1 * shuffled[0]
+    trials = [validation.Trial({}, sides, size) for size in sizes[1:]]
+    for size, forest in zip(sizes[1:], validation.trial_forests(dataset, trials)):
+        alone = Forest.fit(dataset.where(sides.train), size)
+        assert forest.splits.tobytes() == alone.splits.tobytes()
