@@ -16,6 +16,7 @@ from barflow.operators.splits import Division
 from barflow.plans import forests
 from barflow.session import SHUFFLE_CLEANUP_SETTING, enabled_by_default
 from barflow.sources.folders import materialize
+from tests.comparing import assert_same_rows
 from tests.markets import HOUR, series, walk, write_tables
 
 ROWS = 20_000
@@ -126,3 +127,23 @@ def test_sizes_share_their_trees_and_equal_forests_fitted_alone(dataset, execute
     for size, forest in zip(sizes[1:], validation.trial_forests(dataset, trials)):
         alone = Forest.fit(dataset.where(sides.train), size)
         assert forest.splits.tobytes() == alone.splits.tobytes()
+
+
+def test_folds_share_one_copy_of_the_rows_and_keep_their_own_cuts(dataset, executed_plans):
+    drifting = dataset.withColumn("macd", F.expr("macd + ts / 5000"))
+    folds = [division(trained) for trained in range(3_000, ROWS, 4_000)]
+    with executed_plans() as executed:
+        scores = validation.fold_scores(drifting, folds, TINY)
+    assert executed.bytes_written < 1.2 * ONE_COPY
+    for number in (0, 4):
+        train, test = map(drifting.where, folds[number])
+        alone = Forest.fit(train, TINY).score(test).select("ts", "p_up")
+        assert_same_rows(scores.where(f"fold = {number}").select("ts", "p_up"), alone, tolerance=0)
+
+
+def test_more_folds_than_a_byte_has_bins_for(dataset):
+    stumps = ForestSettings(n_trees=10, max_depth=1)
+    trials = [validation.Trial({}, division(300 * size), stumps) for size in range(1, 10)]
+    for trial, forest in list(zip(trials, validation.trial_forests(dataset, trials)))[-2:]:
+        alone = Forest.fit(dataset.where(trial.division.train), stumps)
+        assert forest.splits.tobytes() == alone.splits.tobytes()
