@@ -147,3 +147,12 @@ def test_more_folds_than_a_byte_has_bins_for(dataset):
     for trial, forest in list(zip(trials, validation.trial_forests(dataset, trials)))[-2:]:
         alone = Forest.fit(dataset.where(trial.division.train), stumps)
         assert forest.splits.tobytes() == alone.splits.tobytes()
+
+
+def test_elimination_bins_its_rows_once(dataset, executed_plans):
+    sides = division(ROWS - 200)
+    with executed_plans() as executed:
+        steps = sorted(validation.eliminate_inputs(dataset, sides, TINY).collect())
+    assert executed.bytes_written < ONE_COPY
+    alone = Forest.fit(dataset.where(sides.train), replace(TINY, inputs=tuple(steps[2].inputs)))
+    assert set(steps[2].dropped) == set(dict(alone.importances()[-3:]))
