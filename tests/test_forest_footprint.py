@@ -156,3 +156,11 @@ def test_elimination_bins_its_rows_once(dataset, executed_plans):
     assert executed.bytes_written < ONE_COPY
     alone = Forest.fit(dataset.where(sides.train), replace(TINY, inputs=tuple(steps[2].inputs)))
     assert set(steps[2].dropped) == set(dict(alone.importances()[-3:]))
+
+
+def test_cross_validation_stores_no_scores(dataset, executed_plans):
+    sides = division(1_000, ROWS)
+    with executed_plans() as executed:
+        (fold,) = validation.cross_validate(dataset, [sides], TINY).collect()
+    assert executed.bytes_written < 50 * 1_000
+    assert fold[:5] == (0, 1_000, ROWS - 1_000, 1_000, accuracy_alone(dataset, sides, TINY))
