@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from barflow.models import validation
 from barflow.models.forest import Forest, ForestSettings
+from barflow.models.grouped import TASK_ROWS_SETTING, fit_groups
 from barflow.operators.dataset import INPUT_FAMILIES, MODEL_INPUTS
 from barflow.operators.splits import Division
-from barflow.plans import forests
+from barflow.plans import forests, studies
 from barflow.session import SHUFFLE_CLEANUP_SETTING, enabled_by_default
 from barflow.sources.folders import materialize
 from tests.comparing import assert_same_rows
@@ -164,3 +165,19 @@ def test_cross_validation_stores_no_scores(dataset, executed_plans):
         (fold,) = validation.cross_validate(dataset, [sides], TINY).collect()
     assert executed.bytes_written < 50 * 1_000
     assert fold[:5] == (0, 1_000, ROWS - 1_000, 1_000, accuracy_alone(dataset, sides, TINY))
+
+
+def test_a_long_group_is_binned_before_it_is_shuffled(dataset, configure, executed_plans):
+    rows = dataset.withColumn("split", F.lit("train"))
+    whole = fit_groups(rows, ["symbol"], TINY, F.lit(True)).forests.collect()
+    configure(TASK_ROWS_SETTING, 2_000)
+    with executed_plans() as executed:
+        assert fit_groups(rows, ["symbol"], TINY, F.lit(True)).forests.collect() == whole
+    assert executed.bytes_shuffled < 2 * ONE_COPY
+
+
+def test_a_short_study_is_not_shuffled_once_per_fold(spark, market, executed_plans):
+    with executed_plans() as executed:
+        (study,) = studies.ticker_study(spark, market, "S1", "max", settings=TINY).summary.collect()
+    assert study.status == "ok"
+    assert executed.bytes_shuffled < 550 * (study.n_train + study.n_test)
