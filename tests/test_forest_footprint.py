@@ -181,3 +181,14 @@ def test_a_short_study_is_not_shuffled_once_per_fold(spark, market, executed_pla
         (study,) = studies.ticker_study(spark, market, "S1", "max", settings=TINY).summary.collect()
     assert study.status == "ok"
     assert executed.bytes_shuffled < 550 * (study.n_train + study.n_test)
+
+
+def test_the_inputs_of_short_series_are_neither_stored_nor_shuffled(
+    spark, bars, tmp_path, configure, executed_plans
+):
+    market = write_tables(tmp_path, price_bars=bars[500:])
+    with executed_plans() as executed:
+        in_place = forests.symbol_forest_scores(spark, market, TINY)
+    assert executed.bytes_shuffled + executed.bytes_written < 70 * ROWS
+    configure(TASK_ROWS_SETTING, ROWS // 10 - 1)
+    assert_same_rows(in_place, forests.symbol_forest_scores(spark, market, TINY), tolerance=0)
