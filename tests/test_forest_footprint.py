@@ -192,3 +192,9 @@ def test_the_inputs_of_short_series_are_neither_stored_nor_shuffled(
     assert executed.bytes_shuffled + executed.bytes_written < 70 * ROWS
     configure(TASK_ROWS_SETTING, ROWS // 10 - 1)
     assert_same_rows(in_place, forests.symbol_forest_scores(spark, market, TINY), tolerance=0)
+
+
+def test_ranking_inputs_stores_nothing_per_row(spark, market, executed_plans):
+    with executed_plans() as executed:
+        assert forests.symbol_top_features(spark, market, settings=TINY).count() == 10 * 20
+    assert executed.bytes_written < ROWS
