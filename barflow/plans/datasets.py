@@ -24,7 +24,13 @@ from barflow.operators.splits import (
     split_by_series,
     split_like,
 )
-from barflow.sources.folders import leaves_no_scratch, materialize, output_folder, write_table
+from barflow.sources.folders import (
+    COMPACT,
+    leaves_no_scratch,
+    materialize,
+    output_folder,
+    write_table,
+)
 from barflow.sources.schemas import BAR_KEY
 from barflow.sources.tables import read_table
 
@@ -32,7 +38,7 @@ from barflow.sources.tables import read_table
 def model_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the model rows, with their inputs in order and their label, to `dataset`."""
     folder = output_folder(spark, "model_dataset", out_dir)
-    return write_table(_model_rows(spark, data_dir), folder, "dataset")
+    return write_table(_model_rows(spark, data_dir), folder, "dataset", **COMPACT)
 
 
 def incomplete_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
